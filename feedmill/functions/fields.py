@@ -1,40 +1,29 @@
 """What a loosely typed JSON field means.
 
 Each function takes the SQL name of a variant, such as ``record.email``. SQL null stands for an absent key
-and a variant null for an explicit JSON null; several rules tell the two apart.
+and a variant null for an explicit JSON null; several rules tell the two apart. Casting a variant is the costly
+part, so each expression does it once.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# How zero, false and the empty containers read as text.
-_EMPTY_TEXTS = "'0', '0.0', '-0.0', 'false', '[]', '{}'"
-_JSON_NUMBER = r"^ *-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)? *\z"
+# How the empty values read as text.
+_EMPTY_TEXTS = "'', '0', '0.0', '-0.0', 'false', '[]', '{}'"
 
-
-def _plain(value: str) -> str:
-    return f"try_cast({value} AS string)"
-
-
-def _is_numeric(value: str) -> str:
-    return f"{_plain(value)} RLIKE r'{_JSON_NUMBER}'"
-
-
-def _amount(value: str) -> str:
-    # Vanishing values skip the decimal cast, which would write out an exponent such as e-999999999 in full.
-    return f"""
-        CASE WHEN NOT {_is_numeric(value)} THEN NULL
-             WHEN abs(try_cast({_plain(value)} AS double)) < 1e-7 THEN 0
-             ELSE try_cast({_plain(value)} AS decimal(18,6)) END"""
+# Captures a JSON number that has nothing but spaces around it. A zero loses its exponent, and any other exponent
+# is cut at four digits: the value is zero or out of range either way, and a decimal cast would write it out in full.
+_JSON_NUMBER = (
+    r"^ *(?=-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)? *\z)"
+    r"([-0.]+(?=[eE])|[-\d.]+(?:[eE][+-]?0*\d{1,4})?)"
+)
 
 
 def text(value: str) -> Column:
     """A string's content, null for an absent or null field, else compact JSON: 123 and "123" read alike."""
     # A variant prints 100.0 as 100. Only its type, a decimal that would have fitted a long, still shows the point.
-    return F.expr(f"""
-        CASE WHEN endswith(schema_of_variant({value}), ',0)') AND try_cast({value} AS bigint) IS NOT NULL
-             THEN concat({_plain(value)}, '.0')
-             ELSE {_plain(value)} END""")
+    lost_point = rf"schema_of_variant({value}) RLIKE r'^DECIMAL\((\d|1[0-8]),0'"
+    return F.expr(f"concat({_plain(value)}, IF({lost_point}, '.0', ''))")
 
 
 def is_null(value: str) -> Column:
@@ -44,9 +33,7 @@ def is_null(value: str) -> Column:
 
 def is_filled(value: str) -> Column:
     """False for an absent field, null, "", 0, false, [] and {}. The strings " " and "0" are filled."""
-    return F.expr(f"""
-        CASE WHEN coalesce({_plain(value)}, '') NOT IN ('', {_EMPTY_TEXTS}) THEN true
-             ELSE coalesce({_plain(value)} != '' AND schema_of_variant({value}) = 'STRING', false) END""")
+    return F.expr(f"""({_plain(value)} NOT IN ({_EMPTY_TEXTS}) OR to_json({value}) LIKE '"_%"') IS TRUE""")
 
 
 def key(value: str) -> Column:
@@ -56,18 +43,18 @@ def key(value: str) -> Column:
 
 def number(value: str) -> Column:
     """A JSON number below 10^12 in size, or a string holding one, as a double; else null."""
-    double = f"try_cast({_plain(value)} AS double)"
-    return F.expr(f"CASE WHEN {_is_numeric(value)} AND abs({double}) < 1e12 THEN {double} END")
+    double = _numeric(value, "double")
+    return F.expr(f"IF(abs({double}) < 1e12, {double}, NULL)")
 
 
 def amount(value: str) -> Column:
     """A numeric field as an exact decimal, rounded half away from zero to six places; else null."""
-    return F.expr(_amount(value))
+    return F.expr(_numeric(value, "decimal(18,6)"))
 
 
 def amounts(values: str) -> Column:
     """The ``amount`` of each variant in an array."""
-    return F.expr(f"transform({values}, value -> {_amount('value')})")
+    return F.expr(f"transform({values}, value -> {_numeric('value', 'decimal(18,6)')})")
 
 
 def json_type(value: str) -> Column:
@@ -77,3 +64,11 @@ def json_type(value: str) -> Column:
             map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'ARRAY', 'array', 'OBJECT', 'object')
                 [substring_index(schema_of_variant({value}), '<', 1)],
             'number')""")
+
+
+def _plain(value: str) -> str:
+    return f"try_cast({value} AS string)"
+
+
+def _numeric(value: str, sql_type: str) -> str:
+    return f"try_cast(regexp_extract({_plain(value)}, r'{_JSON_NUMBER}') AS {sql_type})"

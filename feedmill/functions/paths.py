@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 
 UNKNOWN_FOLDER = "unknown"
 
-_SEGMENT_START = r"(?:^|[/\\])"
 _SEGMENT_END = r"(?=[/\\]|\z)"
 
 
+def _segment_start(name: str) -> str:
+    # The literal comes first and the look-behind second, which lets the regex engine skip ahead.
+    return rf"{name}=(?<![^/\\]{name}=)"
+
+
 def _checked_segment(path: Column | str, name: str, pattern: str) -> Column:
     # The value is optional, so the search ends at the first segment of that name even if its value is bad.
-    return F.regexp_extract(path, f"{_SEGMENT_START}{name}=(?:({pattern}){_SEGMENT_END})?", 1)
+    return F.regexp_extract(path, f"{_segment_start(name)}(?:({pattern}){_SEGMENT_END})?", 1)
 
 
 def path_date(path: Column | str) -> Column:
@@ -37,7 +41,7 @@ def path_folders(path: Column | str) -> dict[str, Column]:
 
     A one-digit hour is padded. If either segment is missing, both folders are 'unknown'.
     """
-    date, hour = (rf"{_SEGMENT_START}{name}=([^/\\]*)" for name in ("date", "hour"))
+    date, hour = (rf"{_segment_start(name)}([^/\\]*)" for name in ("date", "hour"))
     complete = F.regexp_like(path, F.lit(date)) & F.regexp_like(path, F.lit(hour))
     values = {
         "date_folder": F.regexp_extract(path, date, 1),

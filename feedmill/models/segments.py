@@ -25,7 +25,7 @@ def segment_buyers(totals: DataFrame, segments: int = 4, restarts: int = 3) -> D
     totals = checkpointed(totals.select("customer_id", "last_date", "transactions", "revenue"))
     recency = F.datediff(totals.selectExpr("max(last_date)").scalar(), "last_date")
     buyers = totals.select("customer_id", recency.alias("recency_days"), "transactions", "revenue")
-    if totals.isEmpty():
+    if len(totals.take(2)) < 2:
         return buyers.withColumn("segment", F.lit(0))
 
     coordinates = buyers.withColumns({name: F.expr(value) for name, value in _COORDINATES.items()})

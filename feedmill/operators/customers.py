@@ -1,6 +1,7 @@
 """Customer records: their validation, and the master that holds the current record of each id."""
 
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ def email_rule() -> tuple[Column, str]:
     return fields.is_filled("record.email") & ~emails.is_valid_email(fields.text("record.email")), BAD_EMAIL
 
 
+@cache
 def errors() -> Column:
     """Every required field must be filled, and the address must be well formed."""
     missing = [(~fields.is_filled(f"record.{name}"), records.missing_message(name)) for name in REQUIRED_FIELDS]

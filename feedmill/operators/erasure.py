@@ -5,6 +5,7 @@ share an address and many requests may name it, so requests are reduced per key
 """
 
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ _MATCHED_BY = "IF(min(kind) = max(kind), min(kind), 'both') AS matched_by"
 _BEFORE_ALL_FEEDS = "DATE '0001-01-01'"
 
 
+@cache
 def errors() -> Column:
     """A request must name somebody, and an address that it gives must be well formed."""
     names_nobody = ~(fields.is_filled("record['customer-id']") | fields.is_filled("record.email"))

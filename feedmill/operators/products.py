@@ -1,5 +1,7 @@
 """Product records: their validation, the daily catalog and the snapshot of the latest delivery."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ REQUIRED_FIELDS = ("sku", "name", "price", "category", "popularity")
 DETAILS = ("name", "category", "price", "popularity")
 
 
+@cache
 def errors() -> Column:
     """Required fields must not be null, though '' and 0 will do; price and popularity must be above zero."""
     rules = [(fields.is_null(f"record.{name}"), records.missing_message(name)) for name in REQUIRED_FIELDS]

@@ -1,6 +1,7 @@
 """Sales: bringing every sender's shape to five fields, and checking them against prices and customers."""
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,47 +35,18 @@ def normalize(parsed: DataFrame) -> DataFrame:
 
     ``given`` holds the five values as they were sent, and is null unless the record was ``normalized``.
     """
-    shaped = parsed.withColumns(
-        {
-            "flat": F.expr(" AND ".join(f"record.{name} IS NOT NULL" for name in FIELDS)),
-            "_products": F.expr("try_variant_get(record.purchases, '$.products')"),
-        }
+    shaped = parsed.selectExpr(
+        "*",
+        " AND ".join(f"record.{name} IS NOT NULL" for name in FIELDS) + " AS flat",
+        "try_variant_get(record.purchases, '$.products') AS _products",
     )
-    basket = F.when(F.expr("NOT flat"), F.coalesce(_as_basket("_products"), _as_basket("record.items")))
-    shaped = records.with_computed(shaped, {"basket": basket}).withColumns(
-        {
-            "_item": F.try_variant_get("basket", "$[0]", _ITEM),
-            "_id": F.coalesce("record.transaction_id", "record.id", _leftmost_string("endswith(name, 'id')")),
-        }
-    )
-
-    customer_id = F.coalesce(
-        "record.customer_id",
-        F.expr("try_variant_get(record.customer, '$.id')"),
-        "record.user_id",
-        _leftmost_string("startswith(name, 'customer') OR startswith(name, 'user')"),
-        _constant(f"'{UNKNOWN}'"),
-    )
-    top_level = {
-        "sku": F.expr("record.sku"),
-        "quantity": F.coalesce("record.quantity", _constant("1")),
-        "total_cost": F.coalesce("record.total_cost", "record.price", _constant("0")),
-    }
-    product = {
-        name: F.coalesce(F.when(F.isnull("basket"), top_level[name]), F.when(F.isnotnull("_item"), value))
-        for name, value in _item_values("_item").items()
-    }
-    usable = F.expr("""
-        flat OR (_id IS NOT NULL AND NOT is_variant_null(record.purchases) AND
-                 IF(basket IS NULL, record.sku IS NOT NULL,
-                    _item IS NOT NULL OR try_variant_get(basket, '$[0]') IS NULL))""")
-    values = {"transaction_id": F.expr("_id"), "customer_id": customer_id, **product}
-    return _with_given(shaped, usable, values).drop("_products", "_item", "_id")
+    shaped = shaped.withColumn("basket", _basket()).withColumns(_first_item_and_id())
+    return _with_given(shaped, _normalized_values()).drop("_products", "_item", "_id")
 
 
 def as_sent(parsed: DataFrame) -> DataFrame:
     """Add the columns of ``normalize`` straight from the top level, with no fallbacks."""
-    return _with_given(parsed, F.isnotnull("record"), _top_level_values())
+    return _with_given(parsed, records.if_record(_top_level_values()))
 
 
 def line_items(sales: DataFrame) -> DataFrame:
@@ -84,7 +56,7 @@ def line_items(sales: DataFrame) -> DataFrame:
     in_basket = F.isnotnull("_place")
     own = {
         f"_{name}": F.coalesce(F.when(in_basket, value), f"given.{name}")
-        for name, value in _item_values("_item").items()
+        for name, value in _item_values().items()
     }
     return (
         records.with_computed(items, own)
@@ -105,6 +77,7 @@ def with_prices(sales: DataFrame, catalog: DataFrame, keys: Sequence[str] = ("fe
     return keyed.lookup(sales, catalog.selectExpr(*keys, "price", "category", "true AS listed"), keys)
 
 
+@cache
 def errors() -> Column:
     """A priced sale's errors. Its cost is checked only if it is complete and its SKU is listed."""
     matches = money.agrees("total_cost", "price * quantity")
@@ -141,6 +114,7 @@ def with_sku_check(priced: DataFrame) -> DataFrame:
     return priced.withColumn("unknown_sku", F.expr("complete AND listed IS NULL"))
 
 
+@cache
 def warnings() -> Column:
     """What the customer and SKU checks found. Warnings never quarantine a sale."""
     return records.findings(
@@ -170,29 +144,67 @@ def with_document(checked: DataFrame, origin: Mapping[str, Column]) -> DataFrame
 def as_written(written: DataFrame) -> DataFrame:
     """Add the columns of ``normalize`` and the ``source_file`` to records read back from a zone."""
     normalized = F.expr(f"NOT array_contains(errors, '{NOT_NORMALIZED}')")
-    sales = _with_given(written, normalized, _top_level_values())
+    sales = _with_given(written, F.when(normalized, _top_level_values()))
     return sales.withColumn("source_file", fields.text("record._source_file"))
 
 
-def _top_level_values() -> dict[str, Column]:
-    return {name: F.expr(f"record.{name}") for name in FIELDS}
+def _with_given(rows: DataFrame, given: Column) -> DataFrame:
+    typed = records.with_computed(rows, {"given": given}).withColumns(_read_from_given())
+    return typed.withColumn("complete", F.expr("array_size(missing) = 0"))
 
 
-def _with_given(rows: DataFrame, usable: Column, values: Mapping[str, Column]) -> DataFrame:
-    missing = records.findings([(fields.is_null(f"given.{name}"), records.missing_message(name)) for name in FIELDS])
-    return (
-        records.with_computed(rows, {"given": F.when(usable, records.struct_of(values))})
-        .withColumns(
-            {
-                "is_record": F.isnotnull("record"),
-                "normalized": F.isnotnull("given"),
-                **{name: fields.text(f"given.{name}") for name in KEY_FIELDS},
-                **{name: fields.amount(f"given.{name}") for name in AMOUNT_FIELDS},
-                "missing": missing,
-            }
-        )
-        .withColumn("complete", F.expr("array_size(missing) = 0"))
+@cache
+def _read_from_given() -> dict[str, Column]:
+    return {
+        "is_record": F.isnotnull("record"),
+        "normalized": F.isnotnull("given"),
+        **{name: fields.text(f"given.{name}") for name in KEY_FIELDS},
+        **{name: fields.amount(f"given.{name}") for name in AMOUNT_FIELDS},
+        "missing": records.findings((fields.is_null(f"given.{f}"), records.missing_message(f)) for f in FIELDS),
+    }
+
+
+def _top_level_values() -> Column:
+    return records.struct_of({name: F.expr(f"record.{name}") for name in FIELDS})
+
+
+@cache
+def _basket() -> Column:
+    return F.when(F.expr("NOT flat"), F.coalesce(_as_basket("_products"), _as_basket("record.items")))
+
+
+@cache
+def _first_item_and_id() -> dict[str, Column]:
+    return {
+        "_item": F.try_variant_get("basket", "$[0]", _ITEM),
+        "_id": F.coalesce("record.transaction_id", "record.id", _leftmost_string("endswith(name, 'id')")),
+    }
+
+
+@cache
+def _normalized_values() -> Column:
+    customer_id = F.coalesce(
+        "record.customer_id",
+        F.expr("try_variant_get(record.customer, '$.id')"),
+        "record.user_id",
+        _leftmost_string("startswith(name, 'customer') OR startswith(name, 'user')"),
+        _constant(f"'{UNKNOWN}'"),
     )
+    top_level = {
+        "sku": F.expr("record.sku"),
+        "quantity": F.coalesce("record.quantity", _constant("1")),
+        "total_cost": F.coalesce("record.total_cost", "record.price", _constant("0")),
+    }
+    product = {
+        name: F.coalesce(F.when(F.isnull("basket"), top_level[name]), F.when(F.isnotnull("_item"), value))
+        for name, value in _item_values().items()
+    }
+    # A basket that is no list leaves the product null, but a list must begin with an object.
+    usable = F.expr("""
+        flat OR (_id IS NOT NULL AND NOT is_variant_null(record.purchases) AND
+                 IF(basket IS NULL, record.sku IS NOT NULL,
+                    _item IS NOT NULL OR try_variant_get(basket, '$[0]') IS NULL))""")
+    return F.when(usable, records.struct_of({"transaction_id": F.expr("_id"), "customer_id": customer_id, **product}))
 
 
 def _constant(sql: str) -> Column:
@@ -216,12 +228,14 @@ def _leftmost_string(name_test: str) -> Column:
                           name -> ({name_test}) AND schema_of_variant(record[name]) = 'STRING'), 0)]""")
 
 
-def _item_values(item: str) -> dict[str, Column]:
-    quantity = f"coalesce({item}.quantity, cast(1 AS variant))"
-    product = (fields.amount(f"{item}.price") * fields.amount(quantity)).cast("variant")
-    from_price = F.when(F.isnotnull(f"{item}.price"), F.coalesce(product, F.expr("parse_json('null')")))
+@cache
+def _item_values() -> dict[str, Column]:
+    """What the basket element in the column ``_item`` gives. A price and a quantity multiply as exact decimals."""
+    quantity = "coalesce(_item.quantity, cast(1 AS variant))"
+    product = (fields.amount("_item.price") * fields.amount(quantity)).cast("variant")
+    from_price = F.when(F.isnotnull("_item.price"), F.coalesce(product, F.expr("parse_json('null')")))
     return {
-        "sku": F.coalesce(_if_filled(f"{item}.sku"), _if_filled(f"{item}.product_id"), _constant(f"'{UNKNOWN}'")),
+        "sku": F.coalesce(_if_filled("_item.sku"), _if_filled("_item.product_id"), _constant(f"'{UNKNOWN}'")),
         "quantity": F.expr(quantity),
-        "total_cost": F.coalesce(f"{item}.total", from_price, _constant("0")),
+        "total_cost": F.coalesce("_item.total", from_price, _constant("0")),
     }

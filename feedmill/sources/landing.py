@@ -91,7 +91,7 @@ class InputRoot:
         failed: list[str] = []
         while True:
             try:
-                unpacked = scratch.keep(self._scan(wanted, failed), "dataset")
+                unpacked = scratch.keep(self._scan(wanted, failed), "dataset", spread_by=["_row"])
                 break
             except (PySparkException, Py4JJavaError) as error:
                 culprit = self._file_named_in(error)

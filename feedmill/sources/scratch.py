@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.sources.files import Location
+from feedmill.sources.spreading import spread
 
 _ROWS_PER_FILE = 1_000_000
 
@@ -47,8 +49,9 @@ class Scratch:
     def __exit__(self, *exception) -> None:
         self._folder.file_system.delete(self._folder.hadoop_path, True)
 
-    def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+    def keep(self, rows: DataFrame, *partition_by: str, spread_by: Sequence[str] = ()) -> DataFrame:
         """Write the rows as Parquet and read them back: splittable, prunable and of a known size."""
         path = f"{self._folder.path}/{uuid.uuid4().hex}"
         rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE).partitionBy(*partition_by).parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        kept = self._spark.read.schema(rows.schema).parquet(path)
+        return spread(kept, Location(self._spark, path), spread_by) if spread_by else kept

@@ -10,6 +10,7 @@ from feedmill import datasets
 from feedmill.operators import messages, records
 from feedmill.sources.files import Location
 from feedmill.sources.landing import Intake
+from feedmill.sources.spreading import spread
 
 FEED_TABLES = {
     datasets.CUSTOMERS: "customer_feed",
@@ -18,9 +19,6 @@ FEED_TABLES = {
     datasets.ERASURES: "erasure_feed",
 }
 
-_ROW_GROUP_BYTES = 128 << 20
-_BYTES_WORTH_A_TASK = 64 << 10
-
 
 class Tables:
     """Reads ``<folder>/<table>.parquet`` with declared schemas."""
@@ -78,10 +76,4 @@ class Tables:
         return reduce(DataFrame.unionByName, feeds)
 
     def _spread(self, table: str, schema: str, keys: Sequence[str]) -> DataFrame:
-        """Read a table for parsing. One whose scan would leave cores idle is spread; a large one is never shuffled."""
-        location = Location(self.spark, self._path(table))
-        size = location.file_system.getContentSummary(location.hadoop_path)
-        splits = max(size.getFileCount(), size.getLength() // _ROW_GROUP_BYTES, 1)
-        tasks = min(self.spark.sparkContext.defaultParallelism, size.getLength() // _BYTES_WORTH_A_TASK)
-        rows = self._read(table, schema)
-        return rows.repartition(tasks, *keys) if tasks >= 2 * splits else rows
+        return spread(self._read(table, schema), Location(self.spark, self._path(table)), keys)

@@ -13,6 +13,7 @@ OUTPUT = "output"
 QUARANTINE = "quarantine"
 
 _LONGEST_FOLDER_VALUE = 80
+_FEW_RECORDS = 1_000_000
 
 
 class Zone:
@@ -48,7 +49,10 @@ class Zone:
         )
 
     def write(self, checked: DataFrame) -> None:
-        """Write the ``document`` of each checked record that belongs in this zone, replacing the folders reached."""
+        """Write the ``document`` of each record that belongs in this zone, replacing the folders reached.
+
+        ``checked`` is read twice, so it should be stored or cached.
+        """
         belongs = records.IS_VALID if self.name == OUTPUT else records.IS_QUARANTINED
         # Folder values come from senders. One too long for a file name must not stop the job.
         folders = {
@@ -56,7 +60,7 @@ class Zone:
             for key in ("date", "hour")
         }
         rows = checked.where(belongs).withColumns(folders).selectExpr("document AS line_text", *self.folder_keys, "arrival")
-        self._save(rows, "overwrite")
+        self._save(rows, "overwrite", few=rows.count() <= _FEW_RECORDS)
 
     def rewrite(self, lines: DataFrame) -> None:
         """Replace the folders that the ``lines`` reach. They must not be read lazily from this zone."""
@@ -75,12 +79,18 @@ class Zone:
         segments = [f"{key}={value}" for key, value in zip(self.folder_keys, values)]
         return Location(self._spark, "/".join([self._root.path, *segments]))
 
-    def _save(self, lines: DataFrame, mode: str) -> None:
-        # Rebalancing gives a quiet hour one file and splits a rush hour over as many tasks as it needs.
+    def _save(self, lines: DataFrame, mode: str, few: bool = False) -> None:
+        """Rebalancing gives a quiet hour one file and splits a rush hour over as many tasks as it needs.
+
+        It would leave ``few`` records to a single task, though their cost lies in the number of files.
+        """
+        lines = lines.select("line_text", *self.folder_keys, "arrival")
+        if few:
+            arranged = lines.repartition(self._spark.sparkContext.defaultParallelism, *self.folder_keys)
+        else:
+            arranged = lines.hint("rebalance", *self.folder_keys)
         (
-            lines.select("line_text", *self.folder_keys, "arrival")
-            .hint("rebalance", *self.folder_keys)
-            .sortWithinPartitions(*self.folder_keys, "arrival")
+            arranged.sortWithinPartitions(*self.folder_keys, "arrival")
             .drop("arrival")
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")

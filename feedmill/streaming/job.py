@@ -60,7 +60,6 @@ class StreamJob(ABC):
             # joins. A global view hands the cached rows to the job's session.
             view = f"batch_{uuid.uuid4().hex}"
             with cached(rows):
-                rows.count()
                 rows.createGlobalTempView(view)
                 try:
                     handle(self.spark.table(f"global_temp.{view}").withColumn("batch", F.lit(key)), key)
@@ -72,8 +71,9 @@ class StreamJob(ABC):
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows cached, with their lineage, while the block runs."""
+    """Compute the rows now and keep them cached, with their lineage, while the block runs."""
     try:
-        yield rows.persist()
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()

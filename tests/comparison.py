@@ -1,5 +1,6 @@
 """Comparing a Spark result with a DuckDB statement over the same tables."""
 
+import json
 import math
 from pathlib import Path
 
@@ -7,6 +8,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from feedmill.queries.catalog import duckdb_statement
+
 
 def duckdb_rows(tables_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
@@ -25,6 +28,26 @@ def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
         assert all(map(_same, got, wanted)), f"got {got}, expected {wanted}"
 
 
+def stated(tables_dir: str, name: str) -> list[dict]:
+    return duckdb_rows(tables_dir, duckdb_statement(name)).to_pylist()
+
+
+def canonical(record: dict | str, **fields) -> str:
+    """The record with the fields set, or removed where they are None, in one spelling."""
+    values = json.loads(record, parse_int=float) if isinstance(record, str) else record
+    kept = {name: value for name, value in values.items() if name not in fields}
+    return json.dumps({**kept, **{name: value for name, value in fields.items() if value is not None}}, sort_keys=True)
+
+
+def assert_messages_encode_feeds(messages: DataFrame, tables_dir: str) -> None:
+    """One message per record, with the right key, whose value parses back to the record and its source file."""
+    expected = [
+        (topic, source_file, position, key, canonical(line, _source_file=source_file))
+        for topic, source_file, position, key, line in map(dict.values, stated(tables_dir, "message_keys"))
+    ]
+    assert sorted((*row[:4], canonical(row.msg_value)) for row in messages.collect()) == sorted(expected)
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     exact = [place for place, field in enumerate(table.schema) if not pa.types.is_floating(field.type)]
     order = [*exact, *(place for place in range(table.num_columns) if place not in exact)]
