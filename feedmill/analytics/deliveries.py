@@ -40,7 +40,7 @@ def incomplete_hours(files: DataFrame, thin_below: float = 0.25) -> DataFrame:
     """
     hours = checkpointed(hourly_volume(files))
     active = hours.groupBy("dataset").agg(F.expr("count(DISTINCT feed_date) AS active_dates"))
-    every_date = counts.calendar(hours).select(F.collect_list("feed_date")).scalar()
+    every_date = hours.selectExpr("sequence(min(feed_date), max(feed_date))").scalar()
     expected = (
         hours.groupBy("dataset", "feed_hour")
         .agg(F.expr("count(*) AS dates"), F.expr("median(line_count) AS usual_lines"))
@@ -78,7 +78,9 @@ def schema_drift(dated_records: DataFrame) -> DataFrame:
         dated_records.alias("dated")
         .selectExpr("dataset", "feed_date", entries)
         .groupBy("dataset", "field_name", fields.json_type("value").alias("json_type"))
-        .agg(F.expr("count(*) AS records"), F.expr("min(feed_date) AS first_date"), F.expr("max(feed_date) AS last_date"))
+        .agg(
+            F.expr("count(*) AS records"), F.expr("min(feed_date) AS first_date"), F.expr("max(feed_date) AS last_date")
+        )
     )
     usage = checkpointed(usage)
     totals = usage.where("field_name IS NULL").selectExpr("dataset", "records AS all_records", "first_date AS began")

@@ -19,7 +19,9 @@ def customer_versions(master: DataFrame, identified: DataFrame) -> DataFrame:
     )
     changes = checkpointed(_with_value_before(entries, "id", "details").where("NOT details <=> value_before"))
     versions = keyed.running(
-        changes, ["id"], "arrival", records.arrival_block(), following={"valid_to": "valid_from"}, totals={"number": "1"}
+        changes, ["id"], "arrival", records.arrival_block(), following={"valid_to": "valid_from"}, totals={
+            "number": "1"
+        }
     )
     return versions.selectExpr("id", "int(number) AS version_no", "details.*", "valid_from", "valid_to")
 
@@ -40,7 +42,9 @@ def price_changes(checked_products: DataFrame) -> DataFrame:
 
 
 def _with_value_before(entries: DataFrame, key: str, value: str) -> DataFrame:
-    return keyed.running(checkpointed(entries), [key], "arrival", records.arrival_block(), previous={"value_before": value})
+    return keyed.running(
+        checkpointed(entries), [key], "arrival", records.arrival_block(), previous={"value_before": value}
+    )
 
 
 def _before_all_arrivals() -> Column:

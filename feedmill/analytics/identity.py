@@ -23,8 +23,15 @@ def clusters(uses: DataFrame) -> DataFrame:
     edges = _linking_uses(uses).selectExpr("id AS node", "first_user AS other")
     members = graph.connected_components(edges).selectExpr("node AS id", "component")
     sizes = members.groupBy(F.expr("component AS cluster_id")).agg(F.expr("count(*) + 1 AS size"))
-    labelled = uses.select("id").distinct().join(members, "id", "left").selectExpr("id", "coalesce(component, id) AS cluster_id")
-    return keyed.lookup(labelled, sizes, ["cluster_id"]).selectExpr("id", "cluster_id", "coalesce(size, 1) AS cluster_size")
+    labelled = (
+        uses.select("id")
+        .distinct()
+        .join(members, "id", "left")
+        .selectExpr("id", "coalesce(component, id) AS cluster_id")
+    )
+    return keyed.lookup(labelled, sizes, ["cluster_id"]).selectExpr(
+        "id", "cluster_id", "coalesce(size, 1) AS cluster_size"
+    )
 
 
 def linked_accounts(uses: DataFrame, requests: DataFrame) -> DataFrame:
@@ -54,7 +61,9 @@ def near_duplicates(master: DataFrame, max_edits: int = 2) -> DataFrame:
     addresses = people.groupBy("family", "text").agg(F.expr("count(*) AS accounts"))
     varied_names = addresses.groupBy("family").count().where("count > 1")
     comparable = keyed.lookup(addresses, varied_names, ["family"], "left_semi")
-    identical = addresses.where("accounts > 1").selectExpr("family", "text AS text_a", "text AS text_b", "0 AS distance")
+    identical = addresses.where("accounts > 1").selectExpr(
+        "family", "text AS text_a", "text AS text_b", "0 AS distance"
+    )
 
     pairs = similarity.close_texts(comparable, max_edits).unionByName(identical)
     for side in "ab":

@@ -50,9 +50,14 @@ def missed_requests(requests: DataFrame, rewrites: DataFrame, identities: DataFr
         return rows.selectExpr("*", both)
 
     key = ["kind", "is_exact", "spelling"]
-    missed = requests.where("actionable").join(rewrites.select(*records.LINE).distinct(), list(records.LINE), "left_anti")
+    missed = requests.where("actionable").join(
+        rewrites.select(*records.LINE).distinct(), list(records.LINE), "left_anti"
+    )
     known = spellings(erasure.by_identifier(identities, "id", "email")).selectExpr(*key, "true AS known").distinct()
-    reason = "CASE WHEN bool_or(known AND is_exact) THEN 'other_time' WHEN bool_or(known) THEN 'case_or_space' ELSE 'unknown' END"
+    reason = """
+        CASE WHEN bool_or(known AND is_exact) THEN 'other_time'
+             WHEN bool_or(known) THEN 'case_or_space'
+             ELSE 'unknown' END"""
     return (
         keyed.lookup(spellings(erasure.by_identifier(missed)), known, key)
         .groupBy(*records.LINE, "due_date")

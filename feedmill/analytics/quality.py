@@ -15,25 +15,28 @@ _CONTENT = f"struct({', '.join(transactions.CONTENT)})"
 
 def validate_mixed(typed_records: DataFrame, store: DataFrame) -> DataFrame:
     """Add each record's ``errors`` by the rules of its ``record_type``. Sales are taken as sent, not normalized."""
-    rules = {
-        "customer": customers.errors(),
-        "product": products.errors(),
-        "transaction": transactions.errors(),
-        "erasure": erasure.errors(),
+    checks = {
+        "customer": customers.check,
+        "product": products.check,
+        "transaction": lambda rows: transactions.check_as_sent(rows, store),
+        "erasure": erasure.with_errors,
     }
-    errors = F.coalesce(
-        *[F.when(F.expr(f"record_type = '{name}'"), found) for name, found in rules.items()],
-        F.expr("array(concat('Unknown record type: ', record_type))"),
+    # The table passes through every check in turn, and each sees only the records of its own type.
+    envelope = [name for name in typed_records.columns if name != "record"]
+    rows = typed_records.selectExpr(
+        *envelope, "record AS _any", "array('Unknown record type: ' || record_type) AS _found"
     )
-    priced = transactions.with_prices(transactions.as_sent(typed_records), store, ["sku"])
-    return priced.select(*typed_records.columns, errors.alias("errors"))
+    for record_type, check in checks.items():
+        own = rows.withColumn("record", F.expr(f"IF(record_type = '{record_type}', _any, NULL)"))
+        rows = check(own).selectExpr(*envelope, "_any", "coalesce(errors, _found) AS _found")
+    return rows.withColumnsRenamed({"_any": "record", "_found": "errors"})
 
 
 def error_log(checked: DataFrame) -> DataFrame:
     """One row per error, with its ``error_no`` within the record and a ``record_id`` that is never null."""
-    return checked.selectExpr("*", "posexplode(errors) AS (place, message)").withColumns(
-        {"error_no": F.expr("place + 1"), "record_id": F.expr("coalesce(record_id, 'unknown')")}
-    )
+    # Below an inner explode, Spark would add a filter that evaluates all the rules twice more.
+    entries = checked.selectExpr("*", "posexplode_outer(errors) AS (place, message)").where("place IS NOT NULL")
+    return entries.withColumns({"error_no": F.expr("place + 1"), "record_id": F.expr("coalesce(record_id, 'unknown')")})
 
 
 def error_sample(checked: DataFrame, errors_per_file: int = 5, few_below: int = 5) -> DataFrame:
@@ -44,7 +47,14 @@ def error_sample(checked: DataFrame, errors_per_file: int = 5, few_below: int =
     return (
         keyed.top(entries, ["source_file"], ["line_no", "place"], errors_per_file, "sample_no")
         .join(totals, "source_file")
-        .selectExpr("source_file", "sample_no", "line_no", "message", "invalid_lines", f"invalid_lines < {few_below} AS few_invalid")
+        .selectExpr(
+            "source_file",
+            "sample_no",
+            "line_no",
+            "message",
+            "invalid_lines",
+            f"invalid_lines < {few_below} AS few_invalid",
+        )
     )
 
 
@@ -131,5 +141,10 @@ def channel_overlap(file_sales: DataFrame, stream_sales: DataFrame) -> DataFrame
     return (
         first_copies(file_sales, "file")
         .join(first_copies(stream_sales, "stream"), "transaction_id", "full")
-        .selectExpr("transaction_id", "coalesce(file_copies, 0) AS file_copies", "coalesce(stream_copies, 0) AS stream_copies", finding)
+        .selectExpr(
+            "transaction_id",
+            "coalesce(file_copies, 0) AS file_copies",
+            "coalesce(stream_copies, 0) AS stream_copies",
+            finding,
+        )
     )

@@ -21,15 +21,29 @@ def basket_audit(sale_records: DataFrame) -> DataFrame:
     A basket lies within one line, so it is summed in place and nothing is shuffled.
     """
     baskets = records.with_computed(
-        sale_records, {"items": F.expr("try_variant_get(record.purchases, '$.products', 'array<struct<total:variant>>')")}
+        sale_records, {
+            "items": F.expr("try_variant_get(record.purchases, '$.products', 'array<struct<total:variant>>')")
+        }
     ).where("array_size(items) > 0")
     items_total = F.expr("aggregate(totals, cast(0 AS decimal(38,6)), (so_far, total) -> so_far + total)")
     matches = money.agrees("stated_total", "items_total")
     return (
         baskets.withColumn("totals", fields.amounts("items.total"))
-        .withColumns({"items_total": items_total, "stated_total": fields.amount("try_variant_get(record.purchases, '$.total_cost')")})
+        .withColumns(
+            {
+                "items_total": items_total,
+                "stated_total": fields.amount("try_variant_get(record.purchases, '$.total_cost')"),
+            }
+        )
         .withColumn("verdict", F.when(matches, "match").when(~matches, "mismatch").otherwise("unchecked"))
-        .selectExpr(*records.LINE, "array_size(items) AS item_count", "stated_total", "items_total", "items_total - totals[0] AS dropped_total", "verdict")
+        .selectExpr(
+            *records.LINE,
+            "array_size(items) AS item_count",
+            "stated_total",
+            "items_total",
+            "items_total - totals[0] AS dropped_total",
+            "verdict",
+        )
     )
 
 
@@ -70,7 +84,9 @@ def top_products(valid: DataFrame, catalog: DataFrame, places: int = 10) -> Data
         .agg(money.exact_sum("quantity").alias("units"), money.exact_sum("line_total").alias("revenue"))
     )
     best = keyed.top(totals, ["feed_date"], [F.desc("revenue"), "sku"], places, "place")
-    return best.join(catalog, ["feed_date", "sku"], "left").select("feed_date", "place", "sku", "name", "units", "revenue")
+    return best.join(catalog, ["feed_date", "sku"], "left").select(
+        "feed_date", "place", "sku", "name", "units", "revenue"
+    )
 
 
 def co_purchases(valid: DataFrame, min_baskets: int = 3) -> DataFrame:
@@ -92,7 +108,10 @@ def daily_buyer_sketches(sales: DataFrame) -> DataFrame:
     return (
         sales.where("customer_id IS NOT NULL")
         .groupBy("feed_date")
-        .agg(F.expr("count(*) AS transactions"), F.hll_sketch_agg(F.xxhash64("customer_id"), _SKETCH_BITS).alias("buyers"))
+        .agg(
+            F.expr("count(*) AS transactions"),
+            F.hll_sketch_agg(F.xxhash64("customer_id"), _SKETCH_BITS).alias("buyers"),
+        )
     )
 
 
@@ -123,6 +142,8 @@ def hot_keys(sales: DataFrame, min_share: float = 0.0075) -> DataFrame:
         .agg(F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch"), F.expr("count(*) AS total_rows"))
         .groupBy("field_name")
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(total_rows) AS total_rows"))
-        .selectExpr("field_name", f"inline(approx_top_k_estimate(sketch, {reported})) AS (key_value, est_rows)", "total_rows")
+        .selectExpr(
+            "field_name", f"inline(approx_top_k_estimate(sketch, {reported})) AS (key_value, est_rows)", "total_rows"
+        )
         .where(f"est_rows >= {min_share} * total_rows")
     )

@@ -17,6 +17,7 @@ from feedmill.sources.lake import Lake, Roots
 from feedmill.sources.landing import Period
 from feedmill.sources.scratch import Scratch
 from feedmill.streaming.ingest import Ingest
+from feedmill.streaming.job import StreamSettings
 from feedmill.streaming.sales import FirstSales, SalesAfterErasure
 from feedmill.streaming.telemetry import ArrivalDelay, WorkerRuns
 from feedmill.streaming.transport import Decoder, FileCollector, Router
@@ -47,7 +48,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load a date, a range of dates or one hour of each, and apply the erasures that fall due."""
-    return runs.backfill(spark, _roots(args), args.start_date, args.end_date, args.hour).orderBy("feed_date", "hour_label")
+    summaries = runs.backfill(spark, _roots(args), args.start_date, args.end_date, args.hour)
+    return summaries.orderBy("feed_date", "hour_label")
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -66,8 +68,13 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a streaming job until it has caught up, or for good with --every."""
     roots = _roots(args)
-    settings = {"folder": f"{roots.output}/streams/{args.job}", "every": args.every, "horizon": args.horizon}
-    job = Ingest(spark, roots, **settings) if args.job == "ingest" else _SIDE_STREAMS[args.job](spark, **settings)
+    # Each choice of topics has its own checkpoint: a position passes over the topics that were not chosen.
+    folder = f"{roots.output}/streams/{'+'.join([args.job, *sorted(args.topics or [])])}"
+    settings = StreamSettings(args.every, args.horizon, args.state_partitions)
+    if args.job == "ingest":
+        job = Ingest(spark, roots, folder, settings)
+    else:
+        job = _SIDE_STREAMS[args.job](spark, folder, settings)
     if args.job == "new-files":
         return job.catch_up(Lake(spark, roots).input.stream(args.files_per_batch))
     if args.job == "worker-runs":
@@ -150,7 +157,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=["ingest", *_SIDE_STREAMS])
     stream.add_argument("--topics", nargs="+", metavar="TOPIC", help="default: all")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every so often: '1 minute'")
-    stream.add_argument("--horizon", metavar="INTERVAL", help="forget deliveries after, and drop rows later than: '7 days'")
+    stream.add_argument("--horizon", metavar="INTERVAL", help="bound the state; drop rows later than this: '7 days'")
+    stream.add_argument("--state-partitions", type=int, metavar="N", help="default: the shuffle partitions")
 
     query = add("query", _query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")

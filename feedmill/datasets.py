@@ -14,7 +14,7 @@ MESSAGE_SCHEMA = (
 
 MASTER_SCHEMA = (
     "id string, first_name string, last_name string, email string, other_fields string, errors array<string>, "
-    "anonymized boolean, anonymized_at timestamp, loaded_date date, updates bigint"
+    "anonymized boolean, anonymized_at timestamp, first_date date, loaded_date date, updates bigint"
 )
 
 PRODUCT_STORE_SCHEMA = (

@@ -21,9 +21,13 @@ _JSON_NUMBER = (
 
 def text(value: str) -> Column:
     """A string's content, null for an absent or null field, else compact JSON: 123 and "123" read alike."""
-    # A variant prints 100.0 as 100. Only its type, a decimal that would have fitted a long, still shows the point.
-    lost_point = rf"schema_of_variant({value}) RLIKE r'^DECIMAL\((\d|1[0-8]),0'"
-    return F.expr(f"concat({_plain(value)}, IF({lost_point}, '.0', ''))")
+    return F.expr(f"concat({_plain(value)}, {_lost_point(value)})")
+
+
+def json_object(values: str) -> Column:
+    """A map of variants as JSON text in which each field has the same ``text`` as before. Absent ones are left out."""
+    member = f"concat(btrim(to_json(array(field.key)), '[]'), ':', to_json(field.value), {_lost_point('field.value')})"
+    return F.expr(f"concat('{{', array_join(transform(map_entries({values}), field -> {member}), ','), '}}')")
 
 
 def is_null(value: str) -> Column:
@@ -70,5 +74,10 @@ def _plain(value: str) -> str:
     return f"try_cast({value} AS string)"
 
 
+def _lost_point(value: str) -> str:
+    # A variant prints 100.0 as 100. Only its type, a decimal that would have fitted a long, still shows the point.
+    return rf"IF(schema_of_variant({value}) RLIKE r'^DECIMAL\((\d|1[0-8]),0', '.0', '')"
+
+
 def _numeric(value: str, sql_type: str) -> str:
     return f"try_cast(regexp_extract({_plain(value)}, r'{_JSON_NUMBER}') AS {sql_type})"

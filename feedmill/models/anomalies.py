@@ -1,6 +1,6 @@
 """Scoring sales whose quantity or total is implausible for both their buyer and their product."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.operators import keyed, records, transactions
@@ -31,10 +31,7 @@ def score_sales(valid: DataFrame, threshold: float = 4.0) -> DataFrame:
     shop = ", ".join(f"avg({m}_level) AS {m}_mean, var_pop({m}_level) AS {m}_variance" for m in _MEASURES)
     scored = sales.withColumn("shop", sales.selectExpr(f"struct({shop})").scalar())
     for peer, key in _PEERS.items():
-        moments = [
-            F.expr(f"struct(count({m}_level) AS n, sum({m}_level) AS total, sum({m}_level * {m}_level) AS squares) AS {peer}_{m}")
-            for m in _MEASURES
-        ]
+        moments = [_moments(f"{m}_level").alias(f"{peer}_{m}") for m in _MEASURES]
         scored = keyed.lookup(scored, sales.groupBy(key).agg(*moments), [key])
 
     distances = [f"round(least({', '.join(_distance(peer, m) for peer in _PEERS)}), 6) AS {m}_score" for m in _MEASURES]
@@ -49,10 +46,14 @@ def score_sales(valid: DataFrame, threshold: float = 4.0) -> DataFrame:
     )
 
 
+def _moments(level: str) -> Column:
+    return F.expr(f"struct(count({level}) AS n, sum({level}) AS total, sum({level} * {level}) AS squares)")
+
+
 def _distance(peer: str, measure: str) -> str:
     level, moments = f"{measure}_level", f"{peer}_{measure}"
     shop_mean, shop_variance = f"shop.{measure}_mean", f"shop.{measure}_variance"
     weight = f"({moments}.n - 1 + {_PRIOR_SALES})"
     mean = f"(({moments}.total - {level} + {_PRIOR_SALES} * {shop_mean}) / {weight})"
-    squares = f"({moments}.squares - {level} * {level} + {_PRIOR_SALES} * ({shop_variance} + {shop_mean} * {shop_mean}))"
+    squares = f"({moments}.squares - {level} * {level} + {_PRIOR_SALES} * ({shop_variance} + pow({shop_mean}, 2)))"
     return f"abs({level} - {mean}) / sqrt(greatest({squares} / {weight} - {mean} * {mean}, {_MIN_SPREAD**2}D))"

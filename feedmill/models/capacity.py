@@ -9,6 +9,7 @@ from feedmill.analytics import monitoring
 def fit_duration(events: DataFrame) -> DataFrame:
     """Per operation, the least-squares line of duration on records: a fixed cost plus a cost per record."""
     has_slope = "min(records) < max(records)"
+    varies = "min(duration_s) < max(duration_s)"
     measured = events.where(f"{monitoring.HAS_DURATION} AND records IS NOT NULL")
     return (
         monitoring.distinct_events(measured, "operation", "records", "duration_s")
@@ -17,7 +18,7 @@ def fit_duration(events: DataFrame) -> DataFrame:
             F.expr("count(*) AS events"),
             F.expr(f"IF({has_slope}, regr_intercept(duration_s, records), NULL) AS base_seconds"),
             F.expr(f"IF({has_slope}, regr_slope(duration_s, records), NULL) AS seconds_per_record"),
-            F.expr(f"IF({has_slope} AND min(duration_s) < max(duration_s), regr_r2(duration_s, records), NULL) AS r_squared"),
+            F.expr(f"IF({has_slope} AND {varies}, regr_r2(duration_s, records), NULL) AS r_squared"),
         )
     )
 
@@ -45,5 +46,10 @@ def backtest_volume(hours: DataFrame) -> DataFrame:
         latest.selectExpr("feed_date", "explode(sequence(0, 23)) AS feed_hour")
         .join(hours, ["feed_date", "feed_hour"], "left")
         .join(forecast, "feed_hour", "left")
-        .selectExpr("feed_date", "feed_hour", "coalesce(line_count, 0) AS actual_lines", "coalesce(predicted_lines, 0) AS predicted_lines")
+        .selectExpr(
+            "feed_date",
+            "feed_hour",
+            "coalesce(line_count, 0) AS actual_lines",
+            "coalesce(predicted_lines, 0) AS predicted_lines",
+        )
     )

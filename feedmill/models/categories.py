@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions import fields
-from feedmill.operators import keyed
+from feedmill.operators import keyed, products
 from feedmill.sources.scratch import checkpointed
 
 _SMOOTHING = 0.5
 
 
-def examples(products: DataFrame) -> DataFrame:
+def examples(parsed: DataFrame) -> DataFrame:
     """Each SKU's last record as ``sku, label, words, subset``. A quarter of the labelled ones is 'holdout'."""
-    listings = products.where("has_sku").withColumn("label", fields.key("record.category"))
+    listings = products.with_details(parsed).where("has_sku").withColumn("label", fields.key("record.category"))
     subset = "CASE WHEN label IS NULL THEN 'unlabelled' WHEN sha2(sku, 256) < '4' THEN 'holdout' ELSE 'train' END"
     words = r"regexp_extract_all(lower(concat_ws(' ', name, description)), r'[\p{L}\p{M}\p{N}]+', 0)"
     # A word counts once per product, so that one long description does not outvote many short ones.
@@ -36,14 +36,18 @@ class CategoryModel:
 
     @classmethod
     def fit(cls, training: DataFrame) -> "CategoryModel":
-        word_counts = checkpointed(training.selectExpr("label", "explode(words) AS word").groupBy("word", "label").count())
+        word_counts = checkpointed(
+            training.selectExpr("label", "explode(words) AS word").groupBy("word", "label").count()
+        )
         labels = (
             training.groupBy("label")
             .agg(F.expr("ln(count(*)) AS prior"), F.expr("sum(size(words)) AS words"))
             .withColumn("vocabulary", word_counts.selectExpr("count(DISTINCT word) + 1").scalar())
             .selectExpr("label", "prior", f"ln({_SMOOTHING}D / (words + {_SMOOTHING}D * vocabulary)) AS unseen")
         )
-        return cls(checkpointed(labels), word_counts.selectExpr("word", "label", f"log1p(count / {_SMOOTHING}D) AS gain"))
+        return cls(
+            checkpointed(labels), word_counts.selectExpr("word", "label", f"log1p(count / {_SMOOTHING}D) AS gain")
+        )
 
     def predict(self, products: DataFrame) -> DataFrame:
         """Add ``predicted_category``: the likeliest label that shares a word with the product, else the commonest."""
@@ -63,4 +67,8 @@ class CategoryModel:
             .agg(F.expr("max_by(label, struct(float(prior + gain + known_words * unseen), label)) AS best"))
         )
         commonest = self.labels.selectExpr("max_by(label, struct(prior, label))").scalar()
-        return products.join(best, "sku", "left").withColumn("predicted_category", F.coalesce("best", commonest)).drop("best")
+        return (
+            products.join(best, "sku", "left")
+            .withColumn("predicted_category", F.coalesce("best", commonest))
+            .drop("best")
+        )

@@ -28,7 +28,11 @@ def recommend(purchases: DataFrame, categories: DataFrame, places: int = 5) -> D
     taste = owned_places.groupBy("customer_id", "shelf").agg(F.expr("count(*) AS bought"))
 
     visit = ["customer_id", "shelf"]
-    starts = keyed.lookup(owned_places, taste, visit, "inner").where(f"rank < bought + {places}").select(*visit, "bought", "rank")
+    starts = (
+        keyed.lookup(owned_places, taste, visit, "inner")
+        .where(f"rank < bought + {places}")
+        .select(*visit, "bought", "rank")
+    )
     candidates = (
         starts.unionByName(taste.withColumn("rank", F.lit(0)))
         .selectExpr(*visit, "bought", f"explode(sequence(rank + 1, rank + {places})) AS rank")
@@ -55,7 +59,9 @@ def _shelves(owned: DataFrame, categories: DataFrame) -> DataFrame:
         .where("shelf.category IS NOT NULL")
     )
     order = F.struct(_popularity_block().alias("block"), "sku")
-    ranked = keyed.running(stock.withColumn("standing", order), ["shelf"], "standing", _popularity_block(), totals={"rank": "1"})
+    ranked = keyed.running(
+        stock.withColumn("standing", order), ["shelf"], "standing", _popularity_block(), totals={"rank": "1"}
+    )
     totals = stock.groupBy("shelf").agg(F.expr("sum(buyers) AS shelf_buyers"))
     return keyed.lookup(ranked, totals, ["shelf"]).withColumn("all_buyers", owned.selectExpr("count(*)").scalar())
 

@@ -30,7 +30,8 @@ def segment_buyers(totals: DataFrame, segments: int = 4, restarts: int = 3) -> D
 
     coordinates = buyers.withColumns({name: F.expr(value) for name, value in _COORDINATES.items()})
     vectors = VectorAssembler(inputCols=list(_COORDINATES), outputCol="raw").transform(coordinates)
-    points = checkpointed(StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(vectors).transform(vectors))
+    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(vectors)
+    points = checkpointed(scaler.transform(vectors))
 
     fits = [partial(KMeans(k=segments, seed=seed, maxIter=50, tol=0.005).fit, points) for seed in range(restarts)]
     model = min(together(totals.sparkSession, *fits), key=lambda fitted: fitted.summary.trainingCost)

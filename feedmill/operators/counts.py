@@ -30,13 +30,17 @@ def of_lines(checked: DataFrame, **flags: str) -> DataFrame:
 
 def of_requests(requests: DataFrame, rewrites: DataFrame) -> DataFrame:
     """Count checked erasure requests, and under the same hours the rewrites by the successful ones."""
-    counted = requests.groupBy(*KEY).agg(
-        F.expr("count(*) AS processed"),
-        F.expr(f"count_if({erasure.IS_SUCCESSFUL}) AS successful"),
-        F.expr(f"count_if(NOT {erasure.IS_SUCCESSFUL}) AS failed"),
+    rewritten = rewrites.groupBy(*records.LINE).agg(F.expr("count(*) AS rewrites"))
+    return _with_all_measures(
+        requests.join(rewritten, list(records.LINE), "left")
+        .groupBy(*KEY)
+        .agg(
+            F.expr("count(*) AS processed"),
+            F.expr(f"count_if({erasure.IS_SUCCESSFUL}) AS successful"),
+            F.expr(f"count_if(NOT {erasure.IS_SUCCESSFUL}) AS failed"),
+            F.expr(f"sum(rewrites) FILTER (WHERE {erasure.IS_SUCCESSFUL}) AS records_anonymized"),
+        )
     )
-    rewritten = rewrites.where("successful").groupBy(*records.HOUR).agg(F.expr("count(*) AS records_anonymized"))
-    return _with_all_measures(counted.join(rewritten, list(records.HOUR), "left"))
 
 
 def for_hours(counts: DataFrame, hours: DataFrame) -> DataFrame:
@@ -44,12 +48,6 @@ def for_hours(counts: DataFrame, hours: DataFrame) -> DataFrame:
     return _with_all_measures(hours.join(counts, list(KEY), "left"))
 
 
-def calendar(rows: DataFrame, extra_days: int = 0) -> DataFrame:
-    """Every ``feed_date`` from the rows' earliest to ``extra_days`` after their latest."""
-    span = rows.selectExpr("min(feed_date) AS earliest", f"date_add(max(feed_date), {extra_days}) AS latest")
-    return span.selectExpr("explode(sequence(earliest, latest)) AS feed_date")
-
-
 def summarize(counts: DataFrame, dates: DataFrame) -> DataFrame:
     """One summary per hour with lines, and one labelled 'all' per date, also for those ``dates`` that have none."""
     return (

@@ -1,4 +1,8 @@
-"""Customer records: their validation, and the master that holds the current record of each id."""
+"""Customer records: their validation, and the master that holds the current record of each id.
+
+Beside a record's fields and ``errors``, the master has ``first_date`` and ``loaded_date``, the dates of the id's
+first and last record (null for a customer from before the feeds), and ``updates``, its number of streamed records.
+"""
 
 from datetime import datetime
 from functools import cache
@@ -41,21 +45,21 @@ def check(parsed: DataFrame) -> DataFrame:
     )
 
 
-def identified(parsed: DataFrame) -> DataFrame:
-    """The records, valid or not, that name a customer."""
-    return with_fields(parsed).where("has_id")
-
-
 def daily_latest(customers: DataFrame) -> DataFrame:
     """Each identified customer's last record of every date, and the date's number of ``versions``."""
-    return keyed.latest(customers, ["feed_date", "id"], ["feed_hour", *PERSONAL_FIELDS], "versions")
+    return keyed.latest(customers, ["feed_date", "id"], ["feed_hour", *PERSONAL_FIELDS], versions="count(*)")
 
 
-def first_seen(master: DataFrame, customers: DataFrame, time: str) -> DataFrame:
-    """Every known ``customer_id`` and the ``time`` it is ``known_from``, null if the master has it already."""
+def first_seen(
+    master: DataFrame, customers: DataFrame, time: str = "feed_date", stored_time: str = "first_date"
+) -> DataFrame:
+    """Every known ``customer_id`` and the time it is ``known_from``, null if it always was.
+
+    ``time`` is that of a customer record, and ``stored_time`` that of an entry in the master.
+    """
     return (
         customers.selectExpr("id AS customer_id", f"{time} AS seen")
-        .unionByName(master.selectExpr("id AS customer_id"), allowMissingColumns=True)
+        .union(master.selectExpr("id", stored_time))
         .groupBy("customer_id")
         .agg(F.expr("IF(count(seen) = count(*), min(seen), NULL) AS known_from"))
     )
@@ -64,7 +68,9 @@ def first_seen(master: DataFrame, customers: DataFrame, time: str) -> DataFrame:
 def find_by_id(rows: DataFrame, master: DataFrame) -> DataFrame:
     """Add ``found`` and the master's names and address for each row's ``customer_id``."""
     entries = master.selectExpr("id AS customer_id", "true AS found", *PERSONAL_FIELDS)
-    return keyed.lookup(rows, entries, ["customer_id"]).selectExpr(*rows.columns, "found IS TRUE AS found", *PERSONAL_FIELDS)
+    return keyed.lookup(rows, entries, ["customer_id"]).selectExpr(
+        *rows.columns, "found IS TRUE AS found", *PERSONAL_FIELDS
+    )
 
 
 def upsert(master: DataFrame, checked: DataFrame, time: str = "feed_date") -> DataFrame:
@@ -75,7 +81,7 @@ def upsert(master: DataFrame, checked: DataFrame, time: str = "feed_date") -> Da
     ``first_masked_at`` remembers the old entry's ``anonymized_at`` for ``mask``.
     """
     incoming = checked.where("has_id").selectExpr("*", "feed_date AS loaded_date", f"{time} AS since")
-    newest = keyed.latest(incoming, ["id"], [*_ENTRY, "since"], "new_records")
+    newest = keyed.latest(incoming, ["id"], [*_ENTRY, "since"], new_records="count(*)", earliest="min(feed_date)")
     stored = master.withColumn("stored", F.lit(True))
     return (
         stored.alias("old")
@@ -86,6 +92,7 @@ def upsert(master: DataFrame, checked: DataFrame, time: str = "feed_date") -> Da
             "new_records IS NULL AND old.anonymized IS TRUE AS anonymized",
             "IF(new_records IS NULL, old.anonymized_at, NULL) AS anonymized_at",
             "IF(old.anonymized, old.anonymized_at, NULL) AS first_masked_at",
+            "IF(stored AND first_date IS NULL, NULL, least(first_date, earliest)) AS first_date",
             "coalesce(updates, 0) AS updates",
             "coalesce(new_records, 0) AS new_records",
             "since",

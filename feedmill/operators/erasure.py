@@ -5,9 +5,8 @@ share an address and many requests may name it, so requests are reduced per key
 """
 
 from datetime import datetime
-from functools import cache
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.functions import emails, fields
@@ -26,11 +25,11 @@ _MATCHED_BY = "IF(min(kind) = max(kind), min(kind), 'both') AS matched_by"
 _BEFORE_ALL_FEEDS = "DATE '0001-01-01'"
 
 
-@cache
-def errors() -> Column:
-    """A request must name somebody, and an address that it gives must be well formed."""
+def with_errors(parsed: DataFrame) -> DataFrame:
+    """Add ``errors``: a request must name somebody, and an address that it gives must be well formed."""
     names_nobody = ~(fields.is_filled("record['customer-id']") | fields.is_filled("record.email"))
-    return records.findings([(names_nobody, NO_IDENTIFIER), customers.email_rule()])
+    rules = [(names_nobody, NO_IDENTIFIER), customers.email_rule()]
+    return parsed.withColumn("errors", records.if_record(records.findings(rules)))
 
 
 def check(parsed: DataFrame) -> DataFrame:
@@ -46,7 +45,8 @@ def check(parsed: DataFrame) -> DataFrame:
     }
     failing_id, failing_email = FAILING_REQUEST
     fails = f"record IS NULL OR (customer_id <=> '{failing_id}' AND email <=> '{failing_email}')"
-    return parsed.withColumns({**identifiers, "errors": records.if_record(errors())}).withColumns(
+    identified = with_errors(parsed).withColumns(identifiers)
+    return identified.withColumns(
         {
             "actionable": F.expr("id_key IS NOT NULL OR email_key IS NOT NULL"),
             "outcome": F.expr(f"IF({fails}, 'failed', 'successful')"),
@@ -94,14 +94,15 @@ def daily_versions(master: DataFrame, loaded: DataFrame | None = None) -> DataFr
     The master gives an id's first version, and each date with ``loaded`` records gives one more, so the
     window below holds at most one row per date.
     """
-    versions = master.selectExpr(
-        "id", "email", "anonymized IS TRUE AS anonymized", f"{_BEFORE_ALL_FEEDS} AS since", "0L AS records"
-    )
-    if loaded is not None:
-        daily = keyed.latest(loaded.where("has_id"), ["id", "feed_date"], ["email"], "records")
-        versions = versions.unionByName(
-            daily.selectExpr("id", "email", "false AS anonymized", "feed_date AS since", "records")
-        )
+    stored = ["id", "email", "anonymized IS TRUE AS anonymized", f"{_BEFORE_ALL_FEEDS} AS since", "0L AS records"]
+    if loaded is None:
+        versions = master.selectExpr(*stored)
+    else:
+        identified = loaded.where("has_id").withColumn("loaded_date", F.expr("feed_date"))
+        daily = keyed.latest(identified, ["id", "loaded_date"], ["email"], records="count(*)")
+        # In a rerun the master holds entries from these very records. They were not there before them.
+        earlier = master.join(daily, ["id", "loaded_date"], "left_anti")
+        versions = earlier.selectExpr(*stored).union(daily.selectExpr("id", "email", "false", "loaded_date", "records"))
     return versions.withColumn("until", F.lead("since").over(Window.partitionBy("id").orderBy("since")))
 
 
@@ -112,12 +113,9 @@ def rewrites(versions: DataFrame, requests: DataFrame) -> DataFrame:
     on its address is the pseudonym. So it is rewritten by that first request, by every request for its id, and
     by the later requests for its pseudonym.
 
-    Returns the request's line and hour, ``id``, the version's ``since``, ``applied_on``, ``matched_by``,
-    ``was_anonymized`` and whether the request is ``successful``.
+    Returns the request's line, ``id``, the version's ``since``, ``applied_on``, ``matched_by`` and ``was_anonymized``.
     """
-    named = by_identifier(requests).selectExpr(
-        *IDENTIFIER, f"struct(arrival, due_date, {IS_SUCCESSFUL} AS successful) AS request"
-    )
+    named = by_identifier(requests).selectExpr(*IDENTIFIER, "struct(arrival, due_date) AS request")
     in_force = "request.due_date >= since AND (until IS NULL OR request.due_date < until)"
     version = ["id", "since", "until", "anonymized"]
 
@@ -143,12 +141,11 @@ def rewrites(versions: DataFrame, requests: DataFrame) -> DataFrame:
         .groupBy("request", "id", "since", F.expr("anonymized OR request > masked_by AS was_anonymized"))
         .agg(F.expr(_MATCHED_BY))
         .selectExpr(
-            *[f"request.arrival.{name}" for name in (*records.LINE, *records.HOUR)],
+            *[f"request.arrival.{name}" for name in records.LINE],
             "id",
             "since",
             "request.due_date AS applied_on",
             "matched_by",
             "was_anonymized",
-            "request.successful",
         )
     )

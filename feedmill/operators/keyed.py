@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
-def latest(rows: DataFrame, keys: Sequence[str], values: Sequence[str], count_as: str = "copies") -> DataFrame:
-    """Each key's ``values`` from its last row by ``arrival``, and its number of rows.
+def latest(rows: DataFrame, keys: Sequence[str], values: Sequence[str], **aggregates: str) -> DataFrame:
+    """Each key's ``values`` from its last row by ``arrival``, and any further SQL ``aggregates`` of its rows.
 
     An aggregate rather than a window: a hot key is cut down to one row per task before the shuffle.
     """
     last = F.expr(f"max_by(struct({', '.join(values)}), arrival) AS _last")
-    return rows.groupBy(*keys).agg(last, F.expr(f"count(*) AS {count_as}")).select(*keys, "_last.*", count_as)
+    others = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
+    return rows.groupBy(*keys).agg(last, *others).select(*keys, "_last.*", *aggregates)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -44,11 +45,12 @@ def running(
 
     ``block`` cuts a key's rows into bounded stretches and must never fall as ``order`` rises. Windows run
     within a block, and what crosses its borders is carried by a table with one row per block. ``order`` must
-    be unique within a key, keys must not be null (wrap them in a struct), and ``rows`` is read twice.
+    be unique within a key, rows with a null key are left out (a struct of nulls will do), and ``rows`` is read twice.
     """
     previous, following, totals = previous or {}, following or {}, totals or {}
     stretch = [*keys, "_block"]
-    rows = rows.withColumn("_block", block)
+    # Stating what the join below implies keeps its two inputs alike, so that they can share earlier shuffles.
+    rows = rows.withColumn("_block", block).where(" AND ".join(f"{name} IS NOT NULL" for name in stretch))
     summary, carried, result = [], {}, {}
 
     for outputs, direction, pick in ((previous, F.asc, "max_by"), (following, F.desc, "min_by")):

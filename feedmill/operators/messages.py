@@ -38,7 +38,11 @@ def sendable(encoded: DataFrame) -> DataFrame:
         encoded.where("msg_value IS NOT NULL"), ["topic", "source_file"], "line_no", block, totals={"sent": "1"}
     )
     return numbered.selectExpr(
-        "topic", "source_file", "sent - 1 AS record_pos", "coalesce(natural_key, string(sent - 1)) AS msg_key", "msg_value"
+        "topic",
+        "source_file",
+        "sent - 1 AS record_pos",
+        "coalesce(natural_key, string(sent - 1)) AS msg_key",
+        "msg_value",
     )
 
 

@@ -11,51 +11,50 @@ from feedmill.operators import keyed, records
 REQUIRED_FIELDS = ("sku", "name", "price", "category", "popularity")
 DETAILS = ("name", "category", "price", "popularity")
 
-
-@cache
-def errors() -> Column:
-    """Required fields must not be null, though '' and 0 will do; price and popularity must be above zero."""
-    rules = [(fields.is_null(f"record.{name}"), records.missing_message(name)) for name in REQUIRED_FIELDS]
-    for name, value, not_positive in (
-        ("price", fields.amount("record.price"), "Price must be positive"),
-        ("popularity", fields.number("record.popularity"), "Popularity must be greater than 0"),
-    ):
-        rules.append((~fields.is_null(f"record.{name}") & F.isnull(value), f"Invalid {name} format"))
-        rules.append((value <= 0, not_positive))
-    return records.findings(rules)
+# The error for each numeric field that is zero or negative.
+NOT_POSITIVE = {"price": "Price must be positive", "popularity": "Popularity must be greater than 0"}
 
 
 def with_fields(parsed: DataFrame) -> DataFrame:
-    """Add the known fields, typed, and ``has_sku``: whether the SKU is filled."""
+    """Add the required fields, typed, and ``has_sku``: whether the SKU is filled."""
     return parsed.withColumns(
         {
-            **{name: fields.text(f"record.{name}") for name in ("sku", "name", "category", "description")},
+            **{name: fields.text(f"record.{name}") for name in ("sku", "name", "category")},
             "price": fields.amount("record.price"),
             "popularity": fields.number("record.popularity"),
-            "other_fields": records.other_fields([*REQUIRED_FIELDS, "description"]),
             "has_sku": fields.is_filled("record.sku"),
         }
     )
 
 
+def with_details(parsed: DataFrame) -> DataFrame:
+    """Add the required fields, the ``description``, and whatever else the record has as ``other_fields``."""
+    other_fields = records.other_fields([*REQUIRED_FIELDS, "description"])
+    details = {"description": fields.text("record.description"), "other_fields": other_fields}
+    return with_fields(parsed).withColumns(details)
+
+
 def check(parsed: DataFrame) -> DataFrame:
-    """Add the known fields and ``errors``."""
-    return with_fields(parsed).withColumn("errors", records.if_record(errors()))
+    """Add the required fields and ``errors``.
+
+    None of them may be null, though '' and 0 count as given. Price and popularity must be numbers above zero.
+    """
+    return with_fields(parsed).withColumn("errors", _errors())
 
 
 def daily_catalog(products: DataFrame) -> DataFrame:
     """Each date's last listing of every SKU, valid or not. It prices all of that date's sales."""
-    return keyed.latest(products.where("has_sku"), ["feed_date", "sku"], ["feed_hour", *DETAILS], "listings")
+    return keyed.latest(products.where("has_sku"), ["feed_date", "sku"], ["feed_hour", *DETAILS], listings="count(*)")
 
 
-def current(products: DataFrame) -> DataFrame:
+def current(parsed: DataFrame) -> DataFrame:
     """The last listing of every SKU, valid or not, in the columns of the product store."""
-    return keyed.latest(products.where("has_sku"), ["sku"], [*DETAILS, "description"]).drop("copies")
+    return keyed.latest(with_details(parsed).where("has_sku"), ["sku"], [*DETAILS, "description"])
 
 
-def upsert(store: DataFrame, products: DataFrame) -> DataFrame:
+def upsert(store: DataFrame, parsed: DataFrame) -> DataFrame:
     """The product store with each listed SKU's entry replaced by its last listing."""
-    newest = current(products)
+    newest = current(parsed)
     return store.join(newest, "sku", "left_anti").unionByName(newest)
 
 
@@ -74,3 +73,12 @@ def find(wanted: DataFrame, catalog: DataFrame, store: DataFrame) -> DataFrame:
             "product.*",
         )
     )
+
+
+@cache
+def _errors() -> Column:
+    rules = [(fields.is_null(f"record.{name}"), records.missing_message(name)) for name in REQUIRED_FIELDS]
+    for name, not_positive in NOT_POSITIVE.items():
+        rules.append((~fields.is_null(f"record.{name}") & F.isnull(name), f"Invalid {name} format"))
+        rules.append((F.expr(f"{name} <= 0"), not_positive))
+    return records.if_record(records.findings(rules))

@@ -10,7 +10,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.functions import paths
+from feedmill.functions import fields, paths
 
 LINE = ("source_file", "line_no")
 HOUR = ("feed_date", "feed_hour")
@@ -104,19 +104,21 @@ def other_fields(known: Iterable[str]) -> Column:
     return F.nullif(_json_without(known), F.lit("{}"))
 
 
-def record_json(fields: Mapping[str, Column]) -> Column:
-    """The record as JSON text with ``fields`` set. Their old values go, and a null value is left out.
+def record_json(tags: Mapping[str, Column]) -> Column:
+    """The record as JSON text with the fields in ``tags`` set. Their old values go, and a null tag is left out.
 
-    Unless it already has one of the fields, the sender's text is kept and only extended.
+    Unless it already has one of those fields, the sender's text is kept and only extended.
     """
-    clashes = F.expr(f"arrays_overlap(map_keys(record), array({_sql_list(fields)}))")
-    kept = F.coalesce(F.when(clashes, _json_without(fields)), F.btrim("line_text", F.lit(JSON_WHITE_SPACE)))
-    return if_record(_merge_objects(kept, object_json(fields)))
+    clashes = F.expr(f"arrays_overlap(map_keys(record), array({_sql_list(tags)}))")
+    kept = F.coalesce(F.when(clashes, _json_without(tags)), F.btrim("line_text", F.lit(JSON_WHITE_SPACE)))
+    return if_record(extended_json(kept, tags))
 
 
-def object_json(fields: Mapping[str, Column]) -> Column:
-    """A JSON object of the fields that are not SQL null."""
-    return F.to_json(struct_of(fields), {"ignoreNullFields": "true"})
+def extended_json(json_object: Column, tags: Mapping[str, Column]) -> Column:
+    """The text of a JSON object with those of the ``tags`` added that are not null. It must have none of them."""
+    objects = F.array(json_object, F.to_json(struct_of(tags), {"ignoreNullFields": "true"}))
+    members = F.transform(objects, lambda text: F.btrim(_inside_braces(text), F.lit(JSON_WHITE_SPACE)))
+    return F.concat(F.lit("{"), F.array_join(F.array_remove(members, ""), ","), F.lit("}"))
 
 
 def error_tag() -> dict[str, Column]:
@@ -138,12 +140,8 @@ def _sql_list(names: Iterable[str]) -> str:
 
 
 def _json_without(names: Iterable[str]) -> Column:
-    return F.expr(f"to_json(map_filter(record, (name, value) -> name NOT IN ({_sql_list(names)})))")
+    return fields.json_object(f"map_filter(record, (name, value) -> name NOT IN ({_sql_list(names)}))")
 
 
-def _merge_objects(*objects: Column) -> Column:
-    """Join the texts of JSON objects that share no key."""
-    members = F.transform(
-        F.array(*objects), lambda text: F.btrim(F.substring(text, 2, F.length(text) - 2), F.lit(JSON_WHITE_SPACE))
-    )
-    return F.concat(F.lit("{"), F.array_join(F.array_remove(members, ""), ","), F.lit("}"))
+def _inside_braces(text: Column) -> Column:
+    return F.substring(text, 2, F.length(text) - 2)

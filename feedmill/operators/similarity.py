@@ -52,12 +52,10 @@ def _split(entries: DataFrame, max_edits: int) -> DataFrame:
     """Move each entry into one sub-bucket per piece of the anchor and per shift that piece can have."""
     pieces = max_edits + 1
     edits_after = f"({max_edits} - piece)"
+    shifts = f"sequence(greatest(-piece, surplus - {edits_after}), least(piece, surplus + {edits_after}))"
     return (
         entries.selectExpr("*", f"explode(sequence(0, {max_edits})) AS piece")
-        .selectExpr(
-            "*",
-            f"explode(sequence(greatest(-piece, surplus - {edits_after}), least(piece, surplus + {edits_after}))) AS shift",
-        )
+        .selectExpr("*", f"explode({shifts}) AS shift")
         .selectExpr(
             "*",
             f"int(piece * (length(rest) - surplus) div {pieces}) + shift AS start",

@@ -44,11 +44,6 @@ def normalize(parsed: DataFrame) -> DataFrame:
     return _with_given(shaped, _normalized_values()).drop("_products", "_item", "_id")
 
 
-def as_sent(parsed: DataFrame) -> DataFrame:
-    """Add the columns of ``normalize`` straight from the top level, with no fallbacks."""
-    return _with_given(parsed, records.if_record(_top_level_values()))
-
-
 def line_items(sales: DataFrame) -> DataFrame:
     """One row per item of each normalized sale, with ``item_no`` and its own ``sku, quantity, line_total``."""
     elements = f"posexplode_outer(try_variant_get(basket, '$', 'array<{_ITEM}>')) AS (_place, _item)"
@@ -98,6 +93,12 @@ def check(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
     return with_errors(with_prices(normalize(parsed), catalog))
 
 
+def check_as_sent(parsed: DataFrame, store: DataFrame) -> DataFrame:
+    """Add ``errors`` against the product store, reading the five fields from the top level with no fallbacks."""
+    sales = _with_given(parsed, records.if_record(_top_level_values()))
+    return with_errors(with_prices(sales, store, ["sku"]))
+
+
 def is_cost_mismatch(message: Column | str) -> Column:
     return F.startswith(message, F.lit(COST_MISMATCH.partition("%")[0]))
 
@@ -136,7 +137,8 @@ def with_document(checked: DataFrame, origin: Mapping[str, Column]) -> DataFrame
         **records.error_tag(),
         "_warnings": F.when(F.expr("unknown_customer OR unknown_sku"), warnings()),
     }
-    reshaped = records.object_json({**{name: F.expr(f"given.{name}") for name in FIELDS}, **tags})
+    entries = ", ".join(f"'{name}', given.{name}" for name in FIELDS)
+    reshaped = records.extended_json(fields.json_object(f"map({entries})"), tags)
     document = F.coalesce(F.when(F.expr("normalized AND NOT flat"), reshaped), records.record_json(tags))
     return checked.withColumn("document", document)
 

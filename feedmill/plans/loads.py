@@ -5,7 +5,7 @@ the hours that were delivered, and the master is replaced last, so a load that s
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from datetime import UTC, date, datetime
 from functools import partial
 
@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from feedmill.datasets import CUSTOMERS, ERASURES, PRODUCTS, TRANSACTIONS
 from feedmill.functions import paths
 from feedmill.operators import counts, customers, erasure, products, records, transactions
+from feedmill.operators.checks import CHECKS
 from feedmill.plans.run_log import RunLog
 from feedmill.session import together
 from feedmill.sources.lake import Lake, Roots
 from feedmill.sources.landing import Intake, Period
 from feedmill.sources.scratch import Scratch, checkpointed
+from feedmill.sources.zones import hour_folder
 
 logger = logging.getLogger(__name__)
 
@@ -45,7 +47,9 @@ def process_transactions(spark: SparkSession, roots: Roots, period: Period = EVE
     load_files(Lake(spark, roots), {TRANSACTIONS: period})
 
 
-def apply_erasures(spark: SparkSession, roots: Roots, period: Period = EVERY_DATE, run_at: datetime | None = None) -> None:
+def apply_erasures(
+    spark: SparkSession, roots: Roots, period: Period = EVERY_DATE, run_at: datetime | None = None
+) -> None:
     """Mask everyone in the master whom the period's erasure requests name."""
     load_files(Lake(spark, roots), {ERASURES: period}, run_at)
 
@@ -64,12 +68,11 @@ def load_lines(lake: Lake, intake: Intake, periods: Mapping[str, Period], run_at
         _Load(lake, intake, periods, scratch, log).run(run_at or datetime.now(UTC))
 
 
-def refresh_snapshot(lake: Lake, feed_date: date, feed_hour: int, checked: Callable[[], DataFrame]) -> None:
-    """Replace the product snapshot with that hour's valid records, unless it holds a later hour already."""
-    label = f"{feed_date}T{feed_hour:02d}"
+def refresh_snapshot(lake: Lake, feed_date: date, feed_hour: int, valid: DataFrame) -> None:
+    """Replace the product snapshot with an hour's valid, parsed records, unless it holds a later hour already."""
+    label = "T".join(hour_folder(feed_date, feed_hour))
     if label >= lake.product_snapshot.label():
-        in_hour = f"feed_date = DATE '{feed_date}' AND feed_hour = {feed_hour}"
-        lake.product_snapshot.replace(checked().where(f"{in_hour} AND {records.IS_VALID}"), label)
+        lake.product_snapshot.replace(products.with_details(valid), label)
 
 
 def log_rewrites(lake: Lake, rewrites: DataFrame) -> None:
@@ -100,47 +103,40 @@ class _Load:
     def run(self, run_at: datetime) -> None:
         for file in self._intake.unreadable:
             self._log.count(file.dataset, _operation(file.dataset), "error", None, file.feed_date, file.feed_hour)
-        checks = {PRODUCTS: self._check_products, CUSTOMERS: self._check_customers, ERASURES: self._check_requests}
+        self._checked = self._for_each(CHECKS.keys() & _needed_for(self._periods), self._check)
         writes = {
             TRANSACTIONS: self._write_transactions,
             PRODUCTS: self._write_products,
             CUSTOMERS: self._write_customers,
             ERASURES: self._write_requests,
         }
-        self._checked = self._for_each(checks, _needed_for(self._periods))
-        self._for_each(writes, self._periods)
-        last = next((name for name in (ERASURES, CUSTOMERS) if name in self._periods), None)
-        if last:
+        self._for_each(self._periods, lambda name: writes[name]())
+        if last := next((name for name in (ERASURES, CUSTOMERS) if name in self._periods), None):
             with self._log.timed(last, _operation(last)):
                 self._lake.master.update(partial(self._next_master, run_at))
 
-    def _for_each(self, steps: Mapping[str, Callable], wanted: Mapping[str, Period]) -> dict:
-        def timed(name: str):
+    def _for_each(self, names: Collection[str], step: Callable[[str], DataFrame | None]) -> dict:
+        """Run a step for several datasets at once, and time it for each."""
+
+        def timed(name: str) -> DataFrame | None:
             with self._log.timed(name, _operation(name)):
-                return steps[name]()
+                return step(name)
 
-        names = [name for name in steps if name in wanted]
         return dict(zip(names, together(self._lake.spark, *[partial(timed, name) for name in names])))
 
     def _parsed(self, name: str) -> DataFrame:
+        """The dataset's lines in its period: none, if this load does not need the dataset."""
         period = _needed_for(self._periods).get(name)
         lines = records.dated(self._intake.lines.where(f"dataset = '{name}'"))
-        return records.parse(period.select(lines) if period else lines.limit(0))
+        return records.parse(lines.where(period.condition() if period else "false"))
 
-    def _keep(self, checked: DataFrame) -> DataFrame:
+    def _check(self, name: str) -> DataFrame:
+        checked = CHECKS[name](self._parsed(name))
+        if name != ERASURES:
+            checked = records.with_document(checked)
         return self._scratch.keep(checked.drop("record", "line_text"))
 
-    def _check_products(self) -> DataFrame:
-        return self._keep(records.with_document(products.check(self._parsed(PRODUCTS))))
-
-    def _check_customers(self) -> DataFrame:
-        return self._keep(records.with_document(customers.check(self._parsed(CUSTOMERS))))
-
-    def _check_requests(self) -> DataFrame:
-        return self._keep(erasure.check(self._parsed(ERASURES)))
-
     def _customers(self) -> DataFrame:
-        """This load's customer records: none, if it does not load customers."""
         return self._checked[CUSTOMERS] if CUSTOMERS in self._checked else customers.check(self._parsed(CUSTOMERS))
 
     def _write_customers(self) -> None:
@@ -148,20 +144,27 @@ class _Load:
         self._write_zones(CUSTOMERS, checked, counts.of_lines(checked))
 
     def _write_products(self) -> None:
-        checked = self._periods[PRODUCTS].select(self._checked[PRODUCTS])
+        checked = self._checked[PRODUCTS].where(self._periods[PRODUCTS].condition())
         hours = self._write_zones(PRODUCTS, checked, counts.of_lines(checked))
         delivered = [(hour.feed_date, hour.feed_hour) for hour in hours if hour.processed]
-        if delivered:
-            refresh_snapshot(self._lake, *max(delivered), lambda: checked)
+        if latest := max(delivered, default=None):
+            output, _ = self._lake.zones(PRODUCTS)
+            refresh_snapshot(self._lake, *latest, output.read(*hour_folder(*latest)))
 
     def _write_transactions(self) -> None:
         # Written out, both lookup tables have a known size, by which Spark decides whether to broadcast them.
         catalog = products.daily_catalog(self._checked[PRODUCTS]).select("feed_date", "sku", "price", "category")
-        known = customers.first_seen(self._lake.master.read(), self._customers().where("has_id"), "feed_date")
-        catalog, known = together(self._lake.spark, partial(self._scratch.keep, catalog), partial(self._scratch.keep, known))
+        known = customers.first_seen(self._lake.master.read(), self._customers().where("has_id"))
+        catalog, known = together(
+            self._lake.spark, partial(self._scratch.keep, catalog), partial(self._scratch.keep, known)
+        )
 
-        sales = transactions.with_sku_check(transactions.check(self._parsed(TRANSACTIONS), catalog))
-        sales = transactions.with_document(transactions.with_customer_check(sales, known), {"_line_no": F.expr("line_no")})
+        sales = (
+            transactions.check(self._parsed(TRANSACTIONS), catalog)
+            .transform(transactions.with_sku_check)
+            .transform(transactions.with_customer_check, known)
+            .transform(transactions.with_document, {"_line_no": F.expr("line_no")})
+        )
         checked = self._scratch.keep(
             sales.select(*counts.KEY, "arrival", "errors", "unknown_customer", "unknown_sku", "document")
         )
@@ -174,9 +177,10 @@ class _Load:
     def _write_requests(self) -> None:
         requests = self._checked[ERASURES]
         versions = erasure.daily_versions(self._lake.master.read(), self._checked.get(CUSTOMERS))
-        rewrites = checkpointed(erasure.rewrites(versions, requests))
-        counted = counts.of_requests(requests, rewrites)
-        together(self._lake.spark, partial(log_rewrites, self._lake, rewrites), partial(self._write_counts, ERASURES, counted))
+        log_rewrites(self._lake, erasure.rewrites(versions, requests))
+        # The log also has what earlier runs did for these requests, so running them again lowers no count.
+        due = self._periods[ERASURES].has_date("date_sub(applied_on, 1)")
+        self._write_counts(ERASURES, counts.of_requests(requests, self._lake.erasure_log.read().where(due)))
 
     def _next_master(self, run_at: datetime, master: DataFrame) -> DataFrame:
         entries = customers.upsert(master, self._customers())
@@ -191,14 +195,14 @@ class _Load:
             partial(output.write, rows),
             partial(quarantine.write, rows),
         )
-        output.write_empty(_folder(hour) for hour in hours if hour.valid == 0)
-        quarantine.write_empty(_folder(hour) for hour in hours if hour.invalid == hour.malformed)
+        output.write_empty(hour_folder(h.feed_date, h.feed_hour) for h in hours if h.valid == 0)
+        quarantine.write_empty(hour_folder(h.feed_date, h.feed_hour) for h in hours if h.invalid == h.malformed)
         return hours
 
     def _write_counts(self, name: str, counted: DataFrame) -> list[Row]:
         """Store and report the counts of the delivered hours, and return them: one row per hour."""
         files = records.with_feed_time(self._intake.files.where(f"dataset = '{name}'").distinct())
-        delivered = self._periods[name].select(files).select(*counts.KEY).distinct()
+        delivered = files.where(self._periods[name].condition()).select(*counts.KEY).distinct()
         hourly = checkpointed(counts.for_hours(counted, delivered))
         self._lake.counts.write(hourly)
         hours = hourly.collect()
@@ -210,7 +214,3 @@ class _Load:
 
 def _operation(dataset: str) -> str:
     return "erase" if dataset == ERASURES else "process"
-
-
-def _folder(hour: Row) -> tuple[str, str]:
-    return hour.feed_date.isoformat(), f"{hour.feed_hour:02d}"

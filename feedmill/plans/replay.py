@@ -46,7 +46,7 @@ def recheck(sales: DataFrame, checked_products: DataFrame) -> DataFrame:
     """Add the ``price`` and ``price_date`` of the SKU's last valid listing up to the sale's hour, and ``released``."""
     hour = {"hour_start": times.feed_hour_start()}
     valid = checked_products.where(records.IS_VALID).withColumns({**hour, "price_date": F.expr("feed_date")})
-    listings = checkpointed(keyed.latest(valid, ["sku", "hour_start"], ["price", "price_date"]).drop("copies"))
+    listings = checkpointed(keyed.latest(valid, ["sku", "hour_start"], ["price", "price_date"]))
     block = times.floor_time("hour_start", 365 * times.DAY)
     priced = keyed.as_of(sales.withColumns(hour), listings, ["sku"], "hour_start", block)
     return priced.withColumn("released", F.coalesce(money.agrees("total_cost", "price * quantity"), F.lit(False)))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.analytics import sales
-from feedmill.datasets import TRANSACTIONS
+from feedmill.datasets import PRODUCTS, TRANSACTIONS
 from feedmill.operators import records, transactions
 from feedmill.queries.shop import Shop, lake_in
 
@@ -33,7 +33,7 @@ def customer_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_products_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best-selling SKUs of each date by revenue, counting whole baskets."""
-    shop = Shop(spark, tables_dir)
+    shop = Shop(spark, tables_dir, reused=[PRODUCTS])
     return sales.top_products(shop.valid_sales(), shop.catalog())
 
 

@@ -1,11 +1,12 @@
 """Queries on requests to be forgotten."""
 
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.analytics import identity, privacy
+from feedmill.datasets import CUSTOMERS, ERASURES
 from feedmill.operators import counts, customers, erasure, records, screens
 from feedmill.plans import loads
 from feedmill.queries.shop import Shop, lake_in
@@ -57,10 +58,12 @@ def anonymize_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def erasure_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per request hour, the requests and the rewrites they cause in the stored master, applied one by one."""
-    shop = Shop(spark, tables_dir)
+    shop = Shop(spark, tables_dir, reused=[ERASURES])
     requests = shop.requests()
     rewrites = erasure.rewrites(erasure.daily_versions(shop.stored_customers()), requests)
-    return counts.of_requests(requests, rewrites).select(*records.HOUR, "processed", "successful", "failed", "records_anonymized")
+    return counts.of_requests(requests, rewrites).select(
+        *records.HOUR, "processed", "successful", "failed", "records_anonymized"
+    )
 
 
 def pseudonymize_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,27 +74,27 @@ def pseudonymize_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def erasure_audit_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store which request masked which customer on which date, without names or addresses."""
-    shop, lake = Shop(spark, tables_dir), lake_in(spark, out_dir)
+    shop, lake = Shop(spark, tables_dir, reused=[CUSTOMERS, ERASURES]), lake_in(spark, out_dir)
     loads.log_rewrites(lake, erasure.rewrites(shop.customer_versions(), shop.requests()))
     return lake.erasure_log.read()
 
 
 def erasure_reversal_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The erased customers whose personal data a later load put back."""
-    shop = Shop(spark, tables_dir)
+    shop = Shop(spark, tables_dir, reused=[CUSTOMERS, ERASURES])
     versions = shop.customer_versions()
     return privacy.reversals(versions, erasure.rewrites(versions, shop.requests()))
 
 
 def erasure_footprint(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the stores and the raw feeds still hold about everyone who asked to be erased."""
-    shop = Shop(spark, tables_dir)
+    shop = Shop(spark, tables_dir, reused=[CUSTOMERS, ERASURES])
     return privacy.footprint(shop.requests(), shop.stored_customers(), shop.identified_customers(), shop.sales())
 
 
 def missed_erasure_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The requests that reached nobody when they fell due, with the likely cause."""
-    shop = Shop(spark, tables_dir)
+    shop = Shop(spark, tables_dir, reused=[CUSTOMERS, ERASURES])
     requests = shop.requests()
     identities = privacy.known_identities(shop.stored_customers(), shop.identified_customers())
     return privacy.missed_requests(requests, erasure.rewrites(shop.customer_versions(), requests), identities)

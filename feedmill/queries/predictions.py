@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.analytics import deliveries, sales
-from feedmill.datasets import TRANSACTIONS
+from feedmill.datasets import PRODUCTS, TRANSACTIONS
 from feedmill.models import anomalies, capacity, categories, recommendations, segments
 from feedmill.operators import keyed
 from feedmill.queries.shop import Shop
@@ -13,7 +13,7 @@ from feedmill.sources.scratch import checkpointed
 
 def impute_product_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A category for each product that lacks one, and for a held-out quarter of the others to judge the model by."""
-    examples = checkpointed(categories.examples(Shop(spark, tables_dir).checked_products()))
+    examples = checkpointed(categories.examples(Shop(spark, tables_dir).records(PRODUCTS)))
     model = categories.CategoryModel.fit(examples.where("subset = 'train'"))
     return model.predict(examples.where("subset != 'train'").select("sku", "subset", "words")).drop("words")
 
@@ -35,7 +35,7 @@ def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recommend_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five new products for each buyer who is not erased. The latest date is held out, to judge the model by."""
-    shop = Shop(spark, tables_dir)
+    shop = Shop(spark, tables_dir, reused=[PRODUCTS])
     erased = shop.final_master().where("anonymized").selectExpr("id AS customer_id")
     bought = sales.purchased_items(shop.valid_sales()).select("customer_id", "sku", "feed_date").distinct()
     purchases = checkpointed(keyed.lookup(bought, erased, ["customer_id"], "left_anti"))

@@ -1,20 +1,31 @@
 """The derived tables that many queries start from."""
 
+from collections.abc import Collection
 from datetime import UTC, datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.analytics import deliveries
 from feedmill.datasets import CUSTOMERS, ERASURES, PRODUCTS, TRANSACTIONS
 from feedmill.operators import counts, customers, erasure, messages, products, records, transactions
+from feedmill.operators.checks import CHECKS
+from feedmill.session import together
 from feedmill.sources.lake import Lake, Roots
-from feedmill.sources.scratch import fresh_folder
+from feedmill.sources.scratch import checkpointed, fresh_folder
 from feedmill.sources.tables import Tables
 
 
 class Shop(Tables):
-    """Lazy views of the tables' dated lines. Spark prunes whatever a query does not use."""
+    """Lazy views of the tables' dated lines. Spark prunes whatever a query does not use.
+
+    Spark parses a feed anew for each use within a query. A query names the feeds that it has ``reused``,
+    and those are checked once and checkpointed.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, reused: Collection[str] = ()):
+        super().__init__(spark, folder)
+        self._kept = dict(zip(reused, together(spark, *[partial(self._keep, name) for name in reused])))
 
     def files(self, *names: str) -> DataFrame:
         return deliveries.dated_files(self.line_paths(*names))
@@ -23,16 +34,16 @@ class Shop(Tables):
         return messages.once(self.deliveries())
 
     def checked_customers(self) -> DataFrame:
-        return customers.check(self.parsed_lines(CUSTOMERS))
+        return self._checked(CUSTOMERS)
 
     def identified_customers(self) -> DataFrame:
-        return customers.identified(self.parsed_lines(CUSTOMERS))
+        return self.checked_customers().where("has_id")
 
     def checked_products(self) -> DataFrame:
-        return products.check(self.parsed_lines(PRODUCTS))
+        return self._checked(PRODUCTS)
 
     def catalog(self) -> DataFrame:
-        return products.daily_catalog(products.with_fields(self.parsed_lines(PRODUCTS)))
+        return products.daily_catalog(self.checked_products())
 
     def sales(self) -> DataFrame:
         return transactions.normalize(self.records(TRANSACTIONS))
@@ -44,16 +55,18 @@ class Shop(Tables):
         return self.checked_sales().where(records.IS_VALID)
 
     def known_customers(self) -> DataFrame:
-        return customers.first_seen(self.stored_customers(), self.identified_customers(), "feed_date")
+        return customers.first_seen(self.stored_customers(), self.identified_customers())
 
     def requests(self) -> DataFrame:
-        return erasure.check(self.parsed_lines(ERASURES))
+        return self._checked(ERASURES)
 
     def checked_lines(self) -> DataFrame:
         """The customer, product and sale lines together, each with its ``record_id`` and ``errors``."""
         feeds = {"id": self.checked_customers(), "sku": self.checked_products(), "transaction_id": self.checked_sales()}
         columns = [*counts.KEY, *records.LINE, "errors"]
-        return reduce(DataFrame.union, [rows.selectExpr(*columns, f"{key} AS record_id") for key, rows in feeds.items()])
+        return reduce(
+            DataFrame.union, [rows.selectExpr(*columns, f"{key} AS record_id") for key, rows in feeds.items()]
+        )
 
     def customer_versions(self) -> DataFrame:
         return erasure.daily_versions(self.stored_customers(), self.identified_customers())
@@ -66,6 +79,12 @@ class Shop(Tables):
         """The master after every date's customer records and due erasures."""
         return erasure.apply(self.merged_master(), self.requests(), datetime.now(UTC))
 
+    def _checked(self, name: str) -> DataFrame:
+        return self._kept[name] if name in self._kept else CHECKS[name](self.parsed_lines(name))
+
+    def _keep(self, name: str) -> DataFrame:
+        return checkpointed(CHECKS[name](self.parsed_lines(name)).drop("record", "line_text"))
+
 
 def lake_in(spark: SparkSession, out_dir: str | None) -> Lake:
     return Lake(spark, Roots.under(out_dir or fresh_folder(spark)))

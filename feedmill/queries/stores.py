@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.datasets import CUSTOMERS, PRODUCTS
+from feedmill.datasets import CUSTOMERS, ERASURES, PRODUCTS
 from feedmill.functions import paths
 from feedmill.operators import counts, customers, erasure, products, records
 from feedmill.plans import loads, runs
@@ -30,7 +30,8 @@ def write_product_snapshot(spark: SparkSession, tables_dir: str, out_dir: str |
     shop, lake = Shop(spark, tables_dir), lake_in(spark, out_dir)
     latest = shop.files(PRODUCTS).select(F.max(F.struct(*records.HOUR))).first()[0]
     if latest:
-        loads.refresh_snapshot(lake, latest.feed_date, latest.feed_hour, shop.checked_products)
+        in_hour = Period(latest.feed_date, latest.feed_date, latest.feed_hour).condition()
+        loads.refresh_snapshot(lake, *latest, shop.checked_products().where(f"{in_hour} AND {records.IS_VALID}"))
     return lake.product_snapshot.read()
 
 
@@ -49,13 +50,13 @@ def upsert_customers(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def partition_stats(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the processed, valid, invalid and malformed lines of each customer, product and sales hour."""
     table = lake_in(spark, out_dir).counts
-    table.write(counts.of_lines(Shop(spark, tables_dir).checked_lines()))
+    table.write(counts.of_lines(Shop(spark, tables_dir, reused=[PRODUCTS]).checked_lines()))
     return table.read().where("valid + invalid > 0").select(*counts.KEY, "processed", "valid", "invalid", "malformed")
 
 
 def write_stats(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the hourly counts of all four feeds as a backfill would, the erasures' rewrites included."""
-    shop, table = Shop(spark, tables_dir), lake_in(spark, out_dir).counts
+    shop, table = Shop(spark, tables_dir, reused=[CUSTOMERS, PRODUCTS, ERASURES]), lake_in(spark, out_dir).counts
     requests = shop.requests()
     erasures = counts.of_requests(requests, erasure.rewrites(shop.customer_versions(), requests))
     table.write(counts.of_lines(shop.checked_lines()).unionByName(erasures))
@@ -73,5 +74,6 @@ def run_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = None
 
 
 def _rebuilt(zone: Zone, checked: DataFrame) -> DataFrame:
-    zone.write(records.with_document(checked).withColumns(paths.hour_folders()))
+    documents = records.with_document(checked).withColumns(paths.hour_folders())
+    zone.write(checkpointed(documents.select("date_folder", "hour_folder", "arrival", "errors", "document")))
     return zone.read().selectExpr(*records.HOUR, "line_text AS record_json", "errors")

@@ -51,13 +51,17 @@ def validate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each customer, product and sale line is valid, invalid or malformed."""
-    return Shop(spark, tables_dir).checked_lines().select("dataset", *records.LINE, records.status().alias("status"))
+    return (
+        Shop(spark, tables_dir, reused=[PRODUCTS])
+        .checked_lines()
+        .select("dataset", *records.LINE, records.status().alias("status"))
+    )
 
 
 def validation_error_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one searchable log of every validation error, traced to its record and line."""
     table = lake_in(spark, out_dir).error_log
-    table.write(quality.error_log(Shop(spark, tables_dir).checked_lines()))
+    table.write(quality.error_log(Shop(spark, tables_dir, reused=[PRODUCTS]).checked_lines()))
     return table.read().drop("feed_date")
 
 
@@ -68,12 +72,16 @@ def error_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flag_valid_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each address in the customer master is well formed."""
-    return Shop(spark, tables_dir).stored_customers().select("id", "email", emails.is_valid_email("email").alias("is_valid"))
+    return (
+        Shop(spark, tables_dir)
+        .stored_customers()
+        .select("id", "email", emails.is_valid_email("email").alias("is_valid"))
+    )
 
 
 def daily_quarantine_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per date and dataset: how many lines were valid, how many were rejected, and why."""
-    return quality.daily_reasons(Shop(spark, tables_dir).checked_lines())
+    return quality.daily_reasons(Shop(spark, tables_dir, reused=[PRODUCTS]).checked_lines())
 
 
 def reconcile_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,7 +99,9 @@ def unknown_customer_warnings(spark: SparkSession, tables_dir: str) -> DataFrame
     return (
         transactions.with_customer_check(shop.sales(), shop.known_customers())
         .where("unknown_customer")
-        .select(*records.LINE, "feed_date", "transaction_id", "customer_id", warning, F.expr("known_from AS arrives_on"))
+        .select(
+            *records.LINE, "feed_date", "transaction_id", "customer_id", warning, F.expr("known_from AS arrives_on")
+        )
     )
 
 

@@ -31,7 +31,9 @@ class SegmentLog:
         )
         return reader.parquet(literal_path(self._folder.path))
 
-    def append(self, rows: DataFrame, order: Sequence[str], subfolder: str = "all", segments: int | None = None) -> None:
+    def append(
+        self, rows: DataFrame, order: Sequence[str], subfolder: str = "all", segments: int | None = None
+    ) -> None:
         """Add the rows as segments that follow ``order``.
 
         A file stream takes files by their modification time, which parallel tasks set at random. So the segments
@@ -42,7 +44,9 @@ class SegmentLog:
         ranges = rows.repartitionByRange(segments, *order) if segments else rows.repartitionByRange(*order)
         file_system = self._folder.file_system
         try:
-            ranges.sortWithinPartitions(*order).write.option("maxRecordsPerFile", _ROWS_PER_SEGMENT).parquet(hidden.path)
+            ranges.sortWithinPartitions(*order).write.option("maxRecordsPerFile", _ROWS_PER_SEGMENT).parquet(
+                hidden.path
+            )
             file_system.mkdirs(target.hadoop_path)
             millis = 0
             for name in hidden.names_starting("part-"):
@@ -100,7 +104,7 @@ class KafkaBroker:
         return from_kafka(reader.load())
 
     def send(self, topic: str, outgoing: DataFrame) -> None:
-        to_kafka(outgoing).write.format("kafka").options(**self._connection, topic=topic).save()
+        to_kafka(topic, outgoing).write.format("kafka").options(**self._connection, topic=topic).save()
 
 
 Broker = FileBroker | KafkaBroker
@@ -118,7 +122,12 @@ def from_kafka(rows: DataFrame) -> DataFrame:
     )
 
 
-def to_kafka(outgoing: DataFrame) -> DataFrame:
-    """The Kafka sink's columns. A key's messages only stay in order if one producer sends them all."""
-    in_key_order = outgoing.repartition("msg_key").sortWithinPartitions("position")
-    return in_key_order.selectExpr("binary(msg_key) AS key", "binary(msg_value) AS value")
+def to_kafka(topic: str, outgoing: DataFrame) -> DataFrame:
+    """The Kafka sink's columns.
+
+    Where a key's last message wins, its messages must stay in order, and Kafka only keeps the order of one
+    producer. They go to one broker partition in any case. The other topics are sent from where they are.
+    """
+    if topic in (datasets.CUSTOMERS, datasets.PRODUCTS):
+        outgoing = outgoing.repartition("msg_key").sortWithinPartitions("position")
+    return outgoing.selectExpr("binary(msg_key) AS key", "binary(msg_value) AS value")

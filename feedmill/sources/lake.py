@@ -58,7 +58,9 @@ class Lake:
     @property
     def product_snapshot(self) -> ReplaceableTable:
         """The valid products of the latest hour delivered."""
-        return ReplaceableTable(self.spark, f"{self.roots.reference}/product_snapshot", datasets.PRODUCT_SNAPSHOT_SCHEMA)
+        return ReplaceableTable(
+            self.spark, f"{self.roots.reference}/product_snapshot", datasets.PRODUCT_SNAPSHOT_SCHEMA
+        )
 
     @property
     def product_store(self) -> ReplaceableTable:
@@ -94,7 +96,9 @@ class Lake:
     @property
     def erasure_log(self) -> ResultTable:
         """Which request masked which id. It holds no names and no addresses."""
-        schema = "source_file string, line_no bigint, id string, applied_on date, matched_by string, was_anonymized boolean"
+        schema = (
+            "source_file string, line_no bigint, id string, applied_on date, matched_by string, was_anonymized boolean"
+        )
         return ResultTable(self.spark, f"{self.roots.output}/erasure_log", schema, ["applied_on"])
 
     @property

@@ -4,10 +4,10 @@ A file's ``source_file`` is its path below the root.
 """
 
 import logging
-import operator
 import re
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, replace
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import reduce
 
@@ -19,14 +19,13 @@ from pyspark.sql import functions as F
 from feedmill.functions import paths
 from feedmill.operators import keyed, records
 from feedmill.sources.files import Location, literal_path
-from feedmill.sources.scratch import Scratch
+from feedmill.sources.scratch import Scratch, checkpointed
 
 logger = logging.getLogger(__name__)
 
 _FIND_FEED_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json.gz"}
-_READ_LINES = {**_FIND_FEED_FILES, "lineSep": "\n"}
-_READ_FAILURE = re.compile(r"\[FAILED_READ_FILE[\w.]*\] Encountered error while reading file (\S+)\. ")
-_SCHEME_AND_HOST = r"^[A-Za-z][\w+.-]*:(//[^/]*)?"
+_SCHEME_AND_HOST = r"[A-Za-z][\w+.-]*:(?://[^/]*)?"
+_READ_FAILURE = re.compile(rf"\[FAILED_READ_FILE\S*\] .*? file {_SCHEME_AND_HOST}(?P<uri>\S+)\. ")
 
 
 @dataclass(frozen=True)
@@ -43,20 +42,17 @@ class Period:
         if self.hour is not None and not 0 <= self.hour <= 23:
             raise ValueError(f"The hour must be from 0 to 23, not {self.hour}")
 
-    def whole_days(self) -> "Period":
-        return replace(self, hour=None)
-
     def days_before(self) -> "Period":
         """All hours of the day before each date."""
         return Period(self.start - timedelta(days=1), self.end - timedelta(days=1))
 
-    def select(self, rows: DataFrame) -> DataFrame:
-        """The rows whose ``feed_date`` and ``feed_hour`` lie in the period."""
-        return rows.where(self.holds(F.expr("feed_date"), F.expr("feed_hour")))
+    def has_date(self, value: str = "feed_date") -> str:
+        """SQL for whether a date is one of the period's."""
+        return f"{value} BETWEEN DATE '{self.start}' AND DATE '{self.end}'"
 
-    def holds(self, feed_date: Column, feed_hour: Column) -> Column:
-        in_hour = F.isnotnull(feed_hour) if self.hour is None else feed_hour == self.hour
-        return feed_date.between(F.expr(f"DATE '{self.start}'"), F.expr(f"DATE '{self.end}'")) & in_hour
+    def condition(self) -> str:
+        """SQL for whether a row's ``feed_date`` and ``feed_hour`` lie in the period."""
+        return self.has_date() if self.hour is None else f"{self.has_date()} AND feed_hour = {self.hour}"
 
 
 @dataclass(frozen=True)
@@ -80,7 +76,7 @@ class InputRoot:
 
     def files(self, wanted: Mapping[str, Period] | None = None) -> DataFrame:
         """``source_file, dataset, feed_date, feed_hour`` of each file, from the listing alone."""
-        return records.with_feed_time(self._listing(wanted)).select("source_file", "dataset", *records.HOUR)
+        return self._listing(wanted).drop("path", "uri")
 
     def read(self, scratch: Scratch, wanted: Mapping[str, Period] | None = None) -> Intake:
         """Read the wanted files and open no others. A file that fails is set aside, and the rest are read anew.
@@ -88,65 +84,76 @@ class InputRoot:
         Gzip cannot be split, so one task must unpack a whole file. It does nothing else: the lines go to a
         splittable table, from which even a rush hour's file is parsed by many tasks.
         """
-        failed: list[str] = []
+        listing = self._listing(wanted)
+        readable = {file.uri: file for file in listing.collect()}
+        unreadable = []
         while True:
             try:
-                unpacked = scratch.keep(self._scan(wanted, failed), "dataset", spread_by=["_row"])
+                unpacked = scratch.keep(self._scan(readable.values()), "dataset", spread_by=["_row"])
                 break
             except (PySparkException, Py4JJavaError) as error:
-                culprit = self._file_named_in(error)
-                if culprit is None or culprit in failed:
+                failure = _READ_FAILURE.search(str(error))
+                if not failure or failure["uri"] not in readable:
                     raise
-                logger.error("Cannot read %s; going on without it", culprit)
-                failed.append(culprit)
-        starts = scratch.keep(_file_starts(unpacked))
-        unreadable = self.files(wanted).where(F.col("source_file").isin(failed)).collect() if failed else []
-        return Intake(_numbered(unpacked, starts), self._listing(wanted, failed), tuple(unreadable))
+                unreadable.append(readable.pop(failure["uri"]))
+                logger.error("Cannot read %s; going on without it", unreadable[-1].path)
+
+        lines = _numbered(unpacked, scratch.keep(self._file_starts(unpacked)))
+        files = listing.where(~F.col("uri").isin([file.uri for file in unreadable])).select("dataset", "source_file")
+        return Intake(lines, files, tuple(unreadable))
 
     def lines(self, wanted: Mapping[str, Period] | None = None) -> DataFrame:
-        """The wanted files' numbered lines as a lazy query, for a look at a few hours. Jobs use ``read``."""
-        scanned = self._scan(wanted, [])
-        return _numbered(scanned, _file_starts(scanned))
+        """The wanted files' numbered lines, for a look at the raw input. Unlike ``read``, it fails on a bad file."""
+        scanned = checkpointed(self._scan(self._listing(wanted).collect()).hint("rebalance", "_row"))
+        return _numbered(scanned, self._file_starts(scanned))
 
     def stream(self, files_per_batch: int) -> DataFrame:
-        """``dataset, source_file, line_text`` of the files as they land, however old they are."""
+        """``dataset, source_file, line_text`` of the files as they land, however old they are, spread for parsing."""
         reader = self._spark.readStream.schema("value string").options(
-            **_READ_LINES, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
+            **_FIND_FEED_FILES, lineSep="\n", maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
+        )
+        return (
+            reader.text(literal_path(self._root.path))
+            .select("_metadata.file_path", "value")
+            .repartition(self._spark.sparkContext.defaultParallelism)
+            .select(self._source_file().alias("source_file"), F.expr("value AS line_text"))
+            .withColumn("dataset", paths.path_dataset("source_file"))
         )
-        return self._described(reader.text(literal_path(self._root.path)), None, [], F.expr("value AS line_text"))
-
-    def _listing(self, wanted: Mapping[str, Period] | None, skipped: list[str] | None = None) -> DataFrame:
-        listed = self._spark.read.format("binaryFile").options(**_FIND_FEED_FILES).load(self._search_paths(wanted))
-        return self._described(listed, wanted, skipped or [])
 
-    def _scan(self, wanted: Mapping[str, Period] | None, skipped: list[str]) -> DataFrame:
-        text = self._spark.read.schema("value string").options(**_READ_LINES).text(self._search_paths(wanted))
-        lines = self._described(text, wanted, skipped, F.expr("value AS line_text"))
+    def _listing(self, wanted: Mapping[str, Period] | None) -> DataFrame:
+        found = self._spark.read.format("binaryFile").options(**_FIND_FEED_FILES).load(self._search_paths(wanted))
+        named = found.select("path", "_metadata.file_path").withColumns(
+            {"uri": _uri(), "source_file": self._source_file()}
+        )
+        files = records.with_feed_time(named).withColumn("dataset", paths.path_dataset("source_file"))
+        if wanted is not None:
+            files = files.where(
+                " OR ".join(f"dataset = '{name}' AND {when.condition()}" for name, when in wanted.items())
+            )
+        return files.select("source_file", "dataset", *records.HOUR, "path", "uri")
+
+    def _scan(self, files: Iterable[Row]) -> DataFrame:
+        by_dataset = defaultdict(list)
+        for file in files:
+            by_dataset[file.dataset].append(literal_path(file.path))
         # One task reads a gzip file from start to end, so its lines get consecutive ids, also on a retry.
-        return lines.withColumn("_row", F.monotonically_increasing_id())
-
-    def _described(
-        self, scan: DataFrame, wanted: Mapping[str, Period] | None, skipped: list[str], *columns: Column
-    ) -> DataFrame:
-        """Name each row's file. The filters depend on the path alone, so Spark applies them to the listing."""
-        rows = scan.select(self._below_root(F.expr("_metadata.file_path")).alias("source_file"), *columns)
-        rows = rows.withColumn("dataset", paths.path_dataset("source_file"))
-        if skipped:
-            rows = rows.where(~rows["source_file"].isin(skipped))
-        if wanted is None:
-            return rows
-        feed_date, feed_hour = paths.path_date("source_file"), paths.path_hour_digits("source_file").try_cast("int")
-        choices = [F.expr(f"dataset = '{name}'") & period.holds(feed_date, feed_hour) for name, period in wanted.items()]
-        return rows.where(reduce(operator.or_, choices))
-
-    def _below_root(self, uri: Column) -> Column:
-        path = F.url_decode(F.replace(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
+        scans = [
+            self._spark.read.schema("value string")
+            .text(found, lineSep="\n")
+            .selectExpr("_metadata.file_path", "monotonically_increasing_id() AS _row", "value AS line_text")
+            .withColumn("dataset", F.lit(dataset))
+            for dataset, found in (by_dataset or {"": []}).items()
+        ]
+        return reduce(DataFrame.union, scans)
+
+    def _file_starts(self, scanned: DataFrame) -> DataFrame:
+        starts = scanned.groupBy("file_path").agg(F.expr("min(_row) AS _first_row"))
+        return starts.withColumn("source_file", self._source_file())
+
+    def _source_file(self) -> Column:
+        path = F.url_decode(F.replace(_uri(), F.lit("+"), F.lit("%2B")))
         return F.substr(path, F.lit(len(self._root.absolute_path()) + 2))
 
-    def _file_named_in(self, error: Exception) -> str | None:
-        failure = _READ_FAILURE.search(str(error))
-        return self._spark.range(1).select(self._below_root(F.lit(failure[1]))).first()[0] if failure else None
-
     def _search_paths(self, wanted: Mapping[str, Period] | None) -> list[str]:
         if wanted is None:
             return self._root.if_present()
@@ -166,10 +173,11 @@ def _without_other_dates(folder: Location, first: str, last: str) -> Iterator[st
             yield f"{folder.path}/{name}"
 
 
-def _file_starts(scanned: DataFrame) -> DataFrame:
-    return scanned.groupBy("source_file").agg(F.expr("min(_row) AS _first_row"))
+def _uri() -> Column:
+    """A scan's ``file_path`` without its scheme and host, which Spark spells in more than one way."""
+    return F.regexp_replace("file_path", f"^{_SCHEME_AND_HOST}", "")
 
 
 def _numbered(scanned: DataFrame, starts: DataFrame) -> DataFrame:
-    lines = keyed.lookup(scanned, starts, ["source_file"])
+    lines = keyed.lookup(scanned, starts, ["file_path"])
     return lines.selectExpr("dataset", "source_file", "_row - _first_row + 1 AS line_no", "line_text")

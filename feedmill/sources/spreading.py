@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame
 
 from feedmill.sources.files import Location
 
-_ROW_GROUP_BYTES = 64 << 20
+_ROW_GROUP_BYTES = 128 << 20
 _BYTES_WORTH_A_TASK = 64 << 10
 
 
 def spread(rows: DataFrame, stored_at: Location, keys: Sequence[str]) -> DataFrame:
-    """Shuffle rows over the cores if their files give too few splits to do so. A large table is left alone."""
-    if not stored_at.exists():
-        return rows
-    size = stored_at.file_system.getContentSummary(stored_at.hadoop_path)
-    splits = max(size.getFileCount(), size.getLength() // _ROW_GROUP_BYTES)
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size.getLength() // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks, *keys) if tasks > 1 and splits < 2 * tasks else rows
+    """Shuffle a Parquet table over the cores if it has less than a row group for each. A larger one is left alone."""
+    size = stored_at.file_system.getContentSummary(stored_at.hadoop_path).getLength()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks, *keys) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows

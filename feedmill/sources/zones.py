@@ -1,6 +1,7 @@
 """The output and quarantine zones: records as gzip JSON lines in ``date=…/hour=…`` folders."""
 
 from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,10 @@ _LONGEST_FOLDER_VALUE = 80
 _FEW_RECORDS = 1_000_000
 
 
+def hour_folder(feed_date: date, feed_hour: int) -> tuple[str, str]:
+    return feed_date.isoformat(), f"{feed_hour:02d}"
+
+
 class Zone:
     """One dataset's records in one zone. A streamed zone has a ``batch=…`` folder inside each hour."""
 
@@ -26,14 +31,18 @@ class Zone:
         self._root = Location(spark, path)
 
     def exists(self) -> bool:
-        return self._root.exists()
+        """Whether any hour has been written."""
+        return bool(self._root.names_starting("date="))
 
     def lines(self, *folder: str) -> DataFrame:
         """``line_text``, its ``arrival`` within its file and the ``folder_keys``, for all records or one folder's."""
         schema = ", ".join(f"{name} string" for name in ["value", *self.folder_keys])
-        found = self._folder(folder).if_present()
-        options = {"basePath": self._root.path} if found else {}
-        lines = self._spark.read.schema(schema).options(lineSep="\n", **options).text(found)
+        reader, found = self._spark.read.schema(schema), self._folder(folder).if_present()
+        if found and self.exists():
+            lines = reader.option("basePath", self._root.path).text(found, lineSep="\n")
+        else:
+            # Without files to discover them from, the text reader refuses the folder columns.
+            lines = reader.parquet()
         folders = [f"coalesce({key}, '') AS {key}" for key in self.folder_keys]
         return lines.selectExpr("value AS line_text", "monotonically_increasing_id() AS arrival", *folders)
 
@@ -56,10 +65,16 @@ class Zone:
         belongs = records.IS_VALID if self.name == OUTPUT else records.IS_QUARANTINED
         # Folder values come from senders. One too long for a file name must not stop the job.
         folders = {
-            key: F.expr(f"IF(octet_length({key}_folder) > {_LONGEST_FOLDER_VALUE}, '{paths.UNKNOWN_FOLDER}', {key}_folder)")
+            key: F.expr(
+                f"IF(octet_length({key}_folder) > {_LONGEST_FOLDER_VALUE}, '{paths.UNKNOWN_FOLDER}', {key}_folder)"
+            )
             for key in ("date", "hour")
         }
-        rows = checked.where(belongs).withColumns(folders).selectExpr("document AS line_text", *self.folder_keys, "arrival")
+        rows = (
+            checked.where(belongs)
+            .withColumns(folders)
+            .selectExpr("document AS line_text", *self.folder_keys, "arrival")
+        )
         self._save(rows, "overwrite", few=rows.count() <= _FEW_RECORDS)
 
     def rewrite(self, lines: DataFrame) -> None:

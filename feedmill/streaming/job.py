@@ -2,31 +2,38 @@
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from feedmill.session import overridden
 from feedmill.sources.results import ResultTable
 
 
+@dataclass(frozen=True)
+class StreamSettings:
+    every: str | None = None
+    """An interval such as '1 minute' to keep running at. Without one, a job stops once it has caught up."""
+    horizon: str | None = None
+    """Bounds the state kept to spot second deliveries; see ``messages.once``."""
+    state_partitions: int | None = None
+    """Fixed at a job's first start and never adapted. The default is the session's shuffle partitions."""
+
+
 class StreamJob(ABC):
     """A stream that keeps its checkpoint and its tables in ``folder``, and resumes from there.
 
-    Without ``every`` it works through what has arrived and stops; with an interval such as '1 minute' it runs
-    on. ``horizon`` bounds the state kept to spot second deliveries (see ``messages.once``).
-
     Spark may repeat the last micro-batch after a stop. Each write is therefore keyed by the batch and replaces
     what an earlier attempt left. A batch that fails is not committed, so the position does not advance.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, every: str | None = None, horizon: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, settings: StreamSettings | None = None):
         self.spark = spark
         self.folder = folder
-        self.every = every
-        self.horizon = horizon
+        self.settings = settings or StreamSettings()
 
     @abstractmethod
     def start(self, source: DataFrame) -> StreamingQuery:
@@ -44,9 +51,11 @@ class StreamJob(ABC):
     def _batch_table(self, name: str, schema: str, *partition_by: str) -> ResultTable:
         return ResultTable(self.spark, f"{self.folder}/{name}", f"{schema}, batch string", [*partition_by, "batch"])
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        every, partitions = self.settings.every, self.settings.state_partitions
+        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        with overridden(self.spark, {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}):
+            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def _for_each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, str], None], mode: str = "append"
@@ -59,21 +68,12 @@ class StreamJob(ABC):
             # A stateful stream's own session has adaptive execution off, and with it the splitting of skewed
             # joins. A global view hands the cached rows to the job's session.
             view = f"batch_{uuid.uuid4().hex}"
-            with cached(rows):
-                rows.createGlobalTempView(view)
-                try:
-                    handle(self.spark.table(f"global_temp.{view}").withColumn("batch", F.lit(key)), key)
-                finally:
-                    self.spark.catalog.dropGlobalTempView(view)
-
-        return self._writer(stream).outputMode(mode).foreachBatch(run_batch).start()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute the rows now and keep them cached, with their lineage, while the block runs."""
-    try:
-        rows.persist().count()
-        yield rows
-    finally:
-        rows.unpersist()
+            rows.persist().createGlobalTempView(view)
+            try:
+                rows.count()
+                handle(self.spark.table(f"global_temp.{view}").withColumn("batch", F.lit(key)), key)
+            finally:
+                rows.unpersist()
+                self.spark.catalog.dropGlobalTempView(view)
+
+        return self._start(stream.writeStream.outputMode(mode).foreachBatch(run_batch))

@@ -62,11 +62,14 @@ class SalesAfterErasure(StreamJob):
     """
 
     def start(self, source: DataFrame) -> StreamingQuery:
-        both = messages.once(source.where(f"topic IN ('{TRANSACTIONS}', '{ERASURES}')"), self.horizon)
+        both = messages.once(source.where(f"topic IN ('{TRANSACTIONS}', '{ERASURES}')"), self.settings.horizon)
         decoded = messages.decode(both).where(fields.is_filled("record._source_file"))
-        customer_id = F.when(F.expr(f"topic = '{ERASURES}'"), fields.key("record['customer-id']")).otherwise(F.col("customer_id"))
+        requester = fields.key("record['customer-id']")
+        customer_id = F.when(F.col("topic") == ERASURES, requester).otherwise(F.col("customer_id"))
         events = transactions.normalize(decoded).withColumn("customer_id", customer_id).where("customer_id IS NOT NULL")
-        return self._for_each_batch(events.select("topic", *_SALE, F.expr("unix_micros(msg_time) AS micros")), self._write)
+        return self._for_each_batch(
+            events.select("topic", *_SALE, F.expr("unix_micros(msg_time) AS micros")), self._write
+        )
 
     def result(self) -> DataFrame:
         """Each covered sale, the number of ``requests`` that cover it and the latest one's time."""
@@ -115,7 +118,14 @@ def covered(sales: DataFrame, requests: DataFrame) -> DataFrame:
     )
     block = times.floor_time("timestamp_micros(micros)", times.MINUTE)
     cover = (
-        keyed.running(timeline, ["customer_id"], "micros", block, previous={"earlier": "request_time"}, totals={"requests": "change"})
+        keyed.running(
+            timeline,
+            ["customer_id"],
+            "micros",
+            block,
+            previous={"earlier": "request_time"},
+            totals={"requests": "change"},
+        )
         .where("requests > 0")
         .selectExpr("customer_id", "micros", "requests", "coalesce(request_time, earlier) AS requested_at")
     )

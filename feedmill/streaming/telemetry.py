@@ -18,9 +18,11 @@ class ArrivalDelay(StreamJob):
 
     def start(self, source: DataFrame) -> StreamingQuery:
         hourly = (
-            records.with_feed_time(messages.decode(messages.once(source, self.horizon)))
+            records.with_feed_time(messages.decode(messages.once(source, self.settings.horizon)))
             .where("feed_date IS NOT NULL")
-            .withColumns({"source_hour": times.feed_hour_start(), "hour_start": times.floor_time("msg_time", times.HOUR)})
+            .withColumns(
+                {"source_hour": times.feed_hour_start(), "hour_start": times.floor_time("msg_time", times.HOUR)}
+            )
             .selectExpr("*", f"greatest(unix_seconds(msg_time) - unix_seconds(source_hour) - {times.HOUR}, 0) AS delay")
             .groupBy("topic", "hour_start")
             .agg(
@@ -53,13 +55,15 @@ class WorkerRuns(StreamJob):
 
     def start(self, source: DataFrame) -> StreamingQuery:
         events = source.where("worker IS NOT NULL").select("event_id", "event_time", "worker", "status", "records")
-        if self.horizon:
-            events = events.withWatermark("event_time", self.horizon)
+        if self.settings.horizon:
+            events = events.withWatermark("event_time", self.settings.horizon)
         return self._for_each_batch(events.dropDuplicates(["event_id", "event_time"]), self._write)
 
     def result(self) -> DataFrame:
         in_time = Window.partitionBy("worker").orderBy("slot")
-        starts_run = F.expr(f"int((unix_micros(started_at) - unix_micros(last_end) > {RUN_GAP_SECONDS * 1_000_000}) IS TRUE)")
+        starts_run = F.expr(
+            f"int((unix_micros(started_at) - unix_micros(last_end) > {RUN_GAP_SECONDS * 1_000_000}) IS TRUE)"
+        )
         slots = _merged(self._slots.read(), "slot").withColumn("last_end", F.lag("ended_at").over(in_time))
         return _merged(slots.withColumn("run", F.sum(starts_run).over(in_time)), "run").drop("run")
 

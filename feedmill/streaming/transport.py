@@ -11,14 +11,16 @@ from feedmill.session import together
 from feedmill.sources.results import ResultTable
 from feedmill.streaming.job import StreamJob
 
-_ENVELOPE = "topic string, msg_partition bigint, msg_offset bigint, msg_time timestamp, msg_key string, source_file string"
+_ENVELOPE = (
+    "topic string, msg_partition bigint, msg_offset bigint, msg_time timestamp, msg_key string, source_file string"
+)
 
 
 class Decoder(StreamJob):
     """Writes each message that is a record to a table, once. What cannot be decoded is skipped."""
 
     def start(self, source: DataFrame) -> StreamingQuery:
-        decoded = messages.decode(messages.once(source, self.horizon)).where("record IS NOT NULL")
+        decoded = messages.decode(messages.once(source, self.settings.horizon)).where("record IS NOT NULL")
         rows = decoded.selectExpr(
             *messages.PLACE,
             "msg_time",
@@ -27,7 +29,7 @@ class Decoder(StreamJob):
             "sort_array(map_keys(record)) AS field_names",
             "line_text AS record_json",
         )
-        return self._writer(rows).format("parquet").start(f"{self.folder}/decoded")
+        return self._start(rows.writeStream.format("parquet").option("path", f"{self.folder}/decoded"))
 
     def result(self) -> DataFrame:
         schema = f"{_ENVELOPE}, field_names array<string>, record_json string"
@@ -42,7 +44,7 @@ class Router(StreamJob):
         return self._batch_table("routed", f"{_ENVELOPE}, line_text string", "topic")
 
     def start(self, source: DataFrame) -> StreamingQuery:
-        routed = messages.route(messages.decode(messages.once(source, self.horizon)))
+        routed = messages.route(messages.decode(messages.once(source, self.settings.horizon)))
         rows = routed.select(*messages.LOG_ORDER, "msg_key", "source_file", "line_text", "routing")
         return self._for_each_batch(rows, self._write)
 
@@ -56,8 +58,12 @@ class Router(StreamJob):
 
     def _write(self, batch: DataFrame, key: str) -> None:
         source_file = F.expr("IF(routing IN ('undecodable', 'no_source_file'), '', source_file) AS source_file")
-        counts = batch.groupBy("batch", "topic", source_file, F.expr("routing AS outcome")).agg(F.expr("count(*) AS messages"))
-        together(self.spark, partial(self.routed.write, batch.where(messages.IS_ROUTED)), partial(self._counts.write, counts))
+        counts = batch.groupBy("batch", "topic", source_file, F.expr("routing AS outcome")).agg(
+            F.expr("count(*) AS messages")
+        )
+        together(
+            self.spark, partial(self.routed.write, batch.where(messages.IS_ROUTED)), partial(self._counts.write, counts)
+        )
 
 
 class FileCollector(StreamJob):
@@ -68,9 +74,9 @@ class FileCollector(StreamJob):
         return records.parse(self._records.read().where(F.col("dataset") == dataset))
 
     def start(self, source: DataFrame) -> StreamingQuery:
-        # One task unpacks a whole gzip file. Parsing costs far more, so the lines are spread before it.
-        lines = source.repartition(self.spark.sparkContext.defaultParallelism)
-        rows = records.parse(lines).selectExpr("dataset", "source_file", "line_text", "record IS NOT NULL AS is_record")
+        rows = records.parse(source).selectExpr(
+            "dataset", "source_file", "line_text", "record IS NOT NULL AS is_record"
+        )
         return self._for_each_batch(rows, self._write)
 
     def result(self) -> DataFrame:

@@ -2,8 +2,6 @@
 
 import gzip
 import json
-from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -44,7 +42,13 @@ def rows_of(rows: DataFrame, *columns) -> list[tuple]:
 
 
 def customer(customer_id, email=None, **more) -> dict:
-    return {"id": customer_id, "first_name": "Ida", "last_name": "Voss", "email": email or f"{customer_id}@mail.test", **more}
+    return {
+        "id": customer_id,
+        "first_name": "Ida",
+        "last_name": "Voss",
+        "email": email or f"{customer_id}@mail.test",
+        **more,
+    }
 
 
 def product(sku, price, **more) -> dict:
@@ -74,15 +78,3 @@ def everything_stored(folder: str | Path) -> str:
     """The content of every Parquet and gzip file below a folder, hidden folders included."""
     tables = [pq.ParquetFile(file).read().to_pylist() for file in Path(folder).rglob("*.parquet")]
     return repr((tables, written_records(folder)))
-
-
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

@@ -87,7 +87,20 @@ _MALFORMED = [
 ]
 _EMPTY = ["null", '""', "0", "0.0", "false", "[]", "{}"]
 _NEARLY_EMPTY = ['" "', '"0"', '"false"', '"[]"', "true", "[0]", '{"a":1}', "7.0", "7.5"]
-_ODD_AMOUNTS = ['" 2.5 "', '"2,5"', '"+2"', '"02"', '".5"', '"NaN"', "25e-1", "-2", "1e12", "1e-9", "0.0000005", '"1E1"']
+_ODD_AMOUNTS = [
+    '" 2.5 "',
+    '"2,5"',
+    '"+2"',
+    '"02"',
+    '".5"',
+    '"NaN"',
+    "25e-1",
+    "-2",
+    "1e12",
+    "1e-9",
+    "0.0000005",
+    '"1E1"',
+]
 
 _IDS = [*[f"c{number}" for number in range(40)], "7", "C1", "c1 ", "é", "😀", "～", "unknown"]
 _SKUS = [*[f"s{number}" for number in range(9)], "7", "S1", "unknown"]
@@ -207,7 +220,15 @@ def generate(seed: int) -> dict[str, list[tuple]]:
         "erasure_feed": _feed(lines, "erasure-requests", 120),
         "topic_log": _deliveries(lines),
         "stored_customers": [
-            (key, rng.choice(["Ida", "", None]), "Voss", rng.choice([*_EMAILS, "", None, pseudonym(key)]), None, masked, None)
+            (
+                key,
+                rng.choice(["Ida", "", None]),
+                "Voss",
+                rng.choice([*_EMAILS, "", None, pseudonym(key)]),
+                None,
+                masked,
+                None,
+            )
             for key in [*rng.sample(_IDS, 25), "", *[f"old{number}" for number in range(25)]]
             for masked in [rng.choice([None, None, False, True])]
         ],
@@ -239,13 +260,17 @@ def _feed(lines: _Lines, dataset: str, size: int) -> list[tuple]:
 
 def _deliveries(lines: _Lines) -> list[tuple]:
     rng, last_offset, rows = lines.rng, Counter(), []
-    for topic in rng.choices(["customers", "products", "transactions", "erasure-requests", "returns"], [3, 2, 8, 2, 1], k=600):
+    for topic in rng.choices(
+        ["customers", "products", "transactions", "erasure-requests", "returns"], [3, 2, 8, 2, 1], k=600
+    ):
         partition = rng.randrange(2)
         last_offset[topic, partition] += rng.choice([1, 1, 1, 3, 400_000])
         sent_at = _START + timedelta(hours=rng.randrange(60), microseconds=rng.choice([0, 0, 1, 999_999]))
         source = ("_source_file", 0.95, lines.value([f"edge/{folder}/{topic}.json.gz" for folder in _FOLDERS], 0.05))
         value = rng.choices([lines.line(topic, source).encode(), None, b'{"id": "\xff"}'], [30, 1, 1])[0]
-        rows.append((topic, partition, last_offset[topic, partition], sent_at, rng.choice([b"k", b"\xfe", None]), value))
+        rows.append(
+            (topic, partition, last_offset[topic, partition], sent_at, rng.choice([b"k", b"\xfe", None]), value)
+        )
     return rows + rng.choices(rows, k=60)
 
 

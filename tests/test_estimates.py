@@ -64,7 +64,9 @@ def test_duration_quantiles(spark, tables_dir):
         if event["duration_s"] is not None:
             durations[event["dataset"], event["operation"]].append(event["duration_s"])
     estimates = operations.approx_duration_quantiles(spark, tables_dir).collect()
-    assert sorted(row[:4] for row in estimates) == sorted((*key, pct, len(v)) for key, v in durations.items() for pct in (50, 95, 99))
+    assert sorted(row[:4] for row in estimates) == sorted(
+        (*key, pct, len(v)) for key, v in durations.items() for pct in (50, 95, 99)
+    )
     for row in estimates:
         values, rank, slack = durations[row[:2]], row.events * row.pct / 100, 0.005 * row.events + 1
         assert sum(value <= row.duration_s for value in values) >= rank - slack

@@ -28,16 +28,22 @@ def test_categories_of_held_out_products(spark, sample_tables):
     labels = dict(products.current(Shop(spark, tables_dir).checked_products()).select("sku", "category").collect())
     predicted = predictions.impute_product_category(spark, tables_dir).collect()
     holdout = [row for row in predicted if row.subset == "holdout"]
-    held_out_skus = {sku for sku, label in labels.items() if label and hashlib.sha256(sku.encode()).hexdigest()[0] in "0123"}
+    held_out_skus = {
+        sku for sku, label in labels.items() if label and hashlib.sha256(sku.encode()).hexdigest()[0] in "0123"
+    }
     assert {row.sku for row in holdout} == held_out_skus
-    assert {row.sku for row in predicted if row.subset == "unlabelled"} == {sku for sku, label in labels.items() if not label}
+    assert {row.sku for row in predicted if row.subset == "unlabelled"} == {
+        sku for sku, label in labels.items() if not label
+    }
     assert np.mean([row.predicted_category == labels[row.sku] for row in holdout]) >= 0.7
 
 
 def test_held_out_labels_are_never_learned(spark, tmp_path):
     skus = [f"s{number}" for number in range(30)]
     held_out = {sku for sku in skus if hashlib.sha256(sku.encode()).hexdigest()[0] in "0123"}
-    listings = [product(sku, 1, category="secret" if sku in held_out else "plain") for sku in skus] + [{"sku": "wordless"}]
+    listings = [product(sku, 1, category="secret" if sku in held_out else "plain") for sku in skus] + [
+        {"sku": "wordless"}
+    ]
     tables_dir = odd_tables.write(tmp_path, {"product_feed": feed_rows("products", {(10, 1): listings})})
     found = rows_of(predictions.impute_product_category(spark, tables_dir), "sku", "predicted_category")
     assert found == [(sku, "plain") for sku in sorted({*held_out, "wordless"})]
@@ -47,7 +53,9 @@ def test_held_out_labels_are_never_learned(spark, tmp_path):
 def test_volume_forecast_of_the_held_out_date(spark, sample_tables, scale):
     hours = predictions.forecast_feed_volume(spark, str(sample_tables / scale)).collect()
     assert sorted(row.feed_hour for row in hours) == list(range(24))
-    assert sum(abs(row.predicted_lines - row.actual_lines) for row in hours) <= 0.15 * sum(row.actual_lines for row in hours)
+    assert sum(abs(row.predicted_lines - row.actual_lines) for row in hours) <= 0.15 * sum(
+        row.actual_lines for row in hours
+    )
 
 
 def test_volume_forecast_ignores_outages_rushes_and_the_held_out_date(spark, tmp_path):
@@ -60,7 +68,9 @@ def test_volume_forecast_ignores_outages_rushes_and_the_held_out_date(spark, tmp
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_segments_are_tight_and_stable(spark, sample_tables, scale):
     buyers = predictions.customer_segments(spark, str(sample_tables / scale)).collect()
-    points = np.array([(row.recency_days, np.log1p(row.transactions), np.log1p(max(float(row.revenue), 0))) for row in buyers])
+    points = np.array(
+        [(row.recency_days, np.log1p(row.transactions), np.log1p(max(float(row.revenue), 0))) for row in buyers]
+    )
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     segments = np.array([row.segment for row in buyers])
     assert set(segments) == {0, 1, 2, 3}
@@ -123,7 +133,11 @@ def test_planted_anomalies_stand_out_and_habits_do_not(spark, tmp_path):
     usual = [purchase("usual", f"c{rng.randrange(40)}", rng.randint(1, 3)) for _ in range(1500)]
     usual += [purchase("wholesale", "trader", rng.randint(40, 60)) for _ in range(15)]
     usual += [sale("dear", f"c{number}", "piano", 1, 4000) for number in range(15)]
-    planted = [sale("bulk", "c1", "s1", 900, 20), sale("slipped-point", "c2", "s2", 1, 900_000), sale("text", "c3", "s3", "two")]
+    planted = [
+        sale("bulk", "c1", "s1", 900, 20),
+        sale("slipped-point", "c2", "s2", 1, 900_000),
+        sale("text", "c3", "s3", "two"),
+    ]
     lines = feed_rows("transactions", {(10, 1): usual + planted})
     scores = predictions.transaction_anomaly_scores(spark, odd_tables.write(tmp_path, {"transaction_feed": lines}))
     assert scores.count() == len(lines)

@@ -48,7 +48,9 @@ def edges() -> list[tuple[int, int]]:
 
 def test_running_values_cross_block_borders(spark):
     rng = random.Random(2)
-    rows = [(rng.choice("aaab"), place, rng.choice([None, None, 1, 5, -2])) for place in rng.sample(range(-50, 400), 150)]
+    rows = [
+        (rng.choice("aaab"), place, rng.choice([None, None, 1, 5, -2])) for place in rng.sample(range(-50, 400), 150)
+    ]
     result = keyed.running(
         frame(spark, rows, "key string, place int, value int"),
         ["key"],
@@ -62,13 +64,19 @@ def test_running_values_cross_block_borders(spark):
     for key, place, value in sorted(rows):
         values = sorted((p, v) for k, p, v in rows if k == key and v is not None)
         before, after = [v for p, v in values if p < place], [v for p, v in values if p > place]
-        expected.append((key, place, before[-1] if before else None, after[0] if after else None, sum(before) + (value or 0)))
+        expected.append(
+            (key, place, before[-1] if before else None, after[0] if after else None, sum(before) + (value or 0))
+        )
     assert rows_of(result, "key", "place", "earlier", "later", "total") == expected
 
 
 def test_as_of_takes_the_last_version_even_if_its_value_is_null(spark):
     versions = frame(spark, [("a", 5, 1), ("a", 50, None), ("a", 70, 3)], "key string, time int, price int")
-    rows = frame(spark, [("a", 4), ("a", 5), ("a", 49), ("a", 49), ("a", 69), ("a", 99), ("b", 9), (None, 9)], "key string, time int")
+    rows = frame(
+        spark,
+        [("a", 4), ("a", 5), ("a", 49), ("a", 49), ("a", 69), ("a", 99), ("b", 9), (None, 9)],
+        "key string, time int",
+    )
     found = rows_of(keyed.as_of(rows, versions, ["key"], "time", F.expr("time div 10")), "key", "time", "price")
     assert [price for _, _, price in found] == [None, None, 1, 1, 1, None, 3, None]
 
@@ -83,7 +91,9 @@ def test_nearest_sources_takes_few_passes_on_a_long_chain(spark, edges, monkeypa
     passes, lookup = [], keyed.lookup
     monkeypatch.setattr(keyed, "lookup", lambda *arguments: passes.append(1) or lookup(*arguments))
     sources = [edges[0][0], 300, 306, 401, 402, 510, 520, 530, 999]
-    found = graph.nearest_sources(frame(spark, edges, "node int, other int"), frame(spark, [(s,) for s in sources], "node int"))
+    found = graph.nearest_sources(
+        frame(spark, edges, "node int, other int"), frame(spark, [(s,) for s in sources], "node int")
+    )
 
     routes = defaultdict(list)
     for source in sources:
@@ -97,7 +107,10 @@ def test_nearest_sources_takes_few_passes_on_a_long_chain(spark, edges, monkeypa
 def test_close_texts_finds_every_pair(spark, bucket_limit):
     rng = random.Random(3)
     texts = {
-        (rng.randrange(2), "".join(rng.choices("ab😀", k=rng.randint(1, 7))) + rng.choice(["", "@mail.test", "@mall.test"]))
+        (
+            rng.randrange(2),
+            "".join(rng.choices("ab😀", k=rng.randint(1, 7))) + rng.choice(["", "@mail.test", "@mall.test"]),
+        )
         for _ in range(350)
     }
     expected = [
@@ -115,9 +128,13 @@ def test_frequent_pairs_counts_baskets_of_every_size(spark, min_support, tile):
     baskets += [*rng.choices(baskets, k=12), list(range(100, 150)), *[list(range(200, 240))] * 3]
     singles = Counter(itertools.chain(*baskets))
     pairs = Counter(pair for basket in baskets for pair in itertools.combinations(sorted(basket), 2))
-    expected = sorted((a, b, n, singles[a], singles[b], len(baskets)) for (a, b), n in pairs.items() if n >= min_support)
+    expected = sorted(
+        (a, b, n, singles[a], singles[b], len(baskets)) for (a, b), n in pairs.items() if n >= min_support
+    )
 
-    found = itemsets.frequent_pairs(frame(spark, [(basket,) for basket in baskets], "items array<int>"), min_support, tile)
+    found = itemsets.frequent_pairs(
+        frame(spark, [(basket,) for basket in baskets], "items array<int>"), min_support, tile
+    )
     assert rows_of(found, "item_a", "item_b", "support", "support_a", "support_b", "all_baskets") == expected
 
 
@@ -137,7 +154,9 @@ def test_exact_percentile(spark, percent):
         "narrow": [1 + rng.random() * 1e-6 for _ in range(41)],
         "signed": [0.0, -0.0, 5e-324, -1e300, *(rng.gauss(0, 10) for _ in range(200))],
     }
-    rows = frame(spark, [(key, value) for key, values in groups.items() for value in values], "key string, seconds double")
+    rows = frame(
+        spark, [(key, value) for key, values in groups.items() for value in values], "key string, seconds double"
+    )
     found = quantiles.exact_percentile(rows, ["key"], "seconds", percent).collect()
     assert {row.key: row.n for row in found} == {key: len(values) for key, values in groups.items()}
     assert all(math.isclose(row.percentile, np.percentile(groups[row.key], percent), rel_tol=1e-12) for row in found)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from feedmill.operators import keyed
 from feedmill.queries.catalog import all_queries
-from tests.builders import settings
+from feedmill.session import overridden
 
 QUERIES = all_queries()
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -28,7 +28,7 @@ def test_lookup_splits_a_hot_key_even_against_a_fresh_aggregate(spark, plan_of):
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.shuffle.partitions": "64",
     }
-    with settings(spark, {**NO_BROADCAST, **tiny_partitions}):
+    with overridden(spark, {**NO_BROADCAST, **tiny_partitions}):
         facts = spark.range(0, 150_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS payload")
         table = spark.range(150_000).groupBy(F.expr("id div 2 AS key")).count()
         result = keyed.lookup(facts, table, ["key"]).groupBy("key").agg(F.max("payload"), F.sum("count"))
@@ -38,7 +38,12 @@ def test_lookup_splits_a_hot_key_even_against_a_fresh_aggregate(spark, plan_of):
 
 @pytest.mark.parametrize(
     ("name", "feeds"),
-    [("normalize_transactions", 1), ("lookup_customers_by_id", 1), ("daily_category_revenue", 2), ("customer_spend", 4)],
+    [
+        ("normalize_transactions", 1),
+        ("lookup_customers_by_id", 1),
+        ("daily_category_revenue", 2),
+        ("customer_spend", 4),
+    ],
 )
 def test_filters_do_not_make_spark_parse_a_line_again(spark, small_dir, plan_of, name, feeds):
     plan = plan_of(QUERIES[name](spark, small_dir))
@@ -47,10 +52,16 @@ def test_filters_do_not_make_spark_parse_a_line_again(spark, small_dir, plan_of,
 
 @pytest.mark.parametrize(
     "name",
-    ["validate_transactions", "match_erasure_requests", "anonymize_customers", "erasure_footprint", "scraped_bucket_p95"],
+    [
+        "validate_transactions",
+        "match_erasure_requests",
+        "anonymize_customers",
+        "erasure_footprint",
+        "scraped_bucket_p95",
+    ],
 )
 def test_joins_are_equi_joins_in_the_jvm_that_need_no_broadcast(spark, small_dir, plan_of, name):
-    with settings(spark, NO_BROADCAST):
+    with overridden(spark, NO_BROADCAST):
         plan = plan_of(QUERIES[name](spark, small_dir))
     assert not [word for word in ("Cartesian", "NestedLoop", "Broadcast", "Python", "SinglePartition") if word in plan]
 
@@ -60,7 +71,9 @@ def test_questions_about_paths_read_no_line_text(spark, small_dir, plan_of):
 
 
 def test_metric_filter_reaches_the_scan(spark, small_dir, plan_of):
-    assert "EqualTo(metric,records_processed_total)" in plan_of(QUERIES["scraped_counter_rates"](spark, small_dir), "formatted")
+    assert "EqualTo(metric,records_processed_total)" in plan_of(
+        QUERIES["scraped_counter_rates"](spark, small_dir), "formatted"
+    )
 
 
 def test_top_lists_are_trimmed_before_the_shuffle(spark, small_dir, plan_of):

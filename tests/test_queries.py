@@ -4,7 +4,7 @@ import pytest
 
 from feedmill.queries import intake, stores, validation
 from feedmill.queries.catalog import SQL_FOLDER, all_queries, duckdb_statement
-from tests.builders import settings
+from feedmill.session import overridden
 from tests.comparison import assert_messages_encode_feeds, assert_same_rows, canonical, duckdb_rows, stated
 
 QUERIES = all_queries()
@@ -25,7 +25,7 @@ def test_query_of_empty_tables_is_empty(spark, empty_dir, name):
 
 @pytest.mark.parametrize("name", ["customer_history", "error_rate_alerts", "throughput_rate", "validate_transactions"])
 def test_time_zone_and_ansi_mode_make_no_difference(spark, odd_dir, name):
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.ansi.enabled": "false"}):
+    with overridden(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.ansi.enabled": "false"}):
         assert_same_rows(QUERIES[name](spark, odd_dir), duckdb_rows(odd_dir, duckdb_statement(name)))
 
 
@@ -61,6 +61,12 @@ def test_snapshot_keeps_descriptions_and_unknown_fields(spark, small_dir):
     listings = stated(small_dir, "product_records")
     latest = max((r["feed_date"], r["feed_hour"]) for r in listings)
     known = dict.fromkeys(["sku", "name", "category", "price", "popularity"])
-    expected = [canonical(r["line_text"], **known) for r in listings if not r["errors"] and (r["feed_date"], r["feed_hour"]) == latest]
+    expected = [
+        canonical(r["line_text"], **known)
+        for r in listings
+        if not r["errors"] and (r["feed_date"], r["feed_hour"]) == latest
+    ]
     snapshot = stores.write_product_snapshot(spark, small_dir).collect()
-    assert sorted(canonical(row.other_fields or {}, description=row.description) for row in snapshot) == sorted(expected)
+    assert sorted(
+        canonical(row.other_fields or {}, description=row.description) for row in snapshot
+    ) == sorted(expected)

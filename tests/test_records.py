@@ -31,7 +31,12 @@ def test_last_value_of_a_repeated_key_counts_and_case_matters(spark):
 
 def test_text(spark):
     cases = {'" a "': " a ", r'"é"': "é", "123": "123", "100.0": "100.0", "1.5": "1.5", "null": None}
-    cases |= {"true": "true", '[1, "x"]': '[1,"x"]', '{"k": {}}': '{"k":{}}', "12345678901234567890": "12345678901234567890"}
+    cases |= {
+        "true": "true",
+        '[1, "x"]': '[1,"x"]',
+        '{"k": {}}': '{"k":{}}',
+        "12345678901234567890": "12345678901234567890",
+    }
     assert field_values(spark, cases, fields.text) == cases
 
 
@@ -55,14 +60,33 @@ def test_amounts_are_exact(spark):
         '"1e-999999999"': "0",
         '"0e999"': "0",
     }
-    others = ["1e12", '"1e999999999"', "1e400", "true", "null", "[1]", '""', '"+1"', '"01"', '".5"', '"1."', '"1,5"', '"NaN"', r'"1\n"']
+    others = [
+        "1e12",
+        '"1e999999999"',
+        "1e400",
+        "true",
+        "null",
+        "[1]",
+        '""',
+        '"+1"',
+        '"01"',
+        '".5"',
+        '"1."',
+        '"1,5"',
+        '"NaN"',
+        r'"1\n"',
+    ]
     cases = {**{case: Decimal(value) for case, value in numeric.items()}, **dict.fromkeys(others)}
     assert field_values(spark, cases, fields.amount) == cases
 
 
 def test_setting_fields_keeps_the_rest_and_drops_old_values(spark):
-    lines = parsed(spark, ['{ "a": 1.50 }', "{ }", '{"tag": "old", "a": null, "tag": "older"}', '{"gone": 1}', "broken"])
-    tagged = [text for (text,) in by_line(lines, records.record_json({"tag": F.lit('n"ew'), "gone": F.expr("string(NULL)")}))]
+    lines = parsed(
+        spark, ['{ "a": 1.50 }', "{ }", '{"tag": "old", "a": null, "tag": "older"}', '{"gone": 1}', "broken"]
+    )
+    tagged = [
+        text for (text,) in by_line(lines, records.record_json({"tag": F.lit('n"ew'), "gone": F.expr("string(NULL)")}))
+    ]
     assert tagged[0] == '{"a": 1.50,"tag":"n\\"ew"}'
     assert [json.loads(text) for text in tagged[1:4]] == [{"tag": 'n"ew'}, {"a": None, "tag": 'n"ew'}, {"tag": 'n"ew'}]
     assert "old" not in tagged[2] and tagged[4] is None
@@ -90,6 +114,8 @@ def test_paths(spark):
 
 def test_addresses(spark):
     cases = dict.fromkeys(["a.b+c@x-y.test", "A@B.CO", "a@b.co\n"], True)
-    cases |= dict.fromkeys([None, "", "a@b", "a@b.c", " a@b.co", "a@b.co\r", "a@b.co\n\n", "é@b.co", "x\na@b.co"], False)
+    cases |= dict.fromkeys(
+        [None, "", "a@b", "a@b.c", " a@b.co", "a@b.co\r", "a@b.co\n\n", "é@b.co", "x\na@b.co"], False
+    )
     rows = frame(spark, [(email,) for email in cases], "email string")
     assert dict(rows.select("email", emails.is_valid_email("email")).collect()) == cases

@@ -61,14 +61,23 @@ def test_normalization(spark):
     failed = (None,) * 5
     cases = [
         (sale("t", items=[{"sku": "other"}], purchases=None), ("t", "c1", "K", 1, 5)),
-        ({"id": "t", "customer": {"id": 4}, "items": [{"product_id": "A", "quantity": 2, "price": 5}, {}]}, ("t", "4", "A", 2, 10)),
+        (
+            {"id": "t", "customer": {"id": 4}, "items": [{"product_id": "A", "quantity": 2, "price": 5}, {}]},
+            ("t", "4", "A", 2, 10),
+        ),
         ({"order_id": "t", "user_id": "u", "sku": "A", "quantity": 3, "price": 5}, ("t", "u", "A", 3, 5)),
         ({"customer_id": "c", "sku": "A"}, ("c", "c", "A", 1, 0)),
         ({"n_id": 7, "z_id": "z", "a_id": "a", "username": "u", "sku": "A"}, ("z", "u", "A", 1, 0)),
         ({"id": "t", "purchases": {"products": [{"sku": ""}], "total_cost": 9}}, ("t", "unknown", "unknown", 1, 0)),
-        ({"id": "t", "purchases": {"products": []}, "items": [{"sku": "A", "total": "5"}]}, ("t", "unknown", "A", 1, 5)),
+        (
+            {"id": "t", "purchases": {"products": []}, "items": [{"sku": "A", "total": "5"}]},
+            ("t", "unknown", "A", 1, 5),
+        ),
         ({"transaction_id": None, "id": "t", "customer_id": None, "user_id": "u", "sku": "A"}, (None, None, "A", 1, 0)),
-        ({"id": "t", "items": [{"sku": "A", "quantity": 2, "price": "1.25"}]}, ("t", "unknown", "A", 2, Decimal("2.5"))),
+        (
+            {"id": "t", "items": [{"sku": "A", "quantity": 2, "price": "1.25"}]},
+            ("t", "unknown", "A", 2, Decimal("2.5")),
+        ),
         ({"id": "t", "items": [{"sku": "A", "quantity": None, "price": 5}]}, ("t", "unknown", "A", None, None)),
         ({"id": "t", "items": {"sku": "A"}}, ("t", "unknown", None, None, None)),
         ({"id": "t", "items": ["A"], "sku": "A"}, failed),

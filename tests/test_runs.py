@@ -1,6 +1,5 @@
 """The batch jobs, end to end on files."""
 
-from dataclasses import replace
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -44,17 +43,16 @@ FILES = {
 def prepare(lake: Lake) -> Lake:
     for (folder, dataset), lines in FILES.items():
         land(lake.roots.input, folder, dataset, lines)
-    lake.master.replace(frame(lake.spark, [{"id": "s1", "first_name": "Stina", "email": "stored@mail.test"}], MASTER_SCHEMA))
+    lake.master.replace(
+        frame(lake.spark, [{"id": "s1", "first_name": "Stina", "email": "stored@mail.test"}], MASTER_SCHEMA)
+    )
     return lake
 
 
-def zones_and_master(lake: Lake) -> list:
-    zones = [written_records(root) for root in (lake.roots.output, lake.roots.quarantine)]
-    return [*zones, rows_of(lake.master.read()), rows_of(lake.product_snapshot.read())]
-
-
 def whole_state(lake: Lake) -> list:
-    return [*zones_and_master(lake), *(rows_of(table.read()) for table in (lake.counts, lake.summaries, lake.erasure_log))]
+    zones = [written_records(root) for root in (lake.roots.output, lake.roots.quarantine)]
+    tables = (lake.master, lake.product_snapshot, lake.counts, lake.summaries, lake.erasure_log)
+    return [*zones, *(rows_of(table.read()) for table in tables)]
 
 
 def sale_ids(root: str) -> list[str]:
@@ -121,10 +119,9 @@ def test_backfill_equals_daily_runs_and_a_rerun_changes_nothing(spark, lake, bac
     prepare(lake)
     for day in DAYS[:2]:
         runs.run_day(spark, lake.roots, day, RUN_AT)
-    before = zones_and_master(lake)
-    again = replace(lake.roots, output=f"{lake.roots.output}-again", quarantine=f"{lake.roots.quarantine}-again")
-    runs.run_day(spark, again, DAYS[1])
-    assert zones_and_master(lake) == before
+    before = whole_state(lake)
+    runs.run_day(spark, lake.roots, DAYS[1])
+    assert whole_state(lake) == before
     runs.run_day(spark, lake.roots, DAYS[2], RUN_AT)
     assert whole_state(lake) == whole_state(backfilled)
 
@@ -142,8 +139,9 @@ def test_a_stopped_backfill_is_reported_and_can_be_run_again(spark, lake, backfi
         patch.setattr(ReplaceableTable, "update", stop_at_the_master)
         runs.backfill(spark, lake.roots, DAYS[0], DAYS[-1])
     assert lake.run_events.read().where("status = 'error'").count() == 1
-    runs.backfill(spark, lake.roots, DAYS[0], DAYS[-1], run_at=RUN_AT)
-    assert whole_state(lake) == whole_state(backfilled)
+    for _ in range(2):
+        runs.backfill(spark, lake.roots, DAYS[0], DAYS[-1], run_at=RUN_AT)
+        assert whole_state(lake) == whole_state(backfilled)
 
 
 def test_an_hourly_run_is_priced_by_the_whole_date_and_outlives_a_damaged_file(spark, lake):
@@ -195,7 +193,12 @@ def test_replay_releases_each_sale_once_even_after_a_stop(spark, lake, tmp_path,
 def test_scrub_rewrites_only_the_hours_that_need_it(spark, lake, tmp_path):
     untouched = "date=2024-01-11/hour=01"
     land(lake.roots.input, MORNING, CUSTOMERS, [customer("c1", "old@mail.test", first_name="Rut"), customer("c2")])
-    land(lake.roots.input, NOON, CUSTOMERS, [customer("c1", "bad", tier="gold"), customer("", "old@mail.test", first_name="Rut")])
+    land(
+        lake.roots.input,
+        NOON,
+        CUSTOMERS,
+        [customer("c1", "bad", tier="gold"), customer("", "old@mail.test", first_name="Rut")],
+    )
     land(lake.roots.input, untouched, CUSTOMERS, [customer("c3"), customer("c4", "bad")])
     land(lake.roots.input, NOON, ERASURES, [{"email": "old@mail.test"}])
     loads.process_customers(spark, lake.roots)
@@ -208,7 +211,10 @@ def test_scrub_rewrites_only_the_hours_that_need_it(spark, lake, tmp_path):
     scrubbed = zone_files()
     assert loaded & scrubbed == {file for file in loaded if untouched in str(file)}
     masked = {"first_name": "ANONYMIZED", "last_name": "ANONYMIZED", "_anonymized": True}
-    assert written_records(f"{lake.roots.output}/customers/{MORNING}") == [customer("c1", pseudonym("c1"), **masked), customer("c2")]
+    assert written_records(f"{lake.roots.output}/customers/{MORNING}") == [
+        customer("c1", pseudonym("c1"), **masked),
+        customer("c2"),
+    ]
     assert written_records(f"{lake.roots.quarantine}/customers/{NOON}") == [
         customer("c1", pseudonym("c1"), tier="gold", _errors=["Invalid email format"], **masked),
         {"id": "", "_errors": ["Missing required field: id"], **masked},

@@ -24,7 +24,10 @@ def test_reading_a_period_opens_no_other_file(spark, tmp_path):
     land(root, "date=2024-01-10/hour=7", "products", ["a", "", "b\r"])
     land(root, "date=2024-01-11/hour=07", "products", ["c"])
     others = ["date=2024-01-10/hour=08", "date=2024-01-13/hour=07", "date=2024-01-10/hour=tmp", "manual"]
-    for path in [*(land(root, folder, "products", []) for folder in others), land(root, "date=2024-01-10/hour=7", "customers", [])]:
+    for path in [
+        *(land(root, folder, "products", []) for folder in others),
+        land(root, "date=2024-01-10/hour=7", "customers", []),
+    ]:
         path.write_bytes(b"not gzip at all")
 
     lines = InputRoot(spark, root).lines({"products": Period(DAY, date(2024, 1, 12), 7)})
@@ -37,7 +40,9 @@ def test_unreadable_files_are_set_aside_whole(spark, lake):
     rng = random.Random(0)
     land(lake.roots.input, "date=2024-01-10/hour=01", "products", ["fine"])
     land(lake.roots.input, "date=2024-01-10/hour=02", "products", []).write_bytes(b"not gzip at all")
-    cut_off = land(lake.roots.input, "odd name/date=2024-01-10/hour=03", "products", [str(rng.random()) for _ in range(50_000)])
+    cut_off = land(
+        lake.roots.input, "odd name/date=2024-01-10/hour=03", "products", [str(rng.random()) for _ in range(50_000)]
+    )
     cut_off.write_bytes(cut_off.read_bytes()[:-2000])
 
     with Scratch(spark) as scratch:
@@ -109,4 +114,4 @@ def test_kafka_columns_map_to_the_log_and_back(spark):
     assert received.dtypes == brokers.FileBroker(spark, "unused").log.read().dtypes
 
     outgoing = frame(spark, [(2, "k", "late"), (1, "k", "early")], "position bigint, msg_key string, msg_value string")
-    assert [(bytes(key), bytes(value)) for key, value in brokers.to_kafka(outgoing).collect()] == [(b"k", b"early"), (b"k", b"late")]
+    assert brokers.to_kafka("products", outgoing).collect() == [(b"k", b"early"), (b"k", b"late")]

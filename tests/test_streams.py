@@ -15,6 +15,7 @@ from feedmill.sources.brokers import FileBroker, SegmentLog
 from feedmill.sources.replaceable import ReplaceableTable
 from feedmill.sources.results import ResultTable
 from feedmill.streaming.ingest import Ingest
+from feedmill.streaming.job import StreamSettings
 from feedmill.streaming.sales import FirstSales, SalesAfterErasure
 from feedmill.streaming.telemetry import ArrivalDelay, WorkerRuns
 from feedmill.streaming.transport import Decoder, FileCollector, Router
@@ -112,9 +113,12 @@ def assert_ingested(job: Ingest) -> None:
 
 
 def test_ingest_in_one_batch(spark, lake, folder, feed):
-    job = Ingest(spark, lake.roots, folder)
+    returns = []
+    handlers = {"returns": lambda rows, key: returns.extend(rows_of(rows, "msg_offset"))}
+    job = Ingest(spark, lake.roots, folder, handlers=handlers)
     feed(job, LOG + LOG[:5])
     assert_ingested(job)
+    assert returns == [(14,)]
 
 
 def test_ingest_across_restarts_failures_and_second_deliveries(spark, lake, folder, feed, monkeypatch):
@@ -145,7 +149,7 @@ def test_published_files_can_be_ingested(spark, lake, tmp_path):
 
 @pytest.mark.parametrize("horizon", [None, "1 minute"])
 def test_decoder_writes_each_record_once(spark, folder, feed, horizon):
-    job = Decoder(spark, folder, horizon=horizon)
+    job = Decoder(spark, folder, StreamSettings(horizon=horizon, state_partitions=3))
     feed(job, LOG[:9], segments=2)
     decoded = feed(job, LOG)
     assert rows_of(decoded, *messages.PLACE) == sorted(row[:3] for row in LOG if row[-1] != b"\xff")
@@ -156,7 +160,12 @@ def test_router_accounts_for_every_message(spark, folder, feed):
     feed(job, LOG[:9])
     outcomes = feed(job, LOG[4:]).groupBy("outcome").sum("messages")
     assert rows_of(outcomes) == [("no_source_file", 1), ("routed", 13), ("undecodable", 1), ("unknown_topic", 1)]
-    assert rows_of(job.routed.read().groupBy("topic").count()) == [(CUSTOMERS, 3), (ERASURES, 2), (PRODUCTS, 4), (TRANSACTIONS, 4)]
+    assert rows_of(job.routed.read().groupBy("topic").count()) == [
+        (CUSTOMERS, 3),
+        (ERASURES, 2),
+        (PRODUCTS, 4),
+        (TRANSACTIONS, 4),
+    ]
 
 
 def test_first_sales_survive_a_repeated_batch(spark, folder, feed, monkeypatch):
@@ -192,7 +201,13 @@ def test_a_late_event_merges_two_worker_runs(spark, tmp_path, folder):
 
     def runs_after(*at_minutes: int) -> list[tuple]:
         events = [
-            {"event_id": at, "event_time": START + timedelta(minutes=at), "worker": "w", "status": "error", "records": 2}
+            {
+                "event_id": at,
+                "event_time": START + timedelta(minutes=at),
+                "worker": "w",
+                "status": "error",
+                "records": 2,
+            }
             for at in at_minutes
         ]
         log.append(frame(spark, events, RUN_EVENT_SCHEMA), ["event_id"], segments=1)
