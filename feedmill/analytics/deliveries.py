@@ -59,7 +59,7 @@ def incomplete_hours(files: DataFrame, thin_below: float = 0.25) -> DataFrame:
 
 def malformed_lines(parsed: DataFrame) -> DataFrame:
     """Why each malformed line is no record. Its text may be personal, so only its size and digest are kept."""
-    blank = F.btrim("line_text", F.lit(records.JSON_WHITE_SPACE)) == ""
+    blank = F.btrim("line_text", F.lit(" \t\r\n")) == ""
     reason = F.when(blank, "blank").otherwise(F.expr("IF(is_json, 'not_object', 'invalid_json')"))
     return parsed.where("record IS NULL").select(
         "dataset",
@@ -115,3 +115,25 @@ def offset_audit(deliveries: DataFrame) -> DataFrame:
             F.expr("max(gap) AS largest_gap"),
         )
     )
+
+
+def resent_lines(dated_lines: DataFrame) -> DataFrame:
+    """Per dataset and date, how many lines repeat the exact text of a line from that date or from an earlier one.
+
+    Only digests are shuffled, and no line is parsed. The window holds one row per date.
+    """
+    text = ["dataset", "digest"]
+    return (
+        dated_lines.withColumn("digest", F.expr("unhex(sha2(line_text, 256))"))
+        .groupBy(*text, "feed_date")
+        .agg(F.expr("count(*) AS copies"))
+        .withColumn("first_date", F.min("feed_date").over(Window.partitionBy(*text)))
+        .groupBy("dataset", "feed_date")
+        .agg(
+            F.expr("sum(copies) AS line_count"),
+            F.expr("count_if(feed_date = first_date) AS new_lines"),
+            F.expr("sum(IF(feed_date = first_date, copies - 1, 0)) AS resent_same_day"),
+            F.expr("sum(IF(feed_date > first_date, copies, 0)) AS resent_from_earlier"),
+            F.expr("max(datediff(feed_date, first_date)) AS longest_lag_days"),
+        )
+    )

@@ -41,6 +41,22 @@ def price_changes(checked_products: DataFrame) -> DataFrame:
     )
 
 
+def store_drift(store: DataFrame, checked_products: DataFrame) -> DataFrame:
+    """The SKUs on which the product store and the last valid listing disagree, with a ``finding``."""
+    valid = checked_products.where(f"has_sku AND {records.IS_VALID}")
+    listed = keyed.latest(valid, ["sku"], ["price AS listed_price", "feed_date AS listed_on"])
+    finding = """
+        CASE WHEN stored IS NULL THEN 'not_stored'
+             WHEN listed_on IS NULL THEN 'not_listed'
+             WHEN NOT stored_price <=> listed_price THEN 'price_differs' END AS finding"""
+    return (
+        store.selectExpr("sku", "price AS stored_price", "true AS stored")
+        .join(listed, "sku", "full")
+        .selectExpr("sku", "stored_price", "listed_price", "listed_on", finding)
+        .where("finding IS NOT NULL")
+    )
+
+
 def _with_value_before(entries: DataFrame, key: str, value: str) -> DataFrame:
     return keyed.running(
         checkpointed(entries), [key], "arrival", records.arrival_block(), previous={"value_before": value}

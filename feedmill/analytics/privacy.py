@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmill.functions import emails
+from feedmill.functions import emails, fields
 from feedmill.operators import erasure, keyed, records
 
 
@@ -95,3 +95,14 @@ def footprint(requests: DataFrame, master: DataFrame, identified: DataFrame, sal
             "last_date",
         )
     )
+
+
+def residual_fields(master: DataFrame) -> DataFrame:
+    """The further fields that masked customers still have a filled value in, and how many of them do."""
+    entries = records.parse(master.where("anonymized").selectExpr("other_fields AS line_text"))
+    return (
+        entries.selectExpr("explode(record) AS (field_name, value)")
+        .where(fields.is_filled("value"))
+        .groupBy("field_name", fields.json_type("value").alias("json_type"))
+        .agg(F.expr("count(*) AS customers"))
+    )

@@ -73,6 +73,22 @@ def daily_reasons(checked: DataFrame) -> DataFrame:
     )
 
 
+def open_quarantine(checked: DataFrame, key: str) -> DataFrame:
+    """Each ``record_id`` whose last record is quarantined, so that nobody has sent a correction yet.
+
+    It is 'regressed' if it had a valid record before, which the invalid one has since replaced, else 'never_valid'.
+    """
+    history = keyed.latest(
+        checked.selectExpr("*", f"{key} AS record_id", "feed_date AS quarantined_on"),
+        ["dataset", "record_id"],
+        ["quarantined_on", "errors"],
+        quarantined=f"count_if({records.IS_QUARANTINED})",
+        last_valid_on=f"max(feed_date) FILTER (WHERE {records.IS_VALID})",
+    )
+    standing = F.expr("IF(last_valid_on IS NULL, 'never_valid', 'regressed')")
+    return history.where(records.IS_QUARANTINED).withColumn("standing", standing)
+
+
 def cost_reconciliation(priced: DataFrame) -> DataFrame:
     """The complete, listed sales with their exact ``expected_cost``, the ``difference`` and a ``verdict``."""
     matches = money.agrees("total_cost", "price * quantity")

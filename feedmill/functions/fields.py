@@ -5,6 +5,8 @@ and a variant null for an explicit JSON null; several rules tell the two apart.
 part, so each expression does it once.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,10 +26,15 @@ def text(value: str) -> Column:
     return F.expr(f"concat({_plain(value)}, {_lost_point(value)})")
 
 
-def json_object(values: str) -> Column:
-    """A map of variants as JSON text in which each field has the same ``text`` as before. Absent ones are left out."""
-    member = f"concat(btrim(to_json(array(field.key)), '[]'), ':', to_json(field.value), {_lost_point('field.value')})"
-    return F.expr(f"concat('{{', array_join(transform(map_entries({values}), field -> {member}), ','), '}}')")
+def json_members(values: str) -> Column:
+    """A map of variants as the inside of a JSON object, in which each field has the same ``text`` as before."""
+    member = f"concat(btrim(to_json(array(field.key)), '[]'), ':', {_json('field.value')})"
+    return F.expr(f"array_join(transform(map_entries({values}), field -> {member}), ',')")
+
+
+def named_json_members(values: Mapping[str, str]) -> Column:
+    """The same for variants under fixed names. Absent ones are left out."""
+    return F.concat_ws(",", *[F.expr(f"""concat('"{name}":', {_json(value)})""") for name, value in values.items()])
 
 
 def is_null(value: str) -> Column:
@@ -35,9 +42,13 @@ def is_null(value: str) -> Column:
     return F.expr(f"{value} IS NULL OR is_variant_null({value})")
 
 
-def is_filled(value: str) -> Column:
-    """False for an absent field, null, "", 0, false, [] and {}. The strings " " and "0" are filled."""
-    return F.expr(f"""({_plain(value)} NOT IN ({_EMPTY_TEXTS}) OR to_json({value}) LIKE '"_%"') IS TRUE""")
+def is_filled(value: str, known_text: str | None = None) -> Column:
+    """False for an absent field, null, "", 0, false, [] and {}. The strings " " and "0" are filled.
+
+    ``known_text`` names a column that has the field's ``text`` already.
+    """
+    plain = known_text or _plain(value)
+    return F.expr(f"""({plain} NOT IN ({_EMPTY_TEXTS}) OR to_json({value}) LIKE '"_%"') IS TRUE""")
 
 
 def key(value: str) -> Column:
@@ -74,6 +85,10 @@ def _plain(value: str) -> str:
     return f"try_cast({value} AS string)"
 
 
+def _json(value: str) -> str:
+    return f"concat(to_json({value}), {_lost_point(value)})"
+
+
 def _lost_point(value: str) -> str:
     # A variant prints 100.0 as 100. Only its type, a decimal that would have fitted a long, still shows the point.
     return rf"IF(schema_of_variant({value}) RLIKE r'^DECIMAL\((\d|1[0-8]),0', '.0', '')"

@@ -9,37 +9,40 @@ from feedmill.sources.scratch import checkpointed
 _MEASURES = transactions.AMOUNT_FIELDS
 _PEERS = {"buyer": "customer_id", "product": "sku"}
 
-# How many sales' worth of weight the whole shop has in the profile of one buyer or product.
-_PRIOR_SALES = 5
+# How many sales' worth of weight the whole shop has in the mean, and in the variance, of one buyer or product.
+_SHOP_WEIGHT_IN_MEAN = 1
+_SHOP_WEIGHT_IN_VARIANCE = 5
 # The least spread of a profile, on the log scale, so that a perfectly regular one is not infinitely strict.
-_MIN_SPREAD = 0.1
+_MIN_SPREAD = 0.25
 
 
-def score_sales(valid: DataFrame, threshold: float = 4.0) -> DataFrame:
+def score_sales(valid: DataFrame, threshold: float = 4.5) -> DataFrame:
     """Score each sale by how many standard deviations it lies from what is usual.
 
-    Amounts are compared on a signed log scale. A buyer's or product's profile is the mean and variance of its
-    *other* sales, so that an outlier cannot vouch for itself, drawn towards the whole shop's when those are few.
-    A measure's score is the smaller of its two distances: a wholesaler's usual bulk order is plausible, and so
-    is the usual price of a dear product. ``score`` is the worse measure's, which ``reason`` names from the
-    ``threshold`` up. A sale whose amount is not numeric cannot be judged on it, and is reported for that.
+    Amounts are compared by the logarithm of their size, so a return of ordinary size is ordinary. A buyer's or
+    product's profile is the mean and variance of its *other* sales, so that an outlier cannot vouch for itself,
+    drawn towards the whole shop's when those are few. A measure's score is the smaller of its two distances: a
+    wholesaler's usual bulk order is plausible, and so is the usual price of a dear product.
+
+    ``score`` is the worse measure's, which ``reason`` names from the ``threshold`` up. A sale with an amount that is
+    not numeric cannot be judged on it, and is reported for that.
     """
     sale = [*records.LINE, "feed_date", *transactions.FIELDS]
-    levels = [f"sign({name}) * log1p(abs({name})) AS {name}_level" for name in _MEASURES]
-    sales = checkpointed(valid.selectExpr(*sale, *levels))
+    sales = checkpointed(valid.selectExpr(*sale, *[f"log1p(abs({m})) AS {m}_level" for m in _MEASURES]))
 
     shop = ", ".join(f"avg({m}_level) AS {m}_mean, var_pop({m}_level) AS {m}_variance" for m in _MEASURES)
-    scored = sales.withColumn("shop", sales.selectExpr(f"struct({shop})").scalar())
+    profiled = sales
     for peer, key in _PEERS.items():
         moments = [_moments(f"{m}_level").alias(f"{peer}_{m}") for m in _MEASURES]
-        scored = keyed.lookup(scored, sales.groupBy(key).agg(*moments), [key])
+        profiled = keyed.lookup(profiled, sales.groupBy(key).agg(*moments), [key])
 
-    distances = [f"round(least({', '.join(_distance(peer, m) for peer in _PEERS)}), 6) AS {m}_score" for m in _MEASURES]
+    distances = [f"least({', '.join(_distance(peer, m) for peer in _PEERS)}) AS {m}_score" for m in _MEASURES]
     reason = f"""
         CASE WHEN quantity IS NULL OR total_cost IS NULL THEN 'not_numeric'
              WHEN score >= {threshold} THEN IF(quantity_score >= total_cost_score, 'quantity', 'total_cost') END"""
     return (
-        scored.selectExpr(*sale, *distances)
+        profiled.withColumn("shop", sales.selectExpr(f"struct({shop})").scalar())
+        .selectExpr(*sale, *distances)
         .withColumn("score", F.greatest("quantity_score", "total_cost_score"))
         .withColumn("reason", F.expr(reason))
         .withColumn("is_anomaly", F.isnotnull("reason"))
@@ -52,8 +55,12 @@ def _moments(level: str) -> Column:
 
 def _distance(peer: str, measure: str) -> str:
     level, moments = f"{measure}_level", f"{peer}_{measure}"
-    shop_mean, shop_variance = f"shop.{measure}_mean", f"shop.{measure}_variance"
-    weight = f"({moments}.n - 1 + {_PRIOR_SALES})"
-    mean = f"(({moments}.total - {level} + {_PRIOR_SALES} * {shop_mean}) / {weight})"
-    squares = f"({moments}.squares - {level} * {level} + {_PRIOR_SALES} * ({shop_variance} + pow({shop_mean}, 2)))"
-    return f"abs({level} - {mean}) / sqrt(greatest({squares} / {weight} - {mean} * {mean}, {_MIN_SPREAD**2}D))"
+    others, total = f"({moments}.n - 1)", f"({moments}.total - {level})"
+    scatter = f"({moments}.squares - pow({level}, 2) - pow({total}, 2) / greatest({others}, 1))"
+    mean = _blend(total, others, f"shop.{measure}_mean", _SHOP_WEIGHT_IN_MEAN)
+    variance = _blend(scatter, others, f"shop.{measure}_variance", _SHOP_WEIGHT_IN_VARIANCE)
+    return f"abs({level} - {mean}) / sqrt(greatest({variance}, {_MIN_SPREAD**2}D))"
+
+
+def _blend(own_sum: str, own_count: str, shop_value: str, shop_weight: int) -> str:
+    return f"(({own_sum} + {shop_weight} * {shop_value}) / ({own_count} + {shop_weight}))"

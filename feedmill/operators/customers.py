@@ -5,7 +5,6 @@ first and last record (null for a customer from before the feeds), and ``updates
 """
 
 from datetime import datetime
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,28 +20,24 @@ _ENTRY = (*PERSONAL_FIELDS, "other_fields", "errors", "loaded_date")
 
 
 def email_rule() -> tuple[Column, str]:
-    """A record's e-mail address may be empty as far as this rule goes, but not ill formed."""
-    return fields.is_filled("record.email") & ~emails.is_valid_email(fields.text("record.email")), BAD_EMAIL
-
-
-@cache
-def errors() -> Column:
-    """Every required field must be filled, and the address must be well formed."""
-    missing = [(~fields.is_filled(f"record.{name}"), records.missing_message(name)) for name in REQUIRED_FIELDS]
-    return records.findings([*missing, email_rule()])
+    """A record's address, whose text is in ``email``, may be empty as far as this rule goes, but not ill formed."""
+    return fields.is_filled("record.email", "email") & ~emails.is_valid_email("email"), BAD_EMAIL
 
 
 def with_fields(parsed: DataFrame) -> DataFrame:
     """Add the text of the four required fields, and ``has_id``: whether the id is filled."""
     texts = {name: fields.text(f"record.{name}") for name in REQUIRED_FIELDS}
-    return parsed.withColumns({**texts, "has_id": fields.is_filled("record.id")})
+    return parsed.withColumns(texts).withColumn("has_id", fields.is_filled("record.id", "id"))
 
 
 def check(parsed: DataFrame) -> DataFrame:
-    """Add the required fields, the remaining ones as ``other_fields``, and ``errors``."""
-    return with_fields(parsed).withColumns(
-        {"other_fields": records.other_fields(REQUIRED_FIELDS), "errors": records.if_record(errors())}
-    )
+    """Add the required fields, the remaining ones as ``other_fields``, and ``errors``.
+
+    Every required field must be filled, and the address must be well formed.
+    """
+    missing = [(~fields.is_filled(f"record.{name}", name), records.missing_message(name)) for name in REQUIRED_FIELDS]
+    errors = records.if_record(records.findings([*missing, email_rule()]))
+    return with_fields(parsed).withColumns({"other_fields": records.other_fields(REQUIRED_FIELDS), "errors": errors})
 
 
 def daily_latest(customers: DataFrame) -> DataFrame:

@@ -26,32 +26,30 @@ _BEFORE_ALL_FEEDS = "DATE '0001-01-01'"
 
 
 def with_errors(parsed: DataFrame) -> DataFrame:
-    """Add ``errors``: a request must name somebody, and an address that it gives must be well formed."""
-    names_nobody = ~(fields.is_filled("record['customer-id']") | fields.is_filled("record.email"))
-    rules = [(names_nobody, NO_IDENTIFIER), customers.email_rule()]
-    return parsed.withColumn("errors", records.if_record(records.findings(rules)))
-
-
-def check(parsed: DataFrame) -> DataFrame:
-    """Add each request's identifiers, ``errors``, ``outcome`` and ``due_date``, the day after it came.
+    """Add each request's identifiers and ``errors``: it must name somebody, and its address must be well formed.
 
     ``id_key`` and ``email_key`` are the identifiers that can match: null where the field is empty.
     """
-    identifiers = {
-        "customer_id": fields.text("record['customer-id']"),
-        "email": fields.text("record.email"),
-        "id_key": fields.key("record['customer-id']"),
-        "email_key": fields.key("record.email"),
+    id_field, email_field = "record['customer-id']", "record.email"
+    keys = {
+        "id_key": F.when(fields.is_filled(id_field, "customer_id"), F.expr("customer_id")),
+        "email_key": F.when(fields.is_filled(email_field, "email"), F.expr("email")),
     }
+    rules = [(F.expr("NOT actionable"), NO_IDENTIFIER), customers.email_rule()]
+    return (
+        parsed.withColumns({"customer_id": fields.text(id_field), "email": fields.text(email_field)})
+        .withColumns(keys)
+        .withColumn("actionable", F.expr("id_key IS NOT NULL OR email_key IS NOT NULL"))
+        .withColumn("errors", records.if_record(records.findings(rules)))
+    )
+
+
+def check(parsed: DataFrame) -> DataFrame:
+    """Add the columns of ``with_errors``, the request's ``outcome``, and its ``due_date``, the day after it came."""
     failing_id, failing_email = FAILING_REQUEST
     fails = f"record IS NULL OR (customer_id <=> '{failing_id}' AND email <=> '{failing_email}')"
-    identified = with_errors(parsed).withColumns(identifiers)
-    return identified.withColumns(
-        {
-            "actionable": F.expr("id_key IS NOT NULL OR email_key IS NOT NULL"),
-            "outcome": F.expr(f"IF({fails}, 'failed', 'successful')"),
-            "due_date": F.date_add("feed_date", 1),
-        }
+    return with_errors(parsed).withColumns(
+        {"outcome": F.expr(f"IF({fails}, 'failed', 'successful')"), "due_date": F.date_add("feed_date", 1)}
     )
 
 

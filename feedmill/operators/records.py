@@ -19,7 +19,6 @@ IS_VALID = "array_size(errors) = 0"
 IS_QUARANTINED = "array_size(errors) > 0"
 IS_MALFORMED = "errors IS NULL"
 
-JSON_WHITE_SPACE = " \t\r\n"
 LINES_PER_BLOCK = 100_000
 
 
@@ -101,24 +100,25 @@ def status() -> Column:
 
 def other_fields(known: Iterable[str]) -> Column:
     """The record's fields beyond the known ones as a JSON object, or null if there are none."""
-    return F.nullif(_json_without(known), F.lit("{}"))
+    return F.nullif(_in_braces(_members_without(known)), F.lit("{}"))
 
 
-def record_json(tags: Mapping[str, Column]) -> Column:
+def record_json(tags: Mapping[str, Column] | None = None) -> Column:
     """The record as JSON text with the fields in ``tags`` set. Their old values go, and a null tag is left out.
 
-    Unless it already has one of those fields, the sender's text is kept and only extended.
+    The sender's text is kept and only extended, unless it has one of those fields or repeats a key.
     """
-    clashes = F.expr(f"arrays_overlap(map_keys(record), array({_sql_list(tags)}))")
-    kept = F.coalesce(F.when(clashes, _json_without(tags)), F.btrim("line_text", F.lit(JSON_WHITE_SPACE)))
-    return if_record(extended_json(kept, tags))
+    tags = tags or {}
+    must_rebuild = F.expr(f"""
+        arrays_overlap(map_keys(record), {_sql_array(tags)}) OR size(record) < size(json_object_keys(line_text))""")
+    kept = F.coalesce(F.when(must_rebuild, _members_without(tags)), _inside_braces("line_text"))
+    return if_record(tagged_json(kept, tags) if tags else _in_braces(kept))
 
 
-def extended_json(json_object: Column, tags: Mapping[str, Column]) -> Column:
-    """The text of a JSON object with those of the ``tags`` added that are not null. It must have none of them."""
-    objects = F.array(json_object, F.to_json(struct_of(tags), {"ignoreNullFields": "true"}))
-    members = F.transform(objects, lambda text: F.btrim(_inside_braces(text), F.lit(JSON_WHITE_SPACE)))
-    return F.concat(F.lit("{"), F.array_join(F.array_remove(members, ""), ","), F.lit("}"))
+def tagged_json(members: Column, tags: Mapping[str, Column]) -> Column:
+    """A JSON object of ``members``, given as text, and of those ``tags`` that are not null."""
+    added = _inside_braces(F.to_json(struct_of(tags), {"ignoreNullFields": "true"}))
+    return _in_braces(F.array_join(F.array_remove(F.array(members, added), ""), ","))
 
 
 def error_tag() -> dict[str, Column]:
@@ -135,13 +135,18 @@ def struct_of(columns: Mapping[str, Column]) -> Column:
     return F.named_struct(*[part for name, column in columns.items() for part in (F.lit(name), column)])
 
 
-def _sql_list(names: Iterable[str]) -> str:
-    return ", ".join(f"'{name}'" for name in names)
+def _sql_array(names: Iterable[str]) -> str:
+    literals = ", ".join(f"'{name}'" for name in names)
+    return f"array({literals})"
 
 
-def _json_without(names: Iterable[str]) -> Column:
-    return fields.json_object(f"map_filter(record, (name, value) -> name NOT IN ({_sql_list(names)}))")
+def _members_without(names: Iterable[str]) -> Column:
+    return fields.json_members(f"map_filter(record, (name, value) -> NOT array_contains({_sql_array(names)}, name))")
 
 
-def _inside_braces(text: Column) -> Column:
-    return F.substring(text, 2, F.length(text) - 2)
+def _inside_braces(json_object: Column | str) -> Column:
+    return F.regexp_extract(json_object, r"(?s)\{\s*(.*)\}", 1)
+
+
+def _in_braces(members: Column) -> Column:
+    return F.concat(F.lit("{"), members, F.lit("}"))

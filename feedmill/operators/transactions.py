@@ -137,8 +137,7 @@ def with_document(checked: DataFrame, origin: Mapping[str, Column]) -> DataFrame
         **records.error_tag(),
         "_warnings": F.when(F.expr("unknown_customer OR unknown_sku"), warnings()),
     }
-    entries = ", ".join(f"'{name}', given.{name}" for name in FIELDS)
-    reshaped = records.extended_json(fields.json_object(f"map({entries})"), tags)
+    reshaped = records.tagged_json(fields.named_json_members({name: f"given.{name}" for name in FIELDS}), tags)
     document = F.coalesce(F.when(F.expr("normalized AND NOT flat"), reshaped), records.record_json(tags))
     return checked.withColumn("document", document)
 

@@ -52,6 +52,12 @@ def product_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.price_changes(Shop(spark, tables_dir).checked_products())
 
 
+def product_store_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the stored products, which price streamed sales, have fallen behind the product feed."""
+    shop = Shop(spark, tables_dir)
+    return history.store_drift(shop.stored_products(), shop.checked_products())
+
+
 def customer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer ids grouped by the addresses that tie them together, directly or in chains."""
     shop = Shop(spark, tables_dir)

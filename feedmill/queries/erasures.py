@@ -92,6 +92,11 @@ def erasure_footprint(spark: SparkSession, tables_dir: str) -> DataFrame:
     return privacy.footprint(shop.requests(), shop.stored_customers(), shop.identified_customers(), shop.sales())
 
 
+def erasure_residual_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What masking leaves in the master, such as postal addresses and notes: the fields, not their values."""
+    return privacy.residual_fields(Shop(spark, tables_dir).final_master())
+
+
 def missed_erasure_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The requests that reached nobody when they fell due, with the likely cause."""
     shop = Shop(spark, tables_dir, reused=[CUSTOMERS, ERASURES])

@@ -52,3 +52,8 @@ def topic_offset_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A dry run of publishing: the keyed message that each archived record would become."""
     return messages.sendable(checkpointed(messages.encode(records.parse(Shop(spark, tables_dir).lines()))))
+
+
+def resent_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each day's input was sent before, and how long before: the memory that deduplication needs."""
+    return deliveries.resent_lines(records.dated(Shop(spark, tables_dir).raw_lines()))

@@ -84,6 +84,14 @@ def daily_quarantine_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.daily_reasons(Shop(spark, tables_dir, reused=[PRODUCTS]).checked_lines())
 
 
+def open_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customers and products that still await a correction: their last record is the quarantined one."""
+    shop = Shop(spark, tables_dir)
+    return quality.open_quarantine(shop.identified_customers(), "id").unionByName(
+        quality.open_quarantine(shop.checked_products().where("has_sku"), "sku")
+    )
+
+
 def reconcile_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each sale's total against its date's catalog price times its quantity."""
     shop = Shop(spark, tables_dir)

@@ -169,7 +169,7 @@ def _without_other_dates(folder: Location, first: str, last: str) -> Iterator[st
             continue
         if is_folder and not name.startswith("date="):
             yield from _without_other_dates(folder / name, first, last)
-        elif not is_folder or first <= name.removeprefix("date=") <= last:
+        elif not is_folder or first <= name.removeprefix("date=").partition("\\")[0] <= last:
             yield f"{folder.path}/{name}"
 
 

@@ -21,14 +21,8 @@ class Decoder(StreamJob):
 
     def start(self, source: DataFrame) -> StreamingQuery:
         decoded = messages.decode(messages.once(source, self.settings.horizon)).where("record IS NOT NULL")
-        rows = decoded.selectExpr(
-            *messages.PLACE,
-            "msg_time",
-            "msg_key",
-            "source_file",
-            "sort_array(map_keys(record)) AS field_names",
-            "line_text AS record_json",
-        )
+        content = {"field_names": F.sort_array(F.map_keys("record")), "record_json": records.record_json()}
+        rows = decoded.withColumns(content).select(*messages.PLACE, "msg_time", "msg_key", "source_file", *content)
         return self._start(rows.writeStream.format("parquet").option("path", f"{self.folder}/decoded"))
 
     def result(self) -> DataFrame:

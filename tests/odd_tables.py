@@ -213,25 +213,14 @@ def generate(seed: int) -> dict[str, list[tuple]]:
     """The rows of every table."""
     rng = random.Random(seed)
     lines = _Lines(rng)
+    stored_ids = [*rng.sample(_IDS, 25), "", *[f"old{number}" for number in range(25)]]
     return {
         "customer_feed": _feed(lines, "customers", 200),
         "product_feed": [row for row in _feed(lines, "products", 300) if "02-27" not in row[0]],
         "transaction_feed": _feed(lines, "transactions", 800),
         "erasure_feed": _feed(lines, "erasure-requests", 120),
         "topic_log": _deliveries(lines),
-        "stored_customers": [
-            (
-                key,
-                rng.choice(["Ida", "", None]),
-                "Voss",
-                rng.choice([*_EMAILS, "", None, pseudonym(key)]),
-                None,
-                masked,
-                None,
-            )
-            for key in [*rng.sample(_IDS, 25), "", *[f"old{number}" for number in range(25)]]
-            for masked in [rng.choice([None, None, False, True])]
-        ],
+        "stored_customers": [_stored_customer(rng, key) for key in stored_ids],
         "stored_products": [
             (sku, None, rng.choice(["kitchen", None]), rng.choice([Decimal("2.5"), Decimal(-1), None]), None, None)
             for sku in rng.sample(_SKUS, 8)
@@ -258,6 +247,12 @@ def _feed(lines: _Lines, dataset: str, size: int) -> list[tuple]:
     return rows
 
 
+def _stored_customer(rng: random.Random, key: str) -> tuple:
+    email = rng.choice([*_EMAILS, "", None, pseudonym(key)])
+    other_fields = rng.choice([None, "{}", '{"notes": "call first", "opt_in": false}'])
+    return key, rng.choice(["Ida", "", None]), "Voss", email, other_fields, rng.choice([None, None, False, True]), None
+
+
 def _deliveries(lines: _Lines) -> list[tuple]:
     rng, last_offset, rows = lines.rng, Counter(), []
     for topic in rng.choices(

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from feedmill.analytics.sales import hot_keys
 from feedmill.operators import screens
 from feedmill.queries import commerce, erasures, operations
 from feedmill.queries.catalog import duckdb_statement
@@ -58,6 +59,15 @@ def test_hot_keys(spark, tables_dir, sales):
             assert abs(row.est_rows - exact[key]) <= 0.0025 * exact.total()
 
 
+def test_hot_keys_among_far_more_keys_than_a_sketch_holds(spark):
+    buyer = """
+        CASE WHEN id % 3 = 0 THEN 'third' WHEN id % 96 = 1 THEN 'small' WHEN id % 201 = 2 THEN 'tiny'
+             ELSE string(id) END"""
+    rows = spark.range(600_000).selectExpr(f"{buyer} AS customer_id", "string(NULL) AS sku")
+    found = dict(hot_keys(rows).select("key_value", "est_rows").collect())
+    assert found == pytest.approx({"third": 200_000, "small": 6250}, abs=0.0025 * 600_000)
+
+
 def test_duration_quantiles(spark, tables_dir):
     durations = defaultdict(list)
     for event in duckdb_rows(tables_dir, duckdb_statement("distinct_events")).to_pylist():

@@ -132,6 +132,7 @@ def test_planted_anomalies_stand_out_and_habits_do_not(spark, tmp_path):
 
     usual = [purchase("usual", f"c{rng.randrange(40)}", rng.randint(1, 3)) for _ in range(1500)]
     usual += [purchase("wholesale", "trader", rng.randint(40, 60)) for _ in range(15)]
+    usual += [purchase("return", f"c{number}", -1) for number in range(5)]
     usual += [sale("dear", f"c{number}", "piano", 1, 4000) for number in range(15)]
     planted = [
         sale("bulk", "c1", "s1", 900, 20),

@@ -26,7 +26,11 @@ def test_a_record_is_exactly_one_json_object(spark):
 
 def test_last_value_of_a_repeated_key_counts_and_case_matters(spark):
     lines = parsed(spark, ['{"id": "a", "ID": "x", "id": "b"}', '{"id": "a", "id": null}', '{"ID": "x"}'])
-    assert by_line(lines, fields.text("record.id")) == [("b",), (None,), (None,)]
+    assert by_line(lines, fields.text("record.id"), records.record_json()) == [
+        ("b", '{"ID":"x","id":"b"}'),
+        (None, '{"id":null}'),
+        (None, '{"ID": "x"}'),
+    ]
 
 
 def test_text(spark):
