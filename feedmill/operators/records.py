@@ -145,7 +145,7 @@ def _members_without(names: Iterable[str]) -> Column:
 
 
 def _inside_braces(json_object: Column | str) -> Column:
-    return F.regexp_extract(json_object, r"(?s)\{\s*(.*)\}", 1)
+    return F.regexp_extract(json_object, r"(?s)\{\s*(.*\S)?\s*\}", 1)
 
 
 def _in_braces(members: Column) -> Column:
