@@ -25,7 +25,7 @@ def score_sales(valid: DataFrame, threshold: float = 4.5) -> DataFrame:
     wholesaler's usual bulk order is plausible, and so is the usual price of a dear product.
 
     ``score`` is the worse measure's, which ``reason`` names from the ``threshold`` up. A sale with an amount that is
-    not numeric cannot be judged on it, and is reported for that.
+    not numeric cannot be scored on it, and is reported for that.
     """
     sale = [*records.LINE, "feed_date", *transactions.FIELDS]
     sales = checkpointed(valid.selectExpr(*sale, *[f"log1p(abs({m})) AS {m}_level" for m in _MEASURES]))

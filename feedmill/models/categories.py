@@ -49,9 +49,9 @@ class CategoryModel:
             checkpointed(labels), word_counts.selectExpr("word", "label", f"log1p(count / {_SMOOTHING}D) AS gain")
         )
 
-    def predict(self, products: DataFrame) -> DataFrame:
+    def predict(self, cases: DataFrame) -> DataFrame:
         """Add ``predicted_category``: the likeliest label that shares a word with the product, else the commonest."""
-        words = products.selectExpr("sku", "explode(words) AS word")
+        words = cases.selectExpr("sku", "explode(words) AS word")
         vocabulary = self.evidence.selectExpr("word", "string(NULL) AS label", "1D AS gain").distinct()
         # Under the null label, the same join counts how many of the product's words the model knows at all.
         gains = checkpointed(
@@ -68,7 +68,7 @@ class CategoryModel:
         )
         commonest = self.labels.selectExpr("max_by(label, struct(prior, label))").scalar()
         return (
-            products.join(best, "sku", "left")
+            cases.join(best, "sku", "left")
             .withColumn("predicted_category", F.coalesce("best", commonest))
             .drop("best")
         )

@@ -1,4 +1,4 @@
-"""The check of each dataset whose lines can be judged by themselves. Sales also need prices."""
+"""The check of each dataset whose lines stand on their own. Sales also need prices."""
 
 from feedmill.datasets import CUSTOMERS, ERASURES, PRODUCTS
 from feedmill.operators import customers, erasure, products

@@ -1,4 +1,7 @@
-"""Sales: bringing every sender's shape to five fields, and checking them against prices and customers."""
+"""Sales: bringing every sender's shape to five fields, and checking them against prices and customers.
+
+The large fixed expressions are cached, since building one takes hundreds of calls into the JVM.
+"""
 
 from collections.abc import Mapping, Sequence
 from functools import cache
@@ -33,7 +36,8 @@ def normalize(parsed: DataFrame) -> DataFrame:
     the product comes from the first item of the ``basket`` (``purchases.products`` or ``items``) or, failing
     that, from the top level. A fallback applies only if a key is absent: an explicit null stays null.
 
-    ``given`` holds the five values as they were sent, and is null unless the record was ``normalized``.
+    ``given`` holds the five values as they were sent, and is null unless the record was ``normalized``. A sale is
+    ``complete`` if none of them is ``missing``. An amount that is given but not numeric reads null, yet is not missing.
     """
     shaped = parsed.selectExpr(
         "*",
@@ -49,10 +53,7 @@ def line_items(sales: DataFrame) -> DataFrame:
     elements = f"posexplode_outer(try_variant_get(basket, '$', 'array<{_ITEM}>')) AS (_place, _item)"
     items = sales.where("normalized").selectExpr("*", elements).where("_place IS NULL OR _item IS NOT NULL")
     in_basket = F.isnotnull("_place")
-    own = {
-        f"_{name}": F.coalesce(F.when(in_basket, value), f"given.{name}")
-        for name, value in _item_values().items()
-    }
+    own = {f"_{name}": F.coalesce(F.when(in_basket, value), f"given.{name}") for name, value in _item_values().items()}
     return (
         records.with_computed(items, own)
         .withColumns(
@@ -72,20 +73,9 @@ def with_prices(sales: DataFrame, catalog: DataFrame, keys: Sequence[str] = ("fe
     return keyed.lookup(sales, catalog.selectExpr(*keys, "price", "category", "true AS listed"), keys)
 
 
-@cache
-def errors() -> Column:
-    """A priced sale's errors. Its cost is checked only if it is complete and its SKU is listed."""
-    matches = money.agrees("total_cost", "price * quantity")
-    mismatch = F.format_string(COST_MISMATCH, money.money_text("total_cost"), money.money_text("price * quantity"))
-    return F.coalesce(
-        F.when(F.expr("NOT normalized"), F.array(F.lit(NOT_NORMALIZED))),
-        F.expr("IF(complete AND listed, NULL, missing)"),
-        records.findings([(F.isnull(matches), BAD_AMOUNT), (~matches, mismatch)]),
-    )
-
-
 def with_errors(priced: DataFrame) -> DataFrame:
-    return priced.withColumn("errors", F.when(F.expr("is_record"), errors()))
+    """Add a priced sale's ``errors``. Its cost is checked only if it is complete and its SKU is listed."""
+    return priced.withColumn("errors", F.when(F.expr("is_record"), _errors()))
 
 
 def check(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -149,6 +139,17 @@ def as_written(written: DataFrame) -> DataFrame:
     return sales.withColumn("source_file", fields.text("record._source_file"))
 
 
+@cache
+def _errors() -> Column:
+    matches = money.agrees("total_cost", "price * quantity")
+    mismatch = F.format_string(COST_MISMATCH, money.money_text("total_cost"), money.money_text("price * quantity"))
+    return F.coalesce(
+        F.when(F.expr("NOT normalized"), F.array(F.lit(NOT_NORMALIZED))),
+        F.expr("IF(complete AND listed, NULL, missing)"),
+        records.findings([(F.isnull(matches), BAD_AMOUNT), (~matches, mismatch)]),
+    )
+
+
 def _with_given(rows: DataFrame, given: Column) -> DataFrame:
     typed = records.with_computed(rows, {"given": given}).withColumns(_read_from_given())
     return typed.withColumn("complete", F.expr("array_size(missing) = 0"))

@@ -12,7 +12,7 @@ from feedmill.sources.scratch import checkpointed
 
 
 def impute_product_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A category for each product that lacks one, and for a held-out quarter of the others to judge the model by."""
+    """A category for each product that lacks one, and for a held-out quarter of the others to test the model on."""
     examples = checkpointed(categories.examples(Shop(spark, tables_dir).records(PRODUCTS)))
     model = categories.CategoryModel.fit(examples.where("subset = 'train'"))
     return model.predict(examples.where("subset != 'train'").select("sku", "subset", "words")).drop("words")
@@ -34,7 +34,7 @@ def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recommend_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Five new products for each buyer who is not erased. The latest date is held out, to judge the model by."""
+    """Five new products for each buyer who is not erased. The latest date is held out, to test the model on."""
     shop = Shop(spark, tables_dir, reused=[PRODUCTS])
     erased = shop.final_master().where("anonymized").selectExpr("id AS customer_id")
     bought = sales.purchased_items(shop.valid_sales()).select("customer_id", "sku", "feed_date").distinct()

@@ -1,5 +1,6 @@
 WITH sales AS (
-    SELECT true AS in_file, arrival, transaction_id, to_json((customer_id, sku, quantity::VARCHAR, total_cost::VARCHAR)) AS content
+    SELECT true AS in_file, arrival, transaction_id,
+           to_json((customer_id, sku, quantity::VARCHAR, total_cost::VARCHAR)) AS content
     FROM sale_records
     UNION ALL
     SELECT false, arrival, transaction_id, to_json((customer_id, sku, quantity::VARCHAR, total_cost::VARCHAR))

@@ -6,7 +6,8 @@ WITH entries AS (
 ),
 changes AS (
     SELECT * FROM entries
-    QUALIFY [first_name, last_name, email] IS DISTINCT FROM lag([first_name, last_name, email]) OVER (PARTITION BY id ORDER BY arrival)
+    QUALIFY [first_name, last_name, email] IS DISTINCT FROM lag([first_name, last_name, email])
+        OVER (PARTITION BY id ORDER BY arrival)
 )
 SELECT id, (row_number() OVER in_order)::INT AS version_no, first_name, last_name, email, valid_from,
        lead(valid_from) OVER in_order AS valid_to

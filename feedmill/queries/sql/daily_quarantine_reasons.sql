@@ -1,6 +1,7 @@
 WITH sized AS (SELECT *, count(*) OVER (PARTITION BY feed_date, dataset) AS all_lines FROM checked_lines),
 reasons AS (
-    SELECT *, unnest(CASE WHEN errors IS NULL THEN ['Malformed line'] WHEN errors = [] THEN ['Valid'] ELSE errors END) AS message
+    SELECT *, unnest(CASE WHEN errors IS NULL THEN ['Malformed line'] WHEN errors = [] THEN ['Valid']
+           ELSE errors END) AS message
     FROM sized
 )
 SELECT feed_date, dataset, if(message LIKE 'Total cost %', 'Cost mismatch', message) AS reason,

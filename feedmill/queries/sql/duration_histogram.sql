@@ -1,4 +1,5 @@
-SELECT operation, le, count(*) FILTER (duration_s <= le::DOUBLE) AS bucket_count, count(*) AS total_count, sum(duration_s) AS total_seconds
+SELECT operation, le, count(*) FILTER (duration_s <= le::DOUBLE) AS bucket_count, count(*) AS total_count,
+       sum(duration_s) AS total_seconds
 FROM (SELECT *, unnest(['0.005', '0.01', '0.025', '0.05', '0.075', '0.1', '0.25', '0.5', '0.75',
                         '1.0', '2.5', '5.0', '7.5', '10.0', '+Inf']) AS le
       FROM distinct_events WHERE duration_s IS NOT NULL)

@@ -4,9 +4,11 @@ expected AS (
     HAVING 2 * count(*) > (SELECT count(DISTINCT feed_date) FROM hours WHERE dataset = h.dataset)
 ),
 slots AS (
-    SELECT *, unnest((SELECT generate_series(min(feed_date), max(feed_date), INTERVAL 1 DAY) FROM hours))::DATE AS feed_date
+    SELECT *, unnest((SELECT generate_series(min(feed_date), max(feed_date), INTERVAL 1 DAY) FROM hours))::DATE
+           AS feed_date
     FROM expected
 )
-SELECT dataset, feed_date, feed_hour, coalesce(n, 0) AS line_count, usual_lines, if(n IS NULL, 'missing', 'thin') AS finding
+SELECT dataset, feed_date, feed_hour, coalesce(n, 0) AS line_count, usual_lines,
+       if(n IS NULL, 'missing', 'thin') AS finding
 FROM slots LEFT JOIN hours USING (dataset, feed_date, feed_hour)
 WHERE coalesce(n, 0) < usual_lines / 4

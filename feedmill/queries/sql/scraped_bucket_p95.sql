@@ -10,6 +10,7 @@ histograms AS (
     FROM buckets GROUP BY ALL
 )
 SELECT window_start, dataset, operation, total::BIGINT AS calls,
-       bounds[u - 1] + if(isinf(bounds[u]), 0, (bounds[u] - bounds[u - 1]) * (0.95 * total - sums[u - 1]) / (sums[u] - sums[u - 1]))
+       bounds[u - 1] + if(isinf(bounds[u]), 0,
+           (bounds[u] - bounds[u - 1]) * (0.95 * total - sums[u - 1]) / (sums[u] - sums[u - 1]))
            AS p95_seconds
 FROM (SELECT *, list_position([100 * s >= 95 * total FOR s IN sums], true) AS u FROM histograms WHERE total > 0)

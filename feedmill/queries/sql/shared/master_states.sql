@@ -17,7 +17,8 @@ turns AS (
 states AS (
     SELECT id, pseudonym, 0::BIGINT AS turn, s.id IS NOT NULL AS present, first_name, last_name, email,
            anonymized IS TRUE AS anonymized, NULL::DATE AS loaded_date, NULL::BOOLEAN AS is_request,
-           NULL::DATE AS happens_on, NULL::BIGINT AS arrival, NULL::VARCHAR AS matched_by, NULL::BOOLEAN AS was_anonymized
+           NULL::DATE AS happens_on, NULL::BIGINT AS arrival, NULL::VARCHAR AS matched_by,
+           NULL::BOOLEAN AS was_anonymized
     FROM ids LEFT JOIN stored_customers s USING (id)
     UNION ALL
     SELECT s.id, s.pseudonym, e.turn, s.present OR NOT e.is_request,

@@ -1,3 +1,4 @@
 -- The items of valid sales that name their SKU.
-SELECT * FROM transaction_line_items SEMI JOIN (SELECT * FROM checked_sales WHERE errors = []) USING (source_file, line_no)
+SELECT * FROM transaction_line_items SEMI JOIN (SELECT * FROM checked_sales WHERE errors = []) USING (source_file,
+       line_no)
 WHERE sku <> 'unknown'

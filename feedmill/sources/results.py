@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.sources.files import Location
+from feedmill.sources.spreading import spread_by_folder
 
 _SKIP_UNREADABLE = {"mode": "DROPMALFORMED", "ignoreCorruptFiles": "true"}
 
@@ -53,5 +54,4 @@ class StatisticsTable(ResultTable):
     _read_options = _SKIP_UNREADABLE
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        # The cost lies in the number of files, not in their size, so the tasks must not be merged.
-        return rows.repartition(self._spark.sparkContext.defaultParallelism, *self._partition_by)
+        return spread_by_folder(rows, self._partition_by)

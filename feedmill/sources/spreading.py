@@ -1,4 +1,4 @@
-"""Keeping every core busy when a small table takes long to parse."""
+"""Keeping the cores busy when there are few bytes but much to do: costly parsing, or many small files."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,7 @@ from feedmill.sources.files import Location
 
 _ROW_GROUP_BYTES = 128 << 20
 _BYTES_WORTH_A_TASK = 64 << 10
+_MOST_FILE_WRITERS = 200
 
 
 def spread(rows: DataFrame, stored_at: Location, keys: Sequence[str]) -> DataFrame:
@@ -16,3 +17,9 @@ def spread(rows: DataFrame, stored_at: Location, keys: Sequence[str]) -> DataFra
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
     return rows.repartition(tasks, *keys) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
+
+
+def spread_by_folder(few_rows: DataFrame, folder_keys: Sequence[str]) -> DataFrame:
+    """One file per folder, written by many tasks. Adaptive execution would leave so few rows to a single task."""
+    cores = few_rows.sparkSession.sparkContext.defaultParallelism
+    return few_rows.repartition(min(cores, _MOST_FILE_WRITERS), *folder_keys)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from feedmill.functions import paths
 from feedmill.operators import records
 from feedmill.sources.files import Location
+from feedmill.sources.spreading import spread_by_folder
 
 OUTPUT = "output"
 QUARANTINE = "quarantine"
@@ -95,15 +96,9 @@ class Zone:
         return Location(self._spark, "/".join([self._root.path, *segments]))
 
     def _save(self, lines: DataFrame, mode: str, few: bool = False) -> None:
-        """Rebalancing gives a quiet hour one file and splits a rush hour over as many tasks as it needs.
-
-        It would leave ``few`` records to a single task, though their cost lies in the number of files.
-        """
         lines = lines.select("line_text", *self.folder_keys, "arrival")
-        if few:
-            arranged = lines.repartition(self._spark.sparkContext.defaultParallelism, *self.folder_keys)
-        else:
-            arranged = lines.hint("rebalance", *self.folder_keys)
+        # Rebalancing gives a quiet hour one file and splits a rush hour over as many tasks as it needs.
+        arranged = spread_by_folder(lines, self.folder_keys) if few else lines.hint("rebalance", *self.folder_keys)
         (
             arranged.sortWithinPartitions(*self.folder_keys, "arrival")
             .drop("arrival")

@@ -106,27 +106,16 @@ def covered(sales: DataFrame, requests: DataFrame) -> DataFrame:
     A request opens at its time and closes just over a day later, so a running sum counts the open ones.
     """
     sales = keyed.lookup(sales, requests.select("customer_id").distinct(), ["customer_id"], "left_semi")
-    changes = [
-        requests.selectExpr("customer_id", "micros", "1 AS change", "msg_time AS request_time"),
-        requests.selectExpr("customer_id", f"micros + {_COVER_MICROS + 1}", "-1", "NULL"),
-        sales.selectExpr("customer_id", "micros", "0", "NULL"),
-    ]
     timeline = (
-        changes[0].union(changes[1]).union(changes[2])
+        requests.selectExpr("customer_id", "micros", "1 AS change", "msg_time AS opened_at")
+        .union(requests.selectExpr("customer_id", f"micros + {_COVER_MICROS + 1}", "-1", "NULL"))
+        .union(sales.selectExpr("customer_id", "micros", "0", "NULL"))
         .groupBy("customer_id", "micros")
-        .agg(F.expr("sum(change) AS change"), F.expr("max(request_time) AS request_time"))
+        .agg(F.expr("sum(change) AS change"), F.expr("max(opened_at) AS opened_at"))
     )
-    block = times.floor_time("timestamp_micros(micros)", times.MINUTE)
-    cover = (
-        keyed.running(
-            timeline,
-            ["customer_id"],
-            "micros",
-            block,
-            previous={"earlier": "request_time"},
-            totals={"requests": "change"},
-        )
-        .where("requests > 0")
-        .selectExpr("customer_id", "micros", "requests", "coalesce(request_time, earlier) AS requested_at")
+    minute = times.floor_time("timestamp_micros(micros)", times.MINUTE)
+    counted = keyed.running(
+        timeline, ["customer_id"], "micros", minute, previous={"earlier": "opened_at"}, totals={"requests": "change"}
     )
-    return keyed.lookup(sales, cover, ["customer_id", "micros"], "inner")
+    cover = counted.selectExpr("customer_id", "micros", "requests", "coalesce(opened_at, earlier) AS requested_at")
+    return keyed.lookup(sales, cover.where("requests > 0"), ["customer_id", "micros"], "inner")

@@ -1,4 +1,4 @@
-"""Streams that move data without judging it: decoding messages, routing them, and picking up new files."""
+"""Streams that move data without validating it: decoding messages, routing them, and picking up new files."""
 
 from functools import partial
 
@@ -61,7 +61,10 @@ class Router(StreamJob):
 
 
 class FileCollector(StreamJob):
-    """Reads each file of ``InputRoot.stream`` exactly once, adds its records to a table and keeps a ledger."""
+    """Reads each file of ``InputRoot.stream`` exactly once, adds its records to a table and keeps a ledger.
+
+    A bad line stops nothing. A file that cannot be unpacked fails its batch until the file is replaced.
+    """
 
     def records(self, dataset: str) -> DataFrame:
         """The dataset's collected records, parsed, with all their fields."""

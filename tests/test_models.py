@@ -1,4 +1,4 @@
-"""The models, judged on data that they were not shown."""
+"""The models, measured on data that they were not shown."""
 
 import hashlib
 import random
