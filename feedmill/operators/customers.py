@@ -4,6 +4,7 @@ Beside a record's fields and ``errors``, the master has ``first_date`` and ``loa
 first and last record (null for a customer from before the feeds), and ``updates``, its number of streamed records.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -14,10 +15,9 @@ from feedmill.operators import keyed, records
 
 PERSONAL_FIELDS = ("first_name", "last_name", "email")
 REQUIRED_FIELDS = ("id", *PERSONAL_FIELDS)
+DETAILS = ("other_fields", "errors")
 BAD_EMAIL = "Invalid email format"
 
-_ENTRY = (*PERSONAL_FIELDS, "other_fields", "errors", "loaded_date")
-
 
 def email_rule() -> tuple[Column, str]:
     """A record's address, whose text is in ``email``, may be empty as far as this rule goes, but not ill formed."""
@@ -68,22 +68,26 @@ def find_by_id(rows: DataFrame, master: DataFrame) -> DataFrame:
     )
 
 
-def upsert(master: DataFrame, checked: DataFrame, time: str = "feed_date") -> DataFrame:
+def upsert(
+    master: DataFrame, checked: DataFrame, time: str = "feed_date", details: Sequence[str] = DETAILS
+) -> DataFrame:
     """Replace each id's whole entry with its last record. Invalid records count too, so erasure reaches them.
 
     Besides the master's columns, the result has ``outcome`` (inserted, replaced or kept), the id's number of
     ``new_records``, and ``since``: the ``time`` of the winning record, null for an entry that was kept.
-    ``first_masked_at`` remembers the old entry's ``anonymized_at`` for ``mask``.
+    ``first_masked_at`` remembers the old entry's ``anonymized_at`` for ``mask``. The ``details`` can be long, so
+    a caller that will not store the master names only those it needs.
     """
+    entry = [*PERSONAL_FIELDS, *details, "loaded_date"]
     incoming = checked.where("has_id").selectExpr("*", "feed_date AS loaded_date", f"{time} AS since")
-    newest = keyed.latest(incoming, ["id"], [*_ENTRY, "since"], new_records="count(*)", earliest="min(feed_date)")
+    newest = keyed.latest(incoming, ["id"], [*entry, "since"], new_records="count(*)", earliest="min(feed_date)")
     stored = master.withColumn("stored", F.lit(True))
     return (
         stored.alias("old")
         .join(newest.alias("new"), "id", "full")
         .selectExpr(
             "id",
-            *[f"IF(new_records IS NULL, old.{name}, new.{name}) AS {name}" for name in _ENTRY],
+            *[f"IF(new_records IS NULL, old.{name}, new.{name}) AS {name}" for name in entry],
             "new_records IS NULL AND old.anonymized IS TRUE AS anonymized",
             "IF(new_records IS NULL, old.anonymized_at, NULL) AS anonymized_at",
             "IF(old.anonymized, old.anonymized_at, NULL) AS first_masked_at",

@@ -10,6 +10,7 @@ def latest(rows: DataFrame, keys: Sequence[str], values: Sequence[str], **aggreg
     """Each key's ``values`` from its last row by ``arrival``, and any further SQL ``aggregates`` of its rows.
 
     An aggregate rather than a window: a hot key is cut down to one row per task before the shuffle.
+    The values travel as one struct, from which Spark prunes nothing.
     """
     last = F.expr(f"max_by(struct({', '.join(values)}), arrival) AS _last")
     others = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]

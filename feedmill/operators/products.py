@@ -1,5 +1,6 @@
 """Product records: their validation, the daily catalog and the snapshot of the latest delivery."""
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from feedmill.operators import keyed, records
 
 REQUIRED_FIELDS = ("sku", "name", "price", "category", "popularity")
 DETAILS = ("name", "category", "price", "popularity")
+PRICING = ("price", "category")
 
 # The error for each numeric field that is zero or negative.
 NOT_POSITIVE = {"price": "Price must be positive", "popularity": "Popularity must be greater than 0"}
@@ -42,9 +44,9 @@ def check(parsed: DataFrame) -> DataFrame:
     return with_fields(parsed).withColumn("errors", _errors())
 
 
-def daily_catalog(products: DataFrame) -> DataFrame:
-    """Each date's last listing of every SKU, valid or not. It prices all of that date's sales."""
-    return keyed.latest(products.where("has_sku"), ["feed_date", "sku"], ["feed_hour", *DETAILS], listings="count(*)")
+def daily_catalog(products: DataFrame, values: Sequence[str] = PRICING) -> DataFrame:
+    """The ``values`` of each date's last listing of every SKU, valid or not. It prices all of that date's sales."""
+    return keyed.latest(products.where("has_sku"), ["feed_date", "sku"], values, listings="count(*)")
 
 
 def current(parsed: DataFrame) -> DataFrame:

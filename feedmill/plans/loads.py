@@ -153,7 +153,7 @@ class _Load:
 
     def _write_transactions(self) -> None:
         # Written out, both lookup tables have a known size, by which Spark decides whether to broadcast them.
-        catalog = products.daily_catalog(self._checked[PRODUCTS]).select("feed_date", "sku", "price", "category")
+        catalog = products.daily_catalog(self._checked[PRODUCTS])
         known = customers.first_seen(self._lake.master.read(), self._customers().where("has_id"))
         catalog, known = together(
             self._lake.spark, partial(self._scratch.keep, catalog), partial(self._scratch.keep, known)

@@ -34,7 +34,7 @@ def customer_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_products_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best-selling SKUs of each date by revenue, counting whole baskets."""
     shop = Shop(spark, tables_dir, reused=[PRODUCTS])
-    return sales.top_products(shop.valid_sales(), shop.catalog())
+    return sales.top_products(shop.valid_sales(), shop.catalog("name"))
 
 
 def co_purchased_products(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from feedmill.sources.scratch import checkpointed
 
 def daily_product_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each date's last listing of every SKU, which prices that date's sales."""
-    return Shop(spark, tables_dir).catalog()
+    return products.daily_catalog(Shop(spark, tables_dir).checked_products(), ["feed_hour", *products.DETAILS])
 
 
 def daily_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def lookup_products_by_sku(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The product for each SKU sold on a date, from the stored products on dates without a catalog."""
     shop = Shop(spark, tables_dir)
     sold = shop.sales().where("sku IS NOT NULL").select("feed_date", "sku").distinct()
-    return products.find(sold, checkpointed(shop.catalog()), shop.stored_products())
+    return products.find(sold, checkpointed(shop.catalog("name")), shop.stored_products())
 
 
 def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:

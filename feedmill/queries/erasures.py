@@ -94,7 +94,7 @@ def erasure_footprint(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def erasure_residual_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What masking leaves in the master, such as postal addresses and notes: the fields, not their values."""
-    return privacy.residual_fields(Shop(spark, tables_dir).final_master())
+    return privacy.residual_fields(Shop(spark, tables_dir).final_master("other_fields"))
 
 
 def missed_erasure_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

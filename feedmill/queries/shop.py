@@ -42,8 +42,8 @@ class Shop(Tables):
     def checked_products(self) -> DataFrame:
         return self._checked(PRODUCTS)
 
-    def catalog(self) -> DataFrame:
-        return products.daily_catalog(self.checked_products())
+    def catalog(self, *more_values: str) -> DataFrame:
+        return products.daily_catalog(self.checked_products(), [*products.PRICING, *more_values])
 
     def sales(self) -> DataFrame:
         return transactions.normalize(self.records(TRANSACTIONS))
@@ -71,13 +71,13 @@ class Shop(Tables):
     def customer_versions(self) -> DataFrame:
         return erasure.daily_versions(self.stored_customers(), self.identified_customers())
 
-    def merged_master(self) -> DataFrame:
+    def merged_master(self, *details: str) -> DataFrame:
         """The master after every customer record, with no erasure applied."""
-        return customers.upsert(self.stored_customers(), self.checked_customers())
+        return customers.upsert(self.stored_customers(), self.checked_customers(), details=details)
 
-    def final_master(self) -> DataFrame:
+    def final_master(self, *details: str) -> DataFrame:
         """The master after every date's customer records and due erasures."""
-        return erasure.apply(self.merged_master(), self.requests(), datetime.now(UTC))
+        return erasure.apply(self.merged_master(*details), self.requests(), datetime.now(UTC))
 
     def _checked(self, name: str) -> DataFrame:
         return self._kept[name] if name in self._kept else CHECKS[name](self.parsed_lines(name))

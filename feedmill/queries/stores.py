@@ -42,7 +42,7 @@ def product_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def upsert_customers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the master with the customer feed merged in, and tell which ids were inserted, replaced or kept."""
-    entries = checkpointed(Shop(spark, tables_dir).merged_master())
+    entries = checkpointed(Shop(spark, tables_dir).merged_master(*customers.DETAILS))
     lake_in(spark, out_dir).master.replace(entries)
     return entries.select("id", *customers.PERSONAL_FIELDS, "anonymized", "outcome")
 
