@@ -51,7 +51,7 @@ class CategoryModel:
 
     def predict(self, cases: DataFrame) -> DataFrame:
         """Add ``predicted_category``: the likeliest label that shares a word with the product, else the commonest."""
-        words = cases.selectExpr("sku", "explode(words) AS word")
+        words = keyed.never_broadcast(cases.selectExpr("sku", "explode(words) AS word"))
         vocabulary = self.evidence.selectExpr("word", "string(NULL) AS label", "1D AS gain").distinct()
         # Under the null label, the same join counts how many of the product's words the model knows at all.
         gains = checkpointed(

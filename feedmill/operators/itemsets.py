@@ -82,7 +82,7 @@ def _held_back_counts(candidates: DataFrame, large_members: DataFrame) -> DataFr
 
     def shared(held_side: str, other_side: str, others: DataFrame) -> DataFrame:
         held = large_members.where("held").selectExpr(f"item AS {held_side}", "basket", "weight")
-        probes = keyed.lookup(candidates.drop("weight"), held, [held_side], "inner")
+        probes = keyed.lookup(keyed.never_broadcast(candidates.drop("weight")), held, [held_side], "inner")
         present = others.selectExpr(f"item AS {other_side}", "basket")
         return keyed.lookup(probes, present, [other_side, "basket"], "left_semi").drop("basket")
 

@@ -29,6 +29,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop("_spread")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join a sort-merge join. Spark's size estimate ignores ``explode``, so it can be far too low."""
+    return rows.hint("merge")
+
+
 def running(
     rows: DataFrame,
     keys: Sequence[str],

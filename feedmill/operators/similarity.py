@@ -29,7 +29,7 @@ def close_texts(texts: DataFrame, max_edits: int, bucket_limit: int = 32) -> Dat
         entries = checkpointed(_in_shared_buckets(_split(entries, max_edits), max_edits, bucket_limit))
         settled = entries.where("NOT crowded")
         anchors = settled.where("is_anchor").selectExpr("bucket", "family", "text AS anchor")
-        candidates.append(keyed.lookup(settled, anchors, ["bucket", "family"], "inner"))
+        candidates.append(keyed.lookup(settled, keyed.never_broadcast(anchors), ["bucket", "family"], "inner"))
         entries = entries.where("crowded").drop("crowded")
         if entries.isEmpty():
             break
@@ -85,4 +85,4 @@ def _in_shared_buckets(entries: DataFrame, max_edits: int, bucket_limit: int) ->
         .where("anchors > 0 AND members > 1")
         .selectExpr("bucket", f"anchors > {bucket_limit} AND anchor_length > {max_edits} AS crowded")
     )
-    return keyed.lookup(entries, buckets, ["bucket"], "inner")
+    return keyed.lookup(entries, keyed.never_broadcast(buckets), ["bucket"], "inner")

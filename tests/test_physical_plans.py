@@ -66,6 +66,12 @@ def test_joins_are_equi_joins_in_the_jvm_that_need_no_broadcast(spark, small_dir
     assert not [word for word in ("Cartesian", "NestedLoop", "Broadcast", "Python", "SinglePartition") if word in plan]
 
 
+def test_an_exploded_table_is_not_broadcast_on_its_estimate(spark, plan_of):
+    exploded = spark.range(1).selectExpr("explode(sequence(id, 100000000)) AS id")
+    assert "Broadcast" in plan_of(keyed.lookup(spark.range(10**9), exploded, ["id"]))
+    assert "Broadcast" not in plan_of(keyed.lookup(spark.range(10**9), keyed.never_broadcast(exploded), ["id"]))
+
+
 def test_questions_about_paths_read_no_line_text(spark, small_dir, plan_of):
     assert "line_text" not in plan_of(QUERIES["first_product_file"](spark, small_dir), "formatted")
 
