@@ -1,11 +1,14 @@
 """The Spark session that the jobs are tuned for, and a way to run independent actions side by side."""
 
+import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
+from threading import Lock
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -27,6 +30,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_SHIPPING = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with ``SETTINGS``. Leave ``master`` unset under spark-submit."""
@@ -34,6 +39,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package. One that was submitted as a zip is there already."""
+    package = Path(__file__).parent
+    archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}-sources.zip")
+    with _SHIPPING:
+        if package.is_dir() and not archive.exists():
+            archive.parent.mkdir(exist_ok=True)
+            with zipfile.ZipFile(archive, "w", strict_timestamps=False) as sources:
+                for module in package.rglob("*.py"):
+                    sources.write(module, module.relative_to(package.parent))
+            spark.sparkContext.addPyFile(str(archive))
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings while the block runs."""

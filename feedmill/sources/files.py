@@ -24,6 +24,10 @@ class Location:
         """The path from the file system's root, without scheme, authority or a closing slash."""
         return self.file_system.makeQualified(self.hadoop_path).toUri().getPath().rstrip("/")
 
+    def uri(self) -> str:
+        """The path with its scheme and authority, which means the same on every machine."""
+        return self.file_system.makeQualified(self.hadoop_path).toUri().toASCIIString().rstrip("/")
+
     def children(self) -> dict[str, bool]:
         """The names in this folder, each with whether it is a folder itself. A missing folder has none."""
         if not self.exists():

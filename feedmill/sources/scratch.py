@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmill.sources.files import Location
+from feedmill.sources.files import Location, literal_path
 from feedmill.sources.spreading import spread
 
 _ROWS_PER_FILE = 1_000_000
@@ -36,6 +36,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write the rows as Parquet, by default to a fresh folder, and read them back: prunable and of a known size."""
+    path = path or fresh_folder(rows.sparkSession)
+    rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE).partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+
+
 class Scratch:
     """One job's working tables. They can hold personal data, so the job's own folder goes when it ends."""
 
@@ -50,8 +57,7 @@ class Scratch:
         self._folder.file_system.delete(self._folder.hadoop_path, True)
 
     def keep(self, rows: DataFrame, *partition_by: str, spread_by: Sequence[str] = ()) -> DataFrame:
-        """Write the rows as Parquet and read them back: splittable, prunable and of a known size."""
+        """The rows, ``stored`` until the job ends."""
         path = f"{self._folder.path}/{uuid.uuid4().hex}"
-        rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE).partitionBy(*partition_by).parquet(path)
-        kept = self._spark.read.schema(rows.schema).parquet(path)
+        kept = stored(rows, path, partition_by)
         return spread(kept, Location(self._spark, path), spread_by) if spread_by else kept
