@@ -21,7 +21,7 @@ THRESHOLD = 0.5
 
 _NEWTON_STEPS = 40
 _RIDGE = 0.02
-_LASSO = 0.3
+_LASSO = 0.1
 
 
 @dataclass(frozen=True)
