@@ -142,7 +142,8 @@ def format_conversations(turns: DataFrame, template: Template = Template(), segm
     rows; its text is that of its rows in the order of block, null last, and piece.
 
     A null role or text is empty. Null turns come last, ties are ordered by role and text, and repeated rows are all
-    kept. Rows with a null ``conv_id`` form one conversation. Other columns are ignored.
+    kept. Rows with a null ``conv_id`` form one conversation. No text is cut, other columns are ignored, and an
+    empty table gives no rows.
     """
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

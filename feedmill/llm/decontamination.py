@@ -51,7 +51,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
 
     ``item_ids`` lists the leaked items once each, in order, and ``containment`` is the highest of theirs, or 0. Case
     and punctuation do not count. A text of fewer words than a shingle, or a null one, has no shingles and matches
-    nothing, on either side. Null ids are ids like any other, and further columns are ignored.
+    nothing, on either side. Null ids are ids like any other, repeated rows each get a row, and further columns are
+    ignored. No documents give no rows, and with no items every document is clean.
     """
     return _with_matches(docs.select("doc_id", "text"), benchmark, search).selectExpr(
         "row.doc_id",

@@ -65,7 +65,8 @@ class LanguageModel:
         """``doc_id, n_tokens, n_known, base_score, score`` for every row, repeated ones and null ids included.
 
         ``score`` is the model's log10 probability of the whole text, however long, and ``base_score`` that of an
-        add-one unigram model. A null or empty text is the end token alone. Other columns are ignored.
+        add-one unigram model. A null or empty text is the end token alone. Other columns are ignored, and an empty
+        table gives no rows.
         """
         shared = docs.sparkSession.sparkContext.broadcast((self.head, self.units, self.network))
         partial = texts.per_text(lambda batch: _partial_scores(batch, *shared.value), _PARTIAL_SCORE, size=_BLOCK_BYTES)
@@ -79,12 +80,13 @@ class LanguageModel:
                 .agg(F.count("*").alias("n_rare"), F.expr("sum(log10(count + 1)) AS rare_log"))
             )
             counted = F.col("head_log") + F.zeroifnull("rare_log")
+            base_mass = F.log10(F.lit(self.n_tokens + self.n_distinct + 1))
             return checkpointed(
                 scored.join(rare, "row", "left").select(
                     "doc_id",
                     "n_tokens",
                     (F.col("n_head") + F.zeroifnull("n_rare")).alias("n_known"),
-                    (counted - F.col("n_tokens") * F.log10(F.lit(self.n_tokens + self.n_distinct + 1))).alias("base_score"),
+                    (counted - F.col("n_tokens") * base_mass).alias("base_score"),
                     (counted + F.col("unit_log")).alias("score"),
                 )
             )
@@ -181,8 +183,9 @@ def _train_and_average(corpus: DataFrame, units: Units, network: Network, rate:
             trainer.learn(units.of(tokens)[codes])
             seen += len(codes)
         if seen:
-            values = trainer.network.values
-            yield pa.record_batch({"place": np.arange(len(values)), "value": values, "seen": np.full(len(values), seen)})
+            places = np.arange(len(network.values))
+            columns = {"place": places, "value": trainer.network.values, "seen": np.full_like(places, seen)}
+            yield pa.record_batch(columns)
 
     copies = corpus.mapInArrow(train, "place bigint, value float, seen bigint")
     averaged = copies.groupBy("place").agg(F.expr("sum(double(value) * seen) / sum(seen) AS value")).toArrow()

@@ -45,16 +45,18 @@ def scan(
     file that matches nothing, an empty one too, is ``UNRECOGNIZED`` and passes that on, as its terms may be stricter.
 
     Paths are split at slashes, and empty or ``.`` segments are skipped. A file with a null path neither inherits nor
-    passes on. Repeated rows each get a row, and other columns are ignored.
+    passes on, and a null or empty text has no notice. Repeated rows each get a row, other columns are ignored, and
+    an empty table gives no rows.
     """
     with Scratch(files.sparkSession) as scratch:
         described = scratch.keep(_described(files, key))
         notices = described.select("row", F.explode("notices").alias("text")).withColumn("notice", F.md5("text"))
         matches = best_templates(notices.select("notice", "text").distinct(), templates)
+        preference = F.struct(F.col("license") == RESERVED, -F.col("similarity"), "license", "similarity")
         own = (
             keyed.lookup(notices.drop("text"), matches.where(F.col("similarity") >= threshold), ["notice"], "inner")
             .groupBy("row")
-            .agg(F.min(F.struct(F.col("license") == RESERVED, -F.col("similarity"), "license", "similarity")).alias("own"))
+            .agg(F.min(preference).alias("own"))
             .select("row", "own.license", "own.similarity")
         )
         declared = F.coalesce("license", F.when(F.col("is_license_file"), UNRECOGNIZED))

@@ -28,7 +28,8 @@ def plan(
 
     A null source is a source like any other. One without a positive weight gets nothing, and repeated weights add
     up. A null or empty text has size 0 and is drawn at its source's rate. Repeated rows are separate documents.
-    The same seed gives the same result however the input is partitioned.
+    No text is cut, however long, and further columns travel untouched in ``row``. An empty table gives no rows. The
+    same seed gives the same result however the input is partitioned.
     """
     size = texts.per_text(lambda batch: pa.array(texts.split(batch).counts()), "bigint")
     rows = docs.select(

@@ -53,7 +53,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, settings: Settings = Setting
     Each query gets the ``k`` nearest vectors found, or all if there are fewer, with their exact cosine; ties go to the
     smaller id. A vector with the query's own id is no neighbour, nor is one of another length. Rows with a null id
     take no part, nor do vectors that are null, empty or zero or hold a null or non-finite component. Repeated vectors
-    are separate neighbours; of queries that share an id the smallest vector is searched for.
+    are separate neighbours; of queries that share an id the smallest vector is searched for. Other columns are
+    ignored, and with no vectors or no queries there are no rows.
     """
     ship_package(vectors.sparkSession)
     vectors = _usable(vectors)

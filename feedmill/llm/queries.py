@@ -29,9 +29,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents")
     held_out = F.expr("crc32(string(doc_id)) % 7 <=> 2")
     model = language_model.fit(docs.where(~held_out))
-    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
-    scores = model.score(docs)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scores = model.score(docs).withColumns({"held_out": held_out, "train_tokens": F.lit(model.n_tokens).cast("long")})
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -121,4 +121,5 @@ def _runs(texts: pa.Array, kind_of_byte: bytes) -> Words:
 
 
 def _hash_octets(octets: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
-    return arrays.scramble((octets & _LOW_BYTES[np.minimum(bytes_left, 8)]) + bytes_left.view(np.uint64) * arrays.GOLDEN)
+    own_bytes = octets & _LOW_BYTES[np.minimum(bytes_left, 8)]
+    return arrays.scramble(own_bytes + bytes_left.view(np.uint64) * arrays.GOLDEN)

@@ -43,7 +43,11 @@ class Chain:
     links: Sequence[Link]
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and ``p_<category>`` for every row. A null text scores as an empty one; repeats score alike."""
+        """``doc_id`` and ``p_<category>`` for every row, repeated ones and null ids included.
+
+        Texts are read whole, and a null one scores as an empty one. Other columns are ignored, and an empty table
+        gives no rows.
+        """
         scored = docs.select("doc_id", self._probabilities().alias("probabilities"))
         columns = [scored.probabilities[place].alias(f"p_{name}") for place, name in enumerate(self.categories)]
         return scored.select("doc_id", *columns)

@@ -41,7 +41,7 @@ class Hashing:
         spelled = parts.withColumns(
             {"host_letters": F.split(F.concat(F.lit("."), "host", F.lit(".")), ""), "path_letters": F.split("path", "")}
         )
-        grams = [self._grams(letters, length) for letters in ("host_letters", "path_letters") for length in self.lengths]
+        grams = [self._grams(part, length) for part in ("host_letters", "path_letters") for length in self.lengths]
         return spelled.withColumn("grams", F.concat(*grams)).drop("host_letters", "path_letters")
 
     def _grams(self, letters: str, length: int) -> Column:
@@ -102,7 +102,8 @@ def judge(
 
     The longest rule that fits decides; of two alike, the one that blocks. Without one, a URL is blocked if its
     probability is above the threshold. A URL that is null or lacks ``://`` has an empty host and path, which the model
-    judges like any other. Repeated rows each get a row, and other columns are ignored.
+    judges like any other. A URL of any length is read whole. Repeated rows each get a row, other columns are ignored,
+    and an empty table gives no rows.
     """
     parts = pages.select(F.col(key).alias("key"), *host_and_path("url"))
     scored = model.hashing.features(parts).withColumns(
@@ -114,7 +115,7 @@ def judge(
 
 
 def host_and_path(url: str) -> tuple[Column, Column]:
-    """What follows the first ``://``: the ``host``, with A-Z lower-cased, and the ``path`` up to a query or fragment."""
+    """What follows the first ``://``: the ``host``, with A-Z lower-cased, and the ``path`` up to ``?`` or ``#``."""
     host, path = (F.coalesce(F.regexp_extract(url, _HOST_AND_PATH, group), F.lit("")) for group in (1, 2))
     return F.translate(host, _UPPER_CASE, _UPPER_CASE.lower()).alias("host"), path.alias("path")
 

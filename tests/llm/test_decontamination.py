@@ -11,7 +11,8 @@ from tests.builders import rows_of
 from tests.llm.corpus import documents, prose, split
 
 ITEMS = "item_id bigint, text string"
-BENCHMARK = [(number, prose(size, number, prefix="q")) for number, size in enumerate([5, 6, 9, 14, 20, 37, 70, 150, 600])]
+SIZES = [5, 6, 9, 14, 20, 37, 70, 150, 600]
+BENCHMARK = [(number, prose(size, number, prefix="q")) for number, size in enumerate(SIZES)]
 
 
 def shingles(text: str | None) -> set[tuple]:

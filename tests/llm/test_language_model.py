@@ -32,7 +32,8 @@ def step_by_step(network: Network, units) -> float:
         reset, update = 1 / (1 + np.exp(-given[:2] - recalled[:2]))
         state = (1 - update) * np.tanh(given[2] + reset * recalled[2]) + update * state
         features, (group, member) = np.append(state, 1), divmod(unit, SHAPE.members)
-        total += log_softmax(network.to_class @ features)[group] + log_softmax(network.to_member[group] @ features)[member]
+        total += log_softmax(network.to_class @ features)[group]
+        total += log_softmax(network.to_member[group] @ features)[member]
     return total
 
 

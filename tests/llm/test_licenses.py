@@ -82,7 +82,8 @@ def test_the_nearest_licence_file_governs(spark):
 
 def test_repeated_rows_and_null_keys_each_get_a_row(spark):
     files = [(None, "x/LICENSE", WORDINGS["ISC"])] * 2 + [(1, "x/a", "")] * 2
-    assert rows_of(licenses.scan(documents(spark, files, FILES)), "doc_id", "license") == [(None, "ISC")] * 2 + [(1, "ISC")] * 2
+    scanned = licenses.scan(documents(spark, files, FILES))
+    assert rows_of(scanned, "doc_id", "license") == [(None, "ISC")] * 2 + [(1, "ISC")] * 2
 
 
 def test_empty_table(spark):

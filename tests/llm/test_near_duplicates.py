@@ -65,7 +65,11 @@ def test_classes_equal_brute_force_on_borderline_families_and_boilerplate(spark)
     boilerplate, chain = prose(45, 99), [words(60, 50)]
     for step in range(7):
         chain.append(edited(chain[-1], 2, 200 + step))
-    texts = [" ".join(edited(words(64, family), 1 + copy % 4, 20 * family + copy)) for family in range(3) for copy in range(14)]
+    texts = [
+        " ".join(edited(words(64, family), 1 + copy % 4, 20 * family + copy))
+        for family in range(3)
+        for copy in range(14)
+    ]
     texts += [f"{boilerplate} {prose(5 + 2 * seed, 300 + seed)}" for seed in range(16)]
     texts += [" ".join(link) for link in chain]
     texts += [f"{prose(30, 70)} {prose(30, 71)}", f"{prose(30, 71)} {prose(30, 70)}"]
@@ -79,9 +83,12 @@ def test_classes_equal_brute_force_on_borderline_families_and_boilerplate(spark)
 
 def test_a_large_family_costs_one_alignment_per_member(spark, monkeypatch):
     verified, aligned = near_duplicates._Search._verified, []
-    monkeypatch.setattr(
-        near_duplicates._Search, "_verified", lambda search, pairs: aligned.append(pairs.count()) or verified(search, pairs)
-    )
+
+    def counting(search, pairs):
+        aligned.append(pairs.count())
+        return verified(search, pairs)
+
+    monkeypatch.setattr(near_duplicates._Search, "_verified", counting)
     original = words(100, 1)
     rows = [(number, " ".join(edited(original, 3, number))) for number in range(600)] + [(600, " ".join(original))]
     assert {name for _, name in near_duplicates.classify(documents(spark, rows)).collect()} == {0}

@@ -49,7 +49,8 @@ def test_the_mix_shares_out_all_words(spark, tables_dir):
         taken[row.source] += row.taken
     targets = {row.source: row.target for row in mix}
     assert {row.doc_id: row.size for row in mix} == sizes and all(row.taken <= 3 * row.size for row in mix)
-    assert sum(targets.values()) == pytest.approx(sum(sizes.values())) and dict(taken) == pytest.approx(targets, rel=0.005)
+    assert sum(targets.values()) == pytest.approx(sum(sizes.values()))
+    assert dict(taken) == pytest.approx(targets, rel=0.005)
 
 
 def test_toxicity_on_held_out_labels(spark, sample_tables):

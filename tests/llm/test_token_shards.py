@@ -104,7 +104,12 @@ def test_every_document_is_fetched_through_the_index_and_no_stranger(spark, shar
 
 def test_one_document_takes_a_few_small_reads(shards, plain_ids, monkeypatch):
     read, spans = token_shards._Section.__getitem__, []
-    monkeypatch.setattr(token_shards._Section, "__getitem__", lambda section, at: spans.append(len(at)) or read(section, at))
+
+    def counting(section, positions):
+        spans.append(len(positions))
+        return read(section, positions)
+
+    monkeypatch.setattr(token_shards._Section, "__getitem__", counting)
     assert [ids.tolist() for ids in shards.get(5002)] == [plain_ids("twice")] * 2
     assert sum(spans) < 12
     assert [ids.tolist() for ids in shards.get(None)] == [plain_ids("no id")] and shards.get(8) == []

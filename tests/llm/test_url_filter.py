@@ -38,7 +38,8 @@ def model(spark) -> url_filter.UrlModel:
 def test_held_out_accuracy(spark, model):
     numbers = range(1000, 1200)
     judged = url_filter.judge(documents(spark, [(number, site(number)[0]) for number in numbers], PAGES), model)
-    assert rows_of(judged, "page_id", "verdict") == [(number, BLOCK if site(number)[1] else ALLOW) for number in numbers]
+    expected = [(number, BLOCK if site(number)[1] else ALLOW) for number in numbers]
+    assert rows_of(judged, "page_id", "verdict") == expected
 
 
 def test_hosts_paths_and_the_longest_rule(spark, model):
