@@ -2,7 +2,7 @@
 
 Each function takes the SQL name of a variant, such as ``record.email``. SQL null stands for an absent key
 and a variant null for an explicit JSON null; several rules tell the two apart. Casting a variant is the costly
-part, so each expression does it once.
+part, so each expression does it once. A binary variant holds the JSON text of a value beyond a variant's limits.
 """
 
 from collections.abc import Mapping
@@ -23,17 +23,12 @@ _JSON_NUMBER = (
 
 def text(value: str) -> Column:
     """A string's content, null for an absent or null field, else compact JSON: 123 and "123" read alike."""
-    return F.expr(f"concat({_plain(value)}, {_lost_point(value)})")
-
-
-def json_members(values: str) -> Column:
-    """A map of variants as the inside of a JSON object, in which each field has the same ``text`` as before."""
-    member = f"concat(btrim(to_json(array(field.key)), '[]'), ':', {_json('field.value')})"
-    return F.expr(f"array_join(transform(map_entries({values}), field -> {member}), ',')")
+    may_be_number = f"ascii({_plain(value)}) <= ascii('9')"
+    return F.expr(f"concat({_plain(value)}, IF({may_be_number}, {_lost_point(value)}, ''))")
 
 
 def named_json_members(values: Mapping[str, str]) -> Column:
-    """The same for variants under fixed names. Absent ones are left out."""
+    """Named variants as the inside of a JSON object, each with the same ``text``. Absent ones are left out."""
     return F.concat_ws(",", *[F.expr(f"""concat('"{name}":', {_json(value)})""") for name, value in values.items()])
 
 
@@ -78,6 +73,7 @@ def json_type(value: str) -> Column:
         coalesce(
             map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'ARRAY', 'array', 'OBJECT', 'object')
                 [substring_index(schema_of_variant({value}), '<', 1)],
+            map('[', 'array', '{{', 'object')[left({_plain(value)}, 1)],
             'number')""")
 
 
@@ -86,7 +82,7 @@ def _plain(value: str) -> str:
 
 
 def _json(value: str) -> str:
-    return f"concat(to_json({value}), {_lost_point(value)})"
+    return f"IF(schema_of_variant({value}) = 'BINARY', {_plain(value)}, concat(to_json({value}), {_lost_point(value)}))"
 
 
 def _lost_point(value: str) -> str:

@@ -5,12 +5,12 @@ A *line* has ``source_file, line_no, line_text``. It is *dated* if its path name
 line has ``errors``: null if it is malformed, empty if it is valid.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.functions import fields, paths
+from feedmill.functions import json_text, paths
 
 LINE = ("source_file", "line_no")
 HOUR = ("feed_date", "feed_hour")
@@ -74,9 +74,17 @@ def parse(lines: DataFrame) -> DataFrame:
     # Spark's parsers ignore whatever follows a complete value. So the line is parsed as the head of an array,
     # and it was exactly one value only if its own hash comes next.
     framed = F.expr("try_parse_json(concat('[', try_validate_utf8(line_text), ',', xxhash64(line_text), ']'))")
-    is_json = F.expr("try_variant_get(_framed, '$[1]', 'bigint') <=> xxhash64(line_text)")
-    record = F.when(is_json, F.try_variant_get("_framed", "$[0]", "map<string,variant>"))
-    return with_computed(lines.withColumn("_framed", framed), {"record": record, "is_json": is_json}).drop("_framed")
+    fits = "try_variant_get(_framed, '$[1]', 'bigint') <=> xxhash64(line_text)"
+    # Only a line that may have met one of the parser's limits, or that it would round, is gone over again as text.
+    outsize = f"octet_length(line_text) > {json_text.WITHIN_ALL_LIMITS} AND {json_text.is_one_value('line_text')}"
+    record = rf"""
+        CASE WHEN _fits AND line_text NOT RLIKE r':\s*+{json_text.INEXACT_NUMBER}'
+             THEN try_variant_get(_framed, '$[0]', 'map<string,variant>')
+             WHEN _is_json AND line_text RLIKE r'^\s*+\{{' THEN {json_text.fields_of("line_text")} END"""
+    tried = lines.withColumn("_framed", framed).selectExpr("*", f"{fits} AS _fits")
+    judged = tried.selectExpr("*", f"_fits OR ({outsize}) IS TRUE AS _is_json")
+    computed = with_computed(judged, {"record": F.expr(record), "is_json": F.col("_is_json")})
+    return computed.drop("_framed", "_fits", "_is_json")
 
 
 def findings(rules: Iterable[tuple[Column, Column | str]]) -> Column:
@@ -98,9 +106,10 @@ def status() -> Column:
     return F.expr(f"CASE WHEN {IS_VALID} THEN 'valid' WHEN {IS_QUARANTINED} THEN 'invalid' ELSE 'malformed' END")
 
 
-def other_fields(known: Iterable[str]) -> Column:
+def other_fields(known: Sequence[str]) -> Column:
     """The record's fields beyond the known ones as a JSON object, or null if there are none."""
-    return F.nullif(_in_braces(_members_without(known)), F.lit("{}"))
+    has_others = F.expr(f"array_size(array_except(map_keys(record), {json_text.array_of(known)})) > 0")
+    return F.when(has_others, _in_braces(_members_without(known)))
 
 
 def record_json(tags: Mapping[str, Column] | None = None) -> Column:
@@ -110,14 +119,15 @@ def record_json(tags: Mapping[str, Column] | None = None) -> Column:
     """
     tags = tags or {}
     must_rebuild = F.expr(f"""
-        arrays_overlap(map_keys(record), {_sql_array(tags)}) OR size(record) < size(json_object_keys(line_text))""")
-    kept = F.coalesce(F.when(must_rebuild, _members_without(tags)), _inside_braces("line_text"))
+        arrays_overlap(map_keys(record), {json_text.array_of(tags)})
+        OR size(record) < size(json_object_keys(line_text))""")
+    kept = F.coalesce(F.when(must_rebuild, _members_without(tags)), inside_braces("line_text"))
     return if_record(tagged_json(kept, tags) if tags else _in_braces(kept))
 
 
 def tagged_json(members: Column, tags: Mapping[str, Column]) -> Column:
     """A JSON object of ``members``, given as text, and of those ``tags`` that are not null."""
-    added = _inside_braces(F.to_json(struct_of(tags), {"ignoreNullFields": "true"}))
+    added = inside_braces(F.to_json(struct_of(tags), {"ignoreNullFields": "true"}))
     return _in_braces(F.array_join(F.array_remove(F.array(members, added), ""), ","))
 
 
@@ -135,16 +145,11 @@ def struct_of(columns: Mapping[str, Column]) -> Column:
     return F.named_struct(*[part for name, column in columns.items() for part in (F.lit(name), column)])
 
 
-def _sql_array(names: Iterable[str]) -> str:
-    literals = ", ".join(f"'{name}'" for name in names)
-    return f"array({literals})"
-
-
 def _members_without(names: Iterable[str]) -> Column:
-    return fields.json_members(f"map_filter(record, (name, value) -> NOT array_contains({_sql_array(names)}, name))")
+    return F.expr(json_text.members_without("line_text", names))
 
 
-def _inside_braces(json_object: Column | str) -> Column:
+def inside_braces(json_object: Column | str) -> Column:
     return F.regexp_extract(json_object, r"(?s)\{\s*(.*\S)?\s*\}", 1)
 
 

@@ -1,6 +1,7 @@
 """Parsing, field semantics and paths, case by case. The broken lines are made up for the test."""
 
 import json
+import zlib
 from datetime import date
 from decimal import Decimal
 
@@ -24,6 +25,33 @@ def test_a_record_is_exactly_one_json_object(spark):
     assert found == [(True,)] * len(good) + [(False,)] * len(bad)
 
 
+def test_no_size_or_depth_makes_a_record_malformed(spark):
+    long_key, deep = "k" * 50_001, "[" * 20_000 + '"] ,"' + "]" * 20_000
+    members = [f'"v":"{"s" * 20_000_001}"', f'"{long_key}":1,"v":{{"{long_key}":2}}']
+    members += [f'"v":{deep}', f'"v":{"9" * 1001}']
+    good = [f' {{"id": "old", {member} , "i\\u0064": "é"}}' for member in members]
+    bad = [f"{good[2]},{{}}", f'{good[2]},"a":1', good[2][:-1]]
+    bad += [good[2].replace("] ,", "\\q"), good[3].replace(":9", ":09")]
+    value, rebuilt = fields.text("record.v"), records.other_fields(["id"])
+    found = by_line(
+        parsed(spark, [*good, *bad, deep]),
+        "is_json",
+        fields.text("record.id"),
+        records.if_record(F.struct(F.length(value), fields.json_type("record.v"), F.crc32(rebuilt))),
+    )
+    values = zip((20_000_001, 50_007, len(deep), 1001), ("string", "object", "array", "number"), members)
+    assert found[:4] == [(True, "é", (size, kind, zlib.crc32(f"{{{text}}}".encode()))) for size, kind, text in values]
+    assert found[4:] == [(False, None, None)] * len(bad) + [(True, None, None)]
+
+
+def test_numbers_beyond_a_variant_keep_their_value(spark):
+    ids, fraction = ["1" * 39 + digit for digit in "23"], "0." + "1234" * 11
+    lines = parsed(spark, [f'{{"id": {key}, "tag": 0, "z": [1e400, {{"b": {fraction}, "a": 1.0}}]}}' for key in ids])
+    assert by_line(lines, fields.key("record.id"), records.record_json({"tag": F.lit(1)})) == [
+        (key, f'{{"id":{key},"z":[1e400,{{"b":{fraction},"a":1.0}}],"tag":1}}') for key in ids
+    ]
+
+
 def test_last_value_of_a_repeated_key_counts_and_case_matters(spark):
     lines = parsed(spark, ['{"id": "a", "ID": "x", "id": "b"}', '{"id": "a", "id": null}', '{"ID": "x"}'])
     assert by_line(lines, fields.text("record.id"), records.record_json()) == [
