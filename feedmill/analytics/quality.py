@@ -13,21 +13,20 @@ RECORD_TYPES = {CUSTOMERS: "customer", PRODUCTS: "product", TRANSACTIONS: "trans
 _CONTENT = f"struct({', '.join(transactions.CONTENT)})"
 
 
-def validate_mixed(typed_records: DataFrame, store: DataFrame) -> DataFrame:
-    """Add each record's ``errors`` by the rules of its ``record_type``. Sales are taken as sent, not normalized."""
+def validate_mixed(mixed: DataFrame, store: DataFrame) -> DataFrame:
+    """Add each record's ``record_type`` and ``errors``, by its ``topic``. Sales are taken as sent, not normalized."""
     checks = {
-        "customer": customers.check,
-        "product": products.check,
-        "transaction": lambda rows: transactions.check_as_sent(rows, store),
-        "erasure": erasure.with_errors,
+        CUSTOMERS: customers.check,
+        PRODUCTS: products.check,
+        TRANSACTIONS: lambda rows: transactions.check_as_sent(rows, store),
+        ERASURES: erasure.with_errors,
     }
-    # The table passes through every check in turn, and each sees only the records of its own type.
-    envelope = [name for name in typed_records.columns if name != "record"]
-    rows = typed_records.selectExpr(
-        *envelope, "record AS _any", "array('Unknown record type: ' || record_type) AS _found"
-    )
-    for record_type, check in checks.items():
-        own = rows.withColumn("record", F.expr(f"IF(record_type = '{record_type}', _any, NULL)"))
+    typed = mixed.withColumn("record_type", F.col("topic")).replace(RECORD_TYPES, subset="record_type")
+    # The table passes through every check in turn, and each sees only the records of its own topic.
+    envelope = [name for name in typed.columns if name != "record"]
+    rows = typed.selectExpr(*envelope, "record AS _any", "array('Unknown record type: ' || topic) AS _found")
+    for topic, check in checks.items():
+        own = rows.withColumn("record", F.expr(f"IF(topic = '{topic}', _any, NULL)"))
         rows = check(own).selectExpr(*envelope, "_any", "coalesce(errors, _found) AS _found")
     return rows.withColumnsRenamed({"_any": "record", "_found": "errors"})
 

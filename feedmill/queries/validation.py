@@ -44,8 +44,8 @@ def validate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record in the message log, validated by the rules of its topic's record type."""
     shop = Shop(spark, tables_dir)
-    typed = messages.decode(shop.messages()).where("record IS NOT NULL").withColumn("record_type", F.col("topic"))
-    checked = quality.validate_mixed(typed.replace(quality.RECORD_TYPES, subset="record_type"), shop.stored_products())
+    decoded = messages.decode(shop.messages()).where("record IS NOT NULL")
+    checked = quality.validate_mixed(decoded, shop.stored_products())
     return checked.selectExpr(*messages.PLACE, "record_type", "errors", f"{records.IS_VALID} AS is_valid")
 
 
