@@ -66,9 +66,9 @@ def near_duplicates(master: DataFrame, max_edits: int = 2) -> DataFrame:
     )
 
     pairs = similarity.close_texts(comparable, max_edits).unionByName(identical)
-    for side in "ab":
-        owners = people.selectExpr("family", f"text AS text_{side}", f"id AS {side}")
-        pairs = keyed.lookup(pairs, owners, ["family", f"text_{side}"], "inner")
+    first, second = (people.selectExpr("family", f"text AS text_{side}", f"id AS {side}") for side in "ab")
+    halves = checkpointed(keyed.tiled_join(checkpointed(pairs), first, ["family", "text_a"]))
+    pairs = keyed.tiled_join(halves, second, ["family", "text_b"])
     return pairs.where("distance > 0 OR a < b").selectExpr("least(a, b) AS id_a", "greatest(a, b) AS id_b", "distance")
 
 

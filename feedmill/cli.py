@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedmill import datasets
 from feedmill.operators import erasure, products, records
-from feedmill.plans import loads, publish, replay, runs, scrub
+from feedmill.plans import compact, export, loads, monitor, publish, replay, runs, scrub
 from feedmill.queries.catalog import all_queries
 from feedmill.session import build_session
 from feedmill.sources.brokers import Broker, FileBroker, KafkaBroker, SegmentLog
@@ -70,7 +70,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     roots = _roots(args)
     # Each choice of topics has its own checkpoint: a position passes over the topics that were not chosen.
     folder = f"{roots.output}/streams/{'+'.join([args.job, *sorted(args.topics or [])])}"
-    settings = StreamSettings(args.every, args.horizon, args.state_partitions)
+    settings = StreamSettings(args.every, args.state_partitions, args.messages_per_batch)
     if args.job == "ingest":
         job = Ingest(spark, roots, folder, settings)
     else:
@@ -98,6 +98,28 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return verdicts.groupBy("released").count()
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge the small files of the streamed output and quarantine, while the stream is not running."""
+    return compact.compact_stream_zones(Lake(spark, _roots(args))).where("files_after < files_before")
+
+
+def _files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the files that the loads found empty or unreadable, so that they can be sent again."""
+    return loads.file_states(Lake(spark, _roots(args))).where("state != 'loaded'").orderBy("source_file")
+
+
+def _monitor(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write the counters and alerts of the jobs' own events, and show the latest counts."""
+    return monitor.monitor_jobs(Lake(spark, _roots(args))).orderBy("period", "dataset", "status", ascending=False)
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Look customers up by id or address, and write all that the runs and streams hold about them."""
+    named = [*[(customer_id, None) for customer_id in args.ids], *[(None, email) for email in args.emails]]
+    lookups = spark.createDataFrame(named, "customer_id string, email string")
+    return export.export_subjects(Lake(spark, _roots(args)), lookups, args.save).drop("record_json")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a report or a model on a folder of tables."""
     result = all_queries()[args.name](spark, args.tables)
@@ -136,7 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     transport = broker.add_mutually_exclusive_group()
     transport.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     transport.add_argument("--log", metavar="FOLDER", help="message log to use instead of Kafka (default: DATA/log)")
-    broker.add_argument("--messages-per-batch", type=int, default=10_000_000, metavar="N", help="batch bound for Kafka")
+    broker.add_argument("--messages-per-batch", type=int, default=10_000_000, metavar="N", help="batch bound")
     broker.add_argument("--files-per-batch", type=int, default=16, metavar="N", help="batch bound for folders")
 
     parser = argparse.ArgumentParser(prog="feedmill")
@@ -152,12 +174,19 @@ def _parser() -> argparse.ArgumentParser:
     add("publish", _publish, roots, broker)
     add("scrub", _scrub, roots)
     add("replay", _replay, roots)
+    add("compact", _compact, roots)
+    add("files", _files, roots)
+    add("monitor", _monitor, roots)
+
+    subjects = add("export", _export, roots)
+    subjects.add_argument("--ids", nargs="+", default=[], metavar="ID")
+    subjects.add_argument("--emails", nargs="+", default=[], metavar="ADDRESS")
+    subjects.add_argument("--save", required=True, metavar="FOLDER", help="for the export; it must not exist yet")
 
     stream = add("stream", _stream, roots, broker)
     stream.add_argument("job", choices=["ingest", *_SIDE_STREAMS])
     stream.add_argument("--topics", nargs="+", metavar="TOPIC", help="default: all")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every so often: '1 minute'")
-    stream.add_argument("--horizon", metavar="INTERVAL", help="bound the state; drop rows later than this: '7 days'")
     stream.add_argument("--state-partitions", type=int, metavar="N", help="default: the shuffle partitions")
 
     query = add("query", _query)

@@ -12,16 +12,21 @@ MESSAGE_SCHEMA = (
     "topic string, msg_partition bigint, msg_offset bigint, msg_time timestamp, msg_key binary, msg_value binary"
 )
 
+_FILE_ORDER = "feed_date date, feed_hour int, hour_width int, source_file string"
+LOG_POSITION = "struct<msg_time timestamp, topic string, msg_partition bigint, msg_offset bigint>"
+_ORIGIN = f"channel string, file_position struct<{_FILE_ORDER}>, stream_position {LOG_POSITION}"
+
 MASTER_SCHEMA = (
     "id string, first_name string, last_name string, email string, other_fields string, errors array<string>, "
-    "anonymized boolean, anonymized_at timestamp, first_date date, loaded_date date, updates bigint"
+    "anonymized boolean, anonymized_at timestamp, first_date date, loaded_date date, updates bigint, "
+    f"{_ORIGIN}, masked_by struct<{_FILE_ORDER}, line_no bigint>, masked_on date"
 )
 
-PRODUCT_STORE_SCHEMA = (
-    "sku string, name string, category string, price decimal(18,6), popularity double, description string"
-)
+_PRODUCT = "sku string, name string, category string, price decimal(18,6), popularity double, description string"
+
+PRODUCT_STORE_SCHEMA = f"{_PRODUCT}, {_ORIGIN}"
 
-PRODUCT_SNAPSHOT_SCHEMA = f"feed_date date, feed_hour int, {PRODUCT_STORE_SCHEMA}, other_fields string"
+PRODUCT_SNAPSHOT_SCHEMA = f"feed_date date, feed_hour int, {_PRODUCT}, other_fields string"
 
 RUN_EVENT_SCHEMA = (
     "event_id bigint, event_time timestamp, worker string, dataset string, operation string, "

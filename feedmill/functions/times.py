@@ -1,5 +1,7 @@
 """UTC time arithmetic that does not depend on the session's time zone."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,15 @@ def floor_time(timestamp: str, seconds: int) -> Column:
     return F.expr(f"timestamp_micros({micros} - pmod({micros}, {seconds * 1_000_000}L))")
 
 
+def utc_date(timestamp: str) -> Column:
+    return F.date_from_unix_date((F.unix_seconds(floor_time(timestamp, DAY)) / DAY).cast("int"))
+
+
+def utc_date_at(micros: int) -> date:
+    """The date of an instant given in microseconds since the epoch."""
+    return date(1970, 1, 1) + timedelta(microseconds=micros)
+
+
 def feed_hour_start() -> Column:
     """The instant at which the row's ``feed_date`` and ``feed_hour`` begin."""
     return F.expr(f"timestamp_seconds(unix_date(feed_date) * {DAY}L + feed_hour * {HOUR})")

@@ -1,11 +1,15 @@
 """Counts per dataset and hour, and the summaries that are built from them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.datasets import ERASURES
 from feedmill.operators import erasure, records
 
 KEY = ("dataset", *records.HOUR)
+FILE_KEY = (*KEY, "source_file")
 MEASURES = (
     "processed",
     "valid",
@@ -19,21 +23,21 @@ MEASURES = (
 )
 
 
-def of_lines(checked: DataFrame, **flags: str) -> DataFrame:
+def of_lines(checked: DataFrame, key: Sequence[str] = KEY, **flags: str) -> DataFrame:
     """Count checked lines. Malformed ones are among the invalid; ``flags`` name further conditions to count."""
     conditions = {"valid": records.IS_VALID, "malformed": records.IS_MALFORMED, **flags}
-    counted = checked.groupBy(*KEY).agg(
+    counted = checked.groupBy(*key).agg(
         F.expr("count(*) AS processed"), *[F.expr(f"count_if({holds}) AS {name}") for name, holds in conditions.items()]
     )
-    return _with_all_measures(counted.withColumn("invalid", F.expr("processed - valid")))
+    return _with_all_measures(counted.withColumn("invalid", F.expr("processed - valid")), key)
 
 
-def of_requests(requests: DataFrame, rewrites: DataFrame) -> DataFrame:
-    """Count checked erasure requests, and under the same hours the rewrites by the successful ones."""
+def of_requests(requests: DataFrame, rewrites: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
+    """Count checked erasure requests, and under the same keys the rewrites by the successful ones."""
     rewritten = rewrites.groupBy(*records.LINE).agg(F.expr("count(*) AS rewrites"))
-    return _with_all_measures(
+    counted = (
         requests.join(rewritten, list(records.LINE), "left")
-        .groupBy(*KEY)
+        .groupBy(*key)
         .agg(
             F.expr("count(*) AS processed"),
             F.expr(f"count_if({erasure.IS_SUCCESSFUL}) AS successful"),
@@ -41,11 +45,25 @@ def of_requests(requests: DataFrame, rewrites: DataFrame) -> DataFrame:
             F.expr(f"sum(rewrites) FILTER (WHERE {erasure.IS_SUCCESSFUL}) AS records_anonymized"),
         )
     )
+    return _with_all_measures(counted, key)
+
+
+def of_messages(stream_counts: DataFrame) -> DataFrame:
+    """A stream's counts of ``processed`` and ``accepted`` messages, in the measures of the loads."""
+    is_request = F.col("topic") == ERASURES
+    accepted, rejected = F.col("accepted"), F.expr("processed - accepted")
+    measures = {
+        "dataset": F.col("topic"),
+        "valid": F.when(~is_request, accepted),
+        "invalid": F.when(~is_request, rejected),
+        "successful": F.when(is_request, accepted),
+        "failed": F.when(is_request, rejected),
+    }
+    return _with_all_measures(stream_counts.withColumns(measures), KEY)
 
 
-def for_hours(counts: DataFrame, hours: DataFrame) -> DataFrame:
-    """One row for each of the delivered ``hours``: zeros where its files were empty."""
-    return _with_all_measures(hours.join(counts, list(KEY), "left"))
+def per_hour(file_counts: DataFrame) -> DataFrame:
+    return file_counts.groupBy(*KEY).agg(*[F.expr(f"sum({name}) AS {name}") for name in MEASURES])
 
 
 def summarize(counts: DataFrame, dates: DataFrame) -> DataFrame:
@@ -66,6 +84,6 @@ def summarize(counts: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
-def _with_all_measures(counts: DataFrame) -> DataFrame:
+def _with_all_measures(counts: DataFrame, key: Sequence[str]) -> DataFrame:
     present = set(counts.columns)
-    return counts.selectExpr(*KEY, *[f"{f'coalesce({m}, 0)' if m in present else '0L'} AS {m}" for m in MEASURES])
+    return counts.selectExpr(*key, *[f"{f'coalesce({m}, 0)' if m in present else '0L'} AS {m}" for m in MEASURES])

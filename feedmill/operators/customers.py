@@ -2,6 +2,8 @@
 
 Beside a record's fields and ``errors``, the master has ``first_date`` and ``loaded_date``, the dates of the id's
 first and last record (null for a customer from before the feeds), and ``updates``, its number of streamed records.
+A masked entry has ``masked_by``, the arrival of the first request in a file that reached it, and ``masked_on``, the
+date on which the last request did. ``operators.entries`` describes the remaining columns.
 """
 
 from collections.abc import Sequence
@@ -9,15 +11,20 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from feedmill.datasets import MASTER_SCHEMA
 from feedmill.functions import emails, fields
-from feedmill.operators import keyed, records
+from feedmill.operators import entries, keyed, records
 
 PERSONAL_FIELDS = ("first_name", "last_name", "email")
 REQUIRED_FIELDS = ("id", *PERSONAL_FIELDS)
 DETAILS = ("other_fields", "errors")
 BAD_EMAIL = "Invalid email format"
 
+# A record from a file that wins brings back no erased values if it was loaded before, or predates the erasure.
+STAYS_MASKED = "(old.anonymized AND (new.position = old.file_position OR new.loaded_date < old.masked_on)) IS TRUE"
+
 
 def email_rule() -> tuple[Column, str]:
     """A record's address, whose text is in ``email``, may be empty as far as this rule goes, but not ill formed."""
@@ -40,6 +47,12 @@ def check(parsed: DataFrame) -> DataFrame:
     return with_fields(parsed).withColumns({"other_fields": records.other_fields(REQUIRED_FIELDS), "errors": errors})
 
 
+def as_master(known: DataFrame) -> DataFrame:
+    """Any table of customers as a master from before the feeds: the columns that it lacks are null."""
+    lacking = [field for field in StructType.fromDDL(MASTER_SCHEMA) if field.name not in known.columns]
+    return known.select("*", *[F.lit(None).cast(field.dataType).alias(field.name) for field in lacking])
+
+
 def daily_latest(customers: DataFrame) -> DataFrame:
     """Each identified customer's last record of every date, and the date's number of ``versions``."""
     return keyed.latest(customers, ["feed_date", "id"], ["feed_hour", *PERSONAL_FIELDS], versions="count(*)")
@@ -62,46 +75,44 @@ def first_seen(
 
 def find_by_id(rows: DataFrame, master: DataFrame) -> DataFrame:
     """Add ``found`` and the master's names and address for each row's ``customer_id``."""
-    entries = master.selectExpr("id AS customer_id", "true AS found", *PERSONAL_FIELDS)
-    return keyed.lookup(rows, entries, ["customer_id"]).selectExpr(
+    known = master.selectExpr("id AS customer_id", "true AS found", *PERSONAL_FIELDS)
+    return keyed.lookup(rows, known, ["customer_id"]).selectExpr(
         *rows.columns, "found IS TRUE AS found", *PERSONAL_FIELDS
     )
 
 
 def upsert(
-    master: DataFrame, checked: DataFrame, time: str = "feed_date", details: Sequence[str] = DETAILS
+    master: DataFrame, checked: DataFrame, channel: str = entries.FILE, details: Sequence[str] = DETAILS
 ) -> DataFrame:
     """Replace each id's whole entry with its last record. Invalid records count too, so erasure reaches them.
 
-    Besides the master's columns, the result has ``outcome`` (inserted, replaced or kept), the id's number of
-    ``new_records``, and ``since``: the ``time`` of the winning record, null for an entry that was kept.
-    ``first_masked_at`` remembers the old entry's ``anonymized_at`` for ``mask``. The ``details`` can be long, so
-    a caller that will not store the master names only those it needs.
+    Besides the master's columns, the result has the id's number of ``new_records``, and ``first_masked_at``, which
+    remembers the old entry's ``anonymized_at`` for ``mask``. The ``details`` can be long, so a caller that will not
+    store the master names only those it needs.
     """
-    entry = [*PERSONAL_FIELDS, *details, "loaded_date"]
-    incoming = checked.where("has_id").selectExpr("*", "feed_date AS loaded_date", f"{time} AS since")
-    newest = keyed.latest(incoming, ["id"], [*entry, "since"], new_records="count(*)", earliest="min(feed_date)")
-    stored = master.withColumn("stored", F.lit(True))
+    incoming = checked.where("has_id").withColumn("loaded_date", F.col("feed_date"))
+    values = [*PERSONAL_FIELDS, *details, "loaded_date"]
+    newest = entries.newest(incoming, ["id"], values, channel, new_records="count(*)", earliest="min(feed_date)")
+    in_clear = f"wins AND NOT {STAYS_MASKED}" if channel == entries.FILE else "wins"
     return (
-        stored.alias("old")
-        .join(newest.alias("new"), "id", "full")
+        entries.paired(master.withColumn("stored", F.lit(True)), newest, "id", channel)
+        .withColumn("in_clear", F.expr(in_clear))
         .selectExpr(
             "id",
-            *[f"IF(new_records IS NULL, old.{name}, new.{name}) AS {name}" for name in entry],
-            "new_records IS NULL AND old.anonymized IS TRUE AS anonymized",
-            "IF(new_records IS NULL, old.anonymized_at, NULL) AS anonymized_at",
+            *[f"IF(in_clear, new.{name}, old.{name}) AS {name}" for name in PERSONAL_FIELDS],
+            *entries.merged([*details, "loaded_date"], channel),
+            "NOT in_clear AND old.anonymized IS TRUE AS anonymized",
+            *[f"IF(in_clear, NULL, old.{name}) AS {name}" for name in ("anonymized_at", "masked_by", "masked_on")],
             "IF(old.anonymized, old.anonymized_at, NULL) AS first_masked_at",
             "IF(stored AND first_date IS NULL, NULL, least(first_date, earliest)) AS first_date",
             "coalesce(updates, 0) AS updates",
             "coalesce(new_records, 0) AS new_records",
-            "since",
-            "CASE WHEN new_records IS NULL THEN 'kept' WHEN stored THEN 'replaced' ELSE 'inserted' END AS outcome",
         )
     )
 
 
-def mask(entries: DataFrame, hit: str, masked_at: datetime) -> DataFrame:
-    """Replace the names and address of the ``upsert`` entries whose column ``hit`` is true.
+def mask(merged: DataFrame, is_hit: Column, masked_at: datetime) -> DataFrame:
+    """Replace the names and address of the ``upsert`` entries that are hit.
 
     They are stamped with ``masked_at``, unless the master had them masked already: a rerun changes nothing.
     """
@@ -110,5 +121,4 @@ def mask(entries: DataFrame, hit: str, masked_at: datetime) -> DataFrame:
         "anonymized": F.lit(True),
         "anonymized_at": F.coalesce("first_masked_at", F.lit(masked_at)),
     }
-    is_hit = F.col(hit)
-    return entries.withColumns({name: F.when(is_hit, value).otherwise(entries[name]) for name, value in values.items()})
+    return merged.withColumns({name: F.when(is_hit, value).otherwise(merged[name]) for name, value in values.items()})

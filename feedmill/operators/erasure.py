@@ -4,13 +4,15 @@ A request names a customer by ``customer-id``, by ``email`` or by both, compared
 share an address and many requests may name it, so requests are reduced per key before they meet customers.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmill.functions import emails, fields
-from feedmill.operators import customers, keyed, records
+from feedmill.datasets import LOG_POSITION
+from feedmill.functions import emails, fields, times
+from feedmill.operators import customers, entries, keyed, records
 from feedmill.sources.scratch import checkpointed
 
 NO_IDENTIFIER = "Erasure request must include at least one of customer-id or email"
@@ -22,7 +24,12 @@ IS_SUCCESSFUL = "outcome = 'successful'"
 IDENTIFIER = ("kind", "identifier")
 
 _MATCHED_BY = "IF(min(kind) = max(kind), min(kind), 'both') AS matched_by"
-_BEFORE_ALL_FEEDS = "DATE '0001-01-01'"
+
+# Since when a master's entry has been there for each channel's requests to find. A stored one always has.
+_SINCE = {
+    entries.FILE: "coalesce(loaded_date, DATE '0001-01-01')",
+    entries.STREAM: f"coalesce(stream_position, cast(struct(NULL, NULL, NULL, NULL) AS {LOG_POSITION}))",
+}
 
 
 def with_errors(parsed: DataFrame) -> DataFrame:
@@ -61,47 +68,58 @@ def by_identifier(rows: DataFrame, customer_id: str = "id_key", email: str = "em
 
 def matches(master: DataFrame, requests: DataFrame) -> DataFrame:
     """Every customer that each request reaches in the master as it stands, and how."""
-    named = by_identifier(requests).select(*IDENTIFIER, *records.LINE)
-    known = by_identifier(master, "id", "email").select(*IDENTIFIER, "id")
-    return keyed.lookup(named, known, IDENTIFIER, "inner").groupBy(*records.LINE, "id").agg(F.expr(_MATCHED_BY))
+    named, known = requests.select(*records.LINE, "id_key", "email_key"), master.selectExpr("id", "email AS address")
+    by_address = keyed.tiled_join(named.withColumnRenamed("email_key", "address"), known, ["address"])
+    by_id = keyed.lookup(named.withColumnRenamed("id_key", "id"), known, ["id"], "inner")
+    return by_address.selectExpr(*records.LINE, "id", "IF(id = id_key, 'both', 'email') AS matched_by").union(
+        by_id.where("(address = email_key) IS NOT TRUE").selectExpr(*records.LINE, "id", "'id'")
+    )
 
 
-def apply(entries: DataFrame, requests: DataFrame, masked_at: datetime, time: str = "due_date") -> DataFrame:
-    """Mask the ``customers.upsert`` entries that a request names at or after their ``since``.
+def apply(merged: DataFrame, requests: DataFrame, masked_at: datetime) -> DataFrame:
+    """Mask the ``customers.upsert`` entries that a request names which falls due on or after their ``loaded_date``.
 
-    That is the outcome of any interleaving of loads and requests: a load wipes out what happened to the id
-    before it, so only the last load and the last request for each identifier matter.
+    That is the outcome of any interleaving of loads and requests, without listing the ``rewrites``: a load wipes out
+    what happened to the id before it, so only the last load and the last request for each identifier matter.
     """
     for column, key in (("id", "id_key"), ("email", "email_key")):
         last_request = (
             requests.where(f"{key} IS NOT NULL")
             .groupBy(F.expr(f"{key} AS {column}"))
-            .agg(F.expr(f"max({time}) AS _by_{column}"))
+            .agg(F.expr(f"max(due_date) AS _by_{column}"))
         )
-        entries = keyed.lookup(entries, last_request, [column])
-    requested = "greatest(_by_id, _by_email)"
-    hit = entries.selectExpr(
-        "* EXCEPT (_by_id, _by_email)", f"{requested} IS NOT NULL AND (since IS NULL OR {requested} >= since) AS erased"
+        merged = keyed.lookup(merged, last_request, [column])
+    is_hit = F.expr(f"greatest(_by_id, _by_email) >= {_SINCE[entries.FILE]}")
+    return customers.mask(merged, is_hit, masked_at).drop("_by_id", "_by_email")
+
+
+def carry_out(merged: DataFrame, found: DataFrame, channel: str, masked_at: datetime) -> DataFrame:
+    """Mask the ``customers.upsert`` entries whose present version is among the channel's rewrites."""
+    first = "min(arrival)" if channel == entries.FILE else "NULL"
+    hits = found.groupBy("id", "since").agg(F.expr("max(applied_on) AS last_hit"), F.expr(f"{first} AS first_hit"))
+    marked = merged.withColumn("since", F.expr(_SINCE[channel])).join(hits, ["id", "since"], "left")
+    return customers.mask(marked, F.isnotnull("last_hit"), masked_at).withColumns(
+        {"masked_by": F.least("masked_by", "first_hit"), "masked_on": F.greatest("masked_on", "last_hit")}
     )
-    return customers.mask(hit, "erased", masked_at)
 
 
 def daily_versions(master: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
     """The entry that each id has when a date's requests are applied: from ``since`` to before ``until``.
 
-    The master gives an id's first version, and each date with ``loaded`` records gives one more, so the
-    window below holds at most one row per date.
+    The master gives an id's first version, and each date with ``loaded`` records gives one more, so the window below
+    holds about one row per date. Records that would not change the master, as in a rerun, give no version.
     """
-    stored = ["id", "email", "anonymized IS TRUE AS anonymized", f"{_BEFORE_ALL_FEEDS} AS since", "0L AS records"]
-    if loaded is None:
-        versions = master.selectExpr(*stored)
-    else:
+    master, since = customers.as_master(master), f"{_SINCE[entries.FILE]} AS since"
+    versions = master.selectExpr(
+        "id", "email", "anonymized IS TRUE AS anonymized", since, "0L AS records", "masked_by AS masked_before"
+    )
+    if loaded is not None:
         identified = loaded.where("has_id").withColumn("loaded_date", F.expr("feed_date"))
-        daily = keyed.latest(identified, ["id", "loaded_date"], ["email"], records="count(*)")
-        # In a rerun the master holds entries from these very records. They were not there before them.
-        earlier = master.join(daily, ["id", "loaded_date"], "left_anti")
-        versions = earlier.selectExpr(*stored).union(daily.selectExpr("id", "email", "false", "loaded_date", "records"))
-    return versions.withColumn("until", F.lead("since").over(Window.partitionBy("id").orderBy("since")))
+        daily = entries.newest(identified, ["id", "loaded_date"], ["email"], entries.FILE, records="count(*)")
+        compared = entries.paired(master, daily, "id", entries.FILE, "right")
+        fresh = compared.where(f"wins AND NOT {customers.STAYS_MASKED}")
+        versions = versions.union(fresh.selectExpr("id", "new.email", "false", "new.loaded_date", "records", "NULL"))
+    return versions.withColumn("until", F.lead("since").over(Window.partitionBy("id").orderBy("since", "records")))
 
 
 def rewrites(versions: DataFrame, requests: DataFrame) -> DataFrame:
@@ -109,23 +127,31 @@ def rewrites(versions: DataFrame, requests: DataFrame) -> DataFrame:
 
     No loop is needed. A version changes once, at the first request that names its id or its address; from then
     on its address is the pseudonym. So it is rewritten by that first request, by every request for its id, and
-    by the later requests for its pseudonym.
+    by the later requests for its pseudonym. If a rerun finds the version masked, its pseudonym is still hidden from
+    the requests up to the one that masked it.
 
-    Returns the request's line, ``id``, the version's ``since``, ``applied_on``, ``matched_by`` and ``was_anonymized``.
+    Returns the request's line and ``arrival``, ``id``, the version's ``since``, ``applied_on``, ``matched_by`` and
+    ``was_anonymized``.
     """
     named = by_identifier(requests).selectExpr(*IDENTIFIER, "struct(arrival, due_date) AS request")
     in_force = "request.due_date >= since AND (until IS NULL OR request.due_date < until)"
     version = ["id", "since", "until", "anonymized"]
+    earlier = "struct(masked_before AS arrival, masked_before.feed_date + 1 AS due_date)"
 
     first_of_date = named.groupBy(*IDENTIFIER, "request.due_date").agg(F.expr("min(request) AS request"))
     masked = checkpointed(
         keyed.lookup(by_identifier(versions, "id", "email"), first_of_date, IDENTIFIER, "inner")
         .where(in_force)
-        .groupBy(*version)
-        .agg(F.expr("min(request) AS masked_by"), F.expr("min(request) FILTER (WHERE kind = 'email') AS by_address"))
+        .groupBy(*version, "masked_before")
+        .agg(F.expr("min(request) AS first"), F.expr("min(request) FILTER (WHERE kind = 'email') AS by_address"))
+        .selectExpr(
+            *version,
+            f"IF(masked_before IS NULL, first, {earlier}) AS masked_by",
+            "masked_before IS NULL AND by_address = first AS by_address",
+        )
     )
 
-    by_old_address = masked.where("by_address = masked_by").selectExpr(
+    by_old_address = masked.where("by_address").selectExpr(
         *version, "masked_by", "masked_by AS request", "'email' AS kind"
     )
     lasting = by_identifier(masked.withColumn("email", emails.pseudonym("id")), "id", "email")
@@ -140,6 +166,7 @@ def rewrites(versions: DataFrame, requests: DataFrame) -> DataFrame:
         .agg(F.expr(_MATCHED_BY))
         .selectExpr(
             *[f"request.arrival.{name}" for name in records.LINE],
+            "request.arrival",
             "id",
             "since",
             "request.due_date AS applied_on",
@@ -147,3 +174,72 @@ def rewrites(versions: DataFrame, requests: DataFrame) -> DataFrame:
             "was_anonymized",
         )
     )
+
+
+def with_digests(requests: DataFrame) -> DataFrame:
+    """Add ``id_digest`` and ``email_digest``, by which a request can be kept and matched without what it names."""
+    return requests.withColumns({"id_digest": _digest("id_key"), "email_digest": _digest("email_key")})
+
+
+def rewrites_in_log(
+    master: DataFrame, loaded: DataFrame, requests: DataFrame, keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The ``rewrites`` when requests ``with_digests`` and ``loaded`` records take effect at once, in log order.
+
+    Here an id may have any number of versions. So that they are not paired with all requests, each version looks
+    ahead to the next request for its address, and each request looks back to the version in force. ``keep`` stores
+    the steps that are read more than once.
+
+    Returns the request's ``arrival``, ``id``, the version's ``since`` and whether it ``is_new_version``,
+    ``matched_by`` and ``was_anonymized``.
+    """
+    minute = F.struct(times.floor_time("arrival.msg_time", times.MINUTE))
+    named = by_identifier(requests, "id_digest", "email_digest").select(*IDENTIFIER, "arrival")
+    versions = keep(_versions_in_reach(master, loaded, named))
+
+    for_address = named.where("kind = 'email'").selectExpr("identifier AS address", "arrival", "arrival AS request")
+    first_for_address = keyed.as_of(versions, for_address, ["address"], "arrival", minute, "following")
+    ids = versions.select("id").distinct()
+    lasting = ids.select("id", _digest("id").alias("own"), _digest(emails.pseudonym("id")).alias("stand_in"))
+    candidates = keep(
+        keyed.lookup(named, by_identifier(lasting, "own", "stand_in"), IDENTIFIER, "inner")
+        .selectExpr("id", "arrival", "kind = 'id' AS by_id", "kind = 'email' AS by_pseudonym", "NULL AS address_of")
+        .union(first_for_address.where("request IS NOT NULL").selectExpr("id", "request", "false", "false", "arrival"))
+        .groupBy("id", "arrival")
+        .agg(*[F.max(name).alias(name) for name in ("by_id", "by_pseudonym", "address_of")])
+    )
+
+    in_force = versions.withColumn("since", F.col("arrival")).drop("address")
+    met = keyed.as_of(candidates, in_force, ["id"], "arrival", minute)
+    met = keep(met.where("since IS NOT NULL").withColumn("by_address", F.expr("address_of <=> since")))
+    masked = met.where("by_id OR by_address").groupBy("id", "since").agg(F.expr("min(arrival) AS masked_by"))
+    return (
+        keyed.lookup(met, masked, ["id", "since"], "inner")
+        .withColumn("by_email", F.expr("by_address AND arrival = masked_by OR by_pseudonym AND arrival > masked_by"))
+        .where("by_id OR by_email")
+        .selectExpr(
+            "arrival",
+            "id",
+            "since",
+            "is_new_version",
+            "IF(by_id AND by_email, 'both', IF(by_id, 'id', 'email')) AS matched_by",
+            "anonymized OR arrival > masked_by AS was_anonymized",
+        )
+    )
+
+
+def _versions_in_reach(master: DataFrame, loaded: DataFrame, named: DataFrame) -> DataFrame:
+    """The loaded records and the entries that a request names, each with the digest of its ``address``."""
+    address, since = _digest("email").alias("address"), F.expr(f"{_SINCE[entries.STREAM]} AS arrival")
+    stored = master.select("id", address, F.expr("anonymized IS TRUE AS anonymized"), since)
+    known = by_identifier(stored.withColumn("own", _digest("id")), "own", "address")
+    reached = keyed.lookup(known, named.select(*IDENTIFIER).distinct(), IDENTIFIER, "left_semi")
+    return (
+        reached.select(*stored.columns, F.lit(False).alias("is_new_version"))
+        .distinct()
+        .union(loaded.select("id", address, F.lit(False), "arrival", F.lit(True)))
+    )
+
+
+def _digest(value: Column | str) -> Column:
+    return F.sha2(value, 256)

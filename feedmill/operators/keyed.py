@@ -29,6 +29,26 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop("_spread")
 
 
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile: int = 1024) -> DataFrame:
+    """An inner join whose output is spread evenly, even if a key is frequent on both sides. It reads both twice.
+
+    Adaptive execution splits a join by the size of its input, however many pairs that yields. Here each side of a
+    key is cut into parts of about ``tile`` rows, and every pair of parts is dealt out by itself.
+    """
+    sides = left.selectExpr(*keys, "'left' AS _side").union(right.selectExpr(*keys, "'right'"))
+    parts = [F.expr(f"ceil(count_if(_side = '{side}') / {tile}) AS _{side}_parts") for side in ("left", "right")]
+    shared = sides.groupBy(*keys).agg(*parts).where("_left_parts > 0 AND _right_parts > 0")
+    tasks, tile_keys = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), [*keys, "_left", "_right"]
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_part = F.pmod(F.xxhash64(*rows.columns), f"_{own}_parts").alias(f"_{own}")
+        other_parts = F.expr(f"explode(sequence(0, _{other}_parts - 1)) AS _{other}")
+        tiles = lookup(rows, shared, keys, "inner").select(*rows.columns, own_part, other_parts)
+        return never_broadcast(tiles.repartition(tasks, *tile_keys))
+
+    return dealt(left, "left", "right").join(dealt(right, "right", "left"), tile_keys).drop("_left", "_right")
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Make the next join a sort-merge join. Spark's size estimate ignores ``explode``, so it can be far too low."""
     return rows.hint("merge")
@@ -76,8 +96,10 @@ def running(
     return rows.join(borders, stretch).withColumns(result).drop("_block", *carried)
 
 
-def as_of(rows: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, block: Column) -> DataFrame:
-    """Give each row the other columns of its key's last version at or before ``time``, or nulls.
+def as_of(
+    rows: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, block: Column, side: str = "previous"
+) -> DataFrame:
+    """Give each row the other columns of its key's version at ``time``, else the 'previous' or the 'following' one.
 
     ``versions`` has one row per key and time, and ``block`` is a coarser ``time``. Rows are reduced to their
     distinct instants and merged into the versions' timeline, so no row is paired with every version.
@@ -91,8 +113,8 @@ def as_of(rows: DataFrame, versions: DataFrame, keys: Sequence[str], time: str,
         .agg(F.expr("any_value(_version, true) AS _version"))
     )
     in_force = (
-        running(timeline, keys, time, block, previous={"earlier": "_version"})
-        .withColumn("_version", F.coalesce("_version", "earlier"))
+        running(timeline, keys, time, block, **{side: {"nearest": "_version"}})
+        .withColumn("_version", F.coalesce("_version", "nearest"))
         .select(*moment, "_version.*")
     )
     return lookup(rows, in_force, moment)

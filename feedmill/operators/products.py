@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions import fields
-from feedmill.operators import keyed, records
+from feedmill.operators import entries, keyed, records
 
 REQUIRED_FIELDS = ("sku", "name", "price", "category", "popularity")
 DETAILS = ("name", "category", "price", "popularity")
@@ -49,15 +49,11 @@ def daily_catalog(products: DataFrame, values: Sequence[str] = PRICING) -> DataF
     return keyed.latest(products.where("has_sku"), ["feed_date", "sku"], values, listings="count(*)")
 
 
-def current(parsed: DataFrame) -> DataFrame:
-    """The last listing of every SKU, valid or not, in the columns of the product store."""
-    return keyed.latest(with_details(parsed).where("has_sku"), ["sku"], [*DETAILS, "description"])
-
-
-def upsert(store: DataFrame, parsed: DataFrame) -> DataFrame:
-    """The product store with each listed SKU's entry replaced by its last listing."""
-    newest = current(parsed)
-    return store.join(newest, "sku", "left_anti").unionByName(newest)
+def upsert(store: DataFrame, listings: DataFrame, channel: str) -> DataFrame:
+    """The product store with each SKU's entry replaced by the last of its listings ``with_details``, valid or not."""
+    values = [*DETAILS, "description"]
+    newest = entries.newest(listings.where("has_sku"), ["sku"], values, channel)
+    return entries.paired(store, newest, "sku", channel).selectExpr("sku", *entries.merged(values, channel))
 
 
 def find(wanted: DataFrame, catalog: DataFrame, store: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ a table: it is built and probed with shuffles, and never has to fit one machine.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.operators import keyed
+
 SCHEMA = "buckets bigint, bucket bigint, fingerprints binary"
 
 _KEYS_PER_BUCKET = 64
@@ -31,7 +33,7 @@ def passing(rows: DataFrame, column: str, screen: DataFrame) -> DataFrame:
         "bucket", f"hex(substr(fingerprints, start, {_FINGERPRINT_BYTES})) AS fingerprint"
     )
     hashed = _hashed(rows.withColumn("buckets", screen.selectExpr("max(buckets)").scalar()), column)
-    return hashed.join(entries, ["bucket", "fingerprint"], "left_semi").select(*rows.columns)
+    return hashed.join(keyed.never_broadcast(entries), ["bucket", "fingerprint"], "left_semi").select(*rows.columns)
 
 
 def _hashed(rows: DataFrame, column: str) -> DataFrame:

@@ -1,36 +1,34 @@
-"""Loading feed files: validate, write the zones, count, and keep the snapshot and the master current.
+"""Loading feed files: validate, write the zones, count, and keep the reference tables current.
 
-A load takes any number of dates in one pass, with the date among its join keys. Every write replaces exactly
-the hours that were delivered, and the master is replaced last, so a load that stopped can simply be run again.
+A load takes any number of dates in one pass, with the date among its join keys. Every write replaces exactly the
+hours that were delivered, and no reference entry is ever set back, so any load can be run again at any time.
 """
 
 import logging
-from collections.abc import Callable, Collection, Mapping
-from datetime import UTC, date, datetime
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Mapping
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.datasets import CUSTOMERS, ERASURES, PRODUCTS, TRANSACTIONS
 from feedmill.functions import paths
-from feedmill.operators import counts, customers, erasure, products, records, transactions
+from feedmill.operators import counts, customers, entries, erasure, products, records, transactions
 from feedmill.operators.checks import CHECKS
-from feedmill.plans.run_log import RunLog
+from feedmill.plans.run_log import RunLog, operation_on, work_key
 from feedmill.session import together
 from feedmill.sources.lake import Lake, Roots
 from feedmill.sources.landing import Intake, Period
-from feedmill.sources.scratch import Scratch, checkpointed
+from feedmill.sources.scratch import Scratch
 from feedmill.sources.zones import hour_folder
 
 logger = logging.getLogger(__name__)
 
 EVERY_DATE = Period()
 
-# The status that each count is reported under in the run events.
-_LOAD_STATUSES = {"valid": "valid", "invalid": "invalid"}
-_ERASURE_STATUSES = {"successful": "successful", "failed": "failed", "records_anonymized": "anonymized"}
-
 
 def process_customers(spark: SparkSession, roots: Roots, period: Period = EVERY_DATE) -> None:
     """Load the customer files into output, quarantine and the master."""
@@ -38,7 +36,7 @@ def process_customers(spark: SparkSession, roots: Roots, period: Period = EVERY_
 
 
 def process_products(spark: SparkSession, roots: Roots, period: Period = EVERY_DATE) -> None:
-    """Load the product files into output, quarantine and the snapshot."""
+    """Load the product files into output, quarantine, the snapshot and the product store."""
     load_files(Lake(spark, roots), {PRODUCTS: period})
 
 
@@ -55,8 +53,11 @@ def apply_erasures(
 
 
 def load_files(lake: Lake, periods: Mapping[str, Period], run_at: datetime | None = None) -> None:
-    """Load each dataset's period from the input root. An unreadable file is an error event and stops nothing."""
-    with RunLog(lake) as log, Scratch(lake.spark) as scratch:
+    """Load each dataset's period from the input root. An unreadable file is an error event and stops nothing.
+
+    Nor does a write that fails stop the other datasets or the erasures; it is raised once they are done.
+    """
+    with RunLog(lake, work_key(periods.items())) as log, Scratch(lake.spark) as scratch:
         with log.timed(None, "read"):
             intake = lake.input.read(scratch, _needed_for(periods))
         _Load(lake, intake, periods, scratch, log).run(run_at or datetime.now(UTC))
@@ -64,21 +65,37 @@ def load_files(lake: Lake, periods: Mapping[str, Period], run_at: datetime | Non
 
 def load_lines(lake: Lake, intake: Intake, periods: Mapping[str, Period], run_at: datetime | None = None) -> None:
     """Load each dataset's period from lines that are in a table already."""
-    with RunLog(lake) as log, Scratch(lake.spark) as scratch:
+    with RunLog(lake, work_key(periods.items())) as log, Scratch(lake.spark) as scratch:
         _Load(lake, intake, periods, scratch, log).run(run_at or datetime.now(UTC))
 
 
+def file_states(lake: Lake) -> DataFrame:
+    """What the last load that met each file made of it: 'loaded', 'empty' or 'unreadable', and its counts."""
+    ledger = lake.file_ledger.read().groupBy("dataset", "source_file")
+    return ledger.agg(F.expr("max_by(struct(* EXCEPT (dataset, source_file)), loaded_at) AS last")).selectExpr(
+        "dataset",
+        "source_file",
+        "last.state",
+        "last.processed",
+        "last.valid + last.successful AS accepted",
+        "last.invalid + last.failed AS rejected",
+        "last.records_anonymized",
+    )
+
+
 def refresh_snapshot(lake: Lake, feed_date: date, feed_hour: int, valid: DataFrame) -> None:
-    """Replace the product snapshot with an hour's valid, parsed records, unless it holds a later hour already."""
+    """Replace the snapshot with an hour's valid products ``with_details``, unless it holds a later hour already."""
     label = "T".join(hour_folder(feed_date, feed_hour))
     if label >= lake.product_snapshot.label():
-        lake.product_snapshot.replace(products.with_details(valid), label)
+        lake.product_snapshot.replace(valid, label)
 
 
-def log_rewrites(lake: Lake, rewrites: DataFrame) -> None:
-    """Add rewrites to the erasure log. A rerun, which finds the addresses gone, repeats and removes nothing."""
+def log_rewrites(lake: Lake, rewrites: DataFrame, requested: Period = EVERY_DATE) -> DataFrame:
+    """Add a period's rewrites to the erasure log, unless they are there, and return all that it has for the period."""
+    due = [min(day, date.max - timedelta(days=1)) + timedelta(days=1) for day in (requested.start, requested.end)]
     log = lake.erasure_log
-    log.append(rewrites.join(log.read(), ["applied_on", *records.LINE, "id"], "left_anti"))
+    log.append(rewrites.join(log.read_between(*due), ["applied_on", *records.LINE, "id"], "left_anti"))
+    return log.read_between(*due)
 
 
 def _needed_for(periods: Mapping[str, Period]) -> dict[str, Period]:
@@ -99,30 +116,51 @@ class _Load:
         self._scratch = scratch
         self._log = log
         self._checked: dict[str, DataFrame] = {}
+        self._rewrites: DataFrame | None = None
+        self._files: list[dict] = []
+        self._failures: list[Exception] = []
 
     def run(self, run_at: datetime) -> None:
         for file in self._intake.unreadable:
-            self._log.count(file.dataset, _operation(file.dataset), "error", None, file.feed_date, file.feed_hour)
-        self._checked = self._for_each(CHECKS.keys() & _needed_for(self._periods), self._check)
-        writes = {
-            TRANSACTIONS: self._write_transactions,
-            PRODUCTS: self._write_products,
-            CUSTOMERS: self._write_customers,
-            ERASURES: self._write_requests,
-        }
-        self._for_each(self._periods, lambda name: writes[name]())
-        if last := next((name for name in (ERASURES, CUSTOMERS) if name in self._periods), None):
-            with self._log.timed(last, _operation(last)):
-                self._lake.master.update(partial(self._next_master, run_at))
-
-    def _for_each(self, names: Collection[str], step: Callable[[str], DataFrame | None]) -> dict:
-        """Run a step for several datasets at once, and time it for each."""
-
-        def timed(name: str) -> DataFrame | None:
-            with self._log.timed(name, _operation(name)):
-                return step(name)
-
-        return dict(zip(names, together(self._lake.spark, *[partial(timed, name) for name in names])))
+            self._log.error(file.dataset, operation_on(file.dataset), file.feed_date, file.feed_hour)
+        self._attempt(*[(name, partial(self._check, name)) for name in CHECKS.keys() & _needed_for(self._periods)])
+        self._raise_first_failure()
+
+        # Whatever reads the master comes before its update.
+        self._attempt_loaded(
+            (TRANSACTIONS, self._check_sales),
+            (ERASURES, self._find_rewrites),
+            (PRODUCTS, self._write_products),
+            (PRODUCTS, self._update_product_store),
+            (CUSTOMERS, partial(self._write_zones, CUSTOMERS)),
+        )
+        last_steps = [(TRANSACTIONS, self._write_sales)] if TRANSACTIONS in self._checked else []
+        if self._rewrites is None:
+            self._attempt_loaded(*last_steps, (CUSTOMERS, partial(self._update_master, run_at)))
+        else:
+            self._attempt_loaded(*last_steps, (ERASURES, partial(self._erase, run_at)))
+        self._write_counts()
+        self._raise_first_failure()
+
+    def _attempt(self, *steps: tuple[str, Callable[[], object]]) -> None:
+        """Run steps at once, each timed for its dataset. One that fails is noted and stops no other."""
+
+        def attempt(name: str, step: Callable[[], object]) -> None:
+            try:
+                with self._log.timed(name, operation_on(name)):
+                    step()
+            except Exception as error:
+                logger.error("A step of the %s load failed: %r", name, error)
+                self._failures.append(error)
+
+        together(self._lake.spark, *[partial(attempt, *step) for step in steps])
+
+    def _attempt_loaded(self, *steps: tuple[str, Callable[[], object]]) -> None:
+        self._attempt(*[(name, step) for name, step in steps if name in self._periods])
+
+    def _raise_first_failure(self) -> None:
+        if self._failures:
+            raise self._failures[0]
 
     def _parsed(self, name: str) -> DataFrame:
         """The dataset's lines in its period: none, if this load does not need the dataset."""
@@ -130,87 +168,108 @@ class _Load:
         lines = records.dated(self._intake.lines.where(f"dataset = '{name}'"))
         return records.parse(lines.where(period.condition() if period else "false"))
 
-    def _check(self, name: str) -> DataFrame:
+    def _check(self, name: str) -> None:
         checked = CHECKS[name](self._parsed(name))
+        if name == PRODUCTS:
+            checked = products.with_details(checked)
         if name != ERASURES:
             checked = records.with_document(checked)
-        return self._scratch.keep(checked.drop("record", "line_text"))
+        self._checked[name] = self._scratch.keep(checked.drop("record", "line_text"))
+
+    def _loaded(self, name: str) -> DataFrame:
+        return self._checked[name].where(self._periods[name].condition())
 
     def _customers(self) -> DataFrame:
         return self._checked[CUSTOMERS] if CUSTOMERS in self._checked else customers.check(self._parsed(CUSTOMERS))
 
-    def _write_customers(self) -> None:
-        checked = self._checked[CUSTOMERS]
-        self._write_zones(CUSTOMERS, checked, counts.of_lines(checked))
-
-    def _write_products(self) -> None:
-        checked = self._checked[PRODUCTS].where(self._periods[PRODUCTS].condition())
-        hours = self._write_zones(PRODUCTS, checked, counts.of_lines(checked))
-        delivered = [(hour.feed_date, hour.feed_hour) for hour in hours if hour.processed]
-        if latest := max(delivered, default=None):
-            output, _ = self._lake.zones(PRODUCTS)
-            refresh_snapshot(self._lake, *latest, output.read(*hour_folder(*latest)))
-
-    def _write_transactions(self) -> None:
-        # Written out, both lookup tables have a known size, by which Spark decides whether to broadcast them.
-        catalog = products.daily_catalog(self._checked[PRODUCTS])
+    def _check_sales(self) -> None:
         known = customers.first_seen(self._lake.master.read(), self._customers().where("has_id"))
-        catalog, known = together(
-            self._lake.spark, partial(self._scratch.keep, catalog), partial(self._scratch.keep, known)
-        )
-
         sales = (
-            transactions.check(self._parsed(TRANSACTIONS), catalog)
+            transactions.check(self._parsed(TRANSACTIONS), products.daily_catalog(self._checked[PRODUCTS]))
             .transform(transactions.with_sku_check)
             .transform(transactions.with_customer_check, known)
             .transform(transactions.with_document, {"_line_no": F.expr("line_no")})
         )
-        checked = self._scratch.keep(
-            sales.select(*counts.KEY, "arrival", "errors", "unknown_customer", "unknown_sku", "document")
+        self._checked[TRANSACTIONS] = self._scratch.keep(
+            sales.select(*counts.FILE_KEY, "arrival", "errors", "unknown_customer", "unknown_sku", "document")
         )
-        counted = counts.of_lines(checked, unknown_customers="unknown_customer", unknown_skus="unknown_sku")
-        hours = self._write_zones(TRANSACTIONS, checked, counted)
+
+    def _write_sales(self) -> None:
+        hours = self._write_zones(TRANSACTIONS, unknown_customers="unknown_customer", unknown_skus="unknown_sku")
         for measure in ("unknown_customers", "unknown_skus"):
-            if total := sum(hour[measure] for hour in hours):
+            if total := sum(counted[measure] for counted in hours.values()):
                 logger.warning("%d sales name %s; see their _warnings", total, measure.replace("_", " "))
 
-    def _write_requests(self) -> None:
-        requests = self._checked[ERASURES]
+    def _write_products(self) -> None:
+        hours = self._write_zones(PRODUCTS)
+        if latest := max((hour for hour, counted in hours.items() if counted["processed"]), default=None):
+            in_hour = Period(latest[0], *latest).condition()
+            refresh_snapshot(self._lake, *latest, self._checked[PRODUCTS].where(f"{in_hour} AND {records.IS_VALID}"))
+
+    def _update_product_store(self) -> None:
+        listings = self._loaded(PRODUCTS).where("has_sku")
+        self._lake.product_store.update(lambda store: products.upsert(store, listings, entries.FILE), keys=listings)
+
+    def _find_rewrites(self) -> None:
         versions = erasure.daily_versions(self._lake.master.read(), self._checked.get(CUSTOMERS))
-        log_rewrites(self._lake, erasure.rewrites(versions, requests))
-        # The log also has what earlier runs did for these requests, so running them again lowers no count.
-        due = self._periods[ERASURES].has_date("date_sub(applied_on, 1)")
-        self._write_counts(ERASURES, counts.of_requests(requests, self._lake.erasure_log.read().where(due)))
+        self._rewrites = self._scratch.keep(erasure.rewrites(versions, self._checked[ERASURES]))
 
-    def _next_master(self, run_at: datetime, master: DataFrame) -> DataFrame:
-        entries = customers.upsert(master, self._customers())
-        return erasure.apply(entries, self._checked[ERASURES], run_at) if ERASURES in self._checked else entries
+    def _erase(self, run_at: datetime) -> None:
+        # The log comes first, as the master will no longer show whom an address reached. It also has what earlier
+        # runs did for these requests, so running them again lowers no count.
+        logged = log_rewrites(self._lake, self._rewrites, self._periods[ERASURES])
+        counted = counts.of_requests(self._checked[ERASURES], logged, counts.FILE_KEY)
+        together(self._lake.spark, partial(self._update_master, run_at), partial(self._count, ERASURES, counted))
 
-    def _write_zones(self, name: str, checked: DataFrame, counted: DataFrame) -> list[Row]:
+    def _update_master(self, run_at: datetime) -> None:
+        loaded, rewrites = self._customers().where("has_id"), self._rewrites
+
+        def change(master: DataFrame) -> DataFrame:
+            merged = customers.upsert(master, loaded)
+            return merged if rewrites is None else erasure.carry_out(merged, rewrites, entries.FILE, run_at)
+
+        ids = loaded.select("id") if rewrites is None else loaded.select("id").union(rewrites.select("id"))
+        self._lake.master.update(change, keys=ids)
+
+    def _write_zones(self, name: str, **flags: str) -> dict[tuple[date, int], Counter]:
         output, quarantine = self._lake.zones(name)
-        rows = checked.withColumns(paths.hour_folders())
+        rows = self._loaded(name).withColumns(paths.hour_folders())
         hours, _, _ = together(
             self._lake.spark,
-            partial(self._write_counts, name, counted),
+            partial(self._count, name, counts.of_lines(rows, counts.FILE_KEY, **flags)),
             partial(output.write, rows),
             partial(quarantine.write, rows),
         )
-        output.write_empty(hour_folder(h.feed_date, h.feed_hour) for h in hours if h.valid == 0)
-        quarantine.write_empty(hour_folder(h.feed_date, h.feed_hour) for h in hours if h.invalid == h.malformed)
+        output.write_empty(hour_folder(*hour) for hour, n in hours.items() if n["valid"] == 0)
+        quarantine.write_empty(hour_folder(*hour) for hour, n in hours.items() if n["invalid"] == n["malformed"])
         return hours
 
-    def _write_counts(self, name: str, counted: DataFrame) -> list[Row]:
-        """Store and report the counts of the delivered hours, and return them: one row per hour."""
-        files = records.with_feed_time(self._intake.files.where(f"dataset = '{name}'").distinct())
-        delivered = files.where(self._periods[name].condition()).select(*counts.KEY).distinct()
-        hourly = checkpointed(counts.for_hours(counted, delivered))
-        self._lake.counts.write(hourly)
-        hours = hourly.collect()
-        for hour in hours:
-            for measure, status in (_ERASURE_STATUSES if name == ERASURES else _LOAD_STATUSES).items():
-                self._log.count(name, _operation(name), status, hour[measure], hour.feed_date, hour.feed_hour)
+    def _count(self, name: str, counted: DataFrame) -> dict[tuple[date, int], Counter]:
+        """Note the dataset's files, one row each, and report and return the counts of the hours delivered."""
+        listed = (file for file in self._intake.files if file.dataset == name)
+        files = {file["source_file"]: file for file in self._without_lines(listed, "empty")}
+        files |= {file.source_file: {**file.asDict(), "state": "loaded"} for file in counted.collect()}
+        self._files += files.values()
+
+        hours = defaultdict(Counter)
+        for file in files.values():
+            hours[file["feed_date"], file["feed_hour"]].update({measure: file[measure] for measure in counts.MEASURES})
+        for hour, n in hours.items():
+            self._log.verdicts(name, n["processed"], n["valid"] + n["successful"], n["records_anonymized"], *hour)
         return hours
 
-
-def _operation(dataset: str) -> str:
-    return "erase" if dataset == ERASURES else "process"
+    def _without_lines(self, files: Iterable[Row], state: str) -> list[dict]:
+        return [
+            {**{name: file[name] for name in counts.FILE_KEY}, **dict.fromkeys(counts.MEASURES, 0), "state": state}
+            for file in files
+            if file.dataset in self._periods and self._periods[file.dataset].holds(file.feed_date, file.feed_hour)
+        ]
+
+    def _write_counts(self) -> None:
+        if files := [*self._files, *self._without_lines(self._intake.unreadable, "unreadable")]:
+            ledger = self._lake.spark.createDataFrame(pa.Table.from_pylist(files))
+            together(
+                self._lake.spark,
+                partial(self._lake.file_ledger.append, ledger.withColumn("loaded_at", F.current_timestamp())),
+                partial(self._lake.counts.write, counts.per_hour(ledger.where("state != 'unreadable'"))),
+            )

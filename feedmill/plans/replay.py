@@ -31,10 +31,10 @@ def replay_quarantine(lake: Lake, checked_products: DataFrame) -> DataFrame:
 
         cleared = records.record_json({"_errors": F.expr("cast(NULL AS string)"), _RELEASED_TAG: F.lit(True)})
         for_output = records.parse(released.select(*line)).withColumn("line_text", cleared).select(*line)
-        earlier = output.lines().where(F.contains("line_text", F.lit(_RELEASED_TAG)))
+        folders = scratch.keep(released.select(*quarantine.folder_keys).distinct())
+        earlier = output.lines(folders.collect()).where(F.contains("line_text", F.lit(_RELEASED_TAG)))
         output.append(for_output.join(earlier, "line_text", "left_anti"))
 
-        folders = checkpointed(released.select(*quarantine.folder_keys).distinct())
         in_folders = keyed.lookup(held, folders, quarantine.folder_keys, "left_semi")
         remaining = in_folders.join(released, "arrival", "left_anti")
         quarantine.rewrite(remaining)

@@ -1,26 +1,39 @@
 """The jobs' own telemetry, in the shape that ``analytics.monitoring`` reads."""
 
+import hashlib
 import time
 import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
 
 import pyarrow as pa
 
-from feedmill import datasets
+from feedmill.datasets import ERASURES, RUN_EVENT_SCHEMA
 from feedmill.sources.lake import Lake
 
 
+def operation_on(dataset: str) -> str:
+    return "erase" if dataset == ERASURES else "process"
+
+
+def work_key(parts: Iterable) -> str:
+    """A name that is the same whenever the same work is done."""
+    return hashlib.sha256(repr(sorted(map(repr, parts))).encode()).hexdigest()[:32]
+
+
 class RunLog:
-    """Gathers a run's events, a few per dataset and hour, and appends them when the run ends, however it ends.
+    """Gathers a run's events, a few per dataset and hour, and writes them when the run ends, however it ends.
 
-    Each timed operation yields one event with its duration: of status 'error' if it raised, else 'finished'.
+    Each timed operation yields one event with its duration: of status 'error' if it raised, else 'finished'. Those
+    are kept for every attempt. Counts replace the earlier ones of the same ``work``, so repeated work counts once.
     """
 
-    def __init__(self, lake: Lake):
+    def __init__(self, lake: Lake, work: str | None = None):
         self._lake = lake
+        self._attempt = uuid.uuid4().hex
+        self.work = work or self._attempt
         self._worker = lake.spark.sparkContext.applicationId
         self._events: list[dict] = []
         self._seconds: Counter = Counter()
@@ -31,11 +44,11 @@ class RunLog:
 
     def __exit__(self, error_type, error, traceback) -> None:
         if error is None:
-            for work, seconds in self._seconds.items():
-                self._add(*work, "finished", records=self._records[work], duration_s=seconds)
+            for task, seconds in self._seconds.items():
+                self._add(*task, "finished", records=self._records[task], duration_s=seconds)
         if self._events:
-            events = self._lake.spark.createDataFrame(pa.Table.from_pylist(self._events), datasets.RUN_EVENT_SCHEMA)
-            self._lake.run_events.append(events)
+            events = pa.Table.from_pylist(self._events)
+            self._lake.run_events.write(self._lake.spark.createDataFrame(events, f"{RUN_EVENT_SCHEMA}, work string"))
 
     @contextmanager
     def timed(self, dataset: str | None, operation: str) -> Iterator[None]:
@@ -48,19 +61,27 @@ class RunLog:
             raise
         self._seconds[dataset, operation] += time.monotonic() - started
 
+    def error(self, dataset: str, operation: str, feed_date: date | None, feed_hour: int | None) -> None:
+        self._add(dataset, operation, "error", feed_date=feed_date, feed_hour=feed_hour)
+
     def count(
-        self,
-        dataset: str,
-        operation: str,
-        status: str,
-        records: int | None,
-        feed_date: date | None = None,
-        feed_hour: int | None = None,
+        self, dataset: str, operation: str, status: str, records: int, feed_date: date | None, feed_hour: int | None
     ) -> None:
-        """Report how many records ended with a status. An 'error' has no number of records."""
+        """Report how many of an hour's records ended with a status. Stray paths have no hour."""
         if status != "anonymized":
-            self._records[dataset, operation] += records or 0
-        self._add(dataset, operation, status, feed_date=feed_date, feed_hour=feed_hour, records=records)
+            self._records[dataset, operation] += records
+        self._add(dataset, operation, status, feed_date=feed_date, feed_hour=feed_hour, records=records, work=self.work)
+
+    def verdicts(
+        self, dataset: str, processed: int, accepted: int, rewrites: int, feed_date: date | None, feed_hour: int | None
+    ) -> None:
+        """Report what the checks made of an hour's lines or messages."""
+        rejected = processed - accepted
+        statuses = {"valid": accepted, "invalid": rejected}
+        if dataset == ERASURES:
+            statuses = {"successful": accepted, "failed": rejected, "anonymized": rewrites}
+        for status, records in statuses.items():
+            self.count(dataset, operation_on(dataset), status, records, feed_date, feed_hour)
 
     def _add(self, dataset: str | None, operation: str, status: str, **measures) -> None:
         self._events.append(
@@ -75,6 +96,7 @@ class RunLog:
                 "status": status,
                 "records": None,
                 "duration_s": None,
+                "work": self._attempt,
                 **measures,
             }
         )

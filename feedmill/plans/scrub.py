@@ -17,7 +17,8 @@ from feedmill.sources.zones import Zone
 def scrub_customer_zones(lake: Lake, requests: DataFrame) -> None:
     """Mask the records that the checked requests name, of any date, and all other records of the same ids.
 
-    Only folders with a record still to be masked are rewritten, so a second run writes nothing.
+    A first pass keeps nothing but keys. Only folders with a record still to be masked are read again and rewritten,
+    so a second run writes nothing.
     """
     zones = [zone for streamed in (False, True) for zone in lake.zones(CUSTOMERS, streamed) if zone.exists()]
     if not zones:
@@ -26,19 +27,21 @@ def scrub_customer_zones(lake: Lake, requests: DataFrame) -> None:
         named, *contents = together(
             lake.spark,
             partial(scratch.keep, erasure.by_identifier(requests).select(*erasure.IDENTIFIER).distinct()),
-            *[partial(scratch.keep, _identities(zone)) for zone in zones],
+            *[partial(scratch.keep, _identities(zone.read()).drop("line_text", "arrival")) for zone in zones],
         )
         everyone = reduce(DataFrame.union, [content.select("id_key", "email_key") for content in contents])
         reached = keyed.lookup(erasure.by_identifier(everyone), named, erasure.IDENTIFIER, "left_semi")
         ids = scratch.keep(reached.where("id_key IS NOT NULL").selectExpr("id_key", "true AS id_hit").distinct())
         addresses = named.where("kind = 'email'").selectExpr("identifier AS email_key", "true AS address_hit")
 
+        def marked(rows: DataFrame) -> DataFrame:
+            hits = keyed.lookup(keyed.lookup(rows, ids, ["id_key"]), addresses, ["email_key"])
+            return hits.withColumn("due", F.expr("(id_hit OR address_hit) IS TRUE AND NOT anonymized"))
+
         def rewrite(zone: Zone, content: DataFrame) -> None:
-            marked = keyed.lookup(keyed.lookup(content, ids, ["id_key"]), addresses, ["email_key"])
-            marked = marked.withColumn("due", F.expr("(id_hit OR address_hit) IS TRUE AND NOT anonymized"))
-            folders = scratch.keep(marked.where("due").select(*zone.folder_keys).distinct())
-            touched = keyed.lookup(marked, folders, zone.folder_keys, "left_semi")
-            zone.rewrite(touched.where("NOT due").unionByName(_masked(touched.where("due"))))
+            if folders := marked(content).where("due").select(*zone.folder_keys).distinct().collect():
+                touched = scratch.keep(marked(_identities(zone.read(folders))))
+                zone.rewrite(touched.where("NOT due").unionByName(_masked(touched.where("due"))))
 
         together(lake.spark, *[partial(rewrite, zone, content) for zone, content in zip(zones, contents)])
 
@@ -51,10 +54,9 @@ def with_anonymized(written: DataFrame) -> DataFrame:
     return written.withColumn("anonymized", is_masked)
 
 
-def _identities(zone: Zone) -> DataFrame:
+def _identities(written: DataFrame) -> DataFrame:
     keys = {"id_key": fields.key("record.id"), "email_key": fields.key("record.email")}
-    identified = with_anonymized(zone.read()).withColumns(keys)
-    return identified.select("line_text", "arrival", *zone.folder_keys, *keys, "anonymized")
+    return with_anonymized(written).withColumns(keys).drop("record", "is_json", "zone", "errors", *records.HOUR)
 
 
 def _masked(lines: DataFrame) -> DataFrame:

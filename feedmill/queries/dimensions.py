@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedmill.analytics import history, identity
 from feedmill.operators import customers, keyed, products, records
 from feedmill.queries.shop import Shop
-from feedmill.sources.scratch import checkpointed
+from feedmill.sources.scratch import checkpointed, leaving_only_its_result
 
 
 def daily_product_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,12 +58,14 @@ def product_store_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.store_drift(shop.stored_products(), shop.checked_products())
 
 
+@leaving_only_its_result
 def customer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer ids grouped by the addresses that tie them together, directly or in chains."""
     shop = Shop(spark, tables_dir)
     return identity.clusters(identity.address_uses(shop.stored_customers(), shop.identified_customers()))
 
 
+@leaving_only_its_result
 def near_duplicate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """People registered twice: the same names, and addresses at most two edits apart."""
     return identity.near_duplicates(Shop(spark, tables_dir).merged_master())

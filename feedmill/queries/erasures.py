@@ -10,6 +10,7 @@ from feedmill.datasets import CUSTOMERS, ERASURES
 from feedmill.operators import counts, customers, erasure, records, screens
 from feedmill.plans import loads
 from feedmill.queries.shop import Shop, lake_in
+from feedmill.sources.scratch import leaving_only_its_result
 
 
 def validate_erasure_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,6 +57,7 @@ def anonymize_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Shop(spark, tables_dir).final_master().select("id", *customers.PERSONAL_FIELDS, "anonymized", "loaded_date")
 
 
+@leaving_only_its_result
 def erasure_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per request hour, the requests and the rewrites they cause in the stored master, applied one by one."""
     shop = Shop(spark, tables_dir, reused=[ERASURES])
@@ -72,6 +74,7 @@ def pseudonymize_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
     return privacy.pseudonyms(privacy.known_identities(shop.stored_customers(), shop.identified_customers()))
 
 
+@leaving_only_its_result
 def erasure_audit_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store which request masked which customer on which date, without names or addresses."""
     shop, lake = Shop(spark, tables_dir, reused=[CUSTOMERS, ERASURES]), lake_in(spark, out_dir)
@@ -79,6 +82,7 @@ def erasure_audit_log(spark: SparkSession, tables_dir: str, out_dir: str | None
     return lake.erasure_log.read()
 
 
+@leaving_only_its_result
 def erasure_reversal_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The erased customers whose personal data a later load put back."""
     shop = Shop(spark, tables_dir, reused=[CUSTOMERS, ERASURES])
@@ -86,6 +90,7 @@ def erasure_reversal_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return privacy.reversals(versions, erasure.rewrites(versions, shop.requests()))
 
 
+@leaving_only_its_result
 def erasure_footprint(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the stores and the raw feeds still hold about everyone who asked to be erased."""
     shop = Shop(spark, tables_dir, reused=[CUSTOMERS, ERASURES])
@@ -97,6 +102,7 @@ def erasure_residual_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return privacy.residual_fields(Shop(spark, tables_dir).final_master("other_fields"))
 
 
+@leaving_only_its_result
 def missed_erasure_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The requests that reached nobody when they fell due, with the likely cause."""
     shop = Shop(spark, tables_dir, reused=[CUSTOMERS, ERASURES])
@@ -105,6 +111,7 @@ def missed_erasure_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return privacy.missed_requests(requests, erasure.rewrites(shop.customer_versions(), requests), identities)
 
 
+@leaving_only_its_result
 def erasure_linked_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The accounts tied to erasure requesters through chains of shared addresses, for review."""
     shop = Shop(spark, tables_dir)

@@ -56,4 +56,4 @@ def encode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resent_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each day's input was sent before, and how long before: the memory that deduplication needs."""
-    return deliveries.resent_lines(records.dated(Shop(spark, tables_dir).raw_lines()))
+    return deliveries.resent_lines(records.dated(Shop(spark, tables_dir).lines()))

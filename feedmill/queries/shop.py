@@ -20,7 +20,7 @@ class Shop(Tables):
     """Lazy views of the tables' dated lines. Spark prunes whatever a query does not use.
 
     Spark parses a feed anew for each use within a query. A query names the feeds that it has ``reused``,
-    and those are checked once and checkpointed.
+    and those are checked once and checkpointed, without their long fields.
     """
 
     def __init__(self, spark: SparkSession, folder: str, reused: Collection[str] = ()):
@@ -83,7 +83,7 @@ class Shop(Tables):
         return self._kept[name] if name in self._kept else CHECKS[name](self.parsed_lines(name))
 
     def _keep(self, name: str) -> DataFrame:
-        return checkpointed(CHECKS[name](self.parsed_lines(name)).drop("record", "line_text"))
+        return checkpointed(CHECKS[name](self.parsed_lines(name)).drop("record", "line_text", "other_fields"))
 
 
 def lake_in(spark: SparkSession, out_dir: str | None) -> Lake:

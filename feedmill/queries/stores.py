@@ -9,7 +9,7 @@ from feedmill.operators import counts, customers, erasure, products, records
 from feedmill.plans import loads, runs
 from feedmill.queries.shop import Shop, lake_in
 from feedmill.sources.landing import Period
-from feedmill.sources.scratch import checkpointed, fresh_folder
+from feedmill.sources.scratch import fresh_folder, leaving_only_its_result
 from feedmill.sources.zones import Zone
 
 
@@ -31,7 +31,8 @@ def write_product_snapshot(spark: SparkSession, tables_dir: str, out_dir: str |
     latest = shop.files(PRODUCTS).select(F.max(F.struct(*records.HOUR))).first()[0]
     if latest:
         in_hour = Period(latest.feed_date, latest.feed_date, latest.feed_hour).condition()
-        loads.refresh_snapshot(lake, *latest, shop.checked_products().where(f"{in_hour} AND {records.IS_VALID}"))
+        valid = shop.checked_products().where(f"{in_hour} AND {records.IS_VALID}")
+        loads.refresh_snapshot(lake, *latest, products.with_details(valid))
     return lake.product_snapshot.read()
 
 
@@ -42,9 +43,10 @@ def product_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def upsert_customers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the master with the customer feed merged in, and tell which ids were inserted, replaced or kept."""
-    entries = checkpointed(Shop(spark, tables_dir).merged_master(*customers.DETAILS))
-    lake_in(spark, out_dir).master.replace(entries)
-    return entries.select("id", *customers.PERSONAL_FIELDS, "anonymized", "outcome")
+    master = lake_in(spark, out_dir).master
+    master.replace(Shop(spark, tables_dir).merged_master(*customers.DETAILS))
+    outcome = "CASE WHEN channel IS NULL THEN 'kept' WHEN first_date IS NULL THEN 'replaced' ELSE 'inserted' END"
+    return master.read().selectExpr("id", *customers.PERSONAL_FIELDS, "anonymized", f"{outcome} AS outcome")
 
 
 def partition_stats(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -54,6 +56,7 @@ def partition_stats(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return table.read().where("valid + invalid > 0").select(*counts.KEY, "processed", "valid", "invalid", "malformed")
 
 
+@leaving_only_its_result
 def write_stats(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the hourly counts of all four feeds as a backfill would, the erasures' rewrites included."""
     shop, table = Shop(spark, tables_dir, reused=[CUSTOMERS, PRODUCTS, ERASURES]), lake_in(spark, out_dir).counts
@@ -74,6 +77,5 @@ def run_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = None
 
 
 def _rebuilt(zone: Zone, checked: DataFrame) -> DataFrame:
-    documents = records.with_document(checked).withColumns(paths.hour_folders())
-    zone.write(checkpointed(documents.select("date_folder", "hour_folder", "arrival", "errors", "document")))
+    zone.write(records.with_document(checked).withColumns(paths.hour_folders()))
     return zone.read().selectExpr(*records.HOUR, "line_text AS record_json", "errors")

@@ -4,6 +4,7 @@ import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from pathlib import Path
 from threading import Lock
 from typing import TypeVar
@@ -19,6 +20,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parsing a line or opening a file costs far more than its bytes suggest, so small splits are worth a task.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # The JVM does not compile longer methods, and a load or a micro-batch generates a few hundred classes.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -31,6 +35,7 @@ SETTINGS = {
 }
 
 _SHIPPING = Lock()
+_MOST_ACTIONS_AT_ONCE = 32
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -70,6 +75,6 @@ def together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 
     Every action runs to its end before the first failure, if any, is raised.
     """
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    with ThreadPoolExecutor(_MOST_ACTIONS_AT_ONCE) as pool:
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

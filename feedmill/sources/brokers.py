@@ -24,6 +24,9 @@ class SegmentLog:
     def read(self) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*self._folder.if_present(), recursiveFileLookup=True)
 
+    def exists(self) -> bool:
+        return self._folder.exists()
+
     def stream(self, segments_per_batch: int) -> DataFrame:
         """The rows from the log's start, at most ``segments_per_batch`` files of bounded size at a time."""
         reader = self._spark.readStream.schema(self._schema).options(
@@ -31,13 +34,22 @@ class SegmentLog:
         )
         return reader.parquet(literal_path(self._folder.path))
 
+    def add(self, rows: DataFrame) -> None:
+        """Add the rows in no particular order."""
+        rows.write.parquet(self._folder.path, mode="append")
+
+    def clear(self) -> None:
+        """Replace the rows with none."""
+        self._spark.read.schema(self._schema).parquet().write.parquet(self._folder.path, mode="overwrite")
+
     def append(
         self, rows: DataFrame, order: Sequence[str], subfolder: str = "all", segments: int | None = None
     ) -> None:
         """Add the rows as segments that follow ``order``.
 
         A file stream takes files by their modification time, which parallel tasks set at random. So the segments
-        are written to a hidden folder, given rising times, and only then moved into view.
+        are written to a hidden folder, given rising times, and only then moved into view, in order. Where a store
+        keeps no such times, moving is copying, which gives rising times too.
         """
         run = uuid.uuid4().hex
         hidden, target = self._folder / f"_incoming-{run}", self._folder / subfolder
@@ -49,7 +61,7 @@ class SegmentLog:
             )
             file_system.mkdirs(target.hadoop_path)
             millis = 0
-            for name in hidden.names_starting("part-"):
+            for name in hidden.matching("part-*"):
                 millis = max(millis + 1, time.time_ns() // 1_000_000)
                 segment = (hidden / name).hadoop_path
                 file_system.setTimes(segment, millis, -1)
@@ -60,10 +72,11 @@ class SegmentLog:
 
 
 class FileBroker:
-    """A message log in a folder, with one subfolder and one partition per topic."""
+    """A message log with one partition per topic. Each sending has a folder ``<topic>/<first offset>-<end offset>``."""
 
     def __init__(self, spark: SparkSession, path: str, segments_per_batch: int = 16):
         self.log = SegmentLog(spark, path, datasets.MESSAGE_SCHEMA)
+        self._folder = Location(spark, path)
         self._segments_per_batch = segments_per_batch
 
     def stream(self, topics: Sequence[str] | None = None) -> DataFrame:
@@ -71,18 +84,18 @@ class FileBroker:
         deliveries = self.log.stream(self._segments_per_batch)
         return deliveries.where(deliveries["topic"].isin(list(topics))) if topics else deliveries
 
-    def send(self, topic: str, outgoing: DataFrame) -> None:
-        """Append ``position, msg_key, msg_value`` rows, numbered from 0, after the topic's last offset."""
-        last_offset = self.log.read().where(F.col("topic") == topic).agg(F.max("msg_offset")).first()[0]
+    def send(self, topic: str, outgoing: DataFrame, count: int) -> None:
+        """Append ``count`` rows of ``position, msg_key, msg_value``, numbered from 0, after the topic's last offset."""
+        first = max((int(name.rpartition("-")[2]) for name in (self._folder / topic).children()), default=0)
         placed = outgoing.select(
             F.lit(topic).alias("topic"),
             F.expr("0L AS msg_partition"),
-            F.expr(f"position + {0 if last_offset is None else last_offset + 1} AS msg_offset"),
+            F.expr(f"position + {first} AS msg_offset"),
             F.expr(f"timestamp_micros({time.time_ns() // 1000}) AS msg_time"),
             F.expr("binary(msg_key) AS msg_key"),
             F.expr("binary(msg_value) AS msg_value"),
         )
-        self.log.append(placed, ["msg_offset"], topic)
+        self.log.append(placed, ["msg_offset"], f"{topic}/{first}-{first + count}")
 
 
 class KafkaBroker:
@@ -103,7 +116,7 @@ class KafkaBroker:
         )
         return from_kafka(reader.load())
 
-    def send(self, topic: str, outgoing: DataFrame) -> None:
+    def send(self, topic: str, outgoing: DataFrame, count: int) -> None:
         to_kafka(topic, outgoing).write.format("kafka").options(**self._connection, topic=topic).save()
 
 

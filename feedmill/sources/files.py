@@ -1,8 +1,10 @@
 """The few file system calls that Spark's readers and writers do not offer, on any Hadoop file system."""
 
 import re
+from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 class Location:
@@ -11,7 +13,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self.hadoop_path = self._java("org.apache.hadoop.fs.Path")(path)
         self.file_system = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
@@ -35,17 +37,50 @@ class Location:
         statuses = self.file_system.listStatus(self.hadoop_path)
         return {status.getPath().getName(): status.isDirectory() for status in statuses}
 
-    def names_starting(self, prefix: str) -> list[str]:
-        """The names in this folder that start with the prefix, in order."""
-        pattern = Location(self.spark, f"{literal_path(self.path)}/{prefix}*")
-        return sorted(status.getPath().getName() for status in self.file_system.globStatus(pattern.hadoop_path) or [])
+    def matching(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob, relative to it and in order."""
+        found = self.file_system.globStatus(Location(self.spark, f"{literal_path(self.path)}/{pattern}").hadoop_path)
+        depth = pattern.count("/") + 1
+        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found or [])
 
     def if_present(self) -> list[str]:
         """The paths to hand to a reader: this one, or none, which reads as an empty table."""
         return [literal_path(self.path)] if self.exists() else []
 
-    def touch(self) -> None:
-        self.file_system.create(self.hadoop_path, False).close()
+    def read_text(self) -> str:
+        with closing(self.file_system.open(self.hadoop_path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Write a small file, which appears whole or not at all."""
+        draft = Location(self.spark, f"{self.path}.draft")
+        with closing(self.file_system.create(draft.hadoop_path, True)) as stream:
+            stream.write(text.encode())
+        draft.move_over(self)
+
+    def copy_to(self, target: "Location") -> None:
+        ends = self.file_system, self.hadoop_path, target.file_system, target.hadoop_path
+        self._java("org.apache.hadoop.fs.FileUtil").copy(*ends, False, self.file_system.getConf())
+
+    def move_over(self, target: "Location") -> None:
+        """Give this file the target's name, in one step where the file system can, also if the name is taken."""
+        if target.exists():
+            options = self._java("org.apache.hadoop.fs.Options$Rename")
+            overwrite = self.spark.sparkContext._gateway.new_array(options, 1)
+            overwrite[0] = options.OVERWRITE
+            contexts = self._java("org.apache.hadoop.fs.FileContext")
+            context = contexts.getFileContext(self.file_system.getUri(), self.file_system.getConf())
+            context.rename(self.hadoop_path, target.hadoop_path, overwrite)
+        elif not self.file_system.rename(self.hadoop_path, target.hadoop_path):
+            raise OSError(f"Cannot move {self.path} to {target.path}")
+
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
+
+def url_decoded(path: Column) -> Column:
+    """Undo the %XX escapes of a path, in which a plus sign is itself."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
 def literal_path(path: str) -> str:

@@ -11,6 +11,8 @@ from feedmill.sources.replaceable import ReplaceableTable
 from feedmill.sources.results import ResultTable, StatisticsTable
 from feedmill.sources.zones import OUTPUT, QUARANTINE, Zone
 
+_MEASURES = ", ".join(f"{name} bigint" for name in counts.MEASURES)
+
 
 @dataclass(frozen=True)
 class Roots:
@@ -53,7 +55,7 @@ class Lake:
     @property
     def master(self) -> ReplaceableTable:
         """The current record of every customer."""
-        return ReplaceableTable(self.spark, f"{self.roots.reference}/customers", datasets.MASTER_SCHEMA)
+        return ReplaceableTable(self.spark, f"{self.roots.reference}/customers", datasets.MASTER_SCHEMA, "id")
 
     @property
     def product_snapshot(self) -> ReplaceableTable:
@@ -64,15 +66,20 @@ class Lake:
 
     @property
     def product_store(self) -> ReplaceableTable:
-        """The last known listing of every SKU, which prices streamed sales."""
-        return ReplaceableTable(self.spark, f"{self.roots.reference}/products", datasets.PRODUCT_STORE_SCHEMA)
+        """The last known listing of every SKU, from files or messages, which prices streamed sales."""
+        return ReplaceableTable(self.spark, f"{self.roots.reference}/products", datasets.PRODUCT_STORE_SCHEMA, "sku")
 
     @property
     def counts(self) -> ResultTable:
-        measures = ", ".join(f"{name} bigint" for name in counts.MEASURES)
-        schema = f"dataset string, feed_date date, feed_hour int, {measures}"
+        schema = f"dataset string, feed_date date, feed_hour int, {_MEASURES}"
         return StatisticsTable(self.spark, f"{self.roots.output}/counts", schema, counts.KEY)
 
+    @property
+    def file_ledger(self) -> ResultTable:
+        """What every load made of every file that it met."""
+        schema = f"dataset string, source_file string, loaded_at timestamp, state string, {_MEASURES}"
+        return ResultTable(self.spark, f"{self.roots.output}/file_ledger", schema)
+
     @property
     def summaries(self) -> ResultTable:
         schema = (
@@ -85,13 +92,14 @@ class Lake:
     def stream_counts(self) -> ResultTable:
         schema = (
             "batch string, topic string, routing string, date_folder string, hour_folder string, "
-            "processed bigint, accepted bigint"
+            "feed_date date, feed_hour int, processed bigint, accepted bigint, records_anonymized bigint"
         )
-        return StatisticsTable(self.spark, f"{self.roots.output}/stream_counts", schema, ["batch"])
+        return StatisticsTable(self.spark, f"{self.roots.output}/stream_counts", schema, ["feed_date", "batch"])
 
     @property
     def run_events(self) -> ResultTable:
-        return ResultTable(self.spark, f"{self.roots.output}/run_events", datasets.RUN_EVENT_SCHEMA)
+        schema = f"{datasets.RUN_EVENT_SCHEMA}, work string"
+        return ResultTable(self.spark, f"{self.roots.output}/run_events", schema, ["work"])
 
     @property
     def erasure_log(self) -> ResultTable:
@@ -101,6 +109,16 @@ class Lake:
         )
         return ResultTable(self.spark, f"{self.roots.output}/erasure_log", schema, ["applied_on"])
 
+    @property
+    def stream_erasure_log(self) -> ResultTable:
+        """The same for streamed requests. ``since`` is the place of the customer's record that was masked."""
+        schema = (
+            "msg_partition bigint, msg_offset bigint, id string, msg_time timestamp, date_folder string, "
+            "hour_folder string, feed_date date, feed_hour int, outcome string, matched_by string, "
+            f"was_anonymized boolean, since {datasets.LOG_POSITION}, applied_on date, batch string"
+        )
+        return ResultTable(self.spark, f"{self.roots.output}/stream_erasure_log", schema, ["applied_on", "batch"])
+
     @property
     def dead_letters(self) -> ResultTable:
         schema = "dataset string, source_file string, line_no bigint, reason string, byte_count bigint, digest string"

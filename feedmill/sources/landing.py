@@ -3,29 +3,36 @@
 A file's ``source_file`` is its path below the root.
 """
 
+import gzip
 import logging
 import re
+import zlib
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import reduce
+from urllib.parse import unquote
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
+from pyarrow.fs import FileSystem
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions import paths
 from feedmill.operators import keyed, records
-from feedmill.sources.files import Location, literal_path
-from feedmill.sources.scratch import Scratch, checkpointed
+from feedmill.session import ship_package
+from feedmill.sources.files import Location, literal_path, url_decoded
+from feedmill.sources.scratch import Scratch, stored
 
 logger = logging.getLogger(__name__)
 
 _FIND_FEED_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json.gz"}
 _SCHEME_AND_HOST = r"[A-Za-z][\w+.-]*:(?://[^/]*)?"
 _READ_FAILURE = re.compile(rf"\[FAILED_READ_FILE\S*\] .*? file {_SCHEME_AND_HOST}(?P<uri>\S+)\. ")
+_UNPACKED_AT_ONCE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -46,6 +53,9 @@ class Period:
         """All hours of the day before each date."""
         return Period(self.start - timedelta(days=1), self.end - timedelta(days=1))
 
+    def holds(self, feed_date: date, feed_hour: int) -> bool:
+        return self.start <= feed_date <= self.end and self.hour in (None, feed_hour)
+
     def has_date(self, value: str = "feed_date") -> str:
         """SQL for whether a date is one of the period's."""
         return f"{value} BETWEEN DATE '{self.start}' AND DATE '{self.end}'"
@@ -61,8 +71,8 @@ class Intake:
 
     lines: DataFrame
     """``dataset, source_file, line_no, line_text``."""
-    files: DataFrame
-    """``dataset, source_file`` of the files that were read, empty ones included. Rows may repeat."""
+    files: tuple[Row, ...] = ()
+    """The ``InputRoot.files`` that were read, empty ones included. Lines from a table come without."""
     unreadable: tuple[Row, ...] = ()
     """The ``InputRoot.files`` that could not be read to their end. None of their lines is loaded."""
 
@@ -76,83 +86,37 @@ class InputRoot:
 
     def files(self, wanted: Mapping[str, Period] | None = None) -> DataFrame:
         """``source_file, dataset, feed_date, feed_hour`` of each file, from the listing alone."""
-        return self._listing(wanted).drop("path", "uri")
+        return self._listing(wanted).drop("file_path", "uri")
 
     def read(self, scratch: Scratch, wanted: Mapping[str, Period] | None = None) -> Intake:
-        """Read the wanted files and open no others. A file that fails is set aside, and the rest are read anew.
-
-        Gzip cannot be split, so one task must unpack a whole file. It does nothing else: the lines go to a
-        splittable table, from which even a rush hour's file is parsed by many tasks.
-        """
-        listing = self._listing(wanted)
-        readable = {file.uri: file for file in listing.collect()}
-        unreadable = []
-        while True:
-            try:
-                unpacked = scratch.keep(self._scan(readable.values()), "dataset", spread_by=["_row"])
-                break
-            except (PySparkException, Py4JJavaError) as error:
-                failure = _READ_FAILURE.search(str(error))
-                if not failure or failure["uri"] not in readable:
-                    raise
-                unreadable.append(readable.pop(failure["uri"]))
-                logger.error("Cannot read %s; going on without it", unreadable[-1].path)
-
-        lines = _numbered(unpacked, scratch.keep(self._file_starts(unpacked)))
-        files = listing.where(~F.col("uri").isin([file.uri for file in unreadable])).select("dataset", "source_file")
-        return Intake(lines, files, tuple(unreadable))
+        """``unpack`` the wanted files, and open no others."""
+        return unpack(scratch, self._listing(wanted).collect())
 
     def lines(self, wanted: Mapping[str, Period] | None = None) -> DataFrame:
         """The wanted files' numbered lines, for a look at the raw input. Unlike ``read``, it fails on a bad file."""
-        scanned = checkpointed(self._scan(self._listing(wanted).collect()).hint("rebalance", "_row"))
-        return _numbered(scanned, self._file_starts(scanned))
+        files = self._listing(wanted).collect()
+        scanned = stored(_scan(self._spark, files))
+        return _numbered(scanned, _file_starts(scanned, files))
 
     def stream(self, files_per_batch: int) -> DataFrame:
-        """``dataset, source_file, line_text`` of the files as they land, however old they are, spread for parsing."""
-        reader = self._spark.readStream.schema("value string").options(
-            **_FIND_FEED_FILES, lineSep="\n", maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
-        )
-        return (
-            reader.text(literal_path(self._root.path))
-            .select("_metadata.file_path", "value")
-            .repartition(self._spark.sparkContext.defaultParallelism)
-            .select(self._source_file().alias("source_file"), F.expr("value AS line_text"))
-            .withColumn("dataset", paths.path_dataset("source_file"))
+        """The listing of the files as they land, however old they are, for ``unpack``."""
+        reader = self._spark.readStream.schema(self._spark.read.load([], "binaryFile").schema).options(
+            **_FIND_FEED_FILES, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
         )
+        return self._described(reader.load(literal_path(self._root.path), "binaryFile").select("_metadata.file_path"))
 
     def _listing(self, wanted: Mapping[str, Period] | None) -> DataFrame:
-        found = self._spark.read.format("binaryFile").options(**_FIND_FEED_FILES).load(self._search_paths(wanted))
-        named = found.select("path", "_metadata.file_path").withColumns(
-            {"uri": _uri(), "source_file": self._source_file()}
-        )
+        # Spark's own index of the files has the empty ones too, which a scan passes over.
+        found = self._spark.read.options(**_FIND_FEED_FILES).text(self._search_paths(wanted)).inputFiles()
+        files = self._described(self._spark.createDataFrame(pa.table({"file_path": pa.array(found, pa.string())})))
+        if wanted is None:
+            return files
+        return files.where(" OR ".join(f"dataset = '{name}' AND {when.condition()}" for name, when in wanted.items()))
+
+    def _described(self, found: DataFrame) -> DataFrame:
+        named = found.withColumns({"uri": _uri(), "source_file": _source_file(len(self._root.absolute_path()) + 1)})
         files = records.with_feed_time(named).withColumn("dataset", paths.path_dataset("source_file"))
-        if wanted is not None:
-            files = files.where(
-                " OR ".join(f"dataset = '{name}' AND {when.condition()}" for name, when in wanted.items())
-            )
-        return files.select("source_file", "dataset", *records.HOUR, "path", "uri")
-
-    def _scan(self, files: Iterable[Row]) -> DataFrame:
-        by_dataset = defaultdict(list)
-        for file in files:
-            by_dataset[file.dataset].append(literal_path(file.path))
-        # One task reads a gzip file from start to end, so its lines get consecutive ids, also on a retry.
-        scans = [
-            self._spark.read.schema("value string")
-            .text(found, lineSep="\n")
-            .selectExpr("_metadata.file_path", "monotonically_increasing_id() AS _row", "value AS line_text")
-            .withColumn("dataset", F.lit(dataset))
-            for dataset, found in (by_dataset or {"": []}).items()
-        ]
-        return reduce(DataFrame.union, scans)
-
-    def _file_starts(self, scanned: DataFrame) -> DataFrame:
-        starts = scanned.groupBy("file_path").agg(F.expr("min(_row) AS _first_row"))
-        return starts.withColumn("source_file", self._source_file())
-
-    def _source_file(self) -> Column:
-        path = F.url_decode(F.replace(_uri(), F.lit("+"), F.lit("%2B")))
-        return F.substr(path, F.lit(len(self._root.absolute_path()) + 2))
+        return files.select("source_file", "dataset", *records.HOUR, "file_path", "uri")
 
     def _search_paths(self, wanted: Mapping[str, Period] | None) -> list[str]:
         if wanted is None:
@@ -162,6 +126,78 @@ class InputRoot:
         return [literal_path(path) for path in _without_other_dates(self._root, first, last)]
 
 
+def unpack(scratch: Scratch, files: Collection[Row]) -> Intake:
+    """Read listed files of one root. If one fails, all are tested in one pass, and the sound ones are read anew.
+
+    Gzip cannot be split, so one task must unpack a whole file. It does nothing else: the lines go to a
+    splittable table, from which even a rush hour's file is parsed by many tasks.
+    """
+    readable, unreadable = {file.uri: file for file in files}, []
+    while True:
+        try:
+            unpacked = scratch.keep(_scan(scratch.spark, readable.values()), "dataset")
+            break
+        except (PySparkException, Py4JJavaError) as error:
+            failure = _READ_FAILURE.search(str(error))
+            if not failure or failure["uri"] not in readable:
+                raise
+            for uri in {failure["uri"], *([] if unreadable else _damaged(scratch.spark, files))}:
+                unreadable.append(readable.pop(uri))
+                logger.error("Cannot read %s; going on without it", unreadable[-1].source_file)
+    lines = _numbered(unpacked, scratch.keep(_file_starts(unpacked, files)))
+    return Intake(lines, tuple(readable.values()), tuple(unreadable))
+
+
+def _scan(spark: SparkSession, files: Collection[Row]) -> DataFrame:
+    by_dataset = defaultdict(list)
+    for file in files:
+        by_dataset[file.dataset].append(literal_path(unquote(file.file_path)))
+    # One task reads a gzip file from start to end, so its lines get consecutive ids, also on a retry.
+    scans = [
+        spark.read.text(found, lineSep="\n")
+        .selectExpr("_metadata.file_path", "monotonically_increasing_id() AS _row", "value AS line_text")
+        .withColumn("dataset", F.lit(dataset))
+        for dataset, found in (by_dataset or {"": []}).items()
+    ]
+    return reduce(DataFrame.union, scans)
+
+
+def _damaged(spark: SparkSession, files: Collection[Row]) -> list[str]:
+    """The ``uri`` of each file that is no sound gzip from start to end."""
+
+    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter([_is_damaged(path) for path in batch["file_path"].to_pylist()])
+
+    ship_package(spark)
+    listing = spark.createDataFrame(pa.table({name: [file[name] for file in files] for name in ("file_path", "uri")}))
+    tested = listing.repartition(spark.sparkContext.defaultParallelism).mapInArrow(test, listing.schema)
+    return [file.uri for file in tested.collect()]
+
+
+def _is_damaged(file_path: str) -> bool:
+    try:
+        file_system, path = FileSystem.from_uri(file_path)
+        with file_system.open_input_stream(path, compression=None) as packed, gzip.open(packed) as content:
+            while content.read(_UNPACKED_AT_ONCE_BYTES):
+                pass
+    except (gzip.BadGzipFile, zlib.error, EOFError):
+        return True
+    except (OSError, pa.ArrowException):
+        logger.warning("PyArrow cannot reach %s; Spark's next attempt will tell whether it is sound", file_path)
+    return False
+
+
+def _file_starts(scanned: DataFrame, files: Collection[Row]) -> DataFrame:
+    root_length = next((len(unquote(file.uri)) - len(file.source_file) for file in files), 0)
+    starts = scanned.groupBy("file_path").agg(F.expr("min(_row) AS _first_row"))
+    return starts.withColumn("source_file", _source_file(root_length))
+
+
+def _source_file(root_length: int) -> Column:
+    return F.substr(url_decoded(_uri()), F.lit(root_length + 1))
+
+
 def _without_other_dates(folder: Location, first: str, last: str) -> Iterator[str]:
     """Walk down to the date folders and keep those in range, so that a daily run does not list all history."""
     for name, is_folder in folder.children().items():

@@ -1,70 +1,108 @@
-"""A Parquet table that is replaced as a whole: all or nothing, and with no older copy left behind."""
+"""A Parquet table that changes all or nothing, with no older copy left behind."""
 
-import uuid
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from feedmill.sources.files import Location
+from feedmill.sources.files import Location, literal_path
 
-_MARKER = "_complete."
+_VERSION = "_version"
+
+
+class _Version(NamedTuple):
+    parts: int
+    label: str
 
 
 class ReplaceableTable:
-    """Spark cannot overwrite a folder that it is reading, and an overwrite that stops midway loses the table.
+    """One file per hash part of the ``key``, or of the row; as many as the first writer had shuffle partitions.
 
-    So the new rows go to ``<path>.next`` first, and a marker file there makes them current. Only then is
-    ``<path>`` overwritten from them and marked alike. A stop before the first marker leaves the old rows, a stop
-    after it leaves the new ones, and the next update finishes the copy. There must be one writer at a time.
+    An update writes the parts that it changes to ``<path>.next``, once, and a version file there makes them current.
+    They are then renamed over the old ones. A stop before the version file leaves the old rows, a stop after it leaves
+    the new ones, and the next update finishes the renaming. There must be one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str | None = None):
         self._spark = spark
         self._schema = schema
+        self._spread = F.xxhash64(F.lit("part"), *([key] if key else StructType.fromDDL(schema).names))
         self._main = Location(spark, path)
         self._next = Location(spark, f"{path}.next")
+        self._ready = self._next / "_ready"
 
     def read(self) -> DataFrame:
         """The current rows; none if the table was never written. Use them before the next update."""
-        return self._rows_in(self._next if self._is_half_done() else self._main)
+        return self._rows_in(_files_in(self._main) | (_files_in(self._ready) if _version_in(self._ready) else {}))
 
     def label(self) -> str:
         """The label that the current rows were written with; it changes together with them."""
-        marker = _marker_in(self._next) or _marker_in(self._main) or ""
-        return marker.removeprefix(_MARKER).rpartition(".")[0]
+        version = _version_in(self._ready) or _version_in(self._main)
+        return version.label if version else ""
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Replace the table with rows that do not come from it."""
         self.update(lambda current: rows, label)
 
-    def update(self, change: Callable[[DataFrame], DataFrame], label: str = "") -> None:
-        """Replace the table with ``change`` of its current rows."""
-        if self._is_half_done():
-            self._copy_next_to_main()
-        current = self._rows_in(self._main)
-        change(current).select(*current.columns).write.parquet(self._next.path, mode="overwrite")
-        (self._next / f"{_MARKER}{label}.{uuid.uuid4().hex}").touch()
-        self._copy_next_to_main()
+    def update(self, change: Callable[[DataFrame], DataFrame], label: str = "", keys: DataFrame | None = None) -> None:
+        """Replace the rows with ``change`` of them. If it affects only some ``keys``, other parts are left unread."""
+        self._finish()
+        version, old = _version_in(self._main), _files_in(self._main)
+        parts = version.parts if version else int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        touched = {_part_name(part) for part in range(parts)}
+        if version and keys is not None:
+            numbers = keys.select(F.pmod(F.hash(self._spread), F.lit(parts))).distinct().collect()
+            touched = {_part_name(part) for (part,) in numbers}
+            old = {name: file for name, file in old.items() if name in touched}
+
+        current = self._rows_in(old)
+        written = self._write(change(current).select(*current.columns).repartition(parts, self._spread))
+        self._ready.file_system.mkdirs(self._ready.hadoop_path)
+        for name in written.keys() & touched:
+            written[name].move_over(self._ready / name)
+        if emptied := old.keys() - written.keys():
+            current.limit(0).write.parquet((self._next / "_empty").path)
+            (empty,) = _files_in(self._next / "_empty").values()
+            for name in emptied:
+                empty.copy_to(self._ready / name)
+        (self._ready / _VERSION).write_text(f"{parts} {label}")
+        self._finish()
         # The only folder removed is the one that this call has just written.
         self._next.file_system.delete(self._next.hadoop_path, True)
 
-    def update_once(self, change: Callable[[DataFrame], DataFrame], label: str) -> None:
+    def update_once(self, change: Callable[[DataFrame], DataFrame], label: str, keys: DataFrame | None = None) -> None:
         """Like ``update``, but a change that already took effect under this label is not applied again."""
+        self._finish()
         if self.label() != label:
-            self.update(change, label)
-        elif self._next.exists():
-            self.update(lambda current: current, label)
+            self.update(change, label, keys)
+
+    def _write(self, parts: DataFrame) -> dict[str, Location]:
+        """Write a file per partition into a fresh ``<path>.next``. Spark writes the first one even if it is empty."""
+        parts.write.option("maxRecordsPerFile", 0).parquet(self._next.path, mode="overwrite")
+        return {_part_name(int(name.split("-")[1])): file for name, file in _files_in(self._next).items()}
+
+    def _finish(self) -> None:
+        if _version_in(self._ready):
+            self._main.file_system.mkdirs(self._main.hadoop_path)
+            for name in [*_files_in(self._ready), _VERSION]:
+                (self._ready / name).move_over(self._main / name)
+
+    def _rows_in(self, files: dict[str, Location]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*(literal_path(file.path) for file in files.values()))
+
 
-    def _is_half_done(self) -> bool:
-        return _marker_in(self._next) not in (None, _marker_in(self._main))
+def _part_name(part: int) -> str:
+    return f"part-{part:05d}.parquet"
 
-    def _copy_next_to_main(self) -> None:
-        self._rows_in(self._next).write.parquet(self._main.path, mode="overwrite")
-        (self._main / _marker_in(self._next)).touch()
 
-    def _rows_in(self, folder: Location) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*folder.if_present())
+def _files_in(folder: Location) -> dict[str, Location]:
+    return {name: folder / name for name in folder.children() if not name.startswith(("_", "."))}
 
 
-def _marker_in(folder: Location) -> str | None:
-    return next(iter(folder.names_starting(_MARKER)), None)
+def _version_in(folder: Location) -> _Version | None:
+    if not (folder / _VERSION).exists():
+        return None
+    parts, _, label = (folder / _VERSION).read_text().partition(" ")
+    return _Version(int(parts), label)

@@ -1,11 +1,12 @@
 """Result tables whose partitions are replaced one by one, so that a rerun leaves the others alone."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DateType, StructType
 
-from feedmill.sources.files import Location
-from feedmill.sources.spreading import spread_by_folder
+from feedmill.sources.files import Location, literal_path
 
 _SKIP_UNREADABLE = {"mode": "DROPMALFORMED", "ignoreCorruptFiles": "true"}
 
@@ -26,6 +27,19 @@ class ResultTable:
     def read(self) -> DataFrame:
         return self._load(self._folder.if_present()).select(*self._columns())
 
+    def read_between(self, first: date, last: date) -> DataFrame:
+        """The partitions of a range of dates, in a table that has a date among its keys. No other is listed."""
+        types = StructType.fromDDL(self._schema)
+        key = next(name for name in self._partition_by if types[name].dataType == DateType())
+        folders = self._partitions(key, "*")
+        return self._read_folders([name for name in folders if str(first) <= name.rpartition("=")[2] <= str(last)])
+
+    def read_partition(self, key: str, value: str) -> DataFrame:
+        return self._read_folders(self._partitions(key, value))
+
+    def has_partition(self, key: str, value: str) -> bool:
+        return bool(self._partitions(key, value))
+
     def write(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows reach."""
         self._save(rows, "overwrite")
@@ -33,17 +47,22 @@ class ResultTable:
     def append(self, rows: DataFrame) -> None:
         self._save(rows, "append")
 
-    def _columns(self) -> list[str]:
-        return self._load([]).columns
+    def _partitions(self, key: str, pattern: str) -> list[str]:
+        outer = self._partition_by[: self._partition_by.index(key)]
+        return self._folder.matching("".join(f"{name}=*/" for name in outer) + f"{key}={pattern}")
 
-    def _load(self, paths: list[str]) -> DataFrame:
-        return self._spark.read.load(paths, self._format, self._schema, **self._read_options)
+    def _read_folders(self, names: list[str]) -> DataFrame:
+        found = [literal_path(f"{self.path}/{name}") for name in names]
+        return self._load(found, **({"basePath": self.path} if found else {})).select(*self._columns())
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance", *self._partition_by)
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self._schema).names
+
+    def _load(self, paths: list[str], **options: str) -> DataFrame:
+        return self._spark.read.load(paths, self._format, self._schema, **self._read_options, **options)
 
     def _save(self, rows: DataFrame, mode: str) -> None:
-        writer = self._arranged(rows.select(*self._columns())).write
+        writer = rows.select(*self._columns()).hint("rebalance", *self._partition_by).write
         writer.save(self.path, self._format, mode, self._partition_by, partitionOverwriteMode="dynamic")
 
 
@@ -52,6 +71,3 @@ class StatisticsTable(ResultTable):
 
     _format = "json"
     _read_options = _SKIP_UNREADABLE
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        return spread_by_folder(rows, self._partition_by)

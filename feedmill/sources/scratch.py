@@ -2,14 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.sources.files import Location, literal_path
-from feedmill.sources.spreading import spread
 
 _ROWS_PER_FILE = 1_000_000
+_CHECKPOINT_OWNER: ContextVar["Scratch | None"] = ContextVar("checkpoint_owner", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,7 +36,30 @@ def fresh_folder(spark: SparkSession) -> str:
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows now, once, and cut their lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    owner = _CHECKPOINT_OWNER.get()
+    return owner.keep(rows) if owner else rows.checkpoint()
+
+
+def leaving_only_its_result(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For a query whose checkpoints hold personal data: compute its result at once, then remove them."""
+
+    @wraps(query)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with Scratch(spark) as scratch:
+            context = copy_context()
+            context.run(_CHECKPOINT_OWNER.set, scratch)
+            return checkpointed(context.run(query, spark, *arguments, **options))
+
+    return run
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors, from their first use until the block ends."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 def stored(rows: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -47,7 +73,7 @@ class Scratch:
     """One job's working tables. They can hold personal data, so the job's own folder goes when it ends."""
 
     def __init__(self, spark: SparkSession):
-        self._spark = spark
+        self.spark = spark
         self._folder = Location(spark, fresh_folder(spark))
 
     def __enter__(self) -> "Scratch":
@@ -56,8 +82,6 @@ class Scratch:
     def __exit__(self, *exception) -> None:
         self._folder.file_system.delete(self._folder.hadoop_path, True)
 
-    def keep(self, rows: DataFrame, *partition_by: str, spread_by: Sequence[str] = ()) -> DataFrame:
+    def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """The rows, ``stored`` until the job ends."""
-        path = f"{self._folder.path}/{uuid.uuid4().hex}"
-        kept = stored(rows, path, partition_by)
-        return spread(kept, Location(self._spark, path), spread_by) if spread_by else kept
+        return stored(rows, f"{self._folder.path}/{uuid.uuid4().hex}", partition_by)

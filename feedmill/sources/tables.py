@@ -1,16 +1,13 @@
 """A folder of Parquet tables: the archived feed lines, the message log, the stores and the telemetry."""
 
-from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill import datasets
-from feedmill.operators import messages, records
-from feedmill.sources.files import Location
+from feedmill.operators import records
 from feedmill.sources.landing import Intake
-from feedmill.sources.spreading import spread
 
 FEED_TABLES = {
     datasets.CUSTOMERS: "customer_feed",
@@ -28,19 +25,19 @@ class Tables:
         self.folder = folder
 
     def lines(self, *names: str) -> DataFrame:
-        """``dataset, source_file, line_no, line_text`` of the named feeds, or of all four, ready for parsing."""
-        return self._feeds(names, lambda table: self._spread(table, datasets.LINE_SCHEMA, records.LINE))
-
-    def raw_lines(self, *names: str) -> DataFrame:
-        """The same lines as they are stored, for work that does not parse them."""
-        return self._feeds(names, lambda table: self._read(table, datasets.LINE_SCHEMA))
+        """``dataset, source_file, line_no, line_text`` of the named feeds, or of all four."""
+        feeds = [
+            self._read(FEED_TABLES[name], datasets.LINE_SCHEMA).withColumn("dataset", F.lit(name))
+            for name in names or datasets.DATASETS
+        ]
+        return reduce(DataFrame.unionByName, feeds)
 
     def line_paths(self, *names: str) -> DataFrame:
-        return self.raw_lines(*names).select("dataset", "source_file")
+        return self.lines(*names).select("dataset", "source_file")
 
     def intake(self, *names: str) -> Intake:
         """The feeds as a load takes them, in place of files."""
-        return Intake(self.lines(*names), self.line_paths(*names))
+        return Intake(self.lines(*names))
 
     def parsed_lines(self, *names: str) -> DataFrame:
         """The dated lines, with a null ``record`` where they are malformed."""
@@ -51,7 +48,7 @@ class Tables:
         return self.parsed_lines(*names).where("record IS NOT NULL")
 
     def deliveries(self) -> DataFrame:
-        return self._spread("topic_log", datasets.MESSAGE_SCHEMA, messages.PLACE)
+        return self._read("topic_log", datasets.MESSAGE_SCHEMA)
 
     def stored_customers(self) -> DataFrame:
         return self._read("stored_customers", datasets.MASTER_SCHEMA)
@@ -65,15 +62,5 @@ class Tables:
     def metric_scrapes(self) -> DataFrame:
         return self._read("metric_scrapes", datasets.METRIC_SCRAPE_SCHEMA)
 
-    def _path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
-
     def _read(self, table: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._path(table))
-
-    def _feeds(self, names: Sequence[str], read: Callable[[str], DataFrame]) -> DataFrame:
-        feeds = [read(FEED_TABLES[name]).withColumn("dataset", F.lit(name)) for name in names or datasets.DATASETS]
-        return reduce(DataFrame.unionByName, feeds)
-
-    def _spread(self, table: str, schema: str, keys: Sequence[str]) -> DataFrame:
-        return spread(self._read(table, schema), Location(self.spark, self._path(table)), keys)
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")

@@ -1,21 +1,28 @@
 """The output and quarantine zones: records as gzip JSON lines in ``date=…/hour=…`` folders."""
 
+import re
 from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.functions import paths
 from feedmill.operators import records
-from feedmill.sources.files import Location
-from feedmill.sources.spreading import spread_by_folder
+from feedmill.session import together
+from feedmill.sources.files import Location, url_decoded
 
 OUTPUT = "output"
 QUARANTINE = "quarantine"
 
-_LONGEST_FOLDER_VALUE = 80
-_FEW_RECORDS = 1_000_000
+HOUR_KEYS = ("date", "hour")
+
+# How Spark names a partition folder: the characters that it writes as %XX, and what stands for an empty value.
+_ESCAPED = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
+_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_FILE_NAME_BYTES = 255
+
+Folder = Sequence[str]
 
 
 def hour_folder(feed_date: date, feed_hour: int) -> tuple[str, str]:
@@ -23,34 +30,34 @@ def hour_folder(feed_date: date, feed_hour: int) -> tuple[str, str]:
 
 
 class Zone:
-    """One dataset's records in one zone. A streamed zone has a ``batch=…`` folder inside each hour."""
+    """One dataset's records in one zone. Until it is compacted, a streamed hour has a folder for each ``batch``."""
 
     def __init__(self, spark: SparkSession, name: str, path: str, streamed: bool = False):
         self.name = name
-        self.folder_keys = ["date", "hour", *(["batch"] if streamed else [])]
+        self.path = path
+        self.folder_keys = [*HOUR_KEYS, *(["batch"] if streamed else [])]
         self._spark = spark
-        self._root = Location(spark, path)
 
     def exists(self) -> bool:
         """Whether any hour has been written."""
-        return bool(self._root.names_starting("date="))
-
-    def lines(self, *folder: str) -> DataFrame:
-        """``line_text``, its ``arrival`` within its file and the ``folder_keys``, for all records or one folder's."""
-        schema = ", ".join(f"{name} string" for name in ["value", *self.folder_keys])
-        reader, found = self._spark.read.schema(schema), self._folder(folder).if_present()
-        if found and self.exists():
-            lines = reader.option("basePath", self._root.path).text(found, lineSep="\n")
-        else:
-            # Without files to discover them from, the text reader refuses the folder columns.
-            lines = reader.parquet()
-        folders = [f"coalesce({key}, '') AS {key}" for key in self.folder_keys]
-        return lines.selectExpr("value AS line_text", "monotonically_increasing_id() AS arrival", *folders)
-
-    def read(self, *folder: str) -> DataFrame:
+        return bool(self._location(()).matching("date=*"))
+
+    def files(self) -> DataFrame:
+        """The ``folder_keys`` and ``length`` of every data file, from the listing alone."""
+        listing = self._spark.read.load(self._location(()).if_present(), "binaryFile", recursiveFileLookup=True)
+        return listing.select(*self._folder_values(), "length")
+
+    def lines(self, folders: Iterable[Folder] = ((),)) -> DataFrame:
+        """``line_text``, its ``arrival`` within its file and the ``folder_keys``, in all folders or in some."""
+        found = [path for folder in folders for path in self._location(folder).if_present()]
+        lines = self._spark.read.text(found, lineSep="\n", recursiveFileLookup=True)
+        arrival = F.monotonically_increasing_id().alias("arrival")
+        return lines.select(F.col("value").alias("line_text"), arrival, *self._folder_values())
+
+    def read(self, folders: Iterable[Folder] = ((),)) -> DataFrame:
         """The ``lines`` with their ``record``, ``zone``, ``errors``, ``feed_date`` and ``feed_hour``."""
         errors = "try_cast(record._errors AS array<string>)" if self.name == QUARANTINE else "array()"
-        return records.parse(self.lines(*folder)).selectExpr(
+        return records.parse(self.lines(folders)).selectExpr(
             "*",
             f"'{self.name}' AS zone",
             f"cast({errors} AS array<string>) AS errors",
@@ -59,51 +66,64 @@ class Zone:
         )
 
     def write(self, checked: DataFrame) -> None:
-        """Write the ``document`` of each record that belongs in this zone, replacing the folders reached.
-
-        ``checked`` is read twice, so it should be stored or cached.
-        """
+        """Write the ``document`` of each record that belongs in this zone, replacing the folders reached."""
         belongs = records.IS_VALID if self.name == OUTPUT else records.IS_QUARANTINED
-        # Folder values come from senders. One too long for a file name must not stop the job.
-        folders = {
-            key: F.expr(
-                f"IF(octet_length({key}_folder) > {_LONGEST_FOLDER_VALUE}, '{paths.UNKNOWN_FOLDER}', {key}_folder)"
-            )
-            for key in ("date", "hour")
-        }
-        rows = (
-            checked.where(belongs)
-            .withColumns(folders)
-            .selectExpr("document AS line_text", *self.folder_keys, "arrival")
-        )
-        self._save(rows, "overwrite", few=rows.count() <= _FEW_RECORDS)
+        folders = {key: _usable_as_name(key, f"{key}_folder") for key in HOUR_KEYS}
+        self.rewrite(checked.where(belongs).withColumns({**folders, "line_text": F.col("document")}))
 
     def rewrite(self, lines: DataFrame) -> None:
         """Replace the folders that the ``lines`` reach. They must not be read lazily from this zone."""
-        self._save(lines, "overwrite")
+        self._save(self._rebalanced(lines, self.folder_keys), "overwrite", self.folder_keys)
+
+    def rewrite_hours(self, lines: DataFrame, file_number: Column | None = None) -> None:
+        """Replace whole hours, batch folders included, with a file per ``file_number`` at most if that is given."""
+        by_number = file_number is not None
+        arranged = lines.repartition(*HOUR_KEYS, file_number) if by_number else self._rebalanced(lines, HOUR_KEYS)
+        self._save(arranged, "overwrite", HOUR_KEYS)
 
     def append(self, lines: DataFrame) -> None:
-        self._save(lines, "append")
+        self._save(self._rebalanced(lines, self.folder_keys), "append", self.folder_keys)
 
-    def write_empty(self, folders: Iterable[Sequence[str]]) -> None:
+    def write_empty(self, folders: Iterable[Folder]) -> None:
         """Write folders whose new content is no record at all, which a dynamic overwrite would leave as they were."""
-        for folder in map(self._folder, folders):
-            if folder.exists():
-                self._spark.read.text([]).write.mode("overwrite").text(folder.path, compression="gzip")
-
-    def _folder(self, values: Sequence[str]) -> Location:
-        segments = [f"{key}={value}" for key, value in zip(self.folder_keys, values)]
-        return Location(self._spark, "/".join([self._root.path, *segments]))
-
-    def _save(self, lines: DataFrame, mode: str, few: bool = False) -> None:
-        lines = lines.select("line_text", *self.folder_keys, "arrival")
-        # Rebalancing gives a quiet hour one file and splits a rush hour over as many tasks as it needs.
-        arranged = spread_by_folder(lines, self.folder_keys) if few else lines.hint("rebalance", *self.folder_keys)
+
+        def empty(path: str) -> None:
+            self._spark.read.text([]).write.mode("overwrite").text(path, compression="gzip")
+
+        stale = [location.path for location in map(self._location, folders) if location.exists()]
+        together(self._spark, *[partial(empty, path) for path in stale])
+
+    def _location(self, folder: Folder) -> Location:
+        values = [re.sub(_ESCAPED, lambda found: f"%{ord(found[0]):02X}", value) or _EMPTY_VALUE for value in folder]
+        return Location(self._spark, "/".join([self.path, *map("=".join, zip(self.folder_keys, values))]))
+
+    def _folder_values(self) -> list[Column]:
+        """Taken from each file's path, since Spark discovers no partitions where folders differ in depth."""
+        below_root = F.concat(F.lit("/date="), F.substring_index("_metadata.file_path", "/date=", -1))
+
+        def value(key: str) -> Column:
+            name = F.substring_index(F.split_part(below_root, F.lit(f"/{key}="), F.lit(2)), "/", 1)
+            return F.when(name == _EMPTY_VALUE, "").otherwise(url_decoded(url_decoded(name))).alias(key)
+
+        return [value(key) for key in self.folder_keys]
+
+    def _rebalanced(self, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """A quiet hour gets one file, and a rush hour is split over as many tasks as it needs."""
+        return lines.select("line_text", *keys, "arrival").hint("rebalance", *keys)
+
+    def _save(self, arranged: DataFrame, mode: str, keys: Sequence[str]) -> None:
         (
-            arranged.sortWithinPartitions(*self.folder_keys, "arrival")
-            .drop("arrival")
+            arranged.sortWithinPartitions(*keys, "arrival")
+            .select("line_text", *keys)
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*self.folder_keys)
-            .text(self._root.path, compression="gzip")
+            .partitionBy(*keys)
+            .text(self.path, compression="gzip")
         )
+
+
+def _usable_as_name(key: str, value: str) -> Column:
+    """Folder values come from senders. One that no file name can hold gets a folder named after its digest."""
+    name_bytes = len(f"{key}=") + F.octet_length(value) + 2 * F.regexp_count(value, F.lit(_ESCAPED))
+    unusable = (name_bytes > _FILE_NAME_BYTES) | F.contains(value, F.lit("\0")) | (F.col(value) == _EMPTY_VALUE)
+    return F.when(unusable, F.concat(F.lit("sha256-"), F.sha2(value, 256))).otherwise(F.col(value))

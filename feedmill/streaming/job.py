@@ -1,26 +1,36 @@
 """What the streaming jobs share: a checkpoint, a trigger, and micro-batches that are safe to repeat."""
 
+import math
+import time
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from feedmill.session import overridden
+from feedmill.datasets import MESSAGE_SCHEMA
+from feedmill.operators import messages
+from feedmill.session import overridden, together
+from feedmill.sources.brokers import SegmentLog
 from feedmill.sources.results import ResultTable
+from feedmill.sources.scratch import cached
+from feedmill.streaming.offsets import SeenOffsets
+
+BatchHandler = Callable[[DataFrame, str], None]
 
 
 @dataclass(frozen=True)
 class StreamSettings:
     every: str | None = None
     """An interval such as '1 minute' to keep running at. Without one, a job stops once it has caught up."""
-    horizon: str | None = None
-    """Bounds the state kept to spot second deliveries; see ``messages.once``."""
     state_partitions: int | None = None
     """Fixed at a job's first start and never adapted. The default is the session's shuffle partitions."""
+    messages_per_batch: int = 10_000_000
+    """About how many messages an ``OrderedStreamJob`` applies at a time."""
 
 
 class StreamJob(ABC):
@@ -51,15 +61,15 @@ class StreamJob(ABC):
     def _batch_table(self, name: str, schema: str, *partition_by: str) -> ResultTable:
         return ResultTable(self.spark, f"{self.folder}/{name}", f"{schema}, batch string", [*partition_by, "batch"])
 
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        every, partitions = self.settings.every, self.settings.state_partitions
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    def _trigger(self) -> dict:
+        return {"processingTime": self.settings.every} if self.settings.every else {"availableNow": True}
+
+    def _start(self, writer: DataStreamWriter, checkpoint: str = "checkpoint") -> StreamingQuery:
+        partitions = self.settings.state_partitions
         with overridden(self.spark, {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}):
-            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+            return writer.trigger(**self._trigger()).option("checkpointLocation", f"{self.folder}/{checkpoint}").start()
 
-    def _for_each_batch(
-        self, stream: DataFrame, handle: Callable[[DataFrame, str], None], mode: str = "append"
-    ) -> StreamingQuery:
+    def _for_each_batch(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
         """Call ``handle`` with each micro-batch, cached, and its key, which is also in the column ``batch``."""
 
         def run_batch(rows: DataFrame, batch_id: int) -> None:
@@ -68,12 +78,56 @@ class StreamJob(ABC):
             # A stateful stream's own session has adaptive execution off, and with it the splitting of skewed
             # joins. A global view hands the cached rows to the job's session.
             view = f"batch_{uuid.uuid4().hex}"
-            rows.persist().createGlobalTempView(view)
+            rows.createGlobalTempView(view)
             try:
-                rows.count()
-                handle(self.spark.table(f"global_temp.{view}").withColumn("batch", F.lit(key)), key)
+                with cached(rows):
+                    rows.write.save(format="noop", mode="append")
+                    handle(self.spark.table(f"global_temp.{view}").withColumn("batch", F.lit(key)), key)
             finally:
-                rows.unpersist()
                 self.spark.catalog.dropGlobalTempView(view)
 
         return self._start(stream.writeStream.outputMode(mode).foreachBatch(run_batch))
+
+    def _for_each_message_batch(self, deliveries: DataFrame, handle: BatchHandler) -> StreamingQuery:
+        """The same for a stream of deliveries: ``handle`` gets every message once, decoded but not cached."""
+
+        def handle_new(batch: DataFrame, key: str) -> None:
+            seen = SeenOffsets(self.spark, f"{self.folder}/seen", int(key.rpartition("-")[2]))
+            with cached(messages.once(seen.new_among(batch))) as new:
+                decoded = messages.decode(new).withColumn("batch", F.lit(key))
+                together(self.spark, partial(handle, decoded, key), partial(seen.add, new))
+
+        return self._for_each_batch(deliveries, handle_new)
+
+
+class OrderedStreamJob(StreamJob):
+    """A job whose outcome depends on log order across partitions, which no broker keeps from batch to batch.
+
+    ``catch_up`` first collects what the broker has, until no partition has a backlog. It then sorts those messages
+    into a log of its own and streams that, so where the broker cut its batches makes no difference. Both copies are
+    emptied once they are applied. ``start`` is for a source that is in log order already.
+    """
+
+    def catch_up(self, source: DataFrame) -> DataFrame:
+        self._apply_backlog(source)
+        while self.settings.every:
+            time.sleep(self.spark.sql(f"SELECT INTERVAL '{self.settings.every}'").first()[0].total_seconds())
+            self._apply_backlog(source)
+        return self.result()
+
+    def _trigger(self) -> dict:
+        return {"availableNow": True}
+
+    def _apply_backlog(self, source: DataFrame) -> None:
+        # A stop between any two of these steps can only repeat deliveries, which the jobs pass over.
+        pending = SegmentLog(self.spark, f"{self.folder}/pending", MESSAGE_SCHEMA)
+        ordered = SegmentLog(self.spark, f"{self.folder}/ordered", MESSAGE_SCHEMA)
+        self._start(source.writeStream.foreachBatch(lambda rows, _: pending.add(rows)), "collected").awaitTermination()
+        width = self.spark.sparkContext.defaultParallelism
+        if backlog := pending.read().count():
+            batches = math.ceil(backlog / self.settings.messages_per_batch)
+            ordered.append(pending.read(), messages.LOG_ORDER, segments=batches * width)
+            pending.clear()
+        if ordered.exists():
+            self.start(ordered.stream(width)).awaitTermination()
+            ordered.clear()

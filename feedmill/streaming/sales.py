@@ -11,20 +11,24 @@ from feedmill.functions import fields, times
 from feedmill.operators import keyed, messages, transactions
 from feedmill.session import together
 from feedmill.sources.results import ResultTable
-from feedmill.streaming.job import StreamJob
+from feedmill.sources.scratch import cached
+from feedmill.streaming.job import OrderedStreamJob, StreamJob
 
 _SALE = ("msg_partition", "msg_offset", "msg_time", "transaction_id", "customer_id")
 _SALE_SCHEMA = "msg_partition bigint, msg_offset bigint, msg_time timestamp, transaction_id string, customer_id string"
 _COVER_MICROS = times.DAY * 1_000_000
 
 
-class FirstSales(StreamJob):
+class FirstSales(OrderedStreamJob):
     """Writes the first sale of each transaction id, and drops every later one however late it comes.
 
     ``dropDuplicates`` would keep an arbitrary row of a batch. A running minimum keeps the first in log order,
     and reduces the retries of a hot id before the shuffle. The state holds one small row per id.
     """
 
+    def catch_up(self, source: DataFrame) -> DataFrame:
+        return super().catch_up(source.where(F.col("topic") == TRANSACTIONS))
+
     def start(self, source: DataFrame) -> StreamingQuery:
         sales = transactions.normalize(messages.routed(source, TRANSACTIONS)).where("transaction_id IS NOT NULL")
         # In a stream, current_timestamp() is the batch's own time, also when the batch is repeated.
@@ -62,14 +66,7 @@ class SalesAfterErasure(StreamJob):
     """
 
     def start(self, source: DataFrame) -> StreamingQuery:
-        both = messages.once(source.where(f"topic IN ('{TRANSACTIONS}', '{ERASURES}')"), self.settings.horizon)
-        decoded = messages.decode(both).where(fields.is_filled("record._source_file"))
-        requester = fields.key("record['customer-id']")
-        customer_id = F.when(F.col("topic") == ERASURES, requester).otherwise(F.col("customer_id"))
-        events = transactions.normalize(decoded).withColumn("customer_id", customer_id).where("customer_id IS NOT NULL")
-        return self._for_each_batch(
-            events.select("topic", *_SALE, F.expr("unix_micros(msg_time) AS micros")), self._write
-        )
+        return self._for_each_message_batch(source.where(F.col("topic").isin(TRANSACTIONS, ERASURES)), self._handle)
 
     def result(self) -> DataFrame:
         """Each covered sale, the number of ``requests`` that cover it and the latest one's time."""
@@ -79,18 +76,30 @@ class SalesAfterErasure(StreamJob):
 
     @property
     def _history(self) -> ResultTable:
-        return self._batch_table("history", f"topic string, {_SALE_SCHEMA}, micros bigint", "topic")
+        return self._batch_table("history", f"topic string, {_SALE_SCHEMA}, micros bigint, day date", "day")
 
     @property
     def _covers(self) -> ResultTable:
         return self._batch_table("covers", f"{_SALE_SCHEMA}, requests bigint, requested_at timestamp")
 
+    def _handle(self, decoded: DataFrame, key: str) -> None:
+        requester = fields.key("record['customer-id']")
+        customer_id = F.when(F.col("topic") == ERASURES, requester).otherwise(F.col("customer_id"))
+        events = (
+            transactions.normalize(decoded.where(fields.is_filled("record._source_file")))
+            .withColumns({"customer_id": customer_id, "day": times.utc_date("msg_time")})
+            .where("customer_id IS NOT NULL")
+        )
+        with cached(events.selectExpr("batch", "topic", *_SALE, "day", "unix_micros(msg_time) AS micros")) as batch:
+            self._write(batch, key)
+
     def _write(self, batch: DataFrame, key: str) -> None:
         first, last = batch.agg(F.min("micros"), F.max("micros")).first()
         if first is None:
             return
         is_sale, is_request = f"topic = '{TRANSACTIONS}'", f"topic = '{ERASURES}'"
-        earlier = self._history.read().where(f"batch != '{key}'")
+        days = map(times.utc_date_at, (first - _COVER_MICROS, last + _COVER_MICROS))
+        earlier = self._history.read_between(*days).where(f"batch != '{key}'")
         earlier_requests = earlier.where(f"{is_request} AND micros BETWEEN {first - _COVER_MICROS} AND {last}")
         earlier_sales = earlier.where(f"{is_sale} AND micros BETWEEN {first} AND {last + _COVER_MICROS}")
         covers = covered(batch.where(is_sale), batch.where(is_request).unionByName(earlier_requests))

@@ -1,11 +1,14 @@
 """Streams that watch the system itself: how late messages come, and when workers were busy."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedmill.functions import times
-from feedmill.operators import messages, records
+from feedmill.operators import records
+from feedmill.session import together
 from feedmill.sources.results import ResultTable
 from feedmill.streaming.job import StreamJob
 
@@ -17,32 +20,36 @@ class ArrivalDelay(StreamJob):
     """Per topic and hour, how long after the end of their source hour messages reached the broker."""
 
     def start(self, source: DataFrame) -> StreamingQuery:
-        hourly = (
-            records.with_feed_time(messages.decode(messages.once(source, self.settings.horizon)))
+        return self._for_each_message_batch(source, self._write)
+
+    def result(self) -> DataFrame:
+        return self._delays.read().groupBy("topic", "hour_start").agg(
+            F.expr("sum(messages) AS messages"),
+            F.expr("sum(late_messages) AS late_messages"),
+            F.expr("max(max_delay_s) AS max_delay_s"),
+        )
+
+    @property
+    def _delays(self) -> ResultTable:
+        return self._batch_table(
+            "delays", "topic string, hour_start timestamp, messages bigint, late_messages bigint, max_delay_s bigint"
+        )
+
+    def _write(self, decoded: DataFrame, key: str) -> None:
+        self._delays.write(
+            records.with_feed_time(decoded)
             .where("feed_date IS NOT NULL")
             .withColumns(
                 {"source_hour": times.feed_hour_start(), "hour_start": times.floor_time("msg_time", times.HOUR)}
             )
             .selectExpr("*", f"greatest(unix_seconds(msg_time) - unix_seconds(source_hour) - {times.HOUR}, 0) AS delay")
-            .groupBy("topic", "hour_start")
+            .groupBy("batch", "topic", "hour_start")
             .agg(
                 F.expr("count(*) AS messages"),
                 F.expr(f"count_if(delay > {LATE_AFTER_SECONDS}) AS late_messages"),
                 F.expr("max(delay) AS max_delay_s"),
             )
         )
-        return self._for_each_batch(hourly, lambda batch, key: self._updates.write(batch), "update")
-
-    def result(self) -> DataFrame:
-        """An hour's measures only ever rise, so their largest values are the current ones."""
-        measures = [F.expr(f"max({name}) AS {name}") for name in ("messages", "late_messages", "max_delay_s")]
-        return self._updates.read().groupBy("topic", "hour_start").agg(*measures)
-
-    @property
-    def _updates(self) -> ResultTable:
-        return self._batch_table(
-            "delays", "topic string, hour_start timestamp, messages bigint, late_messages bigint, max_delay_s bigint"
-        )
 
 
 class WorkerRuns(StreamJob):
@@ -51,13 +58,13 @@ class WorkerRuns(StreamJob):
     A streaming session window must either drop late events or emit every run again with every batch, and it
     takes all of a worker's events into one task. Here a batch adds one summary per worker and five-minute slot.
     No run can end inside a slot, so the runs follow from the slots, and a late event still merges two of them.
+
+    An event reported twice has the same time, so its id is looked for only among the stored ids of the batch's days.
     """
 
     def start(self, source: DataFrame) -> StreamingQuery:
         events = source.where("worker IS NOT NULL").select("event_id", "event_time", "worker", "status", "records")
-        if self.settings.horizon:
-            events = events.withWatermark("event_time", self.settings.horizon)
-        return self._for_each_batch(events.dropDuplicates(["event_id", "event_time"]), self._write)
+        return self._for_each_batch(events.withColumn("day", times.utc_date("event_time")), self._write)
 
     def result(self) -> DataFrame:
         in_time = Window.partitionBy("worker").orderBy("slot")
@@ -75,8 +82,14 @@ class WorkerRuns(StreamJob):
             "events bigint, records bigint, errors bigint",
         )
 
+    @property
+    def _event_ids(self) -> ResultTable:
+        return self._batch_table("event_ids", "event_id bigint, day date", "day")
+
     def _write(self, batch: DataFrame, key: str) -> None:
-        single_events = batch.withColumn("slot", times.floor_time("event_time", RUN_GAP_SECONDS)).selectExpr(
+        earlier = self._event_ids.read_between(*batch.agg(F.min("day"), F.max("day")).first())
+        new = batch.distinct().join(earlier.where(F.col("batch") != key), "event_id", "left_anti")
+        single_events = new.withColumn("slot", times.floor_time("event_time", RUN_GAP_SECONDS)).selectExpr(
             "batch",
             "worker",
             "slot",
@@ -86,7 +99,8 @@ class WorkerRuns(StreamJob):
             "coalesce(records, 0) AS records",
             "int(status = 'error') AS errors",
         )
-        self._slots.write(_merged(single_events, "batch", "slot"))
+        slots = _merged(single_events, "batch", "slot")
+        together(self.spark, partial(self._slots.write, slots), partial(self._event_ids.write, new))
 
 
 def _merged(stretches: DataFrame, *keys: str) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedmill.operators import messages, records
 from feedmill.session import together
+from feedmill.sources.landing import unpack
 from feedmill.sources.results import ResultTable
+from feedmill.sources.scratch import Scratch, cached
 from feedmill.streaming.job import StreamJob
 
 _ENVELOPE = (
@@ -20,14 +22,18 @@ class Decoder(StreamJob):
     """Writes each message that is a record to a table, once. What cannot be decoded is skipped."""
 
     def start(self, source: DataFrame) -> StreamingQuery:
-        decoded = messages.decode(messages.once(source, self.settings.horizon)).where("record IS NOT NULL")
-        content = {"field_names": F.sort_array(F.map_keys("record")), "record_json": records.record_json()}
-        rows = decoded.withColumns(content).select(*messages.PLACE, "msg_time", "msg_key", "source_file", *content)
-        return self._start(rows.writeStream.format("parquet").option("path", f"{self.folder}/decoded"))
+        return self._for_each_message_batch(source, self._write)
 
     def result(self) -> DataFrame:
-        schema = f"{_ENVELOPE}, field_names array<string>, record_json string"
-        return ResultTable(self.spark, f"{self.folder}/decoded", schema).read()
+        return self._decoded.read().drop("batch")
+
+    @property
+    def _decoded(self) -> ResultTable:
+        return self._batch_table("decoded", f"{_ENVELOPE}, field_names array<string>, record_json string")
+
+    def _write(self, decoded: DataFrame, key: str) -> None:
+        content = {"field_names": F.sort_array(F.map_keys("record")), "record_json": records.record_json()}
+        self._decoded.write(decoded.where("record IS NOT NULL").withColumns(content))
 
 
 class Router(StreamJob):
@@ -38,9 +44,7 @@ class Router(StreamJob):
         return self._batch_table("routed", f"{_ENVELOPE}, line_text string", "topic")
 
     def start(self, source: DataFrame) -> StreamingQuery:
-        routed = messages.route(messages.decode(messages.once(source, self.settings.horizon)))
-        rows = routed.select(*messages.LOG_ORDER, "msg_key", "source_file", "line_text", "routing")
-        return self._for_each_batch(rows, self._write)
+        return self._for_each_message_batch(source, self._write)
 
     def result(self) -> DataFrame:
         """The number of ``messages`` per topic, source file and ``outcome``."""
@@ -50,20 +54,21 @@ class Router(StreamJob):
     def _counts(self) -> ResultTable:
         return self._batch_table("counts", "topic string, source_file string, outcome string, messages bigint")
 
-    def _write(self, batch: DataFrame, key: str) -> None:
+    def _write(self, decoded: DataFrame, key: str) -> None:
         source_file = F.expr("IF(routing IN ('undecodable', 'no_source_file'), '', source_file) AS source_file")
-        counts = batch.groupBy("batch", "topic", source_file, F.expr("routing AS outcome")).agg(
-            F.expr("count(*) AS messages")
-        )
-        together(
-            self.spark, partial(self.routed.write, batch.where(messages.IS_ROUTED)), partial(self._counts.write, counts)
-        )
+        with cached(messages.route(decoded).drop("record")) as batch:
+            outcomes = batch.groupBy("batch", "topic", source_file, F.expr("routing AS outcome"))
+            together(
+                self.spark,
+                partial(self.routed.write, batch.where(messages.IS_ROUTED)),
+                partial(self._counts.write, outcomes.agg(F.expr("count(*) AS messages"))),
+            )
 
 
 class FileCollector(StreamJob):
     """Reads each file of ``InputRoot.stream`` exactly once, adds its records to a table and keeps a ledger.
 
-    A bad line stops nothing. A file that cannot be unpacked fails its batch until the file is replaced.
+    Neither a bad line nor a file that cannot be unpacked stops anything. Such a file adds no record.
     """
 
     def records(self, dataset: str) -> DataFrame:
@@ -71,17 +76,18 @@ class FileCollector(StreamJob):
         return records.parse(self._records.read().where(F.col("dataset") == dataset))
 
     def start(self, source: DataFrame) -> StreamingQuery:
-        rows = records.parse(source).selectExpr(
-            "dataset", "source_file", "line_text", "record IS NOT NULL AS is_record"
-        )
-        return self._for_each_batch(rows, self._write)
+        return self._for_each_batch(source, self._write)
 
     def result(self) -> DataFrame:
         """The ledger: one row per file that was read."""
-        return records.with_feed_time(self._ledger.read()).selectExpr(
+        return records.with_feed_time(self._ledger.read().where("line_count IS NOT NULL")).selectExpr(
             "dataset", "source_file", *records.HOUR, "line_count", "records", "line_count - records AS malformed"
         )
 
+    def unreadable(self) -> DataFrame:
+        """The files that could not be unpacked. To be picked up, they must be sent again under another path."""
+        return self._ledger.read().where("line_count IS NULL").select("dataset", "source_file")
+
     @property
     def _records(self) -> ResultTable:
         return self._batch_table("records", "dataset string, source_file string, line_text string", "dataset")
@@ -90,8 +96,16 @@ class FileCollector(StreamJob):
     def _ledger(self) -> ResultTable:
         return self._batch_table("ledger", "dataset string, source_file string, line_count bigint, records bigint")
 
-    def _write(self, batch: DataFrame, key: str) -> None:
-        files = batch.groupBy("batch", "dataset", "source_file").agg(
-            F.expr("count(*) AS line_count"), F.expr("count_if(is_record) AS records")
-        )
-        together(self.spark, partial(self._records.write, batch.where("is_record")), partial(self._ledger.write, files))
+    def _write(self, listing: DataFrame, key: str) -> None:
+        file = ["batch", "dataset", "source_file"]
+        with Scratch(self.spark) as scratch:
+            intake = unpack(scratch, listing.collect())
+            parsed = records.parse(intake.lines).withColumn("batch", F.lit(key))
+            lines = scratch.keep(parsed.selectExpr(*file, "line_text", "record IS NOT NULL AS is_record"))
+            read = lines.groupBy(*file).agg(F.expr("count(*) AS line_count"), F.expr("count_if(is_record) AS records"))
+            failed = listing.where(F.col("uri").isin([each.uri for each in intake.unreadable])).select(*file)
+            together(
+                self.spark,
+                partial(self._records.write, lines.where("is_record")),
+                partial(self._ledger.write, read.unionByName(failed, allowMissingColumns=True)),
+            )

@@ -81,6 +81,14 @@ def test_as_of_takes_the_last_version_even_if_its_value_is_null(spark):
     assert [price for _, _, price in found] == [None, None, 1, 1, 1, None, 3, None]
 
 
+def test_a_tiled_join_spreads_one_keys_pairs_and_loses_none(spark):
+    left = spark.range(300).selectExpr("IF(id < 3, id, 9) AS key", "id AS a")
+    right = spark.range(200).selectExpr("IF(id < 3, id, 9) AS key", "id AS b")
+    pairs = keyed.tiled_join(left, right, ["key"], tile=40).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(pair[:3] for pair in pairs) == rows_of(left.join(right, "key"))
+    assert max(Counter(pair.task for pair in pairs).values()) < len(pairs) / 3
+
+
 def test_connected_components(spark, edges):
     found = graph.connected_components(frame(spark, edges, "node int, other int"))
     smallest = {node: min(distances_from(node, edges)) for node in set(itertools.chain(*edges))}

@@ -1,5 +1,6 @@
 """The batch jobs, end to end on files."""
 
+import json
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -51,7 +52,7 @@ def prepare(lake: Lake) -> Lake:
 
 def whole_state(lake: Lake) -> list:
     zones = [written_records(root) for root in (lake.roots.output, lake.roots.quarantine)]
-    tables = (lake.master, lake.product_snapshot, lake.counts, lake.summaries, lake.erasure_log)
+    tables = (lake.master, lake.product_store, lake.product_snapshot, lake.counts, lake.summaries, lake.erasure_log)
     return [*zones, *(rows_of(table.read()) for table in tables)]
 
 
@@ -126,14 +127,71 @@ def test_backfill_equals_daily_runs_and_a_rerun_changes_nothing(spark, lake, bac
     assert whole_state(lake) == whole_state(backfilled)
 
 
+def test_rerunning_an_earlier_day_or_hour_changes_nothing(spark, lake):
+    # The request for the pseudonym comes before there is one, and must not find it later.
+    requests = [{"email": pseudonym("s1")}, {"customer-id": "s1"}, {"email": "morning@mail.test"}]
+    land(prepare(lake).roots.input, "date=2024-01-09/hour=01", ERASURES, requests)
+    land(lake.roots.input, "date=2024-01-10/hour=08", CUSTOMERS, [customer("c5", "morning@mail.test")])
+    land(lake.roots.input, NOON, CUSTOMERS, [customer("c5"), customer("c6")])
+    land(lake.roots.input, "date=2024-01-11/hour=01", PRODUCTS, [product("K", 9)])
+    runs.backfill(spark, lake.roots, DAYS[0], DAYS[-1])
+    before = whole_state(lake)
+    runs.run_day(spark, lake.roots, DAYS[0])
+    runs.run_hour(spark, lake.roots, DAYS[0], 8)
+    assert whole_state(lake) == before
+    touched = runs.touched_customers(lake, DAYS[0], 8)
+    assert rows_of(touched, "id", "loaded", "erased") == [("c5", True, False), ("s1", False, True)]
+
+
+def test_a_late_file_from_before_an_erasure_restores_nothing(spark, lake):
+    loads.apply_erasures(spark, prepare(lake).roots)
+    land(lake.roots.input, "date=2024-01-09/hour=01", CUSTOMERS, [customer("s1", tier="gold")])
+    loads.process_customers(spark, lake.roots)
+    entry = lake.master.read().where("id = 's1'")
+    assert rows_of(entry, "email", "other_fields") == [(pseudonym("s1"), '{"tier":"gold"}')]
+
+
+def test_a_failing_sales_write_stops_no_erasure(spark, lake, backfilled, monkeypatch):
+    write = Zone.write
+    monkeypatch.setattr(Zone, "write", lambda zone, rows: 1 / 0 if TRANSACTIONS in zone.path else write(zone, rows))
+    with pytest.raises(ZeroDivisionError):
+        runs.backfill(spark, prepare(lake).roots, DAYS[0], DAYS[-1], run_at=RUN_AT)
+    assert rows_of(lake.master.read()) == rows_of(backfilled.master.read())
+    assert rows_of(lake.run_events.read().where("status = 'error'"), "dataset") == [(TRANSACTIONS,)]
+
+
+def test_commands_report_on_what_a_run_wrote(spark, backfilled, tmp_path, capsys):
+    data, exported = str(Path(backfilled.roots.input).parent), str(tmp_path / "export")
+    cli.main(["export", "--data", data, "--ids", "c2", "--emails", "c9@mail.test", "c1@mail.test", "--save", exported])
+    held = rows_of(spark.read.parquet(exported), "id", "zone", "transaction_id", "record_json")
+    assert [row[:3] for row in held] == [
+        ("c2", "master", None),
+        ("c2", "quarantine", None),
+        ("c9", "master", None),
+        ("c9", "output", None),
+        ("c9", "output", "t3"),
+        ("c9", "output", "t5"),
+    ]
+    assert [json.loads(row[3]) for row in held[1:3]] == [
+        customer("c2", "bad", _errors=["Invalid email format"]),
+        customer("c9"),
+    ]
+
+    cli.main(["monitor", "--data", data])
+    assert "|transactions    |invalid   |2024-01-10 07|3 " in capsys.readouterr().out
+    assert not spark.read.parquet(f"{backfilled.roots.output}/reports/metric_counters").isEmpty()
+    requests = loads.file_states(backfilled).where(f"dataset = '{ERASURES}'").drop("dataset", "source_file")
+    assert rows_of(requests) == [("loaded", 1, 1, 0, 2), ("loaded", 4, 3, 1, 2)]
+
+
 def test_a_stopped_backfill_is_reported_and_can_be_run_again(spark, lake, backfilled, monkeypatch):
     prepare(lake)
     update = ReplaceableTable.update
 
-    def stop_at_the_master(table, change, label=""):
-        if not label:
+    def stop_at_the_master(table, *arguments, **options):
+        if "email" in table.read().columns:
             raise InterruptedError
-        update(table, change, label)
+        update(table, *arguments, **options)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(ReplaceableTable, "update", stop_at_the_master)
@@ -142,6 +200,8 @@ def test_a_stopped_backfill_is_reported_and_can_be_run_again(spark, lake, backfi
     for _ in range(2):
         runs.backfill(spark, lake.roots, DAYS[0], DAYS[-1], run_at=RUN_AT)
         assert whole_state(lake) == whole_state(backfilled)
+    counters = [monitoring.counters(each.run_events.read()) for each in (lake, backfilled)]
+    assert rows_of(counters[0]) == rows_of(counters[1])
 
 
 def test_an_hourly_run_is_priced_by_the_whole_date_and_outlives_a_damaged_file(spark, lake):

@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from feedmill.sources import brokers
+from feedmill.sources import brokers, landing
 from feedmill.sources.files import Location
 from feedmill.sources.landing import InputRoot, Period
 from feedmill.sources.replaceable import ReplaceableTable
 from feedmill.sources.results import StatisticsTable
-from feedmill.sources.scratch import Scratch, shared_folder
+from feedmill.sources.scratch import Scratch, checkpointed, leaving_only_its_result, shared_folder
+from feedmill.sources.zones import OUTPUT, Zone
 from tests.builders import everything_stored, frame, land, rows_of
 
 DAY = date(2024, 1, 10)
@@ -49,7 +50,31 @@ def test_unreadable_files_are_set_aside_whole(spark, lake):
         intake = lake.input.read(scratch, {"products": Period()})
         assert rows_of(intake.lines, "line_text") == [("fine",)]
         assert sorted(file.feed_hour for file in intake.unreadable) == [2, 3]
-        assert intake.files.count() == 1
+        assert [file.feed_hour for file in intake.files] == [1]
+
+
+def test_any_number_of_bad_files_costs_one_more_attempt(spark, lake, monkeypatch):
+    for hour in range(5):
+        land(lake.roots.input, f"date=2024-01-10/hour={hour}", "products", []).write_bytes(b"not gzip at all")
+    land(lake.roots.input, "date=2024-01-10/hour=5", "products", []).write_bytes(b"")
+    scan, attempts = landing._scan, []
+    monkeypatch.setattr(landing, "_scan", lambda spark, files: attempts.append(len(files)) or scan(spark, files))
+    with Scratch(spark) as scratch:
+        assert len(lake.input.read(scratch).unreadable) == 5
+    assert attempts == [6, 1]
+
+
+def test_every_folder_value_has_a_folder_of_its_own(spark, tmp_path):
+    hours = ["x" * 81, "x" * 250, "a b+%3A:=", "", "x" * 251, ":" * 84, "\0"]
+    checked = frame(spark, [(hour,) for hour in hours], "hour_folder string").selectExpr(
+        "*", "'d' AS date_folder", "0 AS arrival", "array() AS errors", "hex(hour_folder) AS document"
+    )
+    zone = Zone(spark, OUTPUT, str(tmp_path))
+    zone.write(checked)
+    on_disk = {path.name for path in (tmp_path / "date=d").iterdir()}
+    assert len(on_disk) == len(hours) and {f"hour={hour}" for hour in hours[:2]} <= on_disk
+    found = zone.lines([("d", hour) for hour in hours[:4]])
+    assert rows_of(found, "hour", "line_text") == sorted((hour, hour.encode().hex().upper()) for hour in hours[:4])
 
 
 def test_a_missing_root_or_date_has_no_lines(lake):
@@ -72,10 +97,39 @@ def test_scratch_tables_live_in_the_shared_folder_until_the_job_ends(spark):
     assert not Location(spark, file).exists()
 
 
-@pytest.mark.parametrize(("stop_after", "survivor"), [(1, "old"), (2, "new"), (3, "new"), (4, "new")])
+def test_a_query_can_leave_nothing_but_its_result(spark):
+    copies = []
+
+    @leaving_only_its_result
+    def query(spark):
+        copies.append(checkpointed(spark.range(3)))
+        return copies[0].groupBy().count()
+
+    assert query(spark).collect() == [(3,)]
+    assert not Location(spark, copies[0].inputFiles()[0]).exists()
+
+
+def test_an_update_writes_only_the_parts_that_it_changes_once(spark, tmp_path, monkeypatch):
+    table = ReplaceableTable(spark, str(tmp_path / "table"), "id bigint, value string", "id")
+    table.replace(spark.range(200).selectExpr("id", "'secret ' || id || '.' AS value"))
+    before = {file: file.stat().st_ino for file in (tmp_path / "table").glob("*.parquet")}
+    write, writes = DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *given, **named: writes.append(write(*given, **named)))
+
+    table.update(lambda rows: rows.selectExpr("id", "IF(id = 7, 'new', value) AS value"), keys=spark.range(7, 8))
+    assert len(writes) == sum(file.stat().st_ino != inode for file, inode in before.items()) == 1 < len(before)
+    assert rows_of(spark.read.parquet(str(tmp_path / "table"))) == rows_of(table.read())
+    assert table.read().count() == 200 and "secret 7." not in everything_stored(tmp_path)
+
+
+# A replacement moves 8 parts to their names, its version into place, and then all 9 over the old ones.
+@pytest.mark.parametrize(
+    ("stop_after", "survivor"), [(1, "old"), (9, "old"), (10, "new"), (14, "new"), (18, "new"), (19, "new")]
+)
 def test_a_stopped_replacement_leaves_the_old_or_the_new_table(spark, tmp_path, monkeypatch, stop_after, survivor):
-    table = ReplaceableTable(spark, str(tmp_path / "table"), "value string")
-    table.replace(frame(spark, [("old",)], "value string"), "old")
+    table = ReplaceableTable(spark, str(tmp_path / "table"), "id bigint, value string", "id")
+    old, new = (spark.range(200).selectExpr("id", f"'{value}' AS value") for value in ("old", "new"))
+    table.replace(old, "old")
     steps = []
 
     def stopping(step):
@@ -89,12 +143,12 @@ def test_a_stopped_replacement_leaves_the_old_or_the_new_table(spark, tmp_path,
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(DataFrameWriter, "parquet", stopping(DataFrameWriter.parquet))
-        patch.setattr(Location, "touch", stopping(Location.touch))
-        table.replace(frame(spark, [("new",)], "value string"), "new")
-    assert (rows_of(table.read()), table.label()) == ([(survivor,)], survivor)
+        patch.setattr(Location, "move_over", stopping(Location.move_over))
+        table.replace(new, "new")
+    assert (rows_of(table.read(), "value"), table.label()) == ([(survivor,)] * 200, survivor)
 
-    table.update(lambda rows: rows.select(F.upper("value").alias("value")))
-    assert rows_of(table.read()) == [(survivor.upper(),)]
+    table.update(lambda rows: rows.where("id = 0").withColumn("value", F.upper("value")))
+    assert rows_of(table.read()) == [(0, survivor.upper())]
     assert survivor not in everything_stored(tmp_path)
     assert [path.name for path in tmp_path.iterdir()] == ["table"]
 

@@ -2,18 +2,21 @@
 
 import json
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from feedmill import cli
+from feedmill.analytics import monitoring
 from feedmill.datasets import CUSTOMERS, ERASURES, MESSAGE_SCHEMA, PRODUCTS, RUN_EVENT_SCHEMA, TRANSACTIONS
 from feedmill.operators import messages, transactions
-from feedmill.plans import publish
+from feedmill.plans import compact, loads, publish
 from feedmill.sources.brokers import FileBroker, SegmentLog
 from feedmill.sources.replaceable import ReplaceableTable
 from feedmill.sources.results import ResultTable
+from feedmill.sources.zones import Zone
 from feedmill.streaming.ingest import Ingest
 from feedmill.streaming.job import StreamSettings
 from feedmill.streaming.sales import FirstSales, SalesAfterErasure
@@ -26,11 +29,11 @@ START = datetime(2024, 1, 10, 8, tzinfo=UTC)
 DAY = 24 * 60
 
 
-def message(topic: str, minute: int, record: dict | bytes, hour: str = "7") -> tuple:
+def message(topic: str, minute: int, record: dict | bytes, hour: str = "7", partition: int = 0) -> tuple:
     """A message whose offset is its minute."""
     source = {"_source_file": f"date=2024-01-10/hour={hour}/{topic}.json.gz"}
     value = record if isinstance(record, bytes) else json.dumps({**source, **record}).encode()
-    return topic, 0, minute, START + timedelta(minutes=minute), None, value
+    return topic, partition, minute, START + timedelta(minutes=minute), None, value
 
 
 def minutes(column: str):
@@ -63,9 +66,9 @@ def feed(spark, tmp_path):
     """Appends deliveries to a log, then restarts a job and lets it catch up."""
     broker = FileBroker(spark, str(tmp_path / "log"), segments_per_batch=1)
 
-    def deliver(job, deliveries, segments=1):
+    def deliver(job, deliveries, segments=1, order=messages.LOG_ORDER):
         if deliveries:
-            broker.log.append(frame(spark, deliveries, MESSAGE_SCHEMA), messages.LOG_ORDER, segments=segments)
+            broker.log.append(frame(spark, deliveries, MESSAGE_SCHEMA), order, segments=segments)
         return job.catch_up(broker.stream())
 
     return deliver
@@ -110,6 +113,13 @@ def assert_ingested(job: Ingest) -> None:
     ]
     skipped = [(CUSTOMERS, "no_source_file", 1), (CUSTOMERS, "undecodable", 1), ("returns", "unknown_topic", 1)]
     assert rows_of(job.skipped()) == skipped
+    assert rows_of(job.lake.stream_erasure_log.read(), "msg_offset", "id", "matched_by") == [(9, "c1", "email")]
+    assert "c1@mail.test" not in everything_stored(job.folder)
+    summary = job.lake.summaries.read().where("hour_label = '07'")
+    assert rows_of(summary.drop("feed_date", "hour_label", "datasets")) == [(11, 7, 2, 1)]
+    counters = monitoring.counters(job.lake.run_events.read()).where("feed_hour = 7").groupBy("status").sum("added")
+    totals = {"consumed": 12, "valid": 7, "invalid": 2, "successful": 2, "failed": 0, "anonymized": 1}
+    assert dict(counters.collect()) == totals
 
 
 def test_ingest_in_one_batch(spark, lake, folder, feed):
@@ -134,11 +144,61 @@ def test_ingest_across_restarts_failures_and_second_deliveries(spark, lake, fold
     assert_ingested(job)
 
 
+def test_ingest_whichever_topic_the_broker_hands_out_first(spark, lake, folder, feed):
+    job = Ingest(spark, lake.roots, folder, StreamSettings(messages_per_batch=8))
+    feed(job, LOG, segments=5, order=[F.desc("topic"), "msg_offset"])
+    assert_ingested(job)
+    assert rows_of(monitoring.error_rate_alerts(lake.run_events.read(), 1), "dataset") == [(PRODUCTS,), (TRANSACTIONS,)]
+
+
+def test_a_message_that_comes_after_later_ones_undoes_none_of_them(spark, lake, folder, feed):
+    job = Ingest(spark, lake.roots, folder)
+    erasures = [message(ERASURES, 8, {"customer-id": "c1"}), message(ERASURES, 9, {"email": "c3@mail.test"})]
+    feed(job, [*erasures, message(CUSTOMERS, 7, customer("c2")), message(PRODUCTS, 7, product("K", 6))])
+    late = [customer("c1"), customer("c2", "old@mail.test"), customer("c3")]
+    late = [message(CUSTOMERS, minute, record, partition=1) for minute, record in enumerate(late)]
+    feed(job, [*late, message(PRODUCTS, 1, product("K", 5))])
+    assert dict(rows_of(lake.master.read(), "id", "email")) == {
+        "c1": pseudonym("c1"),
+        "c2": "c2@mail.test",
+        "c3": pseudonym("c3"),
+    }
+    assert rows_of(lake.product_store.read(), "price") == [(6,)]
+    assert rows_of(lake.stream_erasure_log.read(), "msg_offset", "id") == [(8, "c1"), (9, "c3")]
+
+
+def test_a_loaded_price_checks_streamed_sales_and_compaction_keeps_them(spark, lake, folder, feed, monkeypatch):
+    land(lake.roots.input, "date=2024-01-09/hour=01", PRODUCTS, [product("K", 6)])
+    loads.process_products(spark, lake.roots)
+    job = Ingest(spark, lake.roots, folder)
+    for minute in (1, 2):
+        feed(job, [message(TRANSACTIONS, minute, sale("mispriced"))])
+    written = rows_of(job.written(TRANSACTIONS), "zone", "date", "hour", "line_text")
+    assert [row[0] for row in written] == ["quarantine"] * 2
+
+    def lose_the_hour(zone, *arguments):
+        zone.write_empty([("2024-01-10", "07")])
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Zone, "rewrite_hours", lose_the_hour)
+        compact.compact_stream_zones(lake)
+    compact.compact_stream_zones(lake)
+    merged = list(Path(lake.roots.quarantine).rglob("*.gz"))
+    assert rows_of(compact.compact_stream_zones(lake), "files_before", "files_after") == [(1, 1)]
+    assert list(Path(lake.roots.quarantine).rglob("*.gz")) == merged
+    assert rows_of(job.written(TRANSACTIONS), "zone", "date", "hour", "line_text") == written
+
+    feed(job, [message(TRANSACTIONS, minute, sale("mispriced")) for minute in (2, 3)])
+    assert rows_of(job.written(TRANSACTIONS), "msg_offset") == [(1,), (2,), (3,)]
+
+
 def test_published_files_can_be_ingested(spark, lake, tmp_path):
     land(lake.roots.input, "date=2024-01-10/hour=07", CUSTOMERS, [customer("c1", "last@mail.test")])
     land(lake.roots.input, "date=2024-01-10/hour=7", CUSTOMERS, ["{", customer("c1"), {"note": 1}])
+    land(lake.roots.input, "date=2024-01-10/hour=7", "returns", ["{}"])
     broker = FileBroker(spark, str(tmp_path / "log"))
-    assert rows_of(publish.publish_feeds(spark, lake.roots, broker)) == [(CUSTOMERS, 3, 1)]
+    assert rows_of(publish.publish_feeds(spark, lake.roots, broker)) == [(CUSTOMERS, 3, 1), ("returns", 0, 1)]
     assert rows_of(publish.published(broker.log.read()), "record_pos", "msg_key") == [(0, "c1"), (0, "c1"), (1, "1")]
 
     cli.main(["publish", "--data", str(tmp_path)])
@@ -147,9 +207,16 @@ def test_published_files_can_be_ingested(spark, lake, tmp_path):
     assert rows_of(lake.master.read(), "id", "email", "updates") == [("c1", "last@mail.test", 4)]
 
 
-@pytest.mark.parametrize("horizon", [None, "1 minute"])
-def test_decoder_writes_each_record_once(spark, folder, feed, horizon):
-    job = Decoder(spark, folder, StreamSettings(horizon=horizon, state_partitions=3))
+def test_state_follows_the_gaps_and_no_message_is_too_late(spark, folder, feed):
+    job = Decoder(spark, folder)
+    sent = [message(PRODUCTS, minute, {}) for minute in range(20_000)]
+    feed(job, [*sent[:7], *sent[8:], message(PRODUCTS, 90 * DAY, {})])
+    assert feed(job, [sent[6], sent[7], sent[17_000]]).count() == 20_001
+    assert rows_of(spark.read.parquet(f"{folder}/seen/0"), "edge") == [(0,), (20_000,), (90 * DAY,), (90 * DAY + 1,)]
+
+
+def test_decoder_writes_each_record_once(spark, folder, feed):
+    job = Decoder(spark, folder, StreamSettings(state_partitions=3))
     feed(job, LOG[:9], segments=2)
     decoded = feed(job, LOG)
     assert rows_of(decoded, *messages.PLACE) == sorted(row[:3] for row in LOG if row[-1] != b"\xff")
@@ -178,6 +245,11 @@ def test_first_sales_survive_a_repeated_batch(spark, folder, feed, monkeypatch):
     assert rows_of(feed(job, []), "transaction_id", "msg_offset") == [("a", 1), ("b", 4)]
 
 
+def test_the_first_sale_may_come_in_a_later_batch(spark, folder, feed):
+    sales = [message(TRANSACTIONS, 9, sale("a")), message(TRANSACTIONS, 1, sale("a"), partition=1)]
+    assert rows_of(feed(FirstSales(spark, folder), sales, segments=2, order=["msg_partition"]), "msg_offset") == [(1,)]
+
+
 def test_sales_after_erasure_whichever_topic_comes_first(spark, folder, feed):
     job = SalesAfterErasure(spark, folder)
     early, late = (message(ERASURES, minute, {"customer-id": "c1"}) for minute in (10, 20))
@@ -224,8 +296,10 @@ def test_file_collector_reads_only_what_landed_since(spark, lake, folder):
     first.write_bytes(b"damaged for the test, so reading it again would fail")
     land(lake.roots.input, "date=2001-01-01/hour=1", PRODUCTS, [product("L", 1)])
     land(lake.roots.input, "manual", CUSTOMERS, ["{}"])
+    land(lake.roots.input, "manual", PRODUCTS, []).write_bytes(b"damaged for the test")
 
     ledger = job.catch_up(lake.input.stream(1))
     expected = [(CUSTOMERS, None, 1, 0), (PRODUCTS, 1, 1, 0), (PRODUCTS, 7, 3, 2)]
     assert rows_of(ledger, "dataset", "feed_hour", "line_count", "malformed") == expected
+    assert rows_of(job.unreadable()) == [(PRODUCTS, "manual/products.json.gz")]
     assert rows_of(job.records(PRODUCTS).selectExpr("string(record.colour)")) == [(None,), ("red",)]
