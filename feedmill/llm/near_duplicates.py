@@ -6,10 +6,11 @@ members are not all paired up, since only a pair from two different classes can
 1. Exact copies are reduced to one text.
 2. Each text is aligned with one other, the most central text of most of its buckets. That settles a family of copies
    of any size with one alignment per member.
-3. Buckets that still span several classes mostly come from shared boilerplate. A text drops out if too few of its
-   shingles occur in any other class for it to be alike to anything there.
-4. The rest is settled by pivots, taken from the smallest classes first and eight times as many in each pass. A pivot
-   is aligned with its bucket's members of other classes and then leaves the bucket.
+3. Buckets that still span several classes come from shared boilerplate, or from copies that have drifted too far.
+   Their texts are dealt into finer buckets by an exact prefix filter: two texts can only be alike if they share one
+   of the rarest fifth of their shingles (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection").
+4. Those are settled by pivots, taken from the smallest classes first and many more in each pass. A pivot is aligned
+   with its bucket's members of other classes and then leaves the bucket.
 """
 
 from collections.abc import Iterator
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.llm import arrays, texts
@@ -25,7 +26,8 @@ from feedmill.llm.order_minhash import OrderMinHash, label_occurrences
 from feedmill.operators import graph, keyed
 from feedmill.sources.scratch import Scratch, checkpointed
 
-_PIVOT_GROWTH = 8
+_PIVOT_GROWTH = 30
+_SPANS_CLASSES = "min(label) != max(label) AS mixed"
 
 
 def classify(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
@@ -91,14 +93,18 @@ def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("label", F.coalesce("component", "node")).drop("component")
 
 
+def _in_buckets(nodes: DataFrame) -> DataFrame:
+    return keyed.never_broadcast(nodes.withColumn("bucket", F.explode("buckets")).drop("buckets"))
+
+
 def _undecided(members: DataFrame) -> DataFrame:
     """The members of the buckets that span more than one class."""
-    mixed = members.groupBy("bucket").agg(F.expr("min(label) != max(label) AS mixed")).where("mixed")
+    mixed = members.groupBy("bucket").agg(F.expr(_SPANS_CLASSES)).where("mixed")
     return keyed.lookup(members, mixed, ["bucket"], "semi")
 
 
 class _Search:
-    """Steps 2 to 4. A member is a ``node`` of some ``size`` in a shared ``bucket``; its ``weight`` is its centrality."""
+    """Steps 2 to 4. A member is a ``node`` of ``size`` shingles in a ``bucket``, where ``room`` of them can match."""
 
     def __init__(self, docs: DataFrame, distinct: DataFrame, method: OrderMinHash, scratch: Scratch):
         self._method, self._scratch = method, scratch
@@ -110,9 +116,7 @@ class _Search:
             .agg(F.sum("count").alias("weight"), F.collect_list("bucket").alias("buckets"))
             .join(distinct.select("node", "identity"), "node")
         )
-        self._members = keyed.never_broadcast(
-            candidates.selectExpr("node", "size", "weight", "explode(buckets) AS bucket")
-        )
+        self._candidates = candidates.drop("identity")
         rows = docs.select(_identity("doc_id", _digest("text")).alias("identity"), texts.readable("text").alias("text"))
         wanted = rows.join(candidates.select("node", "identity"), "identity")
         self._texts = scratch.keep(wanted.select("node", "text").dropDuplicates(["node"]))
@@ -120,55 +124,54 @@ class _Search:
     def run(self) -> DataFrame:
         """``node, component`` for every text that has joined the class of another."""
         components = graph.connected_components(self._verified(self._pairs_with_centres()))
-        members = self._scratch.keep(_undecided(_labelled(self._members, components)))
-        members = self._scratch.keep(_undecided(members.join(self._able_to_link(members), "node", "semi")))
-        slots = _PIVOT_GROWTH
-        while not members.isEmpty():
-            pivots = self._scratch.keep(self._pivots(members, slots))
-            links = self._verified(self._pairs(members, pivots).distinct())
+        members, count = self._scratch.keep(_undecided(self._by_rare_shingles(components))), _PIVOT_GROWTH
+        while members.count():
+            sized = keyed.lookup(members, members.groupBy("label").count(), ["label"], "inner")
+            ranked = sized.selectExpr(*members.columns, "struct(count, -room, node) AS turn")
+            pivots = self._scratch.keep(keyed.top(ranked, ["bucket"], ["turn"], count, "place"))
+            links = self._verified(self._pairs(ranked, pivots).distinct())
             components = graph.connected_components(links.union(components.select("node", "component")))
-            waiting = members.join(pivots.selectExpr("bucket", "pivot.node"), ["bucket", "node"], "anti")
-            members = self._scratch.keep(_undecided(_labelled(waiting, components)))
-            slots *= _PIVOT_GROWTH
+            waiting = members.join(pivots, ["bucket", "node"], "anti")
+            members, count = self._scratch.keep(_undecided(_labelled(waiting, components))), count * _PIVOT_GROWTH
         return components
 
     def _pairs_with_centres(self) -> DataFrame:
-        members = self._members.withColumn("label", F.col("node"))
-        centres = members.groupBy("bucket").agg(F.expr("min(struct(-weight, node, label, size)) AS pivot"))
+        """A text is the more central, the larger its buckets are."""
+        alone = self._candidates.selectExpr("*", "node AS label", "size AS room", "struct(-weight, node) AS turn")
+        members = _in_buckets(alone)
+        centres = keyed.top(members, ["bucket"], ["turn"], 1, "place")
         votes = self._pairs(members, centres).groupBy("node", "label", "other", "other_label").count()
         return keyed.top(votes, ["node"], [F.desc("count"), "other"], 1, "place").drop("count", "place")
 
-    def _pivots(self, members: DataFrame, slots: int) -> DataFrame:
-        """Up to ``slots`` members of each bucket, those of small classes and then central ones first."""
-        sized = keyed.lookup(members, members.groupBy("label").count(), ["label"], "inner")
-        by_slot = sized.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(slots)))
-        return by_slot.agg(F.expr("min(struct(count, -weight, node, label, size)) AS pivot")).select("bucket", "pivot")
-
     def _pairs(self, members: DataFrame, pivots: DataFrame) -> DataFrame:
+        """Each pivot with the members whose ``turn`` comes later and that could join it to another class."""
         return (
-            keyed.lookup(members, pivots, ["bucket"], "inner")
-            .where("label != pivot.label")
-            .where(self._enough(F.least("size", "pivot.size"), F.greatest("size", "pivot.size")))
+            keyed.lookup(members, pivots.selectExpr("bucket", "struct(*) AS pivot"), ["bucket"], "inner")
+            .where("label != pivot.label AND turn > pivot.turn")
+            .where(self._enough(F.least("room", "pivot.room"), F.greatest("size", "pivot.size")))
             .selectExpr("node", "label", "pivot.node AS other", "pivot.label AS other_label")
         )
 
     def _enough(self, matches: Column, size: Column) -> Column:
         return matches + 1e-6 >= self._method.threshold * size
 
-    def _able_to_link(self, members: DataFrame) -> DataFrame:
-        """The nodes with enough shingles that also occur in an undecided text of another class."""
+    def _by_rare_shingles(self, components: DataFrame) -> DataFrame:
+        """The undecided texts as members of a bucket for each shingle that could be the rarest they share with one."""
         method = self._method
 
         def occurrences(batch: pa.Array) -> pa.Array:
             shingles, offsets = method.shingles(batch)
             return arrays.as_lists(label_occurrences(shingles, offsets).view(np.int64), offsets)
 
-        undecided = self._texts.join(members.select("node", "label", "size").distinct(), "node")
-        listed = undecided.withColumn("shingles", texts.per_text(occurrences, "array<bigint>")).drop("text")
-        shingles = self._scratch.keep(listed).selectExpr("node", "label", "size", "explode(shingles) AS shingle")
-        spread = shingles.groupBy("shingle").agg(F.expr("min(label) != max(label) AS mixed")).where("mixed")
-        shared = keyed.lookup(shingles, keyed.never_broadcast(spread), ["shingle"], "semi")
-        return shared.groupBy("node", "size").count().where(self._enough(F.col("count"), F.col("size"))).select("node")
+        nodes = _undecided(_in_buckets(_labelled(self._candidates, components))).select("node", "label", "size")
+        undecided = self._texts.join(nodes.distinct(), "node")
+        listed = undecided.withColumn("buckets", texts.per_text(occurrences, "array<bigint>"))
+        shingles = _in_buckets(self._scratch.keep(listed.drop("text")))
+        frequencies = shingles.groupBy("bucket").agg(F.count("*").alias("count"), F.expr(_SPANS_CLASSES)).where("mixed")
+        # If this is the rarest shingle that two texts share, only it and the commoner ones can match.
+        room = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "bucket"))
+        shared = keyed.lookup(shingles, frequencies, ["bucket"], "inner").select(*shingles.columns, room.alias("room"))
+        return self._scratch.keep(shared.where(self._enough(F.col("room"), F.col("size"))))
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """``node, other``: the labels of the pairs whose texts are alike."""
@@ -190,7 +193,8 @@ def _links(pairs: pa.RecordBatch, method: OrderMinHash) -> set[tuple[int, int]]:
     for piece in texts.pieces(pairs["text"]):
         part = pairs[piece]
         labels = zip(part["label"].to_pylist(), part["other_label"].to_pylist())
-        for link, first, second in zip(labels, _sequences(part["text"], method), _sequences(part["other_text"], method)):
+        sides = _sequences(part["text"], method), _sequences(part["other_text"], method)
+        for link, first, second in zip(labels, *sides):
             if link not in links and method.alike(first, second):
                 links.add(link)
     return links
