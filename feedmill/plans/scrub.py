@@ -11,7 +11,7 @@ from feedmill.operators import erasure, keyed, records
 from feedmill.session import together
 from feedmill.sources.lake import Lake
 from feedmill.sources.scratch import Scratch
-from feedmill.sources.zones import Zone
+from feedmill.sources.zones import HOUR_KEYS, Zone
 
 
 def scrub_customer_zones(lake: Lake, requests: DataFrame) -> None:
@@ -39,9 +39,14 @@ def scrub_customer_zones(lake: Lake, requests: DataFrame) -> None:
             return hits.withColumn("due", F.expr("(id_hit OR address_hit) IS TRUE AND NOT anonymized"))
 
         def rewrite(zone: Zone, content: DataFrame) -> None:
-            if folders := marked(content).where("due").select(*zone.folder_keys).distinct().collect():
+            folders = marked(content).where("due").select(*zone.folder_keys).distinct().collect()
+            write = zone.rewrite
+            # Compacted records lie in no batch folder, so they can only be replaced with their whole hour.
+            if any(folder.asDict().get("batch") == "" for folder in folders):
+                folders, write = {folder[: len(HOUR_KEYS)] for folder in folders}, zone.rewrite_hours
+            if folders:
                 touched = scratch.keep(marked(_identities(zone.read(folders))))
-                zone.rewrite(touched.where("NOT due").unionByName(_masked(touched.where("due"))))
+                write(touched.where("NOT due").unionByName(_masked(touched.where("due"))))
 
         together(lake.spark, *[partial(rewrite, zone, content) for zone, content in zip(zones, contents)])
 

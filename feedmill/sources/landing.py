@@ -25,7 +25,7 @@ from feedmill.functions import paths
 from feedmill.operators import keyed, records
 from feedmill.session import ship_package
 from feedmill.sources.files import Location, literal_path, url_decoded
-from feedmill.sources.scratch import Scratch, stored
+from feedmill.sources.scratch import Scratch, checkpointed
 
 logger = logging.getLogger(__name__)
 
@@ -95,7 +95,7 @@ class InputRoot:
     def lines(self, wanted: Mapping[str, Period] | None = None) -> DataFrame:
         """The wanted files' numbered lines, for a look at the raw input. Unlike ``read``, it fails on a bad file."""
         files = self._listing(wanted).collect()
-        scanned = stored(_scan(self._spark, files))
+        scanned = checkpointed(_scan(self._spark, files).hint("rebalance", "_row"))
         return _numbered(scanned, _file_starts(scanned, files))
 
     def stream(self, files_per_batch: int) -> DataFrame:

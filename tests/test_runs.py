@@ -283,6 +283,16 @@ def test_scrub_rewrites_only_the_hours_that_need_it(spark, lake, tmp_path):
     assert zone_files() == scrubbed
 
 
+def test_scrub_reaches_compacted_hours(spark, lake, tmp_path):
+    output, _ = lake.zones(CUSTOMERS, streamed=True)
+    schema = "date string, hour string, batch string, arrival int, line_text string"
+    output.rewrite_hours(frame(spark, [("2024-01-10", "07", "", 0, json.dumps(customer("c1")))], schema))
+    output.rewrite(frame(spark, [("2024-01-10", "07", "later", 0, json.dumps(customer("c2")))], schema))
+    land(lake.roots.input, NOON, ERASURES, [{"customer-id": "c1"}])
+    cli.main(["scrub", "--data", str(tmp_path)])
+    assert {record["email"] for record in written_records(output.path)} == {pseudonym("c1"), "c2@mail.test"}
+
+
 def test_query_command_saves_its_result(spark, small_dir, tmp_path):
     cli.main(["query", "available_dates", "--tables", small_dir, "--save", str(tmp_path / "dates")])
     assert spark.read.parquet(str(tmp_path / "dates")).columns == ["feed_date", "date_no", "files"]
