@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from feedmill.sources.files import Location, literal_path
 
+PARTS_SETTING = "spark.feedmill.table.parts"
+
 _VERSION = "_version"
 
 
@@ -18,7 +20,9 @@ class _Version(NamedTuple):
 
 
 class ReplaceableTable:
-    """One file per hash part of the ``key``, or of the row; as many as the first writer had shuffle partitions.
+    """One file per hash part of the ``key``, or of the row.
+
+    The number of parts is fixed at the first write: the session's ``PARTS_SETTING``, or else one per core.
 
     An update writes the parts that it changes to ``<path>.next``, once, and a version file there makes them current.
     They are then renamed over the old ones. A stop before the version file leaves the old rows, a stop after it leaves
@@ -50,7 +54,8 @@ class ReplaceableTable:
         """Replace the rows with ``change`` of them. If it affects only some ``keys``, other parts are left unread."""
         self._finish()
         version, old = _version_in(self._main), _files_in(self._main)
-        parts = version.parts if version else int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        wanted_parts = self._spark.conf.get(PARTS_SETTING, str(self._spark.sparkContext.defaultParallelism))
+        parts = version.parts if version else int(wanted_parts)
         touched = {_part_name(part) for part in range(parts)}
         if version and keys is not None:
             numbers = keys.select(F.pmod(F.hash(self._spread), F.lit(parts))).distinct().collect()

@@ -14,6 +14,7 @@ pytest.register_assert_rewrite("tests.comparison")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.feedmill.table.parts": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
     }
