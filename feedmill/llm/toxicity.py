@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from feedmill.llm import arrays, texts
 from feedmill.sources.scratch import Scratch
 
-THRESHOLD = 0.5
+# Below one half, as a toxic document that stays does more harm than a clean one that goes.
+THRESHOLD = 0.3
 
 _NEWTON_STEPS = 40
 _RIDGE = 0.02

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from feedmill.llm import queries
+from feedmill.llm import queries, toxicity
 from tests.builders import rows_of
 from tests.llm.corpus import split
 from tests.llm.test_decontamination import brute_force as exact_leaks
@@ -57,7 +57,8 @@ def test_toxicity_on_held_out_labels(spark, sample_tables):
     docs, labels = (queries.table(spark, str(sample_tables / "sf0.1"), name) for name in ("documents", "labels"))
     scores = queries.toxicity_chain(docs, labels.where("doc_id % 4 != 0")).score(docs)
     truth, found = np.array(rows_of(scores.join(labels.where("doc_id % 4 = 0"), "doc_id"), "toxic", "p_toxic")).T
-    assert ((found >= 0.5) == truth).mean() > 0.96 and (found[truth == 0] >= 0.5).mean() < 0.01
+    rejected = found >= toxicity.THRESHOLD
+    assert (rejected == truth).mean() > 0.96 and rejected[truth == 0].mean() < 0.01
 
 
 def test_leaks_are_those_of_exact_containment(spark, tables_dir):
