@@ -126,7 +126,7 @@ class _Search:
         components = graph.connected_components(self._verified(self._pairs_with_centres()))
         members, count = self._scratch.keep(_undecided(self._by_rare_shingles(components))), _PIVOT_GROWTH
         while members.count():
-            sized = keyed.lookup(members, members.groupBy("label").count(), ["label"], "inner")
+            sized = keyed.lookup(keyed.never_broadcast(members), members.groupBy("label").count(), ["label"], "inner")
             ranked = sized.selectExpr(*members.columns, "struct(count, -room, node) AS turn")
             pivots = self._scratch.keep(keyed.top(ranked, ["bucket"], ["turn"], count, "place"))
             links = self._verified(self._pairs(ranked, pivots).distinct())
