@@ -88,10 +88,10 @@ def fit(
     summed over them; copies of a text count once. A null label is unknown for its category alone, of conflicting
     labels 1 wins, and a label without a document is ignored. A category with no positive example is never predicted.
     """
-    sample = _sample(docs, labels, categories, max_examples, max_sample_terms)
-    examples = Examples(sample["terms"].combine_chunks(), terms_per_category)
-    targets = [sample[f"label_{place}"].to_numpy() for place in range(len(categories))]
-    return Chain(list(categories), fit_links(examples, _base_context(sample["length"].to_numpy()), targets, folds))
+    links = _fit_sample(_sample(docs, labels, categories, max_examples, max_sample_terms), terms_per_category, folds)
+    # Arrow would hold on to the sample's memory for as long as the process lives.
+    pa.default_memory_pool().release_unused()
+    return Chain(list(categories), links)
 
 
 class Examples:
@@ -108,9 +108,9 @@ class Examples:
         """A model of the examples whose target is not NaN. Its terms are chosen from these alone."""
         known = ~np.isnan(targets)
         terms = arrays.KeySet(np.sort(self._telling_terms(targets == 1, targets == 0)))
-        features = np.zeros((len(targets), len(terms.keys)))
-        features[_presence(terms, self.hashes, self.offsets)] = 1
-        weights = _logistic_regression(np.hstack([features, context])[known], targets[known], len(terms.keys))
+        features = np.zeros((len(targets), len(terms.keys)), bool)
+        features[_presence(terms, self.hashes, self.offsets)] = True
+        weights = _logistic_regression(np.hstack([features[known], context[known]]), targets[known], len(terms.keys))
         return Link(terms, *np.split(weights, [len(terms.keys)]))
 
     def _telling_terms(self, positive: np.ndarray, negative: np.ndarray) -> np.ndarray:
@@ -149,6 +149,12 @@ def out_of_fold(examples: Examples, context: np.ndarray, targets: np.ndarray, fo
     return predictions
 
 
+def _fit_sample(sample: pa.Table, terms_per_category: int, folds: int) -> list[Link]:
+    targets = [sample[name].to_numpy() for name in sample.column_names if name.startswith("label_")]
+    context = _base_context(sample["length"].to_numpy())
+    return fit_links(Examples(sample["terms"].combine_chunks(), terms_per_category), context, targets, folds)
+
+
 def _sample(
     docs: DataFrame, labels: DataFrame, categories: Sequence[str], max_examples: int, max_terms: int
 ) -> pa.Table:
