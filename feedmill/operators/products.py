@@ -49,6 +49,11 @@ def daily_catalog(products: DataFrame, values: Sequence[str] = PRICING) -> DataF
     return keyed.latest(products.where("has_sku"), ["feed_date", "sku"], values, listings="count(*)")
 
 
+def current(parsed: DataFrame) -> DataFrame:
+    """The last listing of every SKU, valid or not."""
+    return keyed.latest(with_details(parsed).where("has_sku"), ["sku"], [*DETAILS, "description"])
+
+
 def upsert(store: DataFrame, listings: DataFrame, channel: str) -> DataFrame:
     """The product store with each SKU's entry replaced by the last of its listings ``with_details``, valid or not."""
     values = [*DETAILS, "description"]
