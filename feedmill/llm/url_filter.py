@@ -1,7 +1,8 @@
 """Allowing or blocking URLs: by rule where one fits, else by logistic regression on hashed character n-grams.
 
-Everything here is a built-in Spark expression. The rules and the weights are literals of the plan, so judging is one
-projection, with no join and no shuffle, whatever share of the URLs one host has.
+Everything here is a built-in Spark expression. The weights and a short list of rules are literals of the plan, so
+judging is one projection, with no join and no shuffle, whatever share of the URLs one host has. A blocklist of any
+length is given as a table instead, and is met by equi-joins on each URL's parent domains and path prefixes.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,6 +13,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.operators import keyed
+
 ALLOW = "allow"
 BLOCK = "block"
 
@@ -96,7 +99,12 @@ def fit(
 
 
 def judge(
-    pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), *, key: str = "page_id", threshold: float = 0.5
+    pages: DataFrame,
+    model: UrlModel,
+    rules: Sequence[Rule] | DataFrame = (),
+    *,
+    key: str = "page_id",
+    threshold: float = 0.5,
 ) -> DataFrame:
     """The ``key`` and ``host, path, rule, verdict, probability`` for every row's ``url``.
 
@@ -104,11 +112,15 @@ def judge(
     probability is above the threshold. A URL that is null or lacks ``://`` has an empty host and path, which the model
     judges like any other. A URL of any length is read whole. Repeated rows each get a row, other columns are ignored,
     and an empty table gives no rows.
+
+    Give more than a few hundred ``rules`` as a table of ``verdict, host, path``. Its rows with a null are ignored.
     """
     parts = pages.select(F.col(key).alias("key"), *host_and_path("url"))
-    scored = model.hashing.features(parts).withColumns(
-        {"probability": model.probability(F.col("grams")), "fitting": _longest_fitting(rules)}
-    )
+    if isinstance(rules, DataFrame):
+        ruled = keyed.lookup(parts, _longest_listed(parts, rules), ["host", "path"])
+    else:
+        ruled = parts.withColumn("fitting", _longest_fitting(rules))
+    scored = model.hashing.features(ruled).withColumn("probability", model.probability(F.col("grams")))
     learned = F.when(F.col("probability") > threshold, BLOCK).otherwise(ALLOW)
     verdict = F.coalesce("fitting.verdict", learned).alias("verdict")
     return scored.select(F.col("key").alias(key), "host", "path", "fitting.rule", verdict, "probability")
@@ -129,6 +141,27 @@ def _longest_fitting(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*map(outcome, longest_first), F.lit(None).cast("struct<rule string, verdict string>"))
 
 
+def _longest_listed(parts: DataFrame, rules: DataFrame) -> DataFrame:
+    """``host, path, fitting`` for each distinct URL that some rule of the table fits.
+
+    A URL asks for one prefix per path length that its domain's rules have, so it is not paired with all of them.
+    """
+    listed = rules.selectExpr("host AS domain", "path AS prefix", "verdict").dropna().distinct()
+    lengths = listed.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    parents = "transform(sequence(1, size(split(host, '[.]'))), labels -> substring_index(host, '.', -labels))"
+    domains = parts.select("host", "path").distinct().selectExpr("*", f"explode({parents}) AS domain")
+    prefixes = "transform(filter(lengths, size -> size <= length(path)), size -> left(path, size))"
+    asked = keyed.lookup(keyed.never_broadcast(domains), lengths, ["domain"], "inner").selectExpr(
+        "host", "path", "domain", f"explode({prefixes}) AS prefix"
+    )
+    precedence = f"struct(-length(domain || prefix), verdict != '{BLOCK}', verdict, domain)"
+    return (
+        keyed.lookup(keyed.never_broadcast(asked), listed, ["domain", "prefix"], "inner")
+        .groupBy("host", "path")
+        .agg(F.expr(f"min_by(struct(domain || prefix AS rule, verdict), {precedence}) AS fitting"))
+    )
+
+
 def _scale(grams: Column) -> Column:
     return 1 / F.sqrt(F.greatest(F.size(grams), F.lit(1)))
 

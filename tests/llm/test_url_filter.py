@@ -12,6 +12,7 @@ from tests.llm.corpus import documents
 
 PAGES = "page_id bigint, url string"
 LABELLED = "url string, unwanted boolean"
+LISTED = "verdict string, host string, path string"
 RULES = [
     Rule(ALLOW, "test"),
     Rule(BLOCK, "shop.test", "/en/"),
@@ -58,6 +59,30 @@ def test_hosts_paths_and_the_longest_rule(spark, model):
     assert [row[1:5] for row in rows_of(judged)] == list(cases.values())
 
 
+def test_a_table_of_rules_decides_as_the_same_list_does(spark, model):
+    rng = random.Random(0)
+
+    def address() -> tuple[str, str]:
+        host = ".".join(rng.choices(["a", "b", "ab", ""], k=rng.randint(1, 3)))
+        return host, "".join(rng.choices(["/", "/é", "/x/"], k=rng.randint(0, 3)))
+
+    rules = [*RULES, *(Rule(rng.choice([ALLOW, BLOCK]), *address()) for _ in range(25))]
+    urls = [None, "", "https://twice.test/", *("http://" + "".join(address()) for _ in range(400))]
+    pages = documents(spark, [*enumerate(urls), (2, urls[2]), (None, urls[2])], PAGES)
+    listed = documents(spark, [*map(tuple, rules * 2), (BLOCK, None, "/"), (None, "a", ""), (BLOCK, "b", None)], LISTED)
+
+    expected = rows_of(url_filter.judge(pages, model, rules))
+    assert len({row[3] for row in expected}) > 12
+    assert rows_of(url_filter.judge(pages, model, listed)) == expected
+
+
+def test_a_host_with_many_rules_and_many_pages(spark, model):
+    listed = spark.range(0, 9000, 3).selectExpr("'block' AS verdict", "'tube.test' AS host", "'/' || id || '/' AS path")
+    pages = spark.range(9000).selectExpr("id AS page_id", "'https://m.tube.test/' || id || '/clip' AS url")
+    judged = url_filter.judge(pages, model, listed).where("rule IS NOT NULL")
+    assert rows_of(judged, "page_id", "rule") == [(number, f"tube.test/{number}/") for number in range(0, 9000, 3)]
+
+
 def test_odd_urls_get_a_verdict(spark, model):
     long = "https://news.example/" + "é/" * 100_000
     rows = [(1, None), (1, None), (2, ""), (None, "shop.test/en/"), (3, long + "news/"), (4, long + "warez")]
@@ -76,4 +101,5 @@ def test_judging_is_one_projection_in_the_jvm(spark, model, capsys):
 def test_empty_tables(spark):
     untrained = url_filter.fit(frame(spark, [], LABELLED))
     assert url_filter.judge(documents(spark, [], PAGES), untrained).collect() == []
+    assert url_filter.judge(documents(spark, [(1, None)], PAGES), untrained, frame(spark, [], LISTED)).count() == 1
     assert url_filter.judge(documents(spark, [(1, site(1)[0])], PAGES), untrained).first()[-2:] == (ALLOW, 0.5)
