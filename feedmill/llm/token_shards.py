@@ -131,8 +131,11 @@ def write(docs: DataFrame, folder: str, encoder: Encoder, *, keys_per_part: int
     rows = docs.select(F.col("doc_id").cast("long"), texts.readable("text").alias("text"))
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
+    def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _write_shard(batches, uri, TaskContext.get().partitionId(), shared.value, id_type)
+
     with Scratch(spark) as scratch:
-        places = scratch.keep(ordered.mapInArrow(lambda rows: _write_shard(rows, uri, shared.value, id_type), _PLACES))
+        places = scratch.keep(ordered.mapInArrow(write_range, _PLACES))
         shards = places.groupBy("shard").agg(F.sum("n_tokens").alias("shard_tokens"))
         first_token = F.sum("shard_tokens").over(Window.orderBy("shard")) - F.col("shard_tokens")
         shards.withColumn("first_token", first_token).write.parquet(f"{folder}/manifest")
@@ -145,11 +148,11 @@ def write(docs: DataFrame, folder: str, encoder: Encoder, *, keys_per_part: int
 
 
 def _write_shard(
-    batches: Iterator[pa.RecordBatch], uri: str, encoder: Encoder, id_type: str
+    batches: Iterator[pa.RecordBatch], uri: str, shard: int, encoder: Encoder, id_type: str
 ) -> Iterator[pa.RecordBatch]:
     if (first := next(batches, None)) is None:
         return
-    shard, written = TaskContext.get().partitionId(), 0
+    written = 0
     with _replacing(_shard_file(uri, shard)) as file:
         for batch in chain([first], batches):
             for piece in texts.pieces(batch["text"], _ENCODED_AT_ONCE_BYTES):
@@ -226,10 +229,16 @@ def _opened(uri: str) -> pa.NativeFile:
 
 @contextmanager
 def _replacing(uri: str) -> Iterator[pa.NativeFile]:
+    """A file that takes its name only once it is whole. An attempt that fails or is cancelled leaves nothing."""
     file_system, path = FileSystem.from_uri(uri)
     folder, _, name = path.rpartition("/")
     unfinished = f"{folder}/.{name}.{uuid.uuid4().hex}"
     file_system.create_dir(folder)
-    with file_system.open_output_stream(unfinished) as file:
-        yield file
+    file = file_system.open_output_stream(unfinished)
+    try:
+        with file:
+            yield file
+    except BaseException:
+        file_system.delete_file(unfinished)
+        raise
     file_system.move(unfinished, path)

@@ -115,6 +115,24 @@ def test_one_document_takes_a_few_small_reads(shards, plain_ids, monkeypatch):
     assert [ids.tolist() for ids in shards.get(None)] == [plain_ids("no id")] and shards.get(8) == []
 
 
+def test_an_attempt_that_fails_or_is_cancelled_leaves_the_finished_shard_alone(tmp_path, encoder, plain_ids):
+    batch = pa.record_batch({"doc_id": [1], "text": ["some words"]})
+
+    def attempt(batches):
+        return token_shards._write_shard(iter(batches), tmp_path.as_uri(), 0, encoder, "<u2")
+
+    def broken_off():
+        yield from [batch, batch]
+        raise ConnectionError
+
+    list(attempt([batch]))
+    with pytest.raises(ConnectionError):
+        list(attempt(broken_off()))
+    next(cancelled := attempt([batch, batch]))
+    cancelled.close()
+    assert [np.fromfile(file, "<u2").tolist() for file in (tmp_path / "shards").iterdir()] == [plain_ids("some words")]
+
+
 def test_an_output_is_never_overwritten(spark, shards, encoder):
     with pytest.raises(FileExistsError):
         token_shards.write(documents(spark, ROWS[:1]), shards.folder, encoder)
