@@ -1,4 +1,6 @@
-"""The standard wordings of common licences and their one-line notices, by SPDX identifier."""
+"""The full texts, headers and one-line notices of common licences, by SPDX identifier."""
+
+from importlib import resources
 
 # Not a licence: a text that only reserves its rights.
 RESERVED = "LicenseRef-All-Rights-Reserved"
@@ -101,8 +103,16 @@ WORDINGS = {
     "AGPL-3.0": _GNU.format(name="GNU Affero General Public License", version="3"),
 }
 
+# The long licences as licence files hold them. Superseded versions are here so as not to pass for their successors.
+FULL_TEXTS = {
+    file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+    for file in sorted((resources.files(__package__) / "license_texts").iterdir(), key=lambda file: file.name)
+    if file.name.endswith(".txt")
+}
+
 TEMPLATES = (
     *WORDINGS.items(),
+    *FULL_TEXTS.items(),
     *((spdx, f"Licensed under the {name}") for spdx, names in _NAMES.items() for name in names),
     *((spdx, f"This work is released under the {name}") for spdx, names in _NAMES.items() for name in names),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),

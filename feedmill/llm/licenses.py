@@ -28,6 +28,8 @@ _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w.-]*|\.(txt|md|rst|lesse
 _CUE = re.compile(_CUES, re.IGNORECASE)
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
 _LONGEST_GAP_LINES = 4
+# About half the cues of the LGPL 3, which has the fewest among the long licences.
+_FEWEST_CUES_OF_FULL_TEXT = 16
 
 
 def scan(
@@ -102,10 +104,15 @@ def best_templates(notices: DataFrame, templates: Sequence[tuple[str, str]]) ->
 
 
 def find_notices(text: str) -> list[str]:
-    """The passages that may state a licence: each run of lines with legal wording, and each such sentence alone."""
+    """The passages that may state a licence: each run of lines with legal wording, and each such sentence alone.
+
+    A long licence falls into many runs, so where there is enough such wording, its whole span is a passage too.
+    """
     lines = text.splitlines()
     cued = np.array([number for number, line in enumerate(lines) if _CUE.search(line)], np.int64)
     runs = np.split(cued, np.flatnonzero(np.diff(cued) > _LONGEST_GAP_LINES) + 1)
+    if sum(len(_CUE.findall(lines[number])) for number in cued) >= _FEWEST_CUES_OF_FULL_TEXT:
+        runs.append(cued)
     blocks = ("\n".join(lines[run[0] : run[-1] + 1]) for run in runs if len(run))
     sentences = (part for number in cued for part in _SENTENCE_END.split(lines[number]) if _CUE.search(part))
     return sorted({*blocks, *sentences})
@@ -148,8 +155,12 @@ def _term_frequencies(rows: DataFrame, *owner: str) -> DataFrame:
 
 
 def _governing_files(judged: DataFrame) -> DataFrame:
-    """For each ``directory`` below a licence file, the nearest such; of several in one directory, the best match."""
-    best = "min(struct(-coalesce(similarity, 0), path, license, similarity)) AS governing"
+    """For each ``directory`` below a licence file, the nearest such; of several in one directory, the best match.
+
+    The LGPL in ``COPYING.LESSER`` goes first, as it amends the GPL that is shipped beside it.
+    """
+    amends = "license LIKE 'LGPL-%' AND path ILIKE '%.lesser'"
+    best = f"min(struct(NOT ({amends}), -coalesce(similarity, 0), path, license, similarity)) AS governing"
     licensed = judged.where("is_license_file").groupBy(F.col("directory").alias("ancestor")).agg(F.expr(best))
     prefixes = "transform(sequence(0, size(directory)), depth -> slice(directory, 1, depth))"
     directories = judged.select("directory").where("directory IS NOT NULL").distinct()

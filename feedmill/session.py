@@ -52,8 +52,8 @@ def ship_package(spark: SparkSession) -> None:
         if package.is_dir() and not archive.exists():
             archive.parent.mkdir(exist_ok=True)
             with zipfile.ZipFile(archive, "w", strict_timestamps=False) as sources:
-                for module in package.rglob("*.py"):
-                    sources.write(module, module.relative_to(package.parent))
+                for file in (*package.rglob("*.py"), *package.rglob("*.txt")):
+                    sources.write(file, file.relative_to(package.parent))
             spark.sparkContext.addPyFile(str(archive))
 
 

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from feedmill.llm import licenses
-from feedmill.llm.license_templates import RESERVED, TEMPLATES, WORDINGS
+from feedmill.llm.license_templates import FULL_TEXTS, RESERVED, TEMPLATES, WORDINGS
 from feedmill.llm.licenses import UNRECOGNIZED
 from tests.builders import frame, rows_of
 from tests.llm.corpus import documents, prose
@@ -80,6 +80,28 @@ def test_the_nearest_licence_file_governs(spark):
     assert scan(spark, files) == [file[2:] for file in files]
 
 
+def test_full_texts_keep_their_version_and_pass_it_on(spark):
+    assert {"Apache-2.0", "MPL-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0"} <= set(FULL_TEXTS)
+    files = []
+    for name, text in FULL_TEXTS.items():
+        without_appendix = text.partition("END OF TERMS AND CONDITIONS")[0]
+        rewrapped = textwrap.fill(f"Copyright 2020 Voss Ltd. All rights reserved. {text}", 100)
+        for form, copy in enumerate([text, without_appendix, rewrapped]):
+            path = f"{name}/{form}/COPYING"
+            files += [(path, copy, name, None), (f"{name}/{form}/src/a.c", "code", name, path)]
+    assert scan(spark, files) == [file[2:] for file in files]
+
+
+def test_full_texts_are_recognized_in_files_of_any_name(spark):
+    files = [("manual.txt", f"{prose(300, 1)}\n{text}\n{prose(300, 2)}") for text in FULL_TEXTS.values()]
+    assert scan(spark, files) == [(name, None) for name in FULL_TEXTS]
+
+
+def test_the_lesser_licence_governs_beside_the_general_one(spark):
+    files = [("COPYING", FULL_TEXTS["GPL-3.0"]), ("COPYING.LESSER", FULL_TEXTS["LGPL-3.0"]), ("a.c", "code")]
+    assert scan(spark, files) == [("GPL-3.0", None), ("LGPL-3.0", None), ("LGPL-3.0", "COPYING.LESSER")]
+
+
 def test_repeated_rows_and_null_keys_each_get_a_row(spark):
     files = [(None, "x/LICENSE", WORDINGS["ISC"])] * 2 + [(1, "x/a", "")] * 2
     scanned = licenses.scan(documents(spark, files, FILES))
