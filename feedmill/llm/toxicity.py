@@ -5,7 +5,7 @@ of the categories before it. A later model is trained on out-of-fold predictions
 imperfect as those it will get in use. Training takes a bounded sample; scoring reads every whole text, unshuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +23,8 @@ THRESHOLD = 0.3
 _NEWTON_STEPS = 40
 _RIDGE = 0.02
 _LASSO = 0.1
+# The log-likelihood ratio that chance exceeds once in a thousand: half the chi-squared value of 10.83.
+_MIN_EVIDENCE = 5.41
 
 
 @dataclass(frozen=True)
@@ -79,7 +81,6 @@ def fit(
     *,
     max_examples: int = 12_000,
     max_sample_terms: int = 4_000_000,
-    terms_per_category: int = 256,
     folds: int = 3,
 ) -> Chain:
     """Train on ``labels``, which has ``doc_id`` and a 0/1 column for each of the ``categories``, in chain order.
@@ -87,8 +88,11 @@ def fit(
     The sample is the labelled documents in hash order, up to ``max_examples`` and ``max_sample_terms`` distinct terms
     summed over them; copies of a text count once. A null label is unknown for its category alone, of conflicting
     labels 1 wins, and a label without a document is ignored. A category with no positive example is never predicted.
+
+    A category's model has any number of terms: all that occur in two or more positive examples and either in no
+    negative one or significantly more often in the positive ones. A lasso weighs them; other terms weigh nothing.
     """
-    links = _fit_sample(_sample(docs, labels, categories, max_examples, max_sample_terms), terms_per_category, folds)
+    links = _fit_sample(_sample(docs, labels, categories, max_examples, max_sample_terms), folds)
     # Arrow would hold on to the sample's memory for as long as the process lives.
     pa.default_memory_pool().release_unused()
     return Chain(list(categories), links)
@@ -97,24 +101,23 @@ def fit(
 class Examples:
     """The distinct term hashes of each training text."""
 
-    def __init__(self, term_lists: pa.ListArray, terms_per_category: int):
+    def __init__(self, term_lists: pa.ListArray):
         self.hashes = term_lists.flatten().to_numpy().view(np.uint64)
         self.offsets = arrays.offsets_of(term_lists.value_lengths().to_numpy())
         coded = pc.dictionary_encode(self.hashes)
         self._vocabulary, self._codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()
-        self._terms_per_category = terms_per_category
 
     def fit(self, context: np.ndarray, targets: np.ndarray) -> Link:
         """A model of the examples whose target is not NaN. Its terms are chosen from these alone."""
         known = ~np.isnan(targets)
         terms = arrays.KeySet(np.sort(self._telling_terms(targets == 1, targets == 0)))
-        features = np.zeros((len(targets), len(terms.keys)), bool)
-        features[_presence(terms, self.hashes, self.offsets)] = True
-        weights = _logistic_regression(np.hstack([features[known], context[known]]), targets[known], len(terms.keys))
-        return Link(terms, *np.split(weights, [len(terms.keys)]))
+        rows, columns = _presence(terms, self.hashes, self.offsets)
+        used, places = known[rows], np.cumsum(known) - 1
+        features = _Features(places[rows[used]], columns[used], len(terms.keys), context[known])
+        return Link(terms, *np.split(_logistic_regression(features, targets[known]), [len(terms.keys)]))
 
     def _telling_terms(self, positive: np.ndarray, negative: np.ndarray) -> np.ndarray:
-        """The terms that are over-represented in the positive examples, by their binomial log-likelihood ratio."""
+        """The terms that recur in positive examples alone, or beyond chance by their binomial likelihood ratio."""
         if not positive.any() or not negative.any():
             return self._vocabulary[:0]
         hits, misses = (
@@ -126,8 +129,7 @@ class Examples:
         hits, misses = hits[raised], misses[raised]
         rate = hits / (hits + misses + 1e-9)
         evidence = hits * np.log(rate / prior) + misses * np.log((1 - rate) / (1 - prior))
-        terms = self._vocabulary[raised]
-        return terms[np.lexsort((terms, -evidence))[: self._terms_per_category]]
+        return self._vocabulary[raised[(evidence >= _MIN_EVIDENCE) | (misses == 0)]]
 
 
 def fit_links(examples: Examples, context: np.ndarray, targets: Sequence[np.ndarray], folds: int) -> list[Link]:
@@ -149,10 +151,10 @@ def out_of_fold(examples: Examples, context: np.ndarray, targets: np.ndarray, fo
     return predictions
 
 
-def _fit_sample(sample: pa.Table, terms_per_category: int, folds: int) -> list[Link]:
+def _fit_sample(sample: pa.Table, folds: int) -> list[Link]:
     targets = [sample[name].to_numpy() for name in sample.column_names if name.startswith("label_")]
     context = _base_context(sample["length"].to_numpy())
-    return fit_links(Examples(sample["terms"].combine_chunks(), terms_per_category), context, targets, folds)
+    return fit_links(Examples(sample["terms"].combine_chunks()), context, targets, folds)
 
 
 def _sample(
@@ -205,22 +207,59 @@ def _presence(terms: arrays.KeySet, hashes: np.ndarray, offsets: np.ndarray) ->
     return np.divmod(np.unique(rows * width + columns), width)
 
 
-def _logistic_regression(features: np.ndarray, targets: np.ndarray, n_terms: int) -> np.ndarray:
+@dataclass(frozen=True)
+class _Features:
+    """A matrix of ``n_terms`` sparse columns, which are 1 at ``rows, columns``, and then the dense ``context``."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    n_terms: int
+    context: np.ndarray
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, weights[self.columns], len(self.context)) + self.context @ weights[self.n_terms :]
+
+    def column_sums(self, row_weights: np.ndarray, power: int = 1) -> np.ndarray:
+        of_terms = np.bincount(self.columns, row_weights[self.rows], self.n_terms)
+        return np.concatenate([of_terms, row_weights @ self.context**power])
+
+
+def _logistic_regression(features: _Features, targets: np.ndarray) -> np.ndarray:
     """Damped Newton steps. The terms' lasso penalty is met by reweighting a ridge; the bias comes after the terms."""
-    prior = np.zeros(features.shape[1])
+    n_terms = features.n_terms
+    prior = np.zeros(n_terms + features.context.shape[1])
     prior[n_terms] = np.log((targets.sum() + 0.01) / (len(targets) - targets.sum() + 1))
     weights, penalty = prior.copy(), np.full(len(prior), _RIDGE)
     for step in range(_NEWTON_STEPS):
         penalty[:n_terms] = _RIDGE + _LASSO / (np.abs(weights[:n_terms]) + max(0.7**step, 0.01))
-        predicted = _sigmoid(features @ weights)
-        scaled = features * np.sqrt(predicted * (1 - predicted))[:, None]
-        slope = features.T @ (predicted - targets) + penalty * (weights - prior)
-        change = np.linalg.solve(scaled.T @ scaled + np.diag(penalty), slope)
+        predicted = _sigmoid(features.times(weights))
+        variances = predicted * (1 - predicted)
+        change = _conjugate_gradients(
+            lambda vector: features.column_sums(variances * features.times(vector)) + penalty * vector,
+            features.column_sums(variances, power=2) + penalty,
+            features.column_sums(predicted - targets) + penalty * (weights - prior),
+        )
         weights -= change / max(1, np.abs(change).max() / 2)
         if np.abs(change).max() < 0.02:
             break
     return weights
 
 
+def _conjugate_gradients(
+    times: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, wanted: np.ndarray
+) -> np.ndarray:
+    """Solve ``times(x) = wanted`` for a positive definite matrix with this ``diagonal``, which is never built."""
+    solution, residual, direction = np.zeros(len(wanted)), wanted.copy(), wanted / diagonal
+    error = first_error = (residual * direction).sum()
+    while error > 1e-6 * first_error:
+        image = times(direction)
+        length = error / (direction * image).sum()
+        solution += length * direction
+        residual -= length * image
+        last_error, error = error, (residual**2 / diagonal).sum()
+        direction = residual / diagonal + error / last_error * direction
+    return solution
+
+
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)

@@ -47,13 +47,23 @@ def test_out_of_fold_predictions_do_not_know_their_own_label():
     # Pairs of examples in one fold share a term and a random label: it can be memorized, but not predicted.
     pair = np.arange(240) % 120
     targets = np.random.default_rng(0).integers(0, 2, 120).astype(float)[pair]
-    examples, context = toxicity.Examples(pa.array(pair[:, None].tolist()), 256), np.ones((240, 1))
+    examples, context = toxicity.Examples(pa.array(pair[:, None].tolist())), np.ones((240, 1))
     memorized = examples.fit(context, targets).predict(examples.hashes, examples.offsets, context)
     predicted = toxicity.out_of_fold(examples, context, targets, 3)
     assert memorized[targets == 1].min() > 0.5 > memorized[targets == 0].max()
     assert predicted[targets == 1].mean() < predicted[targets == 0].mean() + 0.01
 
 
+def test_every_offensive_word_is_learned_however_many_there_are(spark):
+    insults = [f"grobl{kind}" for kind in range(600)]
+    cases = [(word, 1) for word in insults * 6] + [("hello", 0), ("thanks", 0)] * 4000
+    docs = documents(spark, [(number, f"{prose(12, number, 800)} {word}") for number, (word, _) in enumerate(cases)])
+    labels = frame(spark, [(number, label) for number, (_, label) in enumerate(cases)], "doc_id bigint, insult int")
+    unseen = [(number, f"{prose(12, 20_000 + number, 800)} {word}") for number, word in enumerate(insults + ["hello"])]
+    kept = toxicity.fit(docs, labels, ["insult"]).keep_clean(documents(spark, unseen), "insult")
+    assert rows_of(kept, "doc_id") == [(len(insults),)]
+
+
 def test_whole_texts_are_read_and_clean_rows_stay_whole(spark, chain):
     long = prose(200_000, 1, 800)
     rows = [(1, None), (2, ""), (3, "w1"), (3, "w1"), (4, long), (5, f"{long} grobl1! GROBL2! grobl3!"), (None, "w2")]
