@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from feedmill.operators import keyed
 from feedmill.session import build_session
 from feedmill.sources.lake import Lake, Roots
 from tests import odd_tables
@@ -49,3 +50,17 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, Roots.under(str(tmp_path)))
+
+
+@pytest.fixture
+def joined_sales(monkeypatch) -> list:
+    """Every table of sales that is handed to a lookup while the test runs."""
+    lookup, seen = keyed.lookup, []
+
+    def noting(rows, *arguments):
+        if {"customer_id", "sku"} <= set(rows.columns):
+            seen.append(rows)
+        return lookup(rows, *arguments)
+
+    monkeypatch.setattr(keyed, "lookup", noting)
+    return seen

@@ -296,3 +296,11 @@ def test_scrub_reaches_compacted_hours(spark, lake, tmp_path):
 def test_query_command_saves_its_result(spark, small_dir, tmp_path):
     cli.main(["query", "available_dates", "--tables", small_dir, "--save", str(tmp_path / "dates")])
     assert spark.read.parquet(str(tmp_path / "dates")).columns == ["feed_date", "date_no", "files"]
+
+
+def test_sales_meet_prices_and_customers_without_their_parsed_records(spark, lake, joined_sales):
+    loads.process_transactions(spark, prepare(lake).roots)
+    assert sale_ids(lake.roots.output) == ["t1", "t3", "t5"]
+    assert len(joined_sales) == 2
+    for sales in joined_sales:
+        assert "line_text" not in sales.columns and "variant" not in sales.schema.simpleString()
