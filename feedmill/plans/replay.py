@@ -11,7 +11,7 @@ from feedmill.datasets import TRANSACTIONS
 from feedmill.functions import money, times
 from feedmill.operators import keyed, records, transactions
 from feedmill.sources.lake import Lake
-from feedmill.sources.scratch import Scratch, checkpointed
+from feedmill.sources.scratch import JSON_CODEC, Scratch, checkpointed
 
 _RELEASED_TAG = "_released"
 
@@ -24,7 +24,7 @@ def replay_quarantine(lake: Lake, checked_products: DataFrame) -> DataFrame:
     """
     output, quarantine = lake.zones(TRANSACTIONS)
     line = ["line_text", "arrival", *quarantine.folder_keys]
-    with Scratch(lake.spark) as scratch:
+    with Scratch(lake.spark, JSON_CODEC) as scratch:
         held = scratch.keep(_with_cost_flag(transactions.as_written(quarantine.read())).drop("record", "given"))
         verdicts = scratch.keep(recheck(held.where("held_for_cost"), checked_products))
         released = verdicts.where("released")

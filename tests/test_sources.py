@@ -4,6 +4,7 @@ import random
 from datetime import UTC, date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from feedmill.sources.files import Location
 from feedmill.sources.landing import InputRoot, Period
 from feedmill.sources.replaceable import ReplaceableTable
 from feedmill.sources.results import StatisticsTable
-from feedmill.sources.scratch import Scratch, checkpointed, leaving_only_its_result, shared_folder
+from feedmill.sources.scratch import JSON_CODEC, Scratch, checkpointed, leaving_only_its_result, shared_folder
 from feedmill.sources.zones import OUTPUT, Zone
 from tests.builders import everything_stored, frame, land, rows_of
 
@@ -169,3 +170,16 @@ def test_kafka_columns_map_to_the_log_and_back(spark):
 
     outgoing = frame(spark, [(2, "k", "late"), (1, "k", "early")], "position bigint, msg_key string, msg_value string")
     assert brokers.to_kafka("products", outgoing).collect() == [(b"k", b"early"), (b"k", b"late")]
+
+
+def test_json_working_tables_and_log_segments_are_packed_tightly(spark, tmp_path):
+    def codecs(table) -> set[str]:
+        files = (pq.read_metadata(uri.removeprefix("file:").replace("///", "/")) for uri in table.inputFiles())
+        return {file.row_group(0).column(0).compression for file in files if file.num_rows}
+
+    rows = spark.range(100).selectExpr("to_json(struct(id)) AS line_text")
+    log = brokers.SegmentLog(spark, str(tmp_path), "line_text string")
+    log.add(rows)
+    log.append(rows, ["line_text"])
+    with Scratch(spark, JSON_CODEC) as scratch:
+        assert codecs(scratch.keep(rows)) == codecs(log.read()) == {"ZSTD"}
