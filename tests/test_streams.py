@@ -303,3 +303,12 @@ def test_file_collector_reads_only_what_landed_since(spark, lake, folder):
     assert rows_of(ledger, "dataset", "feed_hour", "line_count", "malformed") == expected
     assert rows_of(job.unreadable()) == [(PRODUCTS, "manual/products.json.gz")]
     assert rows_of(job.records(PRODUCTS).selectExpr("string(record.colour)")) == [(None,), ("red",)]
+
+
+def test_a_batch_normalizes_its_sales_once_for_all_lookups(spark, lake, feed, tmp_path, joined_sales, capsys):
+    deliveries = [message(PRODUCTS, 0, product("K", 5)), message(TRANSACTIONS, 1, sale("t1", total_cost=4))]
+    counted = feed(Ingest(spark, lake.roots, str(tmp_path / "job")), deliveries)
+    assert rows_of(counted, "topic", "rejected") == [(PRODUCTS, 0), (TRANSACTIONS, 1)]
+    assert not [sales for sales in joined_sales if "variant" in sales.schema.simpleString()]
+    joined_sales[0].explain()
+    assert "variant" not in capsys.readouterr().out
