@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.operators import keyed
+from feedmill.plans import publish
 from feedmill.queries.catalog import all_queries
 from feedmill.session import overridden
 
@@ -84,3 +85,18 @@ def test_metric_filter_reaches_the_scan(spark, small_dir, plan_of):
 
 def test_top_lists_are_trimmed_before_the_shuffle(spark, small_dir, plan_of):
     assert "row_number(), 10, Partial" in plan_of(QUERIES["top_products_daily"](spark, small_dir))
+
+
+def test_a_large_log_is_traced_back_to_its_files_without_a_shuffle(spark, plan_of):
+    log = spark.range(5000).selectExpr(
+        "'products' AS topic",
+        "0L AS msg_partition",
+        "id AS msg_offset",
+        "timestamp_seconds(id) AS msg_time",
+        "binary(string(id)) AS msg_key",
+        "binary(to_json(named_struct('_source_file', concat('file-', id div 2500)))) AS msg_value",
+    )
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        traced = publish.published(log)
+        assert "hashpartitioning" not in plan_of(traced)
+        assert traced.where("record_pos = msg_key % 2500").count() == 5000
