@@ -9,8 +9,9 @@ members are not all paired up, since only a pair from two different classes can
 3. Buckets that still span several classes come from shared boilerplate, or from copies that have drifted too far.
    Their texts are dealt into finer buckets by an exact prefix filter: two texts can only be alike if they share one
    of the rarest fifth of their shingles (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection").
-4. Those are settled by pivots, taken from the smallest classes first and many more in each pass. A pivot is aligned
-   with its bucket's members of other classes and then leaves the bucket.
+4. Those are settled by pivots, many more in each pass. A pivot is aligned with its bucket's members of other classes
+   and then leaves the bucket. The most typical texts of the largest class go first, so that an outlying copy joins
+   its family after a few alignments, and only one that stays apart meets all who could be alike to it.
 """
 
 from collections.abc import Iterator
@@ -127,7 +128,7 @@ class _Search:
         members, count = self._scratch.keep(_undecided(self._by_rare_shingles(components))), _PIVOT_GROWTH
         while members.count():
             sized = keyed.lookup(keyed.never_broadcast(members), members.groupBy("label").count(), ["label"], "inner")
-            ranked = sized.selectExpr(*members.columns, "struct(count, -room, node) AS turn")
+            ranked = sized.selectExpr(*members.columns, "struct(-count, -room, node) AS turn")
             pivots = self._scratch.keep(keyed.top(ranked, ["bucket"], ["turn"], count, "place"))
             links = self._verified(self._pairs(ranked, pivots).distinct())
             components = graph.connected_components(links.union(components.select("node", "component")))

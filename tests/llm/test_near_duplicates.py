@@ -95,6 +95,26 @@ def test_a_large_family_costs_one_alignment_per_member(spark, monkeypatch):
     assert sum(aligned) <= 1.2 * len(rows)
 
 
+def test_outlying_copies_are_not_aligned_with_their_whole_family(spark, monkeypatch):
+    verified, aligned = near_duplicates._Search._verified, []
+
+    def counting(search, pairs):
+        aligned.append(pairs.count())
+        return verified(search, pairs)
+
+    def replaced(original: list[str], places, mark: str) -> list[str]:
+        return [f"{mark}x{place}" if place in places else word for place, word in enumerate(original)]
+
+    monkeypatch.setattr(near_duplicates._Search, "_verified", counting)
+    original = words(104, 1)
+    popular = replaced(original, [10, 20], "popular")
+    family = [replaced(popular, [103], f"copy{number}") for number in range(1500)]
+    outlying = [replaced(original, [40 + number, 65, 90], f"far{number}") for number in range(20)]
+    rows = list(enumerate(map(" ".join, [original, *family, *outlying])))
+    assert {name for _, name in near_duplicates.classify(documents(spark, rows)).collect()} == {0}
+    assert sum(aligned) <= 2 * len(rows)
+
+
 @pytest.fixture(scope="module")
 def odd_docs(spark):
     long = words(150_000, 2)
