@@ -107,9 +107,9 @@ def test_outlying_copies_are_not_aligned_with_their_whole_family(spark, monkeypa
 
     monkeypatch.setattr(near_duplicates._Search, "_verified", counting)
     original = words(104, 1)
-    popular = replaced(original, [10, 20], "popular")
-    family = [replaced(popular, [103], f"copy{number}") for number in range(1500)]
-    outlying = [replaced(original, [40 + number, 65, 90], f"far{number}") for number in range(20)]
+    popular = replaced(original, [10], "popular")
+    family = [replaced(popular if number % 3 else original, [103], f"copy{number}") for number in range(1500)]
+    outlying = [replaced(original, [40 + number, 65, 90, 101], f"far{number}") for number in range(20)]
     rows = list(enumerate(map(" ".join, [original, *family, *outlying])))
     assert {name for _, name in near_duplicates.classify(documents(spark, rows)).collect()} == {0}
     assert sum(aligned) <= 2 * len(rows)
