@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import random
 from pathlib import Path
 
 import pyarrow as pa
@@ -78,3 +79,8 @@ def everything_stored(folder: str | Path) -> str:
     """The content of every Parquet and gzip file below a folder, hidden folders included."""
     tables = [pq.ParquetFile(file).read().to_pylist() for file in Path(folder).rglob("*.parquet")]
     return repr((tables, written_records(folder)))
+
+
+def noise(seed: int, length: int) -> str:
+    """A text that a shuffle cannot compress."""
+    return random.Random(seed).randbytes(length // 2).hex()

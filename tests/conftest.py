@@ -1,10 +1,11 @@
 import os
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
 
 from feedmill.operators import keyed
-from feedmill.session import build_session
+from feedmill.session import build_session, overridden
 from feedmill.sources.lake import Lake, Roots
 from tests import odd_tables
 
@@ -64,3 +65,24 @@ def joined_sales(monkeypatch) -> list:
 
     monkeypatch.setattr(keyed, "lookup", noting)
     return seen
+
+
+@pytest.fixture
+def shuffled_bytes(spark):
+    """Runs an action and gives the size of the shuffle files that it wrote. Only tiny tables count as small."""
+    folders = list(spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for file in (file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[file] = file.stat().st_size
+        return found
+
+    def measure(action) -> int:
+        earlier = sizes()
+        with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+            action()
+        return sum(size for file, size in sizes().items() if file not in earlier)
+
+    return measure
