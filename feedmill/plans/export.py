@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.datasets import CUSTOMERS, TRANSACTIONS
-from feedmill.operators import customers, erasure, keyed, records, transactions
+from feedmill.operators import bitmaps, customers, erasure, keyed, records, transactions
 from feedmill.sources.lake import Lake
-from feedmill.sources.scratch import Scratch, stored
+from feedmill.sources.scratch import JSON_CODEC, Scratch, stored
 
 _PLACE = ("zone", *records.HOUR)
 _SALE = ("transaction_id", "sku", *transactions.AMOUNT_FIELDS)
@@ -44,4 +44,6 @@ def export_subjects(lake: Lake, lookups: DataFrame, path: str | None = None) ->
     everything = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), held)
     everything = everything.select("id", "dataset", *_PLACE, *customers.PERSONAL_FIELDS, *_SALE, "record_json")
     with Scratch(lake.spark) as scratch:
-        return stored(everything.join(scratch.keep(find_subjects(master, lookups)), "id", "left_semi"), path)
+        subjects = scratch.keep(find_subjects(master, lookups))
+        candidates = bitmaps.possibly_among(everything, subjects, ["id"])
+        return stored(candidates.join(subjects, "id", "left_semi"), path, codec=JSON_CODEC)
