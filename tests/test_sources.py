@@ -183,3 +183,18 @@ def test_json_working_tables_and_log_segments_are_packed_tightly(spark, tmp_path
     log.append(rows, ["line_text"])
     with Scratch(spark, JSON_CODEC) as scratch:
         assert codecs(scratch.keep(rows)) == codecs(log.read()) == {"ZSTD"}
+
+
+def test_datasets_are_unpacked_apart_without_sorting_their_lines(spark, lake, monkeypatch):
+    for dataset in ("products", "customers"):
+        land(lake.roots.input, "date=2024-01-10/hour=01", dataset, ["b", dataset])
+    partition_by, sort_keys = DataFrameWriter.partitionBy, []
+    monkeypatch.setattr(
+        DataFrameWriter, "partitionBy", lambda writer, *keys: sort_keys.extend(keys) or partition_by(writer, *keys)
+    )
+    with Scratch(spark) as scratch:
+        lines = lake.input.read(scratch).lines
+        of_products = lines.where("dataset = 'products'")
+        assert rows_of(of_products, "line_no", "line_text") == [(1, "b"), (2, "products")]
+        assert len(of_products.inputFiles()) < len(lines.inputFiles())
+    assert sort_keys == []
