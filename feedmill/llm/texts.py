@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.llm import arrays
+from feedmill.llm import arrays, memory
 from feedmill.session import ship_package
 
 _PIECE_BYTES = 1 << 19
@@ -98,7 +98,9 @@ def per_text(
     """A column computed by a function that takes some ``readable`` texts and gives a value for each."""
 
     def in_pieces(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[piece]) for piece in pieces(texts, size)])
+        values = pa.concat_arrays([function(texts[piece]) for piece in pieces(texts, size)])
+        memory.release_unused()
+        return values
 
     ship_package(SparkSession.active())
     return F.arrow_udf(in_pieces, returns)(readable(text))

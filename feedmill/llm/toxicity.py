@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.llm import arrays, texts
+from feedmill.llm import arrays, memory, texts
 from feedmill.sources.scratch import Scratch
 
 # Below one half, as a toxic document that stays does more harm than a clean one that goes.
@@ -93,8 +93,8 @@ def fit(
     negative one or significantly more often in the positive ones. A lasso weighs them; other terms weigh nothing.
     """
     links = _fit_sample(_sample(docs, labels, categories, max_examples, max_sample_terms), folds)
-    # Arrow would hold on to the sample's memory for as long as the process lives.
-    pa.default_memory_pool().release_unused()
+    # The allocators would hold on to the sample's memory for as long as the process lives.
+    memory.release_unused()
     return Chain(list(categories), links)
 
 

@@ -1,6 +1,8 @@
 """The classifier chain on held-out documents. The offensive words are made up for the test."""
 
 import random
+import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -83,3 +85,19 @@ def test_without_examples_nothing_is_rejected(spark):
     untrained = toxicity.fit(documents(spark, []), frame(spark, [], LABELS), CATEGORIES)
     assert untrained.score(documents(spark, [])).collect() == []
     assert untrained.keep_clean(documents(spark, [(1, "grobl1")]), "severe").count() == 1
+
+
+def test_training_gives_freed_memory_back(spark, chain, monkeypatch):
+    def held_mb() -> int:
+        return int(re.search(r"RssAnon:\s+(\d+)", Path("/proc/self/status").read_text())[1]) >> 10
+
+    fit_links, survivors = toxicity.fit_links, []
+
+    def leaving_gaps(*arguments):
+        survivors.extend([np.ones(8192) for _ in range(4000)][99::100])
+        return fit_links(*arguments)
+
+    monkeypatch.setattr(toxicity, "fit_links", leaving_gaps)
+    docs, before = frame(spark, [(0, "a")], "doc_id bigint, text string"), held_mb()
+    toxicity.fit(docs, frame(spark, [(0, 1, 0, 0)], LABELS), CATEGORIES)
+    assert held_mb() - before < 50
