@@ -17,7 +17,7 @@ from feedmill.operators import messages
 from feedmill.session import overridden, together
 from feedmill.sources.brokers import SegmentLog
 from feedmill.sources.results import ResultTable
-from feedmill.sources.scratch import cached
+from feedmill.sources.scratch import Scratch, cached
 from feedmill.streaming.offsets import SeenOffsets
 
 BatchHandler = Callable[[DataFrame, str], None]
@@ -93,7 +93,7 @@ class StreamJob(ABC):
 
         def handle_new(batch: DataFrame, key: str) -> None:
             seen = SeenOffsets(self.spark, f"{self.folder}/seen", int(key.rpartition("-")[2]))
-            with cached(messages.once(seen.new_among(batch))) as new:
+            with Scratch(self.spark) as scratch, cached(messages.once(seen.new_among(batch, scratch.keep))) as new:
                 decoded = messages.decode(new).withColumn("batch", F.lit(key))
                 together(self.spark, partial(handle, decoded, key), partial(seen.add, new))
 

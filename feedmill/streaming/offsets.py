@@ -4,6 +4,8 @@ The offsets seen in a partition are kept as the edges of their ranges: an offset
 edges lie at or below it. The state thus grows with the gaps between offsets, not with the messages.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +23,11 @@ class SeenOffsets:
         self._edges = ResultTable(spark, f"{folder}/{batch_id % 2}", schema).read()
         self._next_folder = f"{folder}/{(batch_id + 1) % 2}"
 
-    def new_among(self, deliveries: DataFrame) -> DataFrame:
-        """The deliveries of messages that no earlier batch had. One is compared only with the edges of its block."""
+    def new_among(self, deliveries: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The deliveries of messages that no earlier batch had. One is compared only with the edges of its block.
+
+        ``keep`` stores the blocks. Without their size, Spark would shuffle and sort the whole batch to meet them.
+        """
         block = [*_PARTITION, "block"]
         placed = deliveries.withColumn("block", F.shiftright("msg_offset", _BLOCK_BITS))
         edges_so_far = F.sum(F.size("edges")).over(Window.partitionBy(*_PARTITION).orderBy("block"))
@@ -34,7 +39,7 @@ class SeenOffsets:
             .withColumn("edges_so_far", edges_so_far)
         )
         above = "IF(msg_offset < try_element_at(edges, -1), size(filter(edges, edge -> edge > msg_offset)), 0)"
-        return placed.join(blocks, block).where(f"(edges_so_far - {above}) % 2 = 0").select(*deliveries.columns)
+        return placed.join(keep(blocks), block).where(f"(edges_so_far - {above}) % 2 = 0").select(*deliveries.columns)
 
     def add(self, new_messages: DataFrame) -> None:
         """Store the state after the batch. Each message brings two edges, and those that meet cancel out."""
