@@ -1,4 +1,4 @@
-"""How much a load shuffles. The customers, products and sales are made up for the test."""
+"""How much a load shuffles and stores. The customers, products and sales are made up for the test."""
 
 import pytest
 
@@ -7,6 +7,7 @@ from feedmill.operators import bitmaps
 from feedmill.plans import loads
 from feedmill.session import overridden
 from feedmill.sources.lake import Lake
+from feedmill.sources.scratch import Scratch
 from tests.builders import frame, land, noise, product, sale, written_records
 
 HOUR = "date=2024-01-10/hour=07"
@@ -17,6 +18,7 @@ SALES = [
     sale(number, f"c{number}", f"K{number}", total_cost=5 if number % 64 else 4, note=noise(number, NOTE_BYTES))
     for number in range(COUNT)
 ]
+DESCRIPTION = "Boils water for tea"
 
 
 @pytest.fixture
@@ -28,6 +30,20 @@ def shop(lake) -> Lake:
     return lake
 
 
+@pytest.fixture
+def working_tables(monkeypatch) -> list[str]:
+    """The content of every working table that is stored while the test runs."""
+    keep, contents = Scratch.keep, []
+
+    def noting(*arguments):
+        table = keep(*arguments)
+        contents.append(repr(table.collect()))
+        return table
+
+    monkeypatch.setattr(Scratch, "keep", noting)
+    return contents
+
+
 def assert_loaded(lake: Lake) -> None:
     output, quarantine = (written_records(zone.path) for zone in lake.zones(TRANSACTIONS))
     mispriced = [number for number in range(0, COUNT, 64) if number % 7]
@@ -50,3 +66,11 @@ def test_a_load_too_large_to_broadcast_its_flags_writes_the_same(spark, shop, mo
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         loads.process_transactions(spark, shop.roots)
     assert_loaded(shop)
+
+
+def test_products_that_only_price_sales_are_stored_only_when_unpacked(spark, lake, working_tables):
+    land(lake.roots.input, HOUR, PRODUCTS, [product("K", 4), product("K", 5, description=DESCRIPTION)])
+    land(lake.roots.input, HOUR, TRANSACTIONS, [sale("t1", total_cost=4)])
+    loads.process_transactions(spark, lake.roots)
+    assert [record["_errors"] for record in written_records(lake.roots.quarantine)] == [[MISMATCH]]
+    assert "".join(working_tables).count(DESCRIPTION) == 1
