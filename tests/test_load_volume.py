@@ -1,14 +1,17 @@
 """How much a load shuffles and stores. The customers, products and sales are made up for the test."""
 
+import json
+
 import pytest
 
-from feedmill.datasets import MASTER_SCHEMA, PRODUCTS, TRANSACTIONS
-from feedmill.operators import bitmaps
-from feedmill.plans import loads
+from feedmill.datasets import LINE_SCHEMA, MASTER_SCHEMA, PRODUCTS, TRANSACTIONS
+from feedmill.operators import bitmaps, products
+from feedmill.plans import loads, replay
 from feedmill.session import overridden
 from feedmill.sources.lake import Lake
+from feedmill.sources.landing import Intake
 from feedmill.sources.scratch import Scratch
-from tests.builders import frame, land, noise, product, sale, written_records
+from tests.builders import frame, land, noise, parsed, product, rows_of, sale, written_records
 
 HOUR = "date=2024-01-10/hour=07"
 MISMATCH = "Total cost 4.00 does not match expected cost 5.00"
@@ -74,3 +77,14 @@ def test_products_that_only_price_sales_are_stored_only_when_unpacked(spark, lak
     loads.process_transactions(spark, lake.roots)
     assert [record["_errors"] for record in written_records(lake.roots.quarantine)] == [[MISMATCH]]
     assert "".join(working_tables).count(DESCRIPTION) == 1
+
+
+def test_sales_from_a_table_are_loaded_and_replayed_without_storing_product_text(spark, lake, working_tables):
+    early, late = (product("K", price, description=DESCRIPTION) for price in (4, 5))
+    sent = [(PRODUCTS, 5, early), (TRANSACTIONS, 7, sale("t1", total_cost=4)), (PRODUCTS, 9, late)]
+    lines = [(f"date=2024-01-10/hour={hour}/{name}.json.gz", 1, json.dumps(line), name) for name, hour, line in sent]
+    intake = Intake(frame(spark, lines, f"{LINE_SCHEMA}, dataset string"))
+    loads.load_lines(lake, intake, {TRANSACTIONS: loads.EVERY_DATE})
+    verdicts = replay.replay_quarantine(lake, products.check(parsed(spark, [early])))
+    assert rows_of(verdicts, "transaction_id", "price", "released") == [("t1", 4, True)]
+    assert DESCRIPTION not in "".join(working_tables)
