@@ -1,6 +1,7 @@
 """How much a load shuffles and stores. The customers, products and sales are made up for the test."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -10,7 +11,7 @@ from feedmill.plans import loads, replay
 from feedmill.session import overridden
 from feedmill.sources.lake import Lake
 from feedmill.sources.landing import Intake
-from feedmill.sources.scratch import Scratch
+from feedmill.sources.scratch import Scratch, stored
 from tests.builders import frame, land, noise, parsed, product, rows_of, sale, written_records
 
 HOUR = "date=2024-01-10/hour=07"
@@ -47,6 +48,16 @@ def working_tables(monkeypatch) -> list[str]:
     return contents
 
 
+def lines_of(spark, *files: tuple[str, str, list[dict]]):
+    """A table of the lines of files, each given as its folder, its dataset and its records."""
+    lines = [
+        (f"{folder}/{name}.json.gz", number, json.dumps(record), name)
+        for folder, name, sent in files
+        for number, record in enumerate(sent, 1)
+    ]
+    return frame(spark, lines, f"{LINE_SCHEMA}, dataset string")
+
+
 def assert_loaded(lake: Lake) -> None:
     output, quarantine = (written_records(zone.path) for zone in lake.zones(TRANSACTIONS))
     mispriced = [number for number in range(0, COUNT, 64) if number % 7]
@@ -88,3 +99,30 @@ def test_sales_from_a_table_are_loaded_and_replayed_without_storing_product_text
     verdicts = replay.replay_quarantine(lake, products.check(parsed(spark, [early])))
     assert rows_of(verdicts, "transaction_id", "price", "released") == [("t1", 4, True)]
     assert DESCRIPTION not in "".join(working_tables)
+
+
+def test_sales_that_lie_together_in_a_table_are_written_without_a_shuffle(spark, shop, shuffled_bytes):
+    intake = Intake(stored(lines_of(spark, (HOUR, PRODUCTS, LISTINGS), (HOUR, TRANSACTIONS, SALES)).coalesce(1)))
+    shuffled = shuffled_bytes(lambda: loads.load_lines(shop, intake, {TRANSACTIONS: loads.EVERY_DATE}))
+    assert shuffled < COUNT * NOTE_BYTES / 4
+    assert_loaded(shop)
+
+
+def test_a_quiet_hour_scattered_over_a_table_still_gets_one_file_in_order(spark, lake):
+    scattered = stored(lines_of(spark, (HOUR, TRANSACTIONS, SALES[:100])).repartition(4))
+    loads.load_lines(lake, Intake(scattered), {TRANSACTIONS: loads.EVERY_DATE})
+    assert len(list(Path(lake.roots.output).rglob("*.gz"))) == 1
+    assert [record["transaction_id"] for record in written_records(lake.roots.output)] == list(range(100))
+
+
+def test_a_replay_does_not_shuffle_the_text_that_stays_in_quarantine(spark, lake, shuffled_bytes):
+    count = 2000
+    held = [sale(number, total_cost=3 if number % 50 else 4, note=noise(number, NOTE_BYTES)) for number in range(count)]
+    land(lake.roots.input, HOUR, PRODUCTS, [product("K", 5)])
+    land(lake.roots.input, HOUR, TRANSACTIONS, held)
+    loads.process_transactions(spark, lake.roots)
+    listings = products.check(parsed(spark, [product("K", 4)]))
+    assert shuffled_bytes(lambda: replay.replay_quarantine(lake, listings)) < count * NOTE_BYTES / 4
+    output, quarantine = (written_records(zone.path) for zone in lake.zones(TRANSACTIONS))
+    assert [record["transaction_id"] for record in output] == list(range(0, count, 50))
+    assert [record["transaction_id"] for record in quarantine] == [number for number in range(count) if number % 50]
