@@ -51,7 +51,7 @@ def _compact(lake: Lake, dataset: str, zone: Zone) -> DataFrame:
     due = before.where(f"settled AND files_before > 1 + bytes div {_SMALL_FILE_BYTES}")
     if hours := due.select(*HOUR_KEYS).collect():
         sizes = due.selectExpr(*HOUR_KEYS, f"1 + bytes div {_MERGED_FILE_BYTES} AS files")
-        waiting.replace(keyed.lookup(zone.lines(hours), sizes, HOUR_KEYS), _MERGING)
+        waiting.replace(keyed.lookup(zone.lines(hours), F.broadcast(sizes), HOUR_KEYS), _MERGING)
         _merge(waiting, zone)
 
     merged = zone.files().groupBy(*HOUR_KEYS)

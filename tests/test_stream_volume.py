@@ -1,9 +1,18 @@
-"""How much a micro-batch shuffles. The messages are made up for the test."""
+"""How much a micro-batch shuffles and stores. The messages are made up for the test."""
 
-from feedmill.datasets import MESSAGE_SCHEMA, PRODUCTS
-from feedmill.sources.scratch import stored
+import json
+from datetime import UTC, datetime
+
+from pyspark.sql import functions as F
+
+from feedmill.datasets import CUSTOMERS, MESSAGE_SCHEMA, PRODUCTS, TRANSACTIONS
+from feedmill.functions import json_text
+from feedmill.operators import keyed, records
+from feedmill.sources.brokers import FileBroker
+from feedmill.sources.scratch import Scratch, stored
+from feedmill.streaming.ingest import Ingest
 from feedmill.streaming.offsets import SeenOffsets
-from tests.builders import frame, noise, rows_of
+from tests.builders import by_line, customer, frame, noise, parsed, product, rows_of, sale
 
 
 def test_a_batch_meets_the_seen_offsets_without_a_shuffle(spark, tmp_path, shuffled_bytes):
@@ -16,3 +25,75 @@ def test_a_batch_meets_the_seen_offsets_without_a_shuffle(spark, tmp_path, shuff
         assert rows_of(new) == sent[10:]
 
     assert shuffled_bytes(sift) < 100_000
+
+
+def test_a_batch_stores_its_checked_fields_and_no_parsed_records(spark, lake, tmp_path, monkeypatch):
+    keep, schemas = Scratch.keep, []
+
+    def noting(scratch, rows):
+        schemas.append(rows.schema.simpleString())
+        return keep(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "keep", noting)
+    sent = {CUSTOMERS: customer("c1"), PRODUCTS: product("K", 6), "returns": {}, TRANSACTIONS: sale("t1")}
+    source, time = {"_source_file": "date=2024-01-10/hour=07/feed.json.gz"}, datetime(2024, 1, 10, 8, tzinfo=UTC)
+    deliveries = [(topic, 0, 0, time, None, json.dumps(record | source).encode()) for topic, record in sent.items()]
+    broker = FileBroker(spark, str(tmp_path / "log"))
+    broker.log.add(frame(spark, deliveries, MESSAGE_SCHEMA))
+    job = Ingest(spark, lake.roots, str(tmp_path / "job"))
+    counted = job.catch_up(broker.stream())
+    assert rows_of(counted, "topic", "rejected") == [(CUSTOMERS, 0), (PRODUCTS, 0), (TRANSACTIONS, 1)]
+    assert rows_of(job.skipped()) == [("returns", "unknown_topic", 1)]
+    assert schemas and not [schema for schema in schemas if "variant" in schema]
+
+
+def test_plain_records_lose_fields_just_like_those_that_are_taken_apart(spark):
+    plain = [
+        '{"tag":1}',
+        ' { "a" : -1.50e+3 ,\t"tag" : "x, y" , "" : null }\r\n',
+        r'{"tag": [1, {"b": "]"}], "other": 2, "tags": "\\", "c": "\"tag\": 1, } é "}',
+        '{"a": {"tag": [ 1, 2 ], "tag": { }}, "b c": [ ], "other": true, "tag": {"a": "{"}}',
+    ]
+    others = ["{ }", '{"a": 1, "tag": 2, "a": 3}', r'{"t\u0061g": 1, "a": 2}', '{"a": [[[1]]], "tag": 2}']
+    names = ["tag", "other"]
+    rows = parsed(spark, plain + others)
+    is_plain = F.expr(json_text.is_plain("line_text", "size(record)"))
+    assert by_line(rows, is_plain) == [(True,)] * len(plain) + [(False,)] * len(others)
+    taken_apart = by_line(rows, F.expr(json_text.members_without("line_text", names)))
+    assert by_line(rows, records.record_members(names)) == taken_apart
+    assert taken_apart[:2] == [("",), ('"a":-1.50e+3,"":null',)]
+
+
+def test_rows_meet_their_entry_and_its_changes_in_one_shuffle(spark, shuffled_bytes):
+    sent = [(number % 2000, number, noise(number, 1000)) for number in range(4000)]
+    rows = stored(frame(spark, sent, "key long, time long, note string"))
+    table = stored(spark.range(4000).selectExpr("id AS key", "-id AS price"))
+    changes = spark.range(2000).selectExpr("id AS key", "2000L AS time", "id AS price")
+
+    def look_up():
+        found = keyed.lookup_as_of(rows, table, changes, "key", "time", F.expr("time div 10"), stored)
+        expected = [(time, note, key if time >= 2000 else -key) for key, time, note in sent]
+        assert rows_of(found, "time", "note", "price") == expected
+
+    assert shuffled_bytes(look_up) < 1.5 * 4000 * 1000
+
+
+def test_long_and_short_histories_give_the_value_in_force(spark):
+    lengths = {"busy": keyed.SHORT_HISTORY + 1, "calm": keyed.SHORT_HISTORY, "new": 1, "new and busy": 100}
+    changed = [(key, 3 * step + 2, step) for key, length in lengths.items() for step in range(length)]
+    entries = {"busy": -1, "calm": -2, "unchanged": -3}
+    asked = [(key, time) for key in (None, *sorted({*lengths, *entries, "unknown"})) for time in range(0, 320, 7)]
+    found = keyed.lookup_as_of(
+        frame(spark, asked * 2, "key string, time long"),
+        frame(spark, entries.items(), "key string, price long"),
+        frame(spark, changed, "key string, time long, price long"),
+        "key",
+        "time",
+        F.expr("time div 10"),
+        stored,
+    )
+
+    def in_force(key, time):
+        return max((price for name, since, price in changed if name == key and since <= time), default=entries.get(key))
+
+    assert rows_of(found, "key", "time", "price") == [(*row, in_force(*row)) for row in asked for _ in range(2)]
